@@ -1,0 +1,129 @@
+"""Statistical baselines: what is normal for the hour, and what is normal at all."""
+
+from __future__ import annotations
+
+import math
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellgauge.detectors.tasks import reduce_groups, vectors
+from cellgauge.functions.time import hour_of_day
+from cellgauge.operators.groups import Groups, position
+from cellgauge.operators.series import VALIDATION, in_split, measured, with_training_moments
+from cellgauge.sources.workspace import pin
+
+_TOLERANCE = 1e-9
+_BASELINE = {
+    "n_values": "bigint",
+    "n_kept": "bigint",
+    "n_rounds": "int",
+    "mean_value": "double",
+    "std_value": "double",
+    "min_value": "double",
+    "max_value": "double",
+}
+_CLIPPING = {**_BASELINE, "low": "double", "high": "double", "done": "boolean"}
+
+
+def seasonal_anomalies(points: Groups, sigmas: float = 3.0) -> DataFrame:
+    """Validation points, flagged where they stray from the training values of the same hour."""
+    hours = with_training_moments(points.subdivide(hour=hour_of_day("start_time")))
+    strays = F.abs(F.col("kpi_value") - F.col("train_mean")) > sigmas * F.col("train_std") + _TOLERANCE
+    return hours.where(in_split(VALIDATION)).rows.select(
+        *points.keys,
+        "pos",
+        "start_time",
+        "kpi_value",
+        F.col("n_train").alias("n_baseline"),
+        F.col("train_mean").alias("baseline_mean"),
+        F.col("train_std").alias("baseline_std"),
+        F.coalesce(strays, F.lit(False)).alias("anomaly"),
+    )
+
+
+def sigma_clip(series: Groups, sigmas: float = 3.0) -> DataFrame:
+    """Level and spread of each series after dropping outliers again and again until none remain.
+
+    Clipping eats into the sorted values from both ends. So a long series is sorted into
+    blocks once, and a task gets only the two outer blocks and the moments of those between.
+    It clips until it is done or a limit moves inside, and only then is another pass needed.
+    """
+    keys, values = list(series.keys), measured(series).select("kpi_value")
+
+    def clip(group: pa.Table) -> dict:
+        is_block = group["values"].is_valid()
+        context = {}
+        for row in group.filter(group["values"].is_null()).to_pylist():
+            context |= {name: value for name, value in row.items() if value is not None}
+        return _clip(np.sort(np.concatenate(vectors(group.filter(is_block), "values"))), context, sigmas)
+
+    if values.fit_in_memory:
+        whole = values.using(values.rows.repartition(*keys)).aggregate(values=F.collect_list("kpi_value"))
+        return reduce_groups(whole, keys, clip, _CLIPPING).select(*keys, *_BASELINE)
+
+    ranked = values.scan(["kpi_value"], rank=position())
+    blocks = ranked.subdivide(block=F.expr(f"rank DIV {values.task_rows}")).aggregate(
+        values=F.collect_list("kpi_value"),
+        n=F.count("*"),
+        mean=F.avg("kpi_value"),
+        variance=F.var_pop("kpi_value"),
+        least=F.min("kpi_value"),
+        greatest=F.max("kpi_value"),
+    )
+    blocks = pin(blocks)
+    summaries = pin(blocks.drop("values"))
+    start = [F.lit(0).alias("n_rounds"), F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high")]
+    active, finished = summaries.groupBy(*keys).agg(F.sum("n").alias("n_values"), *start), []
+    while not finished or not active.isEmpty():
+        live = summaries.join(active, keys).where("greatest >= low AND least <= high")
+        outer, inner = _outer_blocks_and_inner_moments(live, keys)
+        parts = [blocks.join(outer, [*keys, "block"], "left_semi").select(*keys, "values"), inner, active]
+        work = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        clipped = pin(reduce_groups(work, keys, clip, _CLIPPING))
+        finished.append(clipped.where("done").select(*keys, *_BASELINE))
+        active = clipped.where("NOT done").select(active.columns)
+    return reduce(DataFrame.unionByName, finished)
+
+
+def _outer_blocks_and_inner_moments(live: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    ends = live.groupBy(*keys).agg(
+        F.min("block").alias("first"),
+        F.max("block").alias("last"),
+        F.expr("sum(n * mean) / sum(n)").alias("pivot"),
+    )
+    placed = live.join(ends, keys)
+    is_outer = F.expr("block IN (first, last)")
+    # Sums are taken around a value near the mean, which keeps the variance accurate.
+    inner = placed.where(~is_outer).groupBy(*keys, "pivot")
+    return placed.where(is_outer), inner.agg(
+        F.sum("n").alias("n"),
+        F.expr("sum(n * (mean - pivot))").alias("sum"),
+        F.expr("sum(n * (variance + pow(mean - pivot, 2)))").alias("squares"),
+        F.array(F.min("least"), F.max("greatest")).alias("ends"),
+    )
+
+
+def _clip(outer: np.ndarray, context: dict, sigmas: float) -> dict:
+    """Clip the values at hand. ``context`` has the inner moments and earlier progress, if any."""
+    n_values, n_steps = context.get("n_values", len(outer)), context.get("n_rounds", 0)
+    low, high = context.get("low", -np.inf), context.get("high", np.inf)
+    n_inner, inner_ends = context.get("n", 0), np.array(context.get("ends", []))
+    pivot, inner_sum, inner_squares = (context.get(name, 0.0) for name in ("pivot", "sum", "squares"))
+    while np.all((low <= inner_ends) & (inner_ends <= high)):
+        outer = outer[(low <= outer) & (outer <= high)]
+        known, n_kept = np.concatenate([outer, inner_ends]), len(outer) + n_inner
+        least, greatest = known.min(), known.max()
+        shift = (np.sum(outer - pivot) + inner_sum) / n_kept
+        mean = least if least == greatest else pivot + shift
+        squares = np.sum((outer - mean) ** 2) + inner_squares - 2 * shift * inner_sum + n_inner * shift**2
+        std = 0.0 if least == greatest else np.sqrt(max(squares, 0) / n_kept)
+        reach = sigmas * std + _TOLERANCE
+        if not (least < mean - reach or greatest > mean + reach):
+            found = (n_values, n_kept, n_steps, mean, std, least, greatest)
+            return {**dict(zip(_BASELINE, found, strict=True)), "done": True}
+        low, high, n_steps = max(low, mean - reach), min(high, mean + reach), n_steps + 1
+    return {"n_values": n_values, "n_rounds": n_steps, "low": low, "high": high, "done": False}
