@@ -72,6 +72,7 @@ class Deployment:
     topics: Mapping[str, Mapping[str, Any]] = field(default_factory=dict, repr=False)
     ingest: Mapping[str, Any] = field(default_factory=dict)
     scoring: Mapping[str, Any] = field(default_factory=dict)
+    log_scores: bool = False
     sequence_model: Any = field(default_factory=block_mean_autoencoder)
 
     @classmethod
@@ -127,7 +128,7 @@ class Deployment:
 
     @property
     def verdicts(self) -> BatchLog:
-        """The scoring job's log of scores."""
+        """The scores behind the published flags, kept if ``log_scores`` is set."""
         return BatchLog(self.spark, self.folder("verdicts"), VERDICT)
 
     def service(self, name: str, interval: str | None = None, drain: bool = False) -> Service:
@@ -149,8 +150,8 @@ class Deployment:
         return kpis.stream_kpis(self._messages("counters"), self.catalog, self.inventory, self.topic("kpis"), run)
 
     def _start_scoring(self, run: Run):
-        topic = self.topic("anomalies")
-        return stream_anomalies(self._messages("kpis"), self.models, topic, self.verdicts, run, **self.scoring)
+        topic, verdicts = self.topic("anomalies"), self.verdicts if self.log_scores else None
+        return stream_anomalies(self._messages("kpis"), self.models, topic, run, verdicts, **self.scoring)
 
     def _start_kpi_collector(self, run: Run):
         return self._collect("kpis", "kpi_store", run)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.detectors.tasks import reduce_groups, vectors
+from cellgauge.detectors.tasks import grouped, reduce_groups, vectors
 from cellgauge.functions.time import hour_of_day
 from cellgauge.operators.groups import Groups, position
 from cellgauge.operators.series import VALIDATION, in_split, measured, with_training_moments
@@ -62,7 +62,7 @@ def sigma_clip(series: Groups, sigmas: float = 3.0) -> DataFrame:
         return _clip(np.sort(np.concatenate(vectors(group.filter(is_block), "values"))), context, sigmas)
 
     if values.fit_in_memory:
-        whole = values.using(values.rows.repartition(*keys)).aggregate(values=F.collect_list("kpi_value"))
+        whole = grouped(values.rows, keys).agg(F.collect_list("kpi_value").alias("values"))
         return reduce_groups(whole, keys, clip, _CLIPPING).select(*keys, *_BASELINE)
 
     ranked = values.scan(["kpi_value"], rank=position())

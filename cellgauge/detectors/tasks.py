@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellgauge.operators.groups import Groups
 from cellgauge.schemas import Schema, ddl
+from cellgauge.session import shuffle_partitions
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -27,6 +28,15 @@ def vectors(table: pa.Table, name: str) -> list[np.ndarray]:
     return [cell.values.to_numpy() for cell in table[name]]
 
 
+def grouped(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Group rows over all shuffle partitions.
+
+    Models cost far more time than their input has bytes, so adaptive execution,
+    which goes by bytes, must not merge the partitions.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by).groupBy(*by)
+
+
 def _types(rows: DataFrame, kept: Sequence[str], added: Schema) -> tuple[StructType, pa.Schema]:
     present = dict(rows.dtypes)
     schema = StructType.fromDDL(ddl({**{name: present[name] for name in kept}, **added}))
@@ -56,7 +66,7 @@ def reduce_groups(
         row = {name: [value] for name, value in kernel(group).items()}
         return _assemble(group.slice(0, 1), row, arrow_schema)
 
-    return rows.groupBy(*by).applyInArrow(run, schema)
+    return grouped(rows, by).applyInArrow(run, schema)
 
 
 def extend_groups(
@@ -68,7 +78,7 @@ def extend_groups(
     def run(group: pa.Table) -> pa.Table:
         return _assemble(group, kernel(group), arrow_schema)
 
-    return rows.groupBy(*by).applyInArrow(run, schema)
+    return grouped(rows, by).applyInArrow(run, schema)
 
 
 def extend_rows(rows: DataFrame, kernel: Callable[[pa.Table], Columns], added: Schema) -> DataFrame:
@@ -100,27 +110,30 @@ def extend_with_models(
 
     # New column identities keep the sides apart when the models derive from the same rows.
     models = models.select(*(F.col(name).alias(name) for name in models.columns))
-    return rows.groupBy(*by).cogroup(models.groupBy(*by)).applyInArrow(run, schema)
+    return grouped(rows, by).cogroup(grouped(models, by)).applyInArrow(run, schema)
 
 
-def apply_models(
-    points: Groups, models: DataFrame, kernel: Callable[[pa.Table, pa.Table], Columns], added: Schema
-) -> Groups:
-    """Bring each series' one-row model to its points, once per series rather than once per point.
+def shard_with_models(points: Groups, models: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Points, one-row models, and the columns that pair them in groups of bounded size.
 
     A series too long for one task is cut into shards that each get a copy of the
     model. A ``shard`` column is used for that if there is one.
     """
     keys = list(points.keys)
     if points.fit_in_memory:
-        return points.using(extend_with_models(points.rows, models, keys, kernel, added))
-    sharded = points
+        return points.rows, models, keys
     if "shard" not in points.rows.columns:
-        n_shards = F.ceil(F.col("_size") / points.task_rows)
-        sharded = points.with_totals(_size=F.count("*"))
-        sharded = sharded.with_columns(shard=F.pmod(F.xxhash64(*points.rows.columns), n_shards)).pinned()
-    copies = sharded.rows.select(*keys, "shard").distinct().join(models, keys)
-    scored = extend_with_models(sharded.rows, copies, [*keys, "shard"], kernel, added)
+        shard = F.pmod(F.xxhash64(*points.rows.columns), F.ceil(F.col("_size") / points.task_rows))
+        points = points.with_totals(_size=F.count("*")).with_columns(shard=shard).drop("_size").pinned()
+    copies = points.rows.select(*keys, "shard").distinct().join(models.hint("merge"), keys)
+    return points.rows, copies, [*keys, "shard"]
+
+
+def apply_models(
+    points: Groups, models: DataFrame, kernel: Callable[[pa.Table, pa.Table], Columns], added: Schema
+) -> Groups:
+    """Add what ``kernel(points, model)`` computes. A model travels once per shard, not per point."""
+    scored = extend_with_models(*shard_with_models(points, models), kernel, added)
     return points.using(scored.select(*points.rows.columns, *added))
 
 

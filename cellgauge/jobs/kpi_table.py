@@ -35,7 +35,7 @@ def build_kpi_table(readings: DataFrame, catalog: DataFrame, inventory: DataFram
 def merge_counters(readings: DataFrame, catalog: DataFrame, table: FolderTable, delivery: str) -> None:
     """Add a delivery of new or late readings to a ``RUNNING_KPI`` table, once per delivery name.
 
-    Only the days that the readings fall in are read, and only the rows they feed are written.
+    Only the hours that the readings fall in are read, and only the rows they feed are written.
     """
     if table.has(delivery):
         return

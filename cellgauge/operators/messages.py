@@ -24,9 +24,6 @@ from cellgauge.schemas import (
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The kind of JSON value that a column type accepts. The other column types accept any number.
-_JSON_KINDS = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
-
 
 def decode(messages: DataFrame, schema: Schema) -> DataFrame:
     """Add ``readable`` and one typed column per field of ``payload``.
@@ -47,12 +44,17 @@ def decode(messages: DataFrame, schema: Schema) -> DataFrame:
 
 
 def _typed(variant: str, kind: str) -> str:
-    found = f"schema_of_variant({variant})"
-    if kind in _JSON_KINDS:
-        accepted = f"{found} = '{_JSON_KINDS[kind]}'"
+    """SQL for a JSON value as a column type, null unless it is of the matching JSON kind."""
+    if kind == "string":
+        # Every JSON value can be cast to a string, but only a string to bytes.
+        return f"CAST(try_cast({variant} AS binary) AS string)"
+    if kind == "boolean":
+        accepted = "= 'BOOLEAN'"
+    elif kind in ("int", "bigint"):
+        accepted = "= 'BIGINT'"
     else:
-        accepted = f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    return f"CASE WHEN {accepted} THEN try_variant_get({variant}, '$', '{kind}') END"
+        accepted = "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    return f"CASE WHEN schema_of_variant({variant}) {accepted} THEN try_cast({variant} AS {kind}) END"
 
 
 def decode_counters(messages: DataFrame) -> DataFrame:

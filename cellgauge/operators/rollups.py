@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.time import DAY_MS, HOUR_MS, WINDOW_MS, period_start
 from cellgauge.operators.inventory import enrich, inventory_attributes
-from cellgauge.operators.kpis import match_counters, pooled_sums, side_sums, with_kpi_value
+from cellgauge.operators.kpis import SUMS, match_counters, pooled_sums, side_sums, with_kpi_value
 from cellgauge.operators.ranking import top_n
 
 _KPI = ("kpi_name", "category", "unit")
@@ -20,13 +20,14 @@ def time_rollup(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     quarter = F.expr(f"shiftleft(1, CAST(pmod(start_time, {HOUR_MS}) DIV {WINDOW_MS} AS int))")
     hours = (
         match_counters(readings, catalog)
-        .groupBy(period_start("start_time", HOUR_MS).alias("period_start"), "ne_id", *_KPI)
-        .agg(*side_sums(), F.bit_count(F.bit_or(quarter)).cast("bigint").alias("n_windows"))
+        .groupBy(period_start("start_time", HOUR_MS).alias("hour"), "ne_id", *_KPI)
+        .agg(*side_sums(), F.bit_count(F.bit_or(quarter)).alias("n_windows"))
+        .withColumn("day", period_start("hour", DAY_MS))
     )
-    days = hours.groupBy(period_start("period_start", DAY_MS).alias("period_start"), "ne_id", *_KPI)
-    days = days.agg(*pooled_sums(), F.sum("n_windows").alias("n_windows"))
-    both = hours.withColumn("grain", F.lit("hour")).unionByName(days.withColumn("grain", F.lit("day")))
-    return with_kpi_value(both).select("grain", "period_start", "ne_id", *_KPI, "kpi_value", "n_windows")
+    key = ("grain", "period_start", "ne_id", *_KPI)
+    periods = hours.unpivot(["ne_id", *_KPI, *SUMS, "n_windows"], ["hour", "day"], *key[:2])
+    periods = periods.groupBy(*key).agg(*pooled_sums(), F.sum("n_windows").alias("n_windows"))
+    return with_kpi_value(periods).select(*key, "kpi_value", "n_windows")
 
 
 def area_rollup(readings: DataFrame, catalog: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ LATE_DELIVERY_FROM = epoch_ms("2025-03-22 03:00")
 
 
 def _counters_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    readings = read_dataset(spark, data_dir, "counter_readings", spread=True)
+    readings = read_dataset(spark, data_dir, "counter_readings")
     return readings, read_dataset(spark, data_dir, "kpi_catalog")
 
 
@@ -88,7 +88,7 @@ def element_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings of each element come twice or disagree."""
-    return feed_audits.repeated_readings(read_dataset(spark, data_dir, "counter_readings", spread=True))
+    return feed_audits.repeated_readings(read_dataset(spark, data_dir, "counter_readings"))
 
 
 def counter_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def _collect(spark: SparkSession, data_dir: str, name: str, documents: collector
 def ingest_counter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the counter files, ingest them, and list the messages with the file each came from."""
     site = Deployment(spark, scratch_folder(spark))
-    land_counter_files(read_dataset(spark, data_dir, "counter_files"), site.folder("landing"))
+    land_counter_files(read_dataset(spark, data_dir, "counter_files", spread=True), site.folder("landing"))
     site.service("ingest", drain=True).start()
     return site.topic("counters").read().select(F.col("origin").alias("file_name"), "payload")
 
@@ -112,7 +112,7 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the history, run the scoring job on the KPI messages, and read its verdicts."""
     site, messages = Deployment(spark, scratch_folder(spark)), stream_dataset(spark, data_dir, "kpi_messages")
     save_forests(read_dataset(spark, data_dir, "kpi_history"), site.models)
-    job = stream_anomalies(messages, site.models, site.topic("anomalies"), site.verdicts, _draining(spark))
+    job = stream_anomalies(messages, site.models, site.topic("anomalies"), _draining(spark), site.verdicts)
     job.awaitTermination()
     return site.verdicts.read().select("msg_id", *ANOMALY, "score", "cutoff")
 
@@ -135,9 +135,9 @@ def counter_files_to_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         "catalog": dataset_table(spark, data_dir, "kpi_catalog").path,
         "inventory": dataset_table(spark, data_dir, "element_inventory").path,
     }
-    site = Deployment(spark, scratch_folder(spark), folders=dimensions)
+    site = Deployment(spark, scratch_folder(spark), folders=dimensions, log_scores=True)
     save_forests(read_dataset(spark, data_dir, "kpi_history"), site.models)
-    land_counter_files(read_dataset(spark, data_dir, "counter_files"), site.folder("landing"))
+    land_counter_files(read_dataset(spark, data_dir, "counter_files", spread=True), site.folder("landing"))
     site.service("chain", drain=True).start()
     columns = [*KPI, "city_name", "location_id", "score", "cutoff", "anomaly"]
     return latest(site.verdicts.read().select(*columns, *MESSAGE_ORDER), KPI_KEY, MESSAGE_ORDER).select(columns)

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.schemas import COUNTER, ddl
-from cellgauge.sources.files import make_folder, qualified, write_whole
+from cellgauge.sources import files
 
 _CSV_OPTIONS = {
     "header": True,
@@ -36,31 +32,22 @@ def read_counter_files(
         reader = reader.option("maxFilesPerTrigger", max_files)
     # Spark checks only the fields that a query uses, unless pruning is off.
     lines = reader.option("columnPruning", False).csv(folder)
-    # Spark reports the name as part of a URI; the second step undoes ``_safe_name``.
-    name = F.col("_metadata.file_name")
-    for _ in range(2):
-        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-    return lines.select(name.alias("file_name"), *COUNTER, "rejected_line")
+    return lines.select(_file_name().alias("file_name"), *COUNTER, "rejected_line")
 
 
-def land_counter_files(archive: DataFrame, folder: str) -> int:
-    """Unpack archived ``(file_name, content)`` rows into a landing folder, and count them.
+def land_counter_files(archive: DataFrame, folder: str) -> None:
+    """Unpack archived ``(file_name, content)`` rows into a landing folder, where they appear at once.
 
-    Executors write the files. Each appears whole, and a retried task writes the same bytes.
+    Spark cannot name the files that it writes, so each lies in a folder that carries its name.
     """
-    make_folder(archive.sparkSession, folder)
-    uri = qualified(archive.sparkSession, folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"], strict=True):
-                write_whole(uri, _safe_name(name.as_py()), content.as_buffer())
-            yield batch.select(["file_name"])
-
-    return archive.select("file_name", "content").mapInArrow(write, "file_name string").count()
+    named = archive.select(F.concat(F.url_encode("file_name"), F.lit(".d")).alias("file"), "content")
+    files.publish_run(archive.sparkSession, folder, named.write.partitionBy("file").text)
 
 
-def _safe_name(name: str) -> str:
-    """Percent-encode what would leave the folder, act as a pattern or hide the file."""
-    safe = quote(name, safe="")
-    return f"%{ord(safe[0]):X}{safe[1:]}" if safe.startswith(("_", ".")) else safe
+def _file_name() -> Column:
+    """A file's own name, or the one that ``land_counter_files`` gave its folder."""
+    folder = F.regexp_extract("_metadata.file_path", r"/file=([^/]*\.d)/part-[^/]*$", 1)
+    # A folder's name was escaped here, then as a partition value, and then as part of a URI.
+    archived = F.url_decode(F.replace(F.left(folder, F.length(folder) - 2), F.lit("%2525"), F.lit("%")))
+    own = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.when(folder != "", archived).otherwise(own)

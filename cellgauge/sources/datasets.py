@@ -47,4 +47,4 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *rows.columns) if 2 * scan.rdd.getNumPartitions() < cores else rows

@@ -6,7 +6,6 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _RUN = re.compile(r"run=\d+")
@@ -17,12 +16,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -78,23 +71,20 @@ def publish_run(spark: SparkSession, parent: str, write: Callable[[str], None])
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file that readers see either as it was or as it becomes."""
-    folder, _, name = path.rpartition("/")
-    make_folder(spark, folder)
-    write_whole(qualified(spark, folder), name, text.encode())
+    """Write a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
-    system, location = FileSystem.from_uri(qualified(spark, path))
-    with system.open_input_stream(location) as stream:
-        return stream.read().decode()
-
-
-def write_whole(folder_uri: str, name: str, content: bytes) -> None:
-    """Write a file under a hidden name and then give it its own. This also works in tasks."""
-    system, folder = FileSystem.from_uri(folder_uri)
-    hidden = f"{folder}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(hidden) as stream:
-        stream.write(content)
-    system.move(hidden, f"{folder}/{name}")
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

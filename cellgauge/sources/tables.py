@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.functions.time import HOUR_MS, period_start, utc_date
+from cellgauge.functions.time import DAY_MS, HOUR_MS, period_start, utc_date
 from cellgauge.operators.joins import join_null_safe
 from cellgauge.operators.ranking import latest
 from cellgauge.schemas import MAX_TEXT_LENGTH, Schema, ddl
@@ -19,7 +19,7 @@ from cellgauge.sources.workspace import scratch_folder
 
 _VERSION = re.compile(r"version=(\d+)-(full|changes)-(.*)")
 _BOOKKEEPING = {"retracted": "boolean", "version": "string", "event_day": "date"}
-_MOST_DAYS_LISTED = 1000
+_MOST_HOURS_LISTED = 200
 
 
 class Table(Protocol):
@@ -72,14 +72,15 @@ class FolderTable:
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``stored``: the table's other columns for the same key, or null.
 
-        Only the days that ``rows`` touch are read. Pin ``rows`` first: they are used twice.
+        Only the hours that ``rows`` touch are read. Pin ``rows`` first: they are used twice.
         """
         others = {name: kind for name, kind in self.schema.items() if name not in self.keys}
         if not self.exists():
             return rows.withColumn("stored", F.lit(None).cast(f"struct<{ddl(others)}>"))
-        stored = self.read(self._same_days(rows))
+        stored = self.read(self._same_hours(rows))
         stored = stored.select(*self.keys, F.struct(*others).alias("stored"))
-        return join_null_safe(rows, stored, self.keys, "left")
+        # Parquet shrinks these rows so much that its size would invite an oversized broadcast.
+        return join_null_safe(rows, stored.hint("merge"), self.keys, "left")
 
     def exists(self) -> bool:
         """True once a write was completed."""
@@ -111,8 +112,11 @@ class FolderTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all changes into one full version, so that reads are plain scans again."""
-        self.replace(self.read())
+        """Fold all changes into one full version, so that reads are plain scans of large files."""
+        rows = self.read()
+        if self.time_column:
+            rows = rows.withColumn("_hour", period_start(self.time_column, HOUR_MS)).hint("rebalance", "_hour")
+        self.replace(rows)
 
     def superseded(self) -> list[str]:
         """Folders whose files no new read needs. Their names still record the labels."""
@@ -138,14 +142,20 @@ class FolderTable:
         rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
         return rows if where is None else rows.where(where)
 
-    def _same_days(self, rows: DataFrame) -> Column | None:
+    def _same_hours(self, rows: DataFrame) -> Column | None:
+        """A filter that skips the folders of other days, and the row groups of other hours."""
         if self.time_column is None:
             return None
-        days = rows.select(utc_date(self.time_column)).distinct().take(_MOST_DAYS_LISTED + 1)
-        if len(days) > _MOST_DAYS_LISTED:
+        found = rows.select(period_start(self.time_column, HOUR_MS)).distinct()
+        hours = [hour for (hour,) in found.take(_MOST_HOURS_LISTED + 1) if hour is not None]
+        if len(hours) >= _MOST_HOURS_LISTED:
             return None
-        day = F.col("event_day")
-        return day.isNull() | day.isin([date for (date,) in days if date is not None])
+        firsts = sorted(hour for hour in hours if hour - HOUR_MS not in hours)
+        lasts = sorted(hour + HOUR_MS - 1 for hour in hours if hour + HOUR_MS not in hours)
+        spans = (f"{self.time_column} BETWEEN {a} AND {b}" for a, b in zip(firsts, lasts, strict=True))
+        days = [utc_date(F.lit(day)) for day in {hour - hour % DAY_MS for hour in hours}]
+        in_days = F.col("event_day").isNull() | F.col("event_day").isin(days)
+        return in_days & F.expr(" OR ".join([f"{self.time_column} IS NULL", *spans]))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         self.schema = self.schema or dict(rows.dtypes)
@@ -158,11 +168,8 @@ class FolderTable:
             return
         writer = rows.write
         if self.time_column:
-            # Files hold few hours each, and adaptive execution splits an hour that is too large.
-            hourly = rows.withColumn("_hour", period_start(self.time_column, HOUR_MS))
-            hourly = hourly.hint("rebalance", "_hour").drop("_hour")
-            daily = hourly.withColumn("event_day", utc_date(self.time_column))
-            writer = daily.write.partitionBy("event_day")
+            daily = rows.withColumn("event_day", utc_date(self.time_column))
+            writer = daily.sortWithinPartitions("event_day", self.time_column).write.partitionBy("event_day")
         last = max((int(_VERSION.fullmatch(name)[1]) for name in self._versions()), default=0)
         name = f"version={last + 1:010d}-{kind}-{label}"
         files.publish_folder(self.spark, self.path, name, writer.parquet)

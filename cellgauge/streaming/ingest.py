@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.operators.messages import encode_counters
+from cellgauge.sources import files
 from cellgauge.sources.counter_files import read_counter_files
 from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.topics import Topic
@@ -30,5 +31,6 @@ def start_ingest(
         finally:
             lines.unpersist()
 
+    files.make_folder(spark, landing)
     lines = read_counter_files(spark, landing, stream=True, max_files=max_files)
     return start_batches(lines, ingest, run, default_interval="10 seconds")

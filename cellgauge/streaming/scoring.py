@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cellgauge.detectors.forest import score_isolation_forest
+from cellgauge.detectors.forest import flag_with_forests, score_isolation_forest
 from cellgauge.functions.time import SECOND_MS, from_epoch_ms, period_start
 from cellgauge.operators.groups import Groups
 from cellgauge.operators.joins import lookup
@@ -40,18 +40,22 @@ def stream_anomalies(
     messages: DataFrame,
     models: Table,
     topic: Topic,
-    verdicts: BatchLog,
     run: Run,
+    verdicts: BatchLog | None = None,
     ne_ids: Choice = None,
     kpi_names: Choice = None,
 ) -> StreamingQuery:
     """Judge each message with its series' saved forest and publish it, flagged or not.
 
-    The models are read anew for each batch, so retraining needs no restart. Verdicts are
-    logged first and published from the log, so a retry sends the same flags.
+    The models are read anew for each batch, so retraining needs no restart. Flags take only
+    a few numbers per model. With ``verdicts``, whole models are read to log each score too,
+    and messages are published from that log, so that a retry sends the same flags.
     """
     keys = list(SERIES_KEY)
 
+    def flag(batch: DataFrame, label: str) -> None:
+        topic.publish(encode_anomalies(flag_with_forests(batch, models.read())), label)
+
     def score(batch: DataFrame, label: str) -> None:
         try:
             points = Groups.measure(batch.persist(), keys)
@@ -64,4 +68,4 @@ def stream_anomalies(
     fields = {**_SCORED_FIELDS, **KPI}
     chosen = select_series(decode(messages, fields), ne_ids, kpi_names).select(*MESSAGE_ORDER, *fields)
     chosen = chosen.withColumn("start_time", period_start("start_time", SECOND_MS))
-    return start_batches(chosen, score, run, default_interval="30 seconds")
+    return start_batches(chosen, score if verdicts else flag, run, default_interval="30 seconds")

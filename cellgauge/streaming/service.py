@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,7 +67,7 @@ class Service:
         """The last heartbeat: ``state``, its time, and each stage's latest batch."""
         if not files.exists(self.spark, self._heartbeat):
             return {"state": STOPPED}
-        status = json.loads(files.read_note(self.spark, self._heartbeat))
+        status = self._read_heartbeat()
         if status["state"] == RUNNING and time.time() - status["time"] > self.lost_after_seconds:
             status["state"] = LOST
         return status
@@ -75,6 +76,16 @@ class Service:
     def _heartbeat(self) -> str:
         return f"{self.run.checkpoint}/_service/heartbeat.json"
 
+    def _read_heartbeat(self, attempts: int = 5) -> dict:
+        """A read that meets the service's write sees a torn file, and is tried again."""
+        try:
+            return json.loads(files.read_note(self.spark, self._heartbeat))
+        except (ValueError, Py4JJavaError):
+            if attempts == 1:
+                raise
+        time.sleep(0.2)
+        return self._read_heartbeat(attempts - 1)
+
     def _stop_request(self, instance: str) -> str:
         return f"{self.run.checkpoint}/_service/stop-{instance}"
 
