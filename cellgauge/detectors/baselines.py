@@ -69,12 +69,13 @@ def sigma_clip(series: Groups, sigmas: float = 3.0) -> DataFrame:
     blocks = ranked.subdivide(block=F.expr(f"rank DIV {values.task_rows}")).aggregate(
         values=F.collect_list("kpi_value"),
         n=F.count("*"),
-        mean=F.avg("kpi_value"),
-        variance=F.var_pop("kpi_value"),
         least=F.min("kpi_value"),
         greatest=F.max("kpi_value"),
     )
-    blocks = pin(blocks)
+    # Sums are always taken around a nearby value, which keeps the variance accurate.
+    powers = {"sum": "v - least", "squares": "(v - least) * (v - least)"}
+    sums = {name: F.expr(f"aggregate(values, 0D, (so_far, v) -> so_far + ({p}))") for name, p in powers.items()}
+    blocks = pin(blocks.withColumns(sums))
     summaries = pin(blocks.drop("values"))
     start = [F.lit(0).alias("n_rounds"), F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high")]
     active, finished = summaries.groupBy(*keys).agg(F.sum("n").alias("n_values"), *start), []
@@ -90,19 +91,15 @@ def sigma_clip(series: Groups, sigmas: float = 3.0) -> DataFrame:
 
 
 def _outer_blocks_and_inner_moments(live: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    ends = live.groupBy(*keys).agg(
-        F.min("block").alias("first"),
-        F.max("block").alias("last"),
-        F.expr("sum(n * mean) / sum(n)").alias("pivot"),
-    )
+    ends = live.groupBy(*keys).agg(F.min("block").alias("first"), F.max("block").alias("last"))
     placed = live.join(ends, keys)
-    is_outer = F.expr("block IN (first, last)")
-    # Sums are taken around a value near the mean, which keeps the variance accurate.
-    inner = placed.where(~is_outer).groupBy(*keys, "pivot")
-    return placed.where(is_outer), inner.agg(
+    inner = placed.where("first < block AND block < last")
+    pivots = placed.where("block = (first + last) DIV 2").select(*keys, F.col("least").alias("pivot"))
+    inner = inner.join(pivots, keys).withColumn("gap", F.col("least") - F.col("pivot"))
+    return placed.where("block IN (first, last)"), inner.groupBy(*keys, "pivot").agg(
         F.sum("n").alias("n"),
-        F.expr("sum(n * (mean - pivot))").alias("sum"),
-        F.expr("sum(n * (variance + pow(mean - pivot, 2)))").alias("squares"),
+        F.expr("sum(sum + n * gap)").alias("sum"),
+        F.expr("sum(squares + 2 * gap * sum + n * gap * gap)").alias("squares"),
         F.array(F.min("least"), F.max("greatest")).alias("ends"),
     )
 
@@ -119,7 +116,8 @@ def _clip(outer: np.ndarray, context: dict, sigmas: float) -> dict:
         least, greatest = known.min(), known.max()
         shift = (np.sum(outer - pivot) + inner_sum) / n_kept
         mean = least if least == greatest else pivot + shift
-        squares = np.sum((outer - mean) ** 2) + inner_squares - 2 * shift * inner_sum + n_inner * shift**2
+        squares = np.sum((outer - pivot - shift) ** 2)
+        squares += inner_squares - 2 * shift * inner_sum + n_inner * shift**2
         std = 0.0 if least == greatest else np.sqrt(max(squares, 0) / n_kept)
         reach = sigmas * std + _TOLERANCE
         if not (least < mean - reach or greatest > mean + reach):

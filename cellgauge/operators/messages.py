@@ -33,12 +33,13 @@ def decode(messages: DataFrame, schema: Schema) -> DataFrame:
     survive. Names are case-sensitive, and unknown fields are skipped.
     """
     fields = ", ".join(f"{wire_name(name)}: variant" for name in schema)
-    # Spark ignores text after a first value. Inside a list, such text is an error.
-    listed = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    parsed = F.from_json(listed, f"array<struct<{fields}>>", _STRICT_JSON)
+    # Spark ignores text after a first value. Inside a list with a marked end, such text is an error.
+    listed = F.concat(F.lit("["), "payload", F.lit(',{"endOfPayload":1}]'))
+    parsed = F.from_json(listed, f"array<struct<{fields}, endOfPayload: variant>>", _STRICT_JSON)
     # Filters cannot be pushed below a generator, so each payload is parsed once.
     rows = messages.withColumn("_json", F.explode_outer(F.array(parsed)))
-    rows = rows.withColumn("_json", F.when(F.size("_json") == 2, F.get("_json", 0)))
+    whole = (F.size("_json") == 2) & F.get("_json", 1)["endOfPayload"].isNotNull()
+    rows = rows.withColumn("_json", F.when(whole, F.get("_json", 0)))
     typed = (f"{_typed('_json.' + wire_name(name), kind)} AS {name}" for name, kind in schema.items())
     return rows.selectExpr(*messages.columns, "_json IS NOT NULL AS readable", *typed)
 

@@ -23,12 +23,11 @@ Choice = Collection[str] | DataFrame | None
 
 
 def select_series(kpis: DataFrame, ne_ids: Choice = None, kpi_names: Choice = None) -> DataFrame:
-    """Rows of the chosen elements and KPIs; ``None`` chooses all, and a null is never chosen.
+    """Rows of the chosen elements and KPIs; ``None`` accepts everything, null included.
 
     A choice is a list of values, or a DataFrame of any size that has the column.
     """
     for column, choice in (("kpi_name", kpi_names), ("ne_id", ne_ids)):
-        kpis = kpis.where(F.col(column).isNotNull())
         if isinstance(choice, DataFrame):
             kpis = lookup(kpis, pin(choice.select(column).distinct()), [column], "left_semi")
         elif choice is not None:

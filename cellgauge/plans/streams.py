@@ -135,7 +135,7 @@ def counter_files_to_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         "catalog": dataset_table(spark, data_dir, "kpi_catalog").path,
         "inventory": dataset_table(spark, data_dir, "element_inventory").path,
     }
-    site = Deployment(spark, scratch_folder(spark), folders=dimensions, log_scores=True)
+    site = Deployment(spark, scratch_folder(spark), dimensions, scoring={"keep_unnamed": True}, log_scores=True)
     save_forests(read_dataset(spark, data_dir, "kpi_history"), site.models)
     land_counter_files(read_dataset(spark, data_dir, "counter_files", spread=True), site.folder("landing"))
     site.service("chain", drain=True).start()

@@ -13,8 +13,11 @@ _CSV_OPTIONS = {
     "escape": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "rejected_line",
+    # With pruning, Spark would not count the fields of a line.
+    "columnPruning": False,
     "recursiveFileLookup": True,
 }
+_AS_WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_counter_files(
@@ -27,12 +30,21 @@ def read_counter_files(
     ``max_files`` limits how many files a stream takes per batch.
     """
     reader = spark.readStream if stream else spark.read
-    reader = reader.schema(ddl({**COUNTER, "rejected_line": "string"})).options(**_CSV_OPTIONS)
+    # Spark checks the types only of the fields that a query uses, so integers are checked here.
+    reader = reader.schema(ddl(dict.fromkeys([*COUNTER, "rejected_line"], "string"))).options(**_CSV_OPTIONS)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # Spark checks only the fields that a query uses, unless pruning is off.
-    lines = reader.option("columnPruning", False).csv(folder)
-    return lines.select(_file_name().alias("file_name"), *COUNTER, "rejected_line")
+    mistyped = " OR ".join(
+        f"{name} IS NOT NULL AND (try_cast({name} AS {kind}) IS NULL OR {name} RLIKE '[^0-9+-]')"
+        for name, kind in COUNTER.items()
+        if kind != "string"
+    )
+    line = F.to_csv(F.struct(*COUNTER), _AS_WRITTEN)
+    return reader.csv(folder).select(
+        _file_name().alias("file_name"),
+        *(F.col(name).try_cast(kind) for name, kind in COUNTER.items()),
+        F.coalesce("rejected_line", F.when(F.expr(mistyped), line)).alias("rejected_line"),
+    )
 
 
 def land_counter_files(archive: DataFrame, folder: str) -> None:
@@ -46,8 +58,12 @@ def land_counter_files(archive: DataFrame, folder: str) -> None:
 
 def _file_name() -> Column:
     """A file's own name, or the one that ``land_counter_files`` gave its folder."""
-    folder = F.regexp_extract("_metadata.file_path", r"/file=([^/]*\.d)/part-[^/]*$", 1)
-    # A folder's name was escaped here, then as a partition value, and then as part of a URI.
-    archived = F.url_decode(F.replace(F.left(folder, F.length(folder) - 2), F.lit("%2525"), F.lit("%")))
-    own = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return F.when(folder != "", archived).otherwise(own)
+    path = _unescape(F.substring_index("_metadata.file_path", "/", -2))
+    folder = F.regexp_extract(path, r"^file=([^/]*\.d)/part-[^/]*$", 1)
+    archived = F.url_decode(_unescape(F.left(folder, F.length(folder) - 2)))
+    return F.when(folder != "", archived).otherwise(F.substring_index(path, "/", -1))
+
+
+def _unescape(text: Column) -> Column:
+    """Undo the percent-encoding of a URI or a partition value, in which a plus is a plus."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -44,12 +44,14 @@ def stream_anomalies(
     verdicts: BatchLog | None = None,
     ne_ids: Choice = None,
     kpi_names: Choice = None,
+    keep_unnamed: bool = False,
 ) -> StreamingQuery:
     """Judge each message with its series' saved forest and publish it, flagged or not.
 
     The models are read anew for each batch, so retraining needs no restart. Flags take only
     a few numbers per model. With ``verdicts``, whole models are read to log each score too,
     and messages are published from that log, so that a retry sends the same flags.
+    A message without an element or KPI name is dropped, or with ``keep_unnamed`` passed on as normal.
     """
     keys = list(SERIES_KEY)
 
@@ -67,5 +69,6 @@ def stream_anomalies(
 
     fields = {**_SCORED_FIELDS, **KPI}
     chosen = select_series(decode(messages, fields), ne_ids, kpi_names).select(*MESSAGE_ORDER, *fields)
+    chosen = chosen if keep_unnamed else chosen.dropna(subset=keys)
     chosen = chosen.withColumn("start_time", period_start("start_time", SECOND_MS))
     return start_batches(chosen, score if verdicts else flag, run, default_interval="30 seconds")
