@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.detectors.tasks import grouped, reduce_groups, vectors
 from cellgauge.functions.time import hour_of_day
-from cellgauge.operators.groups import Groups, position
+from cellgauge.operators.groups import Groups, per_part, position
 from cellgauge.operators.series import VALIDATION, in_split, measured, with_training_moments
 from cellgauge.sources.workspace import pin
 
@@ -45,6 +45,7 @@ def seasonal_anomalies(points: Groups, sigmas: float = 3.0) -> DataFrame:
     )
 
 
+@per_part
 def sigma_clip(series: Groups, sigmas: float = 3.0) -> DataFrame:
     """Level and spread of each series after dropping outliers again and again until none remain.
 

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.detectors.forest import fit_isolation_forest, score_isolation_forest
+from cellgauge.detectors import lof
+from cellgauge.detectors.forest import fit_isolation_forest, flag_with_forests
 from cellgauge.detectors.linear import linear_anomalies
-from cellgauge.detectors.lof import fit_lof, score_lof
 from cellgauge.detectors.reconstruction import point_error_anomalies, reconstruct
 from cellgauge.operators.groups import Groups
-from cellgauge.operators.series import TEST, TRAIN, VALIDATION, in_split, z_score
+from cellgauge.operators.series import TEST, TRAIN, in_split, z_score
+from cellgauge.sources.workspace import pin
 
-DETECTORS = ("forest", "lof", "point", "sequence")
+POINT_DETECTORS = ("forest", "lof", "point")
+DETECTORS = (*POINT_DETECTORS, "sequence")
 
 # What each scenario multiplies the test values by.
 SCENARIOS = {"none": 1.0, "surge": 4.0, "outage": 0.0}
@@ -27,23 +28,29 @@ def anomalous_points(scored: Groups) -> DataFrame:
     return scored.where(F.col("anomaly")).select("pos", "start_time", "kpi_value").rows
 
 
+def run_point_detectors(standardized: Groups, point_model: Any) -> Groups:
+    """The points that are not training points, with the flags ``forest``, ``lof`` and ``point``.
+
+    The detectors are fitted on the same training points, so pin ``standardized``.
+    """
+    keys = standardized.keys
+    forests = pin(fit_isolation_forest(standardized.where(in_split(TRAIN))).select(*keys, "cutoff", "edges"))
+    judged = lof.fit_and_score(standardized).with_columns(lof=F.col("anomaly")).drop("cutoff", "anomaly")
+    judged = judged.using(flag_with_forests(judged.rows, forests, keys)).with_columns(forest=F.col("anomaly"))
+    judged = point_error_anomalies(reconstruct(judged, point_model)).with_columns(point=F.col("anomaly"))
+    return judged.using(judged.rows.select(*standardized.rows.columns, *POINT_DETECTORS))
+
+
 def flag_validation_points(standardized: Groups, point_model: Any) -> DataFrame:
     """The validation points that each of four detectors flags, named in ``detector``.
 
-    All are fitted on the same training points, so pin ``standardized``.
-    A flagged window counts for its first point.
+    A flagged window counts for its first point. Pin ``standardized``.
     """
-    train = standardized.where(in_split(TRAIN)).select("pos", "kpi_value")
-    validation = standardized.where(in_split(VALIDATION)).select("pos", "start_time", "kpi_value", "z")
-    windows = linear_anomalies(standardized).where(F.col("anomaly")).select("pos", "anomaly")
-    scored = {
-        "forest": score_isolation_forest(validation, fit_isolation_forest(train)),
-        "lof": score_lof(validation, fit_lof(train)),
-        "point": point_error_anomalies(reconstruct(validation, point_model)),
-        "sequence": validation.using(validation.rows.join(windows.rows, [*validation.keys, "pos"])),
-    }
-    flagged = (anomalous_points(scored[name]).withColumn("detector", F.lit(name)) for name in DETECTORS)
-    return reduce(DataFrame.unionByName, flagged)
+    keys, point = list(standardized.keys), ["pos", "start_time", "kpi_value"]
+    judged = run_point_detectors(standardized.where(~in_split(TEST)).select(*point, "split_name", "z"), point_model)
+    windows = linear_anomalies(standardized).where(F.col("anomaly")).select("pos", F.lit(True).alias("sequence"))
+    verdicts = judged.rows.join(windows.rows, [*keys, "pos"], "left")
+    return verdicts.unpivot([*keys, *point], DETECTORS, "detector", "anomaly").where("anomaly").drop("anomaly")
 
 
 def detector_counts(
@@ -65,21 +72,11 @@ def planted_recall(
 
     The detectors are fitted on the unchanged training points, so pin ``standardized``.
     """
-    varied = standardized.where(F.col("train_varies"))
-    train = varied.where(in_split(TRAIN)).select("pos", "kpi_value")
+    varied = standardized.where(F.col("train_varies") & in_split(TRAIN, TEST))
     factors = F.map_from_arrays(F.lit(list(scenarios)), F.lit(list(scenarios.values())))
-    copies = varied.where(in_split(TEST)).rows.select("*", F.explode(factors).alias("scenario", "factor"))
-    planted = varied.using(copies, growth=len(scenarios))
-    planted = planted.with_columns(kpi_value=F.col("kpi_value") * F.col("factor"))
-    planted = planted.select("scenario", "pos", "kpi_value", z_score().alias("z"))
-
-    forests, neighbours = fit_isolation_forest(train), fit_lof(train)
-    detectors = {
-        "forest_found": lambda points: score_isolation_forest(points, forests),
-        "lof_found": lambda points: score_lof(points, neighbours),
-        "point_found": lambda points: point_error_anomalies(reconstruct(points, point_model)),
-    }
-    for name, detect in detectors.items():
-        planted = planted.using(detect(planted).rows.select(*planted.rows.columns, F.col("anomaly").alias(name)))
-    found = {name: F.count_if(name) for name in detectors}
-    return planted.subdivide(scenario=F.col("scenario")).aggregate(n_test=F.count("*"), **found)
+    copies = F.explode_outer(F.when(in_split(TEST), factors)).alias("scenario", "factor")
+    planted = varied.transform(lambda rows: rows.select("*", copies), growth=len(scenarios))
+    planted = planted.with_columns(kpi_value=F.col("kpi_value") * F.coalesce("factor", F.lit(1.0)))
+    planted = planted.select("scenario", "split_name", "pos", "kpi_value", z_score().alias("z"))
+    judged = run_point_detectors(planted, point_model).subdivide(scenario=F.col("scenario"))
+    return judged.aggregate(n_test=F.count("*"), **{f"{name}_found": F.count_if(name) for name in POINT_DETECTORS})

@@ -18,6 +18,7 @@ from cellgauge.detectors.tasks import Columns, apply_models, reduce_groups, sum_
 from cellgauge.operators.groups import Groups
 from cellgauge.operators.sequences import DAY_STEPS
 from cellgauge.operators.series import TRAIN, in_split
+from cellgauge.sources.workspace import pin
 
 _MODEL = {"centre": "array<double>", "components": "array<double>"}
 
@@ -49,7 +50,8 @@ def fit_sequence_reconstructor(strips: Groups, rank: int = 8, steps: int = DAY_S
     long = strips.where(~is_short).select("shard", "values").rows
     parts = reduce_groups(long, [*keys, "shard"], lambda g: {"sums": moments(g)}, {"sums": "array<double>"})
     summed = sum_vectors(parts, keys, "sums")
-    return models.unionByName(reduce_groups(summed, keys, lambda g: solve(*vectors(g, "sums")), _MODEL))
+    solved = reduce_groups(summed, keys, lambda group: solve(*vectors(group, "sums")), _MODEL)
+    return pin(models.unionByName(solved))
 
 
 def linear_errors(strips: Groups, models: DataFrame) -> Groups:

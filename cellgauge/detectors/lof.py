@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cellgauge.detectors.forest import normal_percent
 from cellgauge.detectors.tasks import Columns, extend_groups, extend_with_models, numbers
-from cellgauge.operators.groups import Groups, position, running_sum
+from cellgauge.operators.groups import Groups, per_part, position, running_sum
 from cellgauge.operators.percentiles import array_percentile, with_percentiles
+from cellgauge.operators.series import TRAIN, in_split
 
 NEIGHBOURS = 20
 # Keeps the density finite where a value repeats more than ``k`` times.
@@ -26,6 +27,7 @@ _SCORED = {"lof": "double", "cutoff": "double"}
 _MODEL = ("kpi_value", "k_distance", "density", "cutoff")
 
 
+@per_part
 def fit_lof(train: Groups, k: int = NEIGHBOURS, contamination: float = 0.05) -> Groups:
     """The model: each training point with ``k_distance``, ``density``, ``lof`` and ``cutoff``.
 
@@ -38,14 +40,8 @@ def fit_lof(train: Groups, k: int = NEIGHBOURS, contamination: float = 0.05) ->
         if len(values) < 2:
             return {}
         order = np.argsort(values)
-        ordered, ranks = values[order], np.arange(len(values))
-        near, distance = _nearest(ordered, ordered, ranks, ranks + 1, min(k, len(values) - 1))
-        k_distance = distance.max(axis=1)
-        density = _density(k_distance[near], distance)
-        lof = density[near].mean(axis=1) / density
-        back = np.argsort(order)
-        cutoff = np.full(len(values), array_percentile(lof, percent))
-        return {"k_distance": k_distance[back], "density": density[back], "lof": lof[back], "cutoff": cutoff}
+        fitted = _fit_sorted(values[order], k, percent)
+        return {name: fitted[name][np.argsort(order)] for name in _FITTED}
 
     if train.fit_in_memory:
         model = train.using(extend_groups(train.rows, train.keys, fit, _FITTED))
@@ -61,20 +57,16 @@ def fit_lof(train: Groups, k: int = NEIGHBOURS, contamination: float = 0.05) ->
     return _flag(model.where(F.col("lof").isNotNull()))
 
 
+@per_part
 def score_lof(points: Groups, model: Groups, k: int = NEIGHBOURS) -> Groups:
     """Add ``lof``, ``cutoff`` and ``anomaly``, judging new points against training points only."""
 
     def score(group: pa.Table, trained: pa.Table) -> Columns:
         trained = trained.sort_by("kpi_value")
-        ordered, k_distance, density, cutoff = (numbers(trained, name) for name in _MODEL)
-        values = numbers(group, "kpi_value")
-        ranks = np.searchsorted(ordered, values)
-        near, distance = _nearest(ordered, values, ranks, ranks, min(k, len(ordered)))
-        lof = density[near].mean(axis=1) / _density(k_distance[near], distance)
-        return {"lof": lof, "cutoff": np.full(len(values), cutoff[0])}
+        return _score({name: numbers(trained, name) for name in _MODEL}, numbers(group, "kpi_value"), k)
 
-    trained = model.select(*_MODEL)
-    if points.fit_in_memory and model.fit_in_memory:
+    trained = points.counterpart(model).select(*_MODEL)
+    if points.fit_in_memory and trained.fit_in_memory:
         scored = extend_with_models(points.rows, trained.rows, points.keys, score, _SCORED)
     else:
         sharded, nearby = _shard_by_value(points, trained, k)
@@ -82,6 +74,29 @@ def score_lof(points: Groups, model: Groups, k: int = NEIGHBOURS) -> Groups:
     return _flag(points.using(scored.drop("shard")))
 
 
+@per_part
+def fit_and_score(points: Groups, k: int = NEIGHBOURS, contamination: float = 0.05) -> Groups:
+    """Score the points of split series that are not training points, and keep no model."""
+    training = in_split(TRAIN)
+    if not points.fit_in_memory:
+        points = points.pinned()
+        model = fit_lof(points.where(training).select("kpi_value"), k, contamination)
+        return score_lof(points.where(~training), model, k)
+
+    def run(group: pa.Table) -> Columns:
+        values, new = numbers(group, "kpi_value"), numbers(group, "_training") == 0
+        if (~new).sum() < 2:
+            return {}
+        model = _fit_sorted(np.sort(values[~new]), k, normal_percent(contamination))
+        columns = {name: np.full(len(values), np.nan) for name in _SCORED}
+        for name, found in _score(model, values[new], k).items():
+            columns[name][new] = found
+        return columns
+
+    scored = extend_groups(points.with_columns(_training=training).rows, points.keys, run, _SCORED)
+    return _flag(points.using(scored.where(~training).drop("_training")))
+
+
 def _shard_by_value(points: Groups, trained: Groups, k: int) -> tuple[DataFrame, DataFrame]:
     """Sort new and training points together; give each range of new ones the training ranks near it."""
     keys = list(points.keys)
@@ -107,6 +122,24 @@ def _flag(scored: Groups) -> Groups:
     return scored.with_columns(anomaly=F.coalesce(above, F.lit(False)))
 
 
+def _fit_sorted(ordered: np.ndarray, k: int, percent: float) -> dict[str, np.ndarray]:
+    ranks = np.arange(len(ordered))
+    near, distance = _nearest(ordered, ordered, ranks, ranks + 1, min(k, len(ordered) - 1))
+    k_distance = distance.max(axis=1)
+    density = _density(k_distance[near], distance)
+    lof = density[near].mean(axis=1) / density
+    cutoff = np.full(len(ordered), array_percentile(lof, percent))
+    return {"kpi_value": ordered, "k_distance": k_distance, "density": density, "lof": lof, "cutoff": cutoff}
+
+
+def _score(model: dict[str, np.ndarray], values: np.ndarray, k: int) -> Columns:
+    ordered = model["kpi_value"]
+    ranks = np.searchsorted(ordered, values)
+    near, distance = _nearest(ordered, values, ranks, ranks, min(k, len(ordered)))
+    lof = model["density"][near].mean(axis=1) / _density(model["k_distance"][near], distance)
+    return {"lof": lof, "cutoff": np.full(len(values), model["cutoff"][0])}
+
+
 def _nearest(
     ordered: np.ndarray, values: np.ndarray, below: np.ndarray, above: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +152,16 @@ def _nearest(
     to_left = values[:, None] - ordered.take(left, mode="clip")
     to_right = ordered.take(right, mode="clip") - values[:, None]
     go_left = (left >= 0) & ((right >= len(ordered)) | (to_left <= to_right))
-    return np.where(go_left, left, right), np.where(go_left, to_left, to_right)
+    near, distance = np.where(go_left, left, right), np.where(go_left, to_left, to_right)
+
+    # Seen from far away, different values can round to one distance. The smallest of them win too.
+    outermost = below - go_left.sum(axis=1)
+    limit = values - ordered.take(outermost, mode="clip")
+    first = outermost
+    for stride in 2 ** np.arange(len(ordered).bit_length())[::-1]:
+        tied = (first >= stride) & (values - ordered.take(first - stride, mode="clip") == limit)
+        first = first - stride * tied
+    return near - (go_left & (distance == limit[:, None])) * (outermost - first)[:, None], distance
 
 
 def _density(neighbour_k_distance: np.ndarray, distance: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from cellgauge.sources.workspace import pin
 
 _HOURS = 24
 _SETTLED = 1e-12
+_PASSES_FOR_ALL = 5
 
 
 def daily_shapes(history: DataFrame, kpi_name: str) -> DataFrame:
@@ -81,8 +82,8 @@ def _seed(shapes: DataFrame, k: int, restarts: int) -> np.ndarray:
 
 
 def _refine(shapes: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's algorithm on all restarts at once, until the one with the least error has settled."""
-    restarts, k, _ = centres.shape
+    """Lloyd's algorithm on all restarts at once. The worse ones drop out until the best has settled."""
+    k, passes = centres.shape[1], 0
 
     def totals(batch: pa.Table) -> dict:
         """Per centre: the members' summed shapes, their number and their squared error."""
@@ -96,14 +97,15 @@ def _refine(shapes: DataFrame, centres: np.ndarray) -> np.ndarray:
     while k:
         parts = _per_batch(shapes, totals, "slot bigint, vector array<double>")
         cells = parts.select("slot", F.posexplode("vector")).groupBy("slot", "pos").sum("col").collect()
-        sums = np.array([total for _, _, total in sorted(cells)]).reshape(restarts, k, -1)
+        sums = np.array([total for _, _, total in sorted(cells)]).reshape(len(centres), k, -1)
         sizes, errors = sums[..., _HOURS, None], sums[..., -1].sum(axis=1)
         moved = np.divide(sums[..., :_HOURS], sizes, out=centres.copy(), where=sizes > 0)
-        # A restart that has lost a cluster ranks behind all that have not.
-        best = np.lexsort([errors, (sizes == 0).sum(axis=(1, 2))])[0]
-        if np.allclose(moved[best], centres[best], rtol=_SETTLED, atol=_SETTLED):
-            return moved[best]
-        centres = moved
+        # A restart that has lost a cluster ranks last, and the order of summation decides no tie.
+        ranking = np.lexsort([errors.astype(np.float32), (sizes == 0).sum(axis=(1, 2))])
+        if np.allclose(moved[ranking[0]], centres[ranking[0]], rtol=_SETTLED, atol=_SETTLED):
+            return moved[ranking[0]]
+        passes += 1
+        centres = moved if passes < _PASSES_FOR_ALL else moved[ranking[: len(ranking) // 2 + 1]]
     return centres[0]
 
 

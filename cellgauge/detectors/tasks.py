@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cellgauge.operators.groups import Groups
+from cellgauge.operators.groups import Groups, per_part
 from cellgauge.schemas import Schema, ddl
 from cellgauge.session import shuffle_partitions
 
@@ -117,18 +117,21 @@ def shard_with_models(points: Groups, models: DataFrame) -> tuple[DataFrame, Dat
     """Points, one-row models, and the columns that pair them in groups of bounded size.
 
     A series too long for one task is cut into shards that each get a copy of the
-    model. A ``shard`` column is used for that if there is one.
+    model. Shards follow a ``shard`` or ``pos`` column if there is one, and else a hash.
     """
-    keys = list(points.keys)
+    keys, models = list(points.keys), points.own(models)
     if points.fit_in_memory:
         return points.rows, models, keys
-    if "shard" not in points.rows.columns:
+    if "pos" in points.rows.columns:
+        points = points.with_columns(shard=F.expr(f"pos DIV {points.task_rows}"))
+    elif "shard" not in points.rows.columns:
         shard = F.pmod(F.xxhash64(*points.rows.columns), F.ceil(F.col("_size") / points.task_rows))
         points = points.with_totals(_size=F.count("*")).with_columns(shard=shard).drop("_size").pinned()
     copies = points.rows.select(*keys, "shard").distinct().join(models.hint("merge"), keys)
     return points.rows, copies, [*keys, "shard"]
 
 
+@per_part
 def apply_models(
     points: Groups, models: DataFrame, kernel: Callable[[pa.Table, pa.Table], Columns], added: Schema
 ) -> Groups:

@@ -4,13 +4,16 @@ A plain window sorts a whole group in one task. ``Groups`` measures the groups
 once and uses plain windows while none exceeds a task's fair share. Beyond that,
 it cuts the ordered rows into even blocks, runs the same windows per block, and
 corrects each block with a one-row summary of the others. Both ways give the
-same result.
+same result. A few oversized groups are kept apart from the ordinary ones, so
+that only they pay for the longer way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce, wraps
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,7 +24,8 @@ from cellgauge.operators.joins import join_null_safe, lookup
 from cellgauge.session import shuffle_partitions, task_rows
 from cellgauge.sources.workspace import pin
 
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_PARTITION = 2
+_MOST_GROUPS_KEPT_APART = 64
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -81,21 +85,63 @@ def following(value: Column) -> Scan:
     return _nearest(value, "lead", F.min_by)
 
 
-@dataclass(frozen=True)
+def per_part(operator: Callable) -> Callable:
+    """Let an operator that treats groups independently see ordinary and oversized ones apart."""
+
+    @wraps(operator)
+    def run(groups: Groups, /, *args, **kwargs):
+        if not groups.parts:
+            return operator(groups, *args, **kwargs)
+        ordinary, oversized = (operator(part, *args, **kwargs) for part in groups.parts)
+        return ordinary.beside(oversized) if isinstance(ordinary, Groups) else ordinary.unionByName(oversized)
+
+    return run
+
+
+@dataclass(frozen=True, eq=False)
 class Groups:
-    """Rows, the columns that group them, and how many rows the largest group and all have."""
+    """Rows, the columns that group them, and at most how many rows one group and all have.
+
+    ``parts`` are the ordinary and the oversized groups, if they are kept apart.
+    A part's ``member`` is true for the keys that belong to it.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     largest: int
     total: int
+    parts: tuple[Groups, ...] = ()
+    member: Column | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Count the groups' rows in one pass over the key columns."""
-        sizes = rows.groupBy(*keys).count()
-        largest, total = sizes.agg(F.max("count"), F.sum("count")).collect()[0]
-        return cls(rows, tuple(keys), largest or 0, total or 0)
+        """Count the groups' rows in a pass over the key columns."""
+        sizes, size = rows.groupBy(*keys).count(), F.col("count")
+        too_large = size > task_rows(rows.sparkSession)
+        largest, total, largest_ordinary, n_oversized = sizes.agg(
+            F.max(size), F.sum(size), F.max(F.when(~too_large, size)), F.count_if(too_large)
+        ).collect()[0]
+        whole = cls(rows, tuple(keys), largest or 0, total or 0)
+        if not largest_ordinary or not 0 < n_oversized <= _MOST_GROUPS_KEPT_APART:
+            return whole
+        found = sizes.where(too_large).collect()
+        oversized = reduce(or_, (reduce(and_, (F.col(k).eqNullSafe(row[k]) for k in keys)) for row in found))
+        ordinary = replace(whole, rows=rows.where(~oversized), largest=largest_ordinary, member=~oversized)
+        return ordinary.beside(replace(whole, rows=rows.where(oversized), member=oversized))
+
+    def beside(self, oversized: Groups) -> Groups:
+        """These ordinary groups and the oversized ones, as the parts of a whole."""
+        rows = self.rows.unionByName(oversized.rows)
+        return replace(oversized, rows=rows, parts=(self, oversized), member=None)
+
+    def own(self, table: DataFrame) -> DataFrame:
+        """The rows of a table with the same keys that can belong to this part."""
+        return table if self.member is None else table.where(self.member)
+
+    def counterpart(self, other: Groups) -> Groups:
+        """The share of other groups with the same keys that can belong to this part."""
+        matching = (part for part in other.parts if part.member is self.member)
+        return next(matching, None) or other.using(self.own(other.rows))
 
     @property
     def task_rows(self) -> int:
@@ -115,36 +161,49 @@ class Groups:
 
     def using(self, rows: DataFrame, growth: int = 1) -> Groups:
         """The same groups over derived rows, at most ``growth`` for each present one."""
-        return replace(self, rows=rows, largest=self.largest * growth, total=self.total * growth)
+        return replace(self, rows=rows, largest=self.largest * growth, total=self.total * growth, parts=())
+
+    @per_part
+    def transform(self, derive: Callable[[DataFrame], DataFrame], growth: int = 1) -> Groups:
+        """Like ``using``, but the parts stay apart."""
+        return self.using(derive(self.rows), growth)
 
+    @per_part
     def where(self, condition: Column) -> Groups:
         """Keep some rows."""
         return self.using(self.rows.where(condition))
 
+    @per_part
     def select(self, *columns: Column | str) -> Groups:
         """Keep the keys and the given columns."""
         return self.using(self.rows.select(*self.keys, *columns))
 
+    @per_part
     def with_columns(self, **columns: Column) -> Groups:
         """Add or replace columns."""
         return self.using(self.rows.withColumns(columns))
 
+    @per_part
     def drop(self, *columns: str) -> Groups:
         """Leave columns out."""
         return self.using(self.rows.drop(*columns))
 
+    @per_part
     def subdivide(self, **columns: Column) -> Groups:
         """Add columns and group by them as well."""
         return replace(self.with_columns(**columns), keys=(*self.keys, *columns))
 
+    @per_part
     def pinned(self) -> Groups:
         """Checkpoint the rows, ahead of using them more than once."""
         return self.using(pin(self.rows))
 
+    @per_part
     def aggregate(self, **aggregates: Column) -> DataFrame:
         """One row per group."""
         return self.rows.groupBy(*self.keys).agg(*(a.alias(name) for name, a in aggregates.items()))
 
+    @per_part
     def with_totals(self, **aggregates: Column) -> Groups:
         """Put plain aggregates of each group beside all of its rows."""
         if not self.skewed:
@@ -155,6 +214,7 @@ class Groups:
         totals = pin(self.aggregate(**aggregates).select(key, *aggregates))
         return self.using(lookup(self.rows.select("*", key), totals, ["_key"]).drop("_key"))
 
+    @per_part
     def scan(self, order: Sequence[Column | str], **scans: Scan) -> Groups:
         """Add one column per scan, taking each group's rows by the ascending keys ``order``."""
         sort_keys = {f"_order{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(order)}

@@ -115,5 +115,6 @@ def with_event_time(rows: DataFrame) -> DataFrame:
 
 
 def with_location(rows: DataFrame) -> DataFrame:
-    """Add the map point ``location``. A row without valid coordinates stays, with a null."""
-    return rows.withColumn("location", location())
+    """Add the map point ``location``, also as ``"lat,lon"``. Without valid coordinates, both are null."""
+    text = F.concat(location()["lat"], F.lit(","), location()["lon"])
+    return rows.withColumns({"location": location(), "location_text": text})

@@ -35,11 +35,12 @@ def with_percentiles(groups: Groups, value: str, **percents: float) -> Groups:
     return bracketed.with_columns(**found).drop("value_rank", "n_ranked", *totals)
 
 
-def array_percentile(values: np.ndarray, percent: float) -> float:
-    """The same percentile, to the last bit, of values that a task already holds."""
-    rank = (len(values) - 1) * float(percent) / 100
-    ordered = np.sort(values)
-    below, above = ordered[int(np.floor(rank))], ordered[int(np.ceil(rank))]
+def array_percentile(values: np.ndarray, percent: float, counts: np.ndarray | None = None) -> float:
+    """The same percentile, to the last bit, of values that a task holds, each ``counts`` times."""
+    order = np.argsort(values)
+    seen = np.arange(1, len(values) + 1) if counts is None else np.cumsum(counts[order])
+    rank = (seen[-1] - 1) * float(percent) / 100
+    below, above = values[order[np.searchsorted(seen, [np.floor(rank), np.ceil(rank)], "right")]]
     return float(_interpolate(below, above, rank - np.floor(rank)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.exact import percentage
 from cellgauge.functions.time import DAY_MS, HOUR_MS, WINDOW_MS, hour_of_day, is_weekend, period_start
 from cellgauge.operators.catalog import enabled_kpis
-from cellgauge.operators.groups import Groups, group_sum, position, previous, running_sum
+from cellgauge.operators.groups import Groups, group_sum, per_part, previous, running_sum
 from cellgauge.operators.percentiles import percentile, rank_values, with_percentiles
 from cellgauge.operators.series import (
     TRAIN,
@@ -75,6 +75,7 @@ def profile_series(series: Groups) -> DataFrame:
     return ranked.aggregate(**_sizes(), **_span(), **_statistics(), nulls_remain=nulls_remain)
 
 
+@per_part
 def histogram(series: Groups, bins: int = 30) -> DataFrame:
     """Equal-width bins over each series' range, empty ones included.
 
@@ -139,27 +140,26 @@ def daily_profile(series: Groups) -> DataFrame:
     )
 
 
+@per_part
 def gaps(series: Groups, window_ms: int = WINDOW_MS) -> DataFrame:
     """Runs of windows without a value between two windows that have one.
 
-    Missing windows are never generated. Between two covered windows, the difference
-    of their row numbers tells how many windows hold only nulls.
+    Missing windows are never generated. A gap is the windows with rows, up to and including a
+    covered one, that all follow the same covered window.
     """
-    windows = series.subdivide(gap_end=period_start("start_time", window_ms))
+    window = F.col("window")
+    windows = series.subdivide(window=period_start("start_time", window_ms))
     windows = series.using(windows.aggregate(covered=F.count("kpi_value") > 0))
-    covered = windows.scan(["gap_end"], pos=position()).where(F.col("covered"))
-    pairs = covered.scan(["gap_end"], before=previous(F.struct("gap_end", "pos")))
-    pairs = pairs.with_columns(gap_start=F.col("before.gap_end") + window_ms)
-    return (
-        pairs.where(F.col("gap_start") < F.col("gap_end"))
-        .select(
-            "gap_start",
-            "gap_end",
-            F.expr(f"(gap_end - gap_start) DIV {window_ms}").alias("n_windows"),
-            (F.col("pos") - F.col("before.pos") - 1).alias("n_null_windows"),
-        )
-        .rows
+    covered = F.when(F.col("covered"), window)
+    placed = windows.scan([window], gap_start=previous(covered + window_ms))
+    # Most covered windows follow another one directly, and are no part of any gap.
+    inside = placed.where(F.expr("gap_start IS NOT NULL AND (gap_start < window OR NOT covered)"))
+    found = inside.subdivide(gap_start=F.col("gap_start")).aggregate(
+        gap_end=F.max(covered), n_null_windows=F.count_if(covered.isNull())
     )
+    n_windows = F.expr(f"(gap_end - gap_start) DIV {window_ms}").alias("n_windows")
+    closed = found.where("gap_end IS NOT NULL")
+    return closed.select(*series.keys, "gap_start", "gap_end", n_windows, "n_null_windows")
 
 
 def busy_hours(history: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -185,6 +185,7 @@ def busy_hours(history: DataFrame, catalog: DataFrame) -> DataFrame:
     return days.where(F.col("busy_value").isNotNull())
 
 
+@per_part
 def drift(series: Groups) -> DataFrame:
     """Compare each series' recent values with its training values.
 

@@ -115,10 +115,13 @@ def with_training_moments(points: Groups) -> Groups:
         _least=F.min(training),
         _greatest=F.max(training),
     )
-    # Summing can move the mean of equal values off that value.
+    # Equal values get their exact moments, which summing could miss by a rounding error.
     varies = F.coalesce(F.col("_least") < F.col("_greatest"), F.lit(False))
-    mean = F.when(varies, F.col("train_mean")).otherwise(F.col("_least"))
-    return totals.with_columns(train_mean=mean, train_varies=varies).drop("_least", "_greatest")
+    return totals.with_columns(
+        train_mean=F.when(varies, F.col("train_mean")).otherwise(F.col("_least")),
+        train_std=F.col("train_std") * varies.cast("int"),
+        train_varies=varies,
+    ).drop("_least", "_greatest")
 
 
 def standardize(points: Groups) -> Groups:

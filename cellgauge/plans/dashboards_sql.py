@@ -40,9 +40,11 @@ def _ranked(reports: str, by: str) -> str:
         FROM {reports} JOIN (
             SELECT category, kpi_name, {by}, row_number() OVER (
                 PARTITION BY category, kpi_name
-                ORDER BY CAST(sum(kpi_value) * 1000 AS hugeint) * 1000000000000000 // count(*) DESC, {by}
+                ORDER BY total // n DESC, total % n * 1000000000000000000 // n DESC, {by}
             ) AS standing
-            FROM {reports} WHERE {by} IS NOT NULL GROUP BY 1, 2, 3
+            FROM (SELECT category, kpi_name, {by}, CAST(sum(kpi_value) * 1000 AS hugeint) AS total,
+                         count(*) AS n
+                  FROM {reports} WHERE {by} IS NOT NULL GROUP BY 1, 2, 3)
         ) USING (category, kpi_name, {by})
     )"""
 

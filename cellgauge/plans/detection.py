@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cellgauge.detectors import baselines, evaluation, forest, linear, lof, reconstruction, shapes, supplied
 from cellgauge.jobs import training
-from cellgauge.operators.groups import Groups
 from cellgauge.operators.series import TEST, TRAIN, VALIDATION, in_split, prepare, standardize, to_series
 from cellgauge.sources.datasets import read_dataset
 from cellgauge.sources.tables import scratch_table
@@ -22,11 +21,6 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "kpi_history")
 
 
-def _forest_scores(points: Groups) -> Groups:
-    points = points.select(*_POINT, "split_name").pinned()
-    return forest.score_isolation_forest(points, forest.fit_isolation_forest(points.where(in_split(TRAIN))))
-
-
 def train_series_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and validate an Isolation Forest for every series."""
     models = training.forest_table(spark, scratch_folder(spark))
@@ -44,14 +38,20 @@ def refresh_series_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_point_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with the score and flag of its series' Isolation Forest."""
-    scored = _forest_scores(prepare(_history(spark, data_dir))).where(F.col("cutoff").isNotNull())
-    return scored.select(*_POINT, "score", "cutoff", "anomaly").rows
+    scored = forest.fit_and_score(prepare(_history(spark, data_dir)).drop("n_rows"))
+    return scored.where(F.col("cutoff").isNotNull()).select(*_POINT, "score", "cutoff", "anomaly").rows
+
+
+def forest_alarm_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' Isolation Forest as plain thresholds: the value ranges in which it raises an alarm."""
+    train = prepare(_history(spark, data_dir)).where(in_split(TRAIN))
+    return forest.alarm_ranges(forest.fit_isolation_forest(train))
 
 
 def forest_contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forest's cutoff and alarms if 1, 2, 5 or 10% of its training points were anomalous."""
     points = prepare(_history(spark, data_dir)).where(~in_split(TEST))
-    return forest.sweep_contamination(_forest_scores(points))
+    return forest.sweep_contamination(forest.fit_and_score(points.select("pos", "kpi_value", "split_name")))
 
 
 def lof_training_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +63,8 @@ def lof_training_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lof_novelty_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation points with their Local Outlier Factor against the training points."""
-    points = prepare(_history(spark, data_dir)).where(~in_split(TEST)).pinned()
-    model = lof.fit_lof(points.where(in_split(TRAIN)).select("kpi_value"))
-    scored = lof.score_lof(points.where(in_split(VALIDATION)).select(*_POINT), model)
-    return scored.where(F.col("cutoff").isNotNull()).rows
+    points = prepare(_history(spark, data_dir)).where(~in_split(TEST)).select(*_POINT, "split_name")
+    return lof.fit_and_score(points).where(F.col("cutoff").isNotNull()).drop("split_name").rows
 
 
 def point_error_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

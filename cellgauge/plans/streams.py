@@ -117,6 +117,14 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.verdicts.read().select("msg_id", *ANOMALY, "score", "cutoff")
 
 
+def stream_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scoring job in its light form, without a score log, and decode what it published."""
+    site, messages = Deployment(spark, scratch_folder(spark)), stream_dataset(spark, data_dir, "kpi_messages")
+    save_forests(read_dataset(spark, data_dir, "kpi_history"), site.models)
+    stream_anomalies(messages, site.models, site.topic("anomalies"), _draining(spark)).awaitTermination()
+    return decode(site.topic("anomalies").read(), ANOMALY).select(*ANOMALY)
+
+
 def collect_kpi_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the KPI collector, and read its hourly store."""
     stored = _collect(spark, data_dir, "kpi_messages", collectors.kpi_documents)

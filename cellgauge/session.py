@@ -9,22 +9,33 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.cellgauge.taskRows"
 BROADCAST_BYTES = "spark.cellgauge.broadcastBytes"
 
-# No result depends on these; they only make a session quieter and faster.
-_DEFAULTS = {
+# No result depends on any of these. The first group can only be set before Spark starts.
+_AT_STARTUP = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Running sums of a large network do not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
     app_name: str = "cellgauge", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Create or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_STARTUP, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_SET.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def task_rows(spark: SparkSession) -> int:

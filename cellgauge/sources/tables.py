@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from cellgauge.schemas import MAX_TEXT_LENGTH, Schema, ddl
 from cellgauge.sources import files
 from cellgauge.sources.workspace import scratch_folder
 
-_VERSION = re.compile(r"version=(\d+)-(full|changes)-(.*)")
 _BOOKKEEPING = {"retracted": "boolean", "version": "string", "event_day": "date"}
 _MOST_HOURS_LISTED = 200
 
@@ -32,6 +31,18 @@ class Table(Protocol):
         """Make ``rows`` the whole content."""
 
 
+class _Version(NamedTuple):
+    """A sub-folder that holds the writes from ``since`` to ``number``; from 0, all rows."""
+
+    number: int
+    since: int
+    label: str
+
+    @property
+    def name(self) -> str:
+        return f"version={self.number:010d}-{self.since}-{self.label}"
+
+
 @dataclass
 class FolderTable:
     """Parquet under ``path``, with one sub-folder per write.
@@ -49,25 +60,19 @@ class FolderTable:
     schema: Schema | None = None
     keys: Sequence[str] = ()
     time_column: str | None = None
-    compact_after: int = 64
+    fold_every: int = 16
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` may test keys and ``event_day``, and prunes the scan."""
         live = self._live_versions()
         if not live:
             return self._read_plain()
-        full = [name for name in live if _is_full(name)]
-        changes = live[len(full) :]
+        base, changes = self._scan(live[:1], where).drop(*_BOOKKEEPING), live[1:]
         if not changes:
-            return self._scan(full, where).drop(*_BOOKKEEPING)
-        changed = self._scan(changes, where)
-        current = latest(changed, self.keys, ["version"]) if len(changes) > 1 else changed
-        current = current.where(~F.col("retracted")).drop(*_BOOKKEEPING)
-        if not full:
-            return current
-        older = self._scan(full, where).drop(*_BOOKKEEPING)
-        untouched = join_null_safe(older, changed.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(current)
+            return base
+        touched = self._scan(changes, where).select(*self.keys)
+        current = self._net_changes(changes, where).where(~F.col("retracted")).drop(*_BOOKKEEPING)
+        return join_null_safe(base, touched, self.keys, "left_anti").unionByName(current)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``stored``: the table's other columns for the same key, or null.
@@ -77,8 +82,7 @@ class FolderTable:
         others = {name: kind for name, kind in self.schema.items() if name not in self.keys}
         if not self.exists():
             return rows.withColumn("stored", F.lit(None).cast(f"struct<{ddl(others)}>"))
-        stored = self.read(self._same_hours(rows))
-        stored = stored.select(*self.keys, F.struct(*others).alias("stored"))
+        stored = self.read(self._same_hours(rows)).select(*self.keys, F.struct(*others).alias("stored"))
         # Parquet shrinks these rows so much that its size would invite an oversized broadcast.
         return join_null_safe(rows, stored.hint("merge"), self.keys, "left")
 
@@ -88,58 +92,78 @@ class FolderTable:
 
     def has(self, label: str) -> bool:
         """True if a write with this label was completed."""
-        return any(_VERSION.fullmatch(name)[3] == label for name in self._versions())
+        return bool(label) and any(version.label == label for version in self._versions())
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content."""
-        self._write(self._typed(rows), "full", label)
+        self.schema = self.schema or dict(rows.dtypes)
+        if not self.has(label):
+            self._write(_conform(rows, self.schema), label, since=0)
 
     def upsert(self, rows: DataFrame, label: str = "", retract: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, and take out the keys in ``retract``."""
-        if not self.keys:
-            raise ValueError(f"{self.path} has no keys to upsert by")
+        if not (self.keys and self.schema):
+            raise ValueError(f"{self.path} needs keys and a schema for an upsert")
+        if self.has(label):
+            return
         if not self.exists():
             self.replace(rows, label)
             return
         if not self._versions():
             self.replace(self._read_plain())
-        changes = self._typed(rows).withColumn("retracted", F.lit(False))
+        changes = _conform(rows, self.schema).withColumn("retracted", F.lit(False))
         if retract is not None:
             gone = retract.select(*self.keys, F.lit(True).alias("retracted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._write(changes, "changes", label)
-        if len(self._live_versions()) > self.compact_after:
-            self.compact()
+        self._write(changes, label)
+        self._fold_changes(label)
 
     def compact(self) -> None:
-        """Fold all changes into one full version, so that reads are plain scans of large files."""
+        """Write all rows anew, so that reads are plain scans of large files."""
         rows = self.read()
         if self.time_column:
-            rows = rows.withColumn("_hour", period_start(self.time_column, HOUR_MS)).hint("rebalance", "_hour")
+            rows = rows.withColumn("_hour", period_start(self.time_column, HOUR_MS))
+            rows = rows.hint("rebalance", "_hour").drop("_hour")
         self.replace(rows)
 
     def superseded(self) -> list[str]:
-        """Folders whose files no new read needs. Their names still record the labels."""
+        """Folders that new reads do not need. They may go once their labels cannot come again."""
         live = self._live_versions()
-        return [f"{self.path}/{name}" for name in self._versions() if name not in live]
-
-    def _versions(self) -> list[str]:
-        return list(filter(_VERSION.fullmatch, files.list_names(self.spark, self.path)))
-
-    def _live_versions(self) -> list[str]:
-        names = self._versions()
-        return names[max((i for i, name in enumerate(names) if _is_full(name)), default=0) :]
+        return [f"{self.path}/{version.name}" for version in self._versions() if version not in live]
+
+    def _versions(self) -> list[_Version]:
+        names = files.list_names(self.spark, self.path)
+        found = (re.fullmatch(r"version=(\d+)-(\d+)-(.*)", name) for name in names)
+        return [_Version(int(match[1]), int(match[2]), match[3]) for match in found if match]
+
+    def _live_versions(self) -> list[_Version]:
+        live = []
+        for version in reversed(self._versions()):
+            if not live or version.number < live[0].since:
+                live.insert(0, version)
+        return live
+
+    def _fold_changes(self, label: str) -> None:
+        """Merge folders that hold equally many writes, so that few folders are ever read."""
+        while len(newest := self._live_versions()[1:][-self.fold_every :]) == self.fold_every:
+            if len({version.number - version.since for version in newest}) > 1:
+                return
+            self._write(self._net_changes(newest).drop("version", "event_day"), label, newest[0].since)
+
+    def _net_changes(self, versions: Sequence[_Version], where: Column | None = None) -> DataFrame:
+        changes = self._scan(versions, where)
+        return latest(changes, self.keys, ["version"]) if len(versions) > 1 else changes
 
     def _read_plain(self) -> DataFrame:
         if self.schema is None:
             return self.spark.read.parquet(self.path)
         return self.spark.read.schema(ddl(self.schema)).parquet(self.path).select(*self.schema)
 
-    def _scan(self, versions: Sequence[str], where: Column | None) -> DataFrame:
+    def _scan(self, versions: Sequence[_Version], where: Column | None) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self.schema:
             reader = reader.schema(ddl({**self.schema, **_BOOKKEEPING}))
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in versions))
+        rows = reader.parquet(*(f"{self.path}/{version.name}" for version in versions))
         return rows if where is None else rows.where(where)
 
     def _same_hours(self, rows: DataFrame) -> Column | None:
@@ -157,22 +181,16 @@ class FolderTable:
         in_days = F.col("event_day").isNull() | F.col("event_day").isin(days)
         return in_days & F.expr(" OR ".join([f"{self.time_column} IS NULL", *spans]))
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        self.schema = self.schema or dict(rows.dtypes)
-        return _conform(rows, self.schema)
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _write(self, rows: DataFrame, label: str, since: int | None = None) -> None:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"label {label!r} may hold only letters, digits, '.', '_' and '-'")
-        if label and self.has(label):
-            return
         writer = rows.write
         if self.time_column:
             daily = rows.withColumn("event_day", utc_date(self.time_column))
             writer = daily.sortWithinPartitions("event_day", self.time_column).write.partitionBy("event_day")
-        last = max((int(_VERSION.fullmatch(name)[1]) for name in self._versions()), default=0)
-        name = f"version={last + 1:010d}-{kind}-{label}"
-        files.publish_folder(self.spark, self.path, name, writer.parquet)
+        number = max((version.number for version in self._versions()), default=0) + 1
+        version = _Version(number, number if since is None else since, label)
+        files.publish_folder(self.spark, self.path, version.name, writer.parquet)
 
 
 @dataclass
@@ -180,7 +198,7 @@ class DatabaseTable:
     """A table behind JDBC. ``options`` carry credentials and any of Spark's JDBC options."""
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     name: str
     schema: Schema
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -191,7 +209,7 @@ class DatabaseTable:
         return _conform(rows, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table with the declared types, or empty it, and fill it."""
+        """Create the table with the declared types, or empty it, and fill it. This is not atomic."""
         text = [name for name, kind in self.schema.items() if kind == "string"]
         properties = {
             "createTableColumnTypes": ", ".join(f"{c} VARCHAR({MAX_TEXT_LENGTH})" for c in text),
@@ -206,9 +224,5 @@ def scratch_table(spark: SparkSession, schema: Schema | None = None) -> FolderTa
     return FolderTable(spark, scratch_folder(spark), schema)
 
 
-def _is_full(version: str) -> bool:
-    return _VERSION.fullmatch(version)[2] == "full"
-
-
 def _conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))

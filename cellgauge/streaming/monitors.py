@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.detectors.reconstruction import reconstruct_windows, window_errors
-from cellgauge.functions.time import HOUR_MS, WINDOW_MS, period_start, to_epoch_ms
+from cellgauge.functions.time import HOUR_MS, WINDOW_MS, from_epoch_ms, period_start
 from cellgauge.operators.dashboard import anomaly_tiles
 from cellgauge.operators.groups import Groups, following, highest_before
 from cellgauge.operators.joins import lookup
@@ -92,8 +92,8 @@ def stream_outages(
         gone = before.join(after, list(coverage.keys), "left_anti")
         coverage.upsert(after.subtract(before), label, retract=gone)
 
-    arrival = to_epoch_ms("received_at")
-    credible = F.col("ne_id").isNotNull() & F.col("start_time").between(arrival - max_delay_ms, arrival)
+    arrival, start = F.unix_micros("received_at"), F.unix_micros(from_epoch_ms("start_time"))
+    credible = F.col("ne_id").isNotNull() & start.between(arrival - 1000 * max_delay_ms, arrival)
     windows = readings.where(credible).select("ne_id", period_start("start_time").alias("heard_from"))
     return start_batches(windows, update, run)
 

@@ -12,7 +12,7 @@ from cellgauge.detectors.forest import ForestSettings, fit_isolation_forest, sco
 from cellgauge.functions.time import WINDOW_MS
 from cellgauge.jobs import training
 from cellgauge.operators.groups import Groups
-from cellgauge.operators.series import number_points, to_series
+from cellgauge.operators.series import number_points, prepare, to_series
 from cellgauge.plans import detection
 from cellgauge.schemas import MESSAGE, SERIES_KEY
 from cellgauge.sources.tables import scratch_table
@@ -78,7 +78,7 @@ def test_lookup_in_spark_equals_the_step_function_and_the_edges(spark, sizing):
         (0.5, 0.5, False),
         (0.5, 0.5, False),
     ]
-    assert tuples(forest.flag_with_forests(points, models)) == tuples(scored.drop("score", "cutoff"))
+    assert tuples(forest.flag_with_forests(points, models)) == tuples(scored.drop("score"))
 
 
 def test_a_model_depends_on_its_own_series_only(spark):
@@ -133,6 +133,27 @@ def test_training_scoring_and_the_sweep_agree(spark, data_dir):
     assert list(trained.cutoff) == list(by_series.cutoff.max())
 
 
+def test_alarm_ranges_hold_exactly_the_flagged_points(spark, data_dir):
+    ranges = detection.forest_alarm_ranges(spark, data_dir).fillna({"above": -math.inf, "up_to": math.inf})
+    scores = detection.forest_point_scores(spark, data_dir)
+
+    in_a_range = scores.join(ranges, KEYS).where("above < kpi_value AND kpi_value <= up_to")
+
+    assert tuples(in_a_range, *KEYS, "pos") == tuples(scores.where("anomaly"), *KEYS, "pos")
+
+
+def test_a_long_series_does_not_change_the_scores_of_a_short_one(spark, sizing):
+    def scores(**series):
+        scored = forest.fit_and_score(prepare(history(spark, **series)), ForestSettings(trees=10, sample_size=16))
+        return scored.rows.dropna()
+
+    both = scores(short=NORMAL[:100], long=NORMAL)
+
+    assert tuples(both, "ne_id", "pos", "score", "cutoff")[600:] == tuples(
+        scores(short=NORMAL[:100]), "ne_id", "pos", "score", "cutoff"
+    )
+
+
 def test_a_refresh_equals_a_fresh_fit_on_the_merged_history(spark, tmp_path):
     stored = training.history_table(spark, str(tmp_path / "history"))
     models = training.forest_table(spark, str(tmp_path / "models"))

@@ -190,4 +190,5 @@ def test_scoring_judges_every_message_of_a_series(spark, data_dir):
         FROM {kpis_sql.decoded("kpi_messages", ANOMALY)} WHERE ne_id IS NOT NULL AND kpi_name IS NOT NULL
     """
     assert_matches_sql(verdicts.drop("anomaly", "score", "cutoff"), expected, data_dir)
+    assert tuples(streams.stream_anomaly_flags(spark, data_dir)) == tuples(verdicts, *ANOMALY)
     assert_scored_by_the_trained_forests(verdicts, data_dir)

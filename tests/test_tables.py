@@ -18,20 +18,23 @@ def rows(spark, *values):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return FolderTable(spark, str(tmp_path), SCHEMA, keys=("key", "time"), time_column="time", compact_after=3)
+    return FolderTable(spark, str(tmp_path), SCHEMA, keys=("key", "time"), time_column="time", fold_every=2)
 
 
 def test_upserts_retractions_and_compaction(spark, table):
     table.upsert(rows(spark, ("a", 0, 1), (None, None, 1), ("b", DAY_MS, 1)))
     table.upsert(rows(spark, (None, None, 2), ("c", 0, 2)), "second", retract=rows(spark, ("b", DAY_MS)))
     table.upsert(rows(spark, ("b", DAY_MS, 3)), retract=rows(spark, ("c", 0)))
-    expected = [(None, None, 2), ("a", 0, 1), ("b", DAY_MS, 3)]
-    assert (tuples(table.read()), table.superseded()) == (expected, [])
+    table.upsert(rows(spark, ("d", 0, 4)), retract=rows(spark, ("a", 0)))
+    expected = [(None, None, 2), ("b", DAY_MS, 3), ("d", 0, 4)]
+    assert (tuples(table.read()), len(table.superseded())) == (expected, 2)
 
     table.upsert(rows(spark))
-    table.upsert(rows(spark, ("a", 0, 99)), "second")
+    assert (tuples(table.read()), len(table.superseded())) == (expected, 6)
 
-    assert (tuples(table.read()), len(table.superseded())) == (expected, 4)
+    table.compact()
+    table.upsert(rows(spark, ("a", 0, 99)), "second")
+    assert (tuples(table.read()), len(table.superseded())) == (expected, 8)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
