@@ -47,10 +47,12 @@ def flag_validation_points(standardized: Groups, point_model: Any) -> DataFrame:
     A flagged window counts for its first point. Pin ``standardized``.
     """
     keys, point = list(standardized.keys), ["pos", "start_time", "kpi_value"]
-    judged = run_point_detectors(standardized.where(~in_split(TEST)).select(*point, "split_name", "z"), point_model)
-    windows = linear_anomalies(standardized).where(F.col("anomaly")).select("pos", F.lit(True).alias("sequence"))
-    verdicts = judged.rows.join(windows.rows, [*keys, "pos"], "left")
-    return verdicts.unpivot([*keys, *point], DETECTORS, "detector", "anomaly").where("anomaly").drop("anomaly")
+    points = standardized.where(~in_split(TEST)).select(*point, "split_name", "z")
+    windows = linear_anomalies(standardized).where(F.col("anomaly"))
+    windows = windows.select("pos", F.col("anomaly").alias("sequence"))
+    verdicts = run_point_detectors(points, point_model).rows.join(windows.rows, [*keys, "pos"], "left")
+    by_detector = verdicts.unpivot([*keys, *point], DETECTORS, "detector", "anomaly")
+    return by_detector.where("anomaly").drop("anomaly")
 
 
 def detector_counts(
@@ -79,4 +81,5 @@ def planted_recall(
     planted = planted.with_columns(kpi_value=F.col("kpi_value") * F.coalesce("factor", F.lit(1.0)))
     planted = planted.select("scenario", "split_name", "pos", "kpi_value", z_score().alias("z"))
     judged = run_point_detectors(planted, point_model).subdivide(scenario=F.col("scenario"))
-    return judged.aggregate(n_test=F.count("*"), **{f"{name}_found": F.count_if(name) for name in POINT_DETECTORS})
+    found = {f"{name}_found": F.count_if(name) for name in POINT_DETECTORS}
+    return judged.aggregate(n_test=F.count("*"), **found)

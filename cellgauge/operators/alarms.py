@@ -76,10 +76,14 @@ def incidents(reports: DataFrame, inventory: DataFrame, radius_km: float = 3.0)
     in_time = nodes.join(next_window, ["place", "slot"]).select(F.col("node").alias("a"), "b")
     in_space = touching_cubes(alarms.where("point IS NOT NULL"), reach)
     labelled = lookup(alarms, connected_components(in_time.unionByName(in_space)), ["node"])
-    labelled = labelled.select("ne_id", "window_start", F.coalesce("component", "node").alias("incident"))
+    incident = F.coalesce("component", "node").alias("incident")
+    return _describe_incidents(pin(labelled.select("ne_id", "window_start", incident)))
 
-    labelled = pin(labelled)
-    elements = labelled.groupBy("incident", "ne_id").agg(F.min("window_start").alias("first"), F.count("*").alias("n"))
+
+def _describe_incidents(labelled: DataFrame) -> DataFrame:
+    elements = labelled.groupBy("incident", "ne_id").agg(
+        F.min("window_start").alias("first"), F.count("*").alias("n")
+    )
     summaries = elements.groupBy("incident").agg(
         F.min("first").alias("incident_start"),
         F.min(F.struct("first", "ne_id"))["ne_id"].alias("incident_ne_id"),

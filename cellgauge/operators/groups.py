@@ -30,7 +30,12 @@ _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 class Scan(NamedTuple):
-    """An ordered calculation on ``value``, and how to continue it from block to block."""
+    """An ordered calculation on ``value``, and how to continue it from block to block.
+
+    ``over_rows`` is its window function. ``summarize`` reduces a block to one value,
+    ``over_blocks`` finds from these what the other blocks contribute to each, and
+    ``combine`` merges that into the block's own results.
+    """
 
     value: Column
     over_rows: Callable[[str, WindowSpec], Column]
@@ -206,9 +211,14 @@ class Groups:
     @per_part
     def with_totals(self, **aggregates: Column) -> Groups:
         """Put plain aggregates of each group beside all of its rows."""
-        if not self.skewed:
-            whole = Window.partitionBy(*self.keys)
-            return self.with_columns(**{name: a.over(whole) for name, a in aggregates.items()})
+        if self.skewed:
+            return self.join_totals(**aggregates)
+        whole = Window.partitionBy(*self.keys)
+        return self.with_columns(**{name: aggregate.over(whole) for name, aggregate in aggregates.items()})
+
+    @per_part
+    def join_totals(self, **aggregates: Column) -> Groups:
+        """Like ``with_totals``, but the rows are read twice instead of being brought together."""
         # As one struct, keys match even where they hold nulls.
         key = F.struct(*self.keys).alias("_key")
         totals = pin(self.aggregate(**aggregates).select(key, *aggregates))
@@ -217,44 +227,40 @@ class Groups:
     @per_part
     def scan(self, order: Sequence[Column | str], **scans: Scan) -> Groups:
         """Add one column per scan, taking each group's rows by the ascending keys ``order``."""
-        sort_keys = {f"_order{i}": F.col(c) if isinstance(c, str) else c for i, c in enumerate(order)}
-        inputs = {f"_{name}": scan.value for name, scan in scans.items()}
-        rows = self.rows.withColumns({**sort_keys, **inputs})
-        if self.skewed:
-            rows = _scan_in_blocks(rows, self.keys, list(sort_keys), scans)
-        else:
-            rows = _scan_rows(rows, self.keys, list(sort_keys), scans)
-        return self.using(rows.drop(*sort_keys, *inputs))
+        run = _scan_in_blocks if self.skewed else _scan_whole
+        return self.using(run(self.rows, self.keys, order, scans))
 
 
-def _scan_rows(
-    rows: DataFrame, keys: Sequence[str], order: list[str], scans: dict[str, Scan]
+def _scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: dict[str, Scan]
 ) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: s.over_rows(f"_{name}", window) for name, s in scans.items()})
+    inputs = {f"_{name}": scan.value for name, scan in scans.items()}
+    results = {name: scan.over_rows(f"_{name}", window) for name, scan in scans.items()}
+    # The window would shuffle anyway. Doing so first keeps the inputs out of the shuffle.
+    return rows.repartition(*keys).withColumns(inputs).withColumns(results).drop(*inputs)
 
 
 def _scan_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: list[str], scans: dict[str, Scan]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: dict[str, Scan]
 ) -> DataFrame:
     n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     # The input partition breaks ties, so a flood of equal rows is cut up as well.
-    # Range bounds come from a sample, so the blocks must be pinned before they are used.
     ranged = rows.withColumn("_block", F.spark_partition_id())
     ranged = ranged.repartitionByRange(n_blocks, *keys, *order, "_block")
+    # Range bounds come from a sample, so the blocks must be pinned before they are used twice.
     blocks = pin(ranged.withColumn("_block", F.spark_partition_id()))
     block_key = [*keys, "_block"]
 
     summaries = blocks.groupBy(*block_key).agg(
-        *(s.summarize(F.col(f"_{name}"), F.struct(*order)).alias(name) for name, s in scans.items())
+        *(scan.summarize(scan.value, F.struct(*order)).alias(name) for name, scan in scans.items())
     )
     across = Window.partitionBy(*keys).orderBy("_block")
-    carried = {f"_carried_{name}": s.over_blocks(name, across) for name, s in scans.items()}
+    carried = {f"_carried_{name}": scan.over_blocks(name, across) for name, scan in scans.items()}
     carries = summaries.withColumns({**carried, "_spans": _framed(F.count, _LAST)("_block", across)})
     # Only a group that crosses a block's edge needs a correction: two rows per block at most.
     carries = F.broadcast(carries.where(F.col("_spans") > 1).select(*block_key, *carried))
 
-    local = _scan_rows(blocks, block_key, order, scans)
-    corrected = {name: s.combine(F.col(name), F.col(f"_carried_{name}")) for name, s in scans.items()}
-    joined = join_null_safe(local, carries, block_key, "left")
+    joined = join_null_safe(_scan_whole(blocks, block_key, order, scans), carries, block_key, "left")
+    corrected = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
     return joined.withColumns(corrected).drop("_block", *carried)

@@ -81,7 +81,7 @@ def histogram(series: Groups, bins: int = 30) -> DataFrame:
 
     The last bin includes its upper edge, and a constant series gets a range of 1.
     """
-    ranged = measured(series).with_totals(lo=F.min("kpi_value"), hi=F.max("kpi_value"))
+    ranged = measured(series).join_totals(lo=F.min("kpi_value"), hi=F.max("kpi_value"))
     lo, hi, bin_no = F.col("lo"), F.col("hi"), F.col("bin_no")
     margin = F.when(lo == hi, 0.5).otherwise(0.0)
     found = F.least(F.lit(bins - 1), F.floor(F.try_divide(bins * (F.col("kpi_value") - lo), hi - lo)))

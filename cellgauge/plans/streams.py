@@ -33,12 +33,14 @@ from cellgauge.streaming.scoring import stream_anomalies
 RESTART_AT = epoch_ms("2025-03-22 09:30")
 _DELIVERIES = 2
 
+Job = Callable[[DataFrame, Run], StreamingQuery]
+
 
 def _draining(spark: SparkSession) -> Run:
     return Run(scratch_folder(spark), drain=True)
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str, *jobs: Callable[[DataFrame, Run], StreamingQuery]) -> None:
+def _replay(spark: SparkSession, data_dir: str, name: str, *jobs: Job) -> None:
     """Feed a dataset to the jobs delivery by delivery; each job resumes from its own checkpoint."""
     feed = Replay.evenly(read_dataset(spark, data_dir, name, spread=True), scratch_folder(spark), _DELIVERIES)
     runs = [_draining(spark) for _ in jobs]
@@ -47,6 +49,12 @@ def _replay(spark: SparkSession, data_dir: str, name: str, *jobs: Callable[[Data
             query.awaitTermination()
 
 
+def _kpi_job(spark: SparkSession, data_dir: str, topic: Topic) -> Job:
+    catalog = dataset_table(spark, data_dir, "kpi_catalog")
+    inventory = dataset_table(spark, data_dir, "element_inventory")
+    return lambda messages, run: kpis.stream_kpis(messages, catalog, inventory, topic, run)
+
+
 def _last_revisions(topic: Topic, schema: Schema) -> DataFrame:
     published = decode(topic.read(), schema).select(*schema, *MESSAGE_ORDER)
     return latest(published, KPI_KEY, MESSAGE_ORDER).select(*schema)
@@ -68,20 +76,18 @@ def ingest_counter_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_counter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the KPI job on the counter messages, and return the last revision of each row."""
-    catalog, inventory = (dataset_table(spark, data_dir, name) for name in ("kpi_catalog", "element_inventory"))
     topic = FolderTopic(spark, scratch_folder(spark))
-    _replay(spark, data_dir, "counter_messages", lambda feed, run: kpis.stream_kpis(feed, catalog, inventory, topic, run))
+    _replay(spark, data_dir, "counter_messages", _kpi_job(spark, data_dir, topic))
     return _last_revisions(topic, ENRICHED_KPI)
 
 
 def stream_kpis_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the KPI job at ``RESTART_AT`` and start it again; return what each run published last."""
-    catalog, inventory = (dataset_table(spark, data_dir, name) for name in ("kpi_catalog", "element_inventory"))
     messages = read_dataset(spark, data_dir, "counter_messages", spread=True)
     feed, run, published = Replay(messages, scratch_folder(spark), [RESTART_AT]), _draining(spark), []
     for run_no in feed:
         topic = FolderTopic(spark, scratch_folder(spark))
-        kpis.stream_kpis(feed.stream(), catalog, inventory, topic, run).awaitTermination()
+        _kpi_job(spark, data_dir, topic)(feed.stream(), run).awaitTermination()
         published.append(_last_revisions(topic, KPI).select(F.lit(run_no).alias("run_no"), "*"))
     first, second = published
     return first.unionByName(second)
