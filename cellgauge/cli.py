@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge import schemas
-from cellgauge.deployment import SERVICES, Deployment
+from cellgauge.deployment import KEYED_TABLES, SERVICES, Deployment
 from cellgauge.detectors.forest import ForestSettings
 from cellgauge.functions.time import epoch_ms
 from cellgauge.jobs import kpi_table, stores, training
@@ -66,7 +66,7 @@ def _load_inventory(site: Deployment, args: argparse.Namespace) -> None:
 def _build_kpis(site: Deployment, args: argparse.Namespace) -> None:
     """Compute the KPI table from a Parquet table of readings, replacing an earlier run's."""
     readings = _read(site, args.source, schemas.COUNTER)
-    target = kpi_table.kpi_table(site.spark, site.folder("kpi_table"))
+    target = site.keyed_table("kpi_table")
     kpi_table.build_kpi_table(readings, site.catalog.read(), site.inventory.read(), target)
 
 
@@ -115,6 +115,13 @@ def _restate(site: Deployment, args: argparse.Namespace) -> None:
     stores.restate_reports(_reports(site, "kpi", args), site.inventory.read(), site.table("restated_reports"))
 
 
+def _compact(site: Deployment, args: argparse.Namespace) -> None:
+    """Write an upserted table anew, and list the folders that are no longer needed."""
+    table = site.keyed_table(args.table)
+    table.compact()
+    print(*table.superseded(), sep="\n")
+
+
 def _dashboard(site: Deployment, args: argparse.Namespace) -> DataFrame:
     """Compute all panels of a dashboard for a selection and a time range."""
     choices = defaultdict(list)
@@ -193,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh_models, contamination)
     add(_republish, kind, ("topic", {}), label, stored)
     add(_restate, stored)
+    add(_compact, ("table", {"choices": list(KEYED_TABLES)}))
     add(_dashboard, kind, ("--start", instant), ("--end", instant), ("--choose", assignments), stored)
     add(
         _service,

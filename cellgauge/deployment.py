@@ -23,10 +23,12 @@ import os
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from string import Template
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.detectors.supplied import block_mean_autoencoder
 from cellgauge.jobs.kpi_table import RUNNING_KPI, kpi_table
@@ -58,6 +60,20 @@ SERVICES = {
     "sequence-errors": ("sequence_errors",),
 }
 
+# How to open each table that has keys, given a session and a folder.
+KEYED_TABLES = {
+    "kpi_table": kpi_table,
+    "running_kpis": partial(kpi_table, schema=RUNNING_KPI),
+    "bounded_kpis": partial(kpi_table, schema=KPI),
+    "latest_kpis": partial(kpi_table, schema=kpis.LATEST_KPI),
+    "history": history_table,
+    "models": forest_table,
+    "severity": monitors.severity_table,
+    "coverage": monitors.coverage_table,
+    "live_points": monitors.point_table,
+    "sequence_errors": monitors.error_table,
+}
+
 _DOCUMENTS = {"kpi_store": collectors.kpi_documents, "anomaly_store": collectors.anomaly_documents}
 
 
@@ -91,6 +107,10 @@ class Deployment:
             return DatabaseTable(self.spark, schema=schema, **self.tables[name])
         return FolderTable(self.spark, self.folder(name), schema)
 
+    def keyed_table(self, name: str) -> FolderTable:
+        """One of ``KEYED_TABLES``."""
+        return KEYED_TABLES[name](self.spark, self.folder(name))
+
     def topic(self, name: str) -> Topic:
         """The topic ``counters``, ``kpis`` or ``anomalies``."""
         if name in self.topics:
@@ -114,17 +134,17 @@ class Deployment:
     @property
     def history(self) -> FolderTable:
         """The KPI history that detectors learn from."""
-        return history_table(self.spark, self.folder("history"))
+        return self.keyed_table("history")
 
     @property
     def models(self) -> FolderTable:
         """The saved Isolation Forests."""
-        return forest_table(self.spark, self.folder("models"))
+        return self.keyed_table("models")
 
     @property
     def running_kpis(self) -> FolderTable:
         """The KPI table that deliveries and backfills are merged into."""
-        return kpi_table(self.spark, self.folder("running_kpis"), RUNNING_KPI)
+        return self.keyed_table("running_kpis")
 
     @property
     def verdicts(self) -> BatchLog:
@@ -142,52 +162,48 @@ class Deployment:
     def _readings(self) -> DataFrame:
         return decode_counters(self._messages("counters")).select(*READING)
 
-    def _start_ingest(self, run: Run):
-        rejected = BatchLog(self.spark, self.folder("rejected_lines"))
-        return start_ingest(self.spark, self.folder("landing"), self.topic("counters"), rejected, run, **self.ingest)
+    def _start_ingest(self, run: Run) -> StreamingQuery:
+        landing, rejected = self.folder("landing"), BatchLog(self.spark, self.folder("rejected_lines"))
+        return start_ingest(self.spark, landing, self.topic("counters"), rejected, run, **self.ingest)
 
-    def _start_kpis(self, run: Run):
-        return kpis.stream_kpis(self._messages("counters"), self.catalog, self.inventory, self.topic("kpis"), run)
+    def _start_kpis(self, run: Run) -> StreamingQuery:
+        messages = self._messages("counters")
+        return kpis.stream_kpis(messages, self.catalog, self.inventory, self.topic("kpis"), run)
 
-    def _start_scoring(self, run: Run):
+    def _start_scoring(self, run: Run) -> StreamingQuery:
         topic, verdicts = self.topic("anomalies"), self.verdicts if self.log_scores else None
         return stream_anomalies(self._messages("kpis"), self.models, topic, run, verdicts, **self.scoring)
 
-    def _start_kpi_collector(self, run: Run):
+    def _start_kpi_collector(self, run: Run) -> StreamingQuery:
         return self._collect("kpis", "kpi_store", run)
 
-    def _start_anomaly_collector(self, run: Run):
+    def _start_anomaly_collector(self, run: Run) -> StreamingQuery:
         return self._collect("anomalies", "anomaly_store", run)
 
-    def _collect(self, topic: str, store: str, run: Run):
+    def _collect(self, topic: str, store: str, run: Run) -> StreamingQuery:
         return collectors.collect_stream(self._messages(topic), _DOCUMENTS[store], self.folder(store), run)
 
-    def _start_bounded_kpis(self, run: Run):
-        table = kpi_table(self.spark, self.folder("bounded_kpis"), KPI)
-        return kpis.stream_bounded_kpis(self._readings(), self.catalog, table, run)
+    def _start_bounded_kpis(self, run: Run) -> StreamingQuery:
+        return kpis.stream_bounded_kpis(self._readings(), self.catalog, self.keyed_table("bounded_kpis"), run)
 
-    def _start_refused_readings(self, run: Run):
+    def _start_refused_readings(self, run: Run) -> StreamingQuery:
         quarantine = BatchLog(self.spark, self.folder("refused_readings"))
         return kpis.stream_refused_readings(self._readings(), quarantine, run)
 
-    def _start_running_kpis(self, run: Run):
+    def _start_running_kpis(self, run: Run) -> StreamingQuery:
         return kpis.stream_running_kpis(self._readings(), self.catalog, self.running_kpis, run)
 
-    def _start_latest_kpis(self, run: Run):
-        table = kpi_table(self.spark, self.folder("latest_kpis"), kpis.LATEST_KPI)
-        return kpis.stream_latest_kpis(self._messages("kpis"), table, run)
+    def _start_latest_kpis(self, run: Run) -> StreamingQuery:
+        return kpis.stream_latest_kpis(self._messages("kpis"), self.keyed_table("latest_kpis"), run)
 
-    def _start_severity(self, run: Run):
-        tiles = monitors.severity_table(self.spark, self.folder("severity"))
-        return monitors.stream_severity(self._messages("anomalies"), tiles, run)
+    def _start_severity(self, run: Run) -> StreamingQuery:
+        return monitors.stream_severity(self._messages("anomalies"), self.keyed_table("severity"), run)
 
-    def _start_outages(self, run: Run):
-        coverage = monitors.coverage_table(self.spark, self.folder("coverage"))
-        return monitors.stream_outages(self._readings(), coverage, run)
+    def _start_outages(self, run: Run) -> StreamingQuery:
+        return monitors.stream_outages(self._readings(), self.keyed_table("coverage"), run)
 
-    def _start_sequence_errors(self, run: Run):
-        points = monitors.point_table(self.spark, self.folder("live_points"))
-        errors = monitors.error_table(self.spark, self.folder("sequence_errors"))
+    def _start_sequence_errors(self, run: Run) -> StreamingQuery:
+        points, errors = self.keyed_table("live_points"), self.keyed_table("sequence_errors")
         monitors.seed_points(self.history.read(), points)
         return monitors.stream_window_errors(self._messages("kpis"), self.sequence_model, points, errors, run)
 

@@ -237,8 +237,10 @@ def _scan_whole(
     window = Window.partitionBy(*keys).orderBy(*order)
     inputs = {f"_{name}": scan.value for name, scan in scans.items()}
     results = {name: scan.over_rows(f"_{name}", window) for name, scan in scans.items()}
-    # The window would shuffle anyway. Doing so first keeps the inputs out of the shuffle.
-    return rows.repartition(*keys).withColumns(inputs).withColumns(results).drop(*inputs)
+    # The window would shuffle anyway. Doing so first keeps the inputs out of the shuffle,
+    # and the models that follow find their rows spread over all partitions already.
+    gathered = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return gathered.withColumns(inputs).withColumns(results).drop(*inputs)
 
 
 def _scan_in_blocks(

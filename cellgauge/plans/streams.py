@@ -26,7 +26,7 @@ from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.topics import FolderTopic, Topic
 from cellgauge.sources.workspace import scratch_folder
 from cellgauge.streaming import collectors, kpis, monitors
-from cellgauge.streaming.replay import Replay
+from cellgauge.streaming.replay import Replay, even_cuts
 from cellgauge.streaming.runner import Run
 from cellgauge.streaming.scoring import stream_anomalies
 
@@ -42,7 +42,8 @@ def _draining(spark: SparkSession) -> Run:
 
 def _replay(spark: SparkSession, data_dir: str, name: str, *jobs: Job) -> None:
     """Feed a dataset to the jobs delivery by delivery; each job resumes from its own checkpoint."""
-    feed = Replay.evenly(read_dataset(spark, data_dir, name, spread=True), scratch_folder(spark), _DELIVERIES)
+    cuts = even_cuts(read_dataset(spark, data_dir, name), _DELIVERIES)
+    feed = Replay(read_dataset(spark, data_dir, name, spread=True), scratch_folder(spark), cuts)
     runs = [_draining(spark) for _ in jobs]
     for _ in feed:
         for query in [job(feed.stream(), run) for job, run in zip(jobs, runs, strict=True)]:

@@ -139,21 +139,31 @@ def stream_window_errors(
     A late or revised point corrects all later windows of its series. Of the points
     before it, only the few that those windows reach back to are shuffled.
     """
-    keys = list(SERIES_KEY)
 
     def update(batch: DataFrame, label: str) -> None:
         arrivals = pin(latest_points(batch))
-        stored = F.struct(*(f"stored.{name}" for name in MESSAGE_ORDER))
-        points.upsert(points.with_stored(arrivals).where(F.struct(*MESSAGE_ORDER) > stored), label)
-
-        earliest = pin(arrivals.groupBy(*keys).agg(F.min("start_time").alias("since")))
-        touched = lookup(points.read(), earliest, keys, "inner")
-        lead_in = top_n(touched.where("start_time < since"), keys, [-F.col("start_time")], steps - 1)
-        needed = pin(touched.where("start_time >= since").unionByName(lead_in.drop("place")))
-        strips = cut_strips(number_points(Groups.measure(needed, keys)), "kpi_value", steps)
+        points.upsert(_not_outdated(arrivals, points.read()), label)
+        affected = pin(_affected_points(arrivals, points.read(), steps))
+        strips = cut_strips(number_points(Groups.measure(affected, SERIES_KEY)), "kpi_value", steps)
         windows = window_errors(reconstruct_windows(strips, model, steps))
         windows = windows.select(F.col("end_time").alias("start_time"), "mae").rows
-        live = needed.where("msg_id IS NOT NULL AND start_time >= since")
+        live = affected.where("msg_id IS NOT NULL AND start_time >= since")
         errors.upsert(windows.join(live, list(POINT_KEY)), label)
 
     return start_batches(messages, update, run, default_interval="30 seconds")
+
+
+def _not_outdated(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrivals for which no later message is stored."""
+    order = F.struct(*MESSAGE_ORDER)
+    known = stored.where("msg_id IS NOT NULL").select(*POINT_KEY, order.alias("known"))
+    return arrivals.join(known, list(POINT_KEY), "left").where(F.col("known").isNull() | (order > F.col("known")))
+
+
+def _affected_points(arrivals: DataFrame, stored: DataFrame, steps: int) -> DataFrame:
+    """Each touched series from its earliest arrival, ``since``, and one window's lead-in before it."""
+    keys = list(SERIES_KEY)
+    earliest = pin(arrivals.groupBy(*keys).agg(F.min("start_time").alias("since")))
+    touched = lookup(stored, earliest, keys, "inner")
+    lead_in = top_n(touched.where("start_time < since"), keys, [-F.col("start_time")], steps - 1)
+    return touched.where("start_time >= since").unionByName(lead_in.drop("place"))

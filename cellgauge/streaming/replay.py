@@ -11,6 +11,12 @@ from cellgauge.functions.time import to_epoch_ms
 from cellgauge.sources import files
 
 
+def even_cuts(rows: DataFrame, deliveries: int) -> list[int]:
+    """Arrival times that cut the rows into deliveries of about equal size."""
+    shares = [i / deliveries for i in range(1, deliveries)]
+    return rows.agg(F.percentile_approx(to_epoch_ms("received_at"), shares, 100)).collect()[0][0] or []
+
+
 class Replay:
     """Rows cut into deliveries by ``received_at``, which reach a stream one at a time.
 
@@ -23,17 +29,10 @@ class Replay:
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
         self._n_deliveries = len(cuts) + 1
         passed = ((to_epoch_ms("received_at") >= cut).cast("int") for cut in cuts)
-        rows.withColumn("delivery", sum(passed, F.lit(1))).write.partitionBy("delivery").parquet(self._waiting)
+        numbered = rows.withColumn("delivery", sum(passed, F.lit(1)))
+        numbered.write.partitionBy("delivery").parquet(self._waiting)
         files.make_folder(self._spark, self._arrived)
 
-    @classmethod
-    def evenly(cls, rows: DataFrame, folder: str, deliveries: int) -> Replay:
-        """Deliveries of about equal size."""
-        arrivals = rows.select(to_epoch_ms("received_at").alias("ms"))
-        shares = [i / deliveries for i in range(1, deliveries)]
-        (cuts,) = arrivals.agg(F.percentile_approx("ms", shares, 100)).collect()[0]
-        return cls(rows, folder, cuts or [])
-
     def stream(self) -> DataFrame:
         """The rows as they arrive."""
         reader = self._spark.readStream.schema(self._schema)
