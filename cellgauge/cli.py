@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from cellgauge import schemas
 from cellgauge.deployment import KEYED_TABLES, SERVICES, Deployment
 from cellgauge.detectors.forest import ForestSettings
+from cellgauge.detectors.supplied import clipping_autoencoder
 from cellgauge.functions.time import epoch_ms
 from cellgauge.jobs import kpi_table, stores, training
 from cellgauge.jobs.dimensions import load_inventory, upsert_inventory, write_dimension
 from cellgauge.operators import dashboard
+from cellgauge.operators.profile import profile_series
+from cellgauge.operators.series import to_series
 from cellgauge.plans import dashboards, detection, dimensions, kpis, reports, series, streams
 from cellgauge.session import build_session
 from cellgauge.sources.history_csv import read_kpi_history
@@ -92,6 +95,16 @@ def _export_history(site: Deployment, args: argparse.Namespace) -> None:
     stores.export_history(_reports(site, "kpi", args), args.target)
 
 
+def _profile(site: Deployment, args: argparse.Namespace) -> DataFrame:
+    """Describe every series of the stored history: size, statistics and missing values."""
+    return profile_series(to_series(site.history.read()))
+
+
+def _compare_detectors(site: Deployment, args: argparse.Namespace) -> DataFrame:
+    """Run four detectors on the validation part of the stored history, and count what they flag."""
+    return training.compare_on_validation(site.history.read(), clipping_autoencoder(), site.table("compared_points"))
+
+
 def _train(site: Deployment, args: argparse.Namespace) -> DataFrame:
     """Fit, save and validate an Isolation Forest for every series of the stored history."""
     settings = ForestSettings(contamination=args.contamination)
@@ -196,6 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_backfill, source, label, ("--kpi-id", {"type": int, "nargs": "+", "required": True}))
     add(_import_history, source)
     add(_export_history, ("target", {}), stored)
+    add(_profile)
+    add(_compare_detectors)
     add(_train, contamination)
     add(_refresh_models, contamination)
     add(_republish, kind, ("topic", {}), label, stored)

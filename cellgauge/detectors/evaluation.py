@@ -35,7 +35,8 @@ def run_point_detectors(standardized: Groups, point_model: Any) -> Groups:
     """
     keys = standardized.keys
     forests = pin(fit_isolation_forest(standardized.where(in_split(TRAIN))).select(*keys, "cutoff", "edges"))
-    judged = lof.fit_and_score(standardized).with_columns(lof=F.col("anomaly")).drop("cutoff", "anomaly")
+    judged = lof.fit_and_score(standardized).with_columns(lof=F.col("anomaly"))
+    judged = judged.drop("cutoff", "anomaly").pinned()
     judged = judged.using(flag_with_forests(judged.rows, forests, keys)).with_columns(forest=F.col("anomaly"))
     judged = point_error_anomalies(reconstruct(judged, point_model)).with_columns(point=F.col("anomaly"))
     return judged.using(judged.rows.select(*standardized.rows.columns, *POINT_DETECTORS))

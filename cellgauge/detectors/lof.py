@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.detectors.forest import normal_percent
-from cellgauge.detectors.tasks import Columns, extend_groups, extend_with_models, numbers
+from cellgauge.detectors.tasks import Columns, extend_groups, extend_paired, numbers
 from cellgauge.operators.groups import Groups, per_part, position, running_sum
 from cellgauge.operators.percentiles import array_percentile, with_percentiles
 from cellgauge.operators.series import TRAIN, in_split
@@ -67,10 +67,10 @@ def score_lof(points: Groups, model: Groups, k: int = NEIGHBOURS) -> Groups:
 
     trained = points.counterpart(model).select(*_MODEL)
     if points.fit_in_memory and trained.fit_in_memory:
-        scored = extend_with_models(points.rows, trained.rows, points.keys, score, _SCORED)
+        scored = extend_paired(points.rows, trained.rows, points.keys, score, _SCORED)
     else:
         sharded, nearby = _shard_by_value(points, trained, k)
-        scored = extend_with_models(sharded, nearby, [*points.keys, "shard"], score, _SCORED)
+        scored = extend_paired(sharded, nearby, [*points.keys, "shard"], score, _SCORED)
     return _flag(points.using(scored.drop("shard")))
 
 

@@ -23,6 +23,7 @@ from cellgauge.sources.workspace import pin
 _HOURS = 24
 _SETTLED = 1e-12
 _PASSES_FOR_ALL = 5
+_RACE_ENTRY = "restart bigint, speed double, shape array<double>"
 
 
 def daily_shapes(history: DataFrame, kpi_name: str) -> DataFrame:
@@ -44,9 +45,8 @@ def cluster_shapes(
 
     A cluster is named after its least element. There are ``k``, or one per distinct shape.
     """
-    draws = F.expr(f"transform(sequence(1, {k * restarts}), i -> xxhash64(ne_id, i, {seed}))")
     shapes = pin(shapes)
-    centres = _refine(shapes, _seed(shapes.withColumn("draws", draws), k, restarts))
+    centres = _refine(shapes, _seed(shapes, k, restarts, seed))
 
     def assign(batch: pa.Table) -> Columns:
         squared = _squared_distances(_matrix(batch, "profile"), centres)
@@ -60,24 +60,26 @@ def cluster_shapes(
     return named.select("ne_id", "profile", "cluster_id", "distance"), clusters.drop("cluster")
 
 
-def _seed(shapes: DataFrame, k: int, restarts: int) -> np.ndarray:
+def _seed(shapes: DataFrame, k: int, restarts: int, seed: int) -> np.ndarray:
     """Centres shaped ``(restart, centre, hour)``, each drawn by its squared distance to the others."""
     centres = np.empty((restarts, 0, _HOURS))
 
     def race(batch: pa.Table) -> dict:
         """Every shape draws an exponential time with its weight as the rate; the earliest wins."""
-        points, found = _matrix(batch, "profile"), centres.shape[1]
-        uniform = (_matrix(batch, "draws")[:, found::k] % 2**52 + 0.5) / 2**52
-        weights = [_squared_distances(points, own).min(axis=1) for own in centres] if found else 1.0
-        lead = weights / -np.log(uniform.T)
-        return {"slot": range(restarts), "lead": lead.max(axis=1), "vector": list(points[lead.argmax(axis=1)])}
-
-    for _ in range(k):
-        entries = _per_batch(shapes, race, "slot bigint, lead double, vector array<double>")
-        winners = entries.where("lead > 0").groupBy("slot").agg(F.max_by("vector", "lead")).collect()
+        points = _matrix(batch, "profile")
+        uniform = (_matrix(batch, "draws").T % 2**52 + 0.5) / 2**52
+        weights = [_squared_distances(points, own).min(axis=1) for own in centres] if centres.size else 1.0
+        speed = weights / -np.log(uniform)
+        fastest = speed.argmax(axis=1)
+        return {"restart": range(restarts), "speed": speed.max(axis=1), "shape": list(points[fastest])}
+
+    for number in range(k):
+        draws = F.expr(f"transform(sequence(1, {restarts}), i -> xxhash64(ne_id, i, {number}, {seed}))")
+        entries = _per_batch(shapes.withColumn("draws", draws), race, _RACE_ENTRY)
+        winners = entries.where("speed > 0").groupBy("restart").agg(F.max_by("shape", "speed")).collect()
         if len(winners) < restarts:
             break
-        centres = np.concatenate([centres, [[vector] for _, vector in sorted(winners)]], axis=1)
+        centres = np.concatenate([centres, [[shape] for _, shape in sorted(winners)]], axis=1)
     return centres
 
 

@@ -93,24 +93,27 @@ def extend_rows(rows: DataFrame, kernel: Callable[[pa.Table], Columns], added: S
     return rows.mapInArrow(run, schema)
 
 
-def extend_with_models(
+def extend_paired(
     rows: DataFrame,
-    models: DataFrame,
+    others: DataFrame,
     by: Sequence[str],
     kernel: Callable[[pa.Table, pa.Table], Columns],
     added: Schema,
 ) -> DataFrame:
-    """Add what ``kernel(rows, model)`` computes for each bounded group; nulls without a model."""
+    """Add what ``kernel`` computes from each group and the same group of ``others``, such as its model.
+
+    Without such a partner, the added columns are null. Groups must be bounded on both sides.
+    """
     schema, arrow_schema = _types(rows, rows.columns, added)
 
-    def run(group: pa.Table, model: pa.Table) -> pa.Table:
+    def run(group: pa.Table, partner: pa.Table) -> pa.Table:
         if not group.num_rows:
             return arrow_schema.empty_table()
-        return _assemble(group, kernel(group, model) if model.num_rows else None, arrow_schema)
+        return _assemble(group, kernel(group, partner) if partner.num_rows else None, arrow_schema)
 
-    # New column identities keep the sides apart when the models derive from the same rows.
-    models = models.select(*(F.col(name).alias(name) for name in models.columns))
-    return grouped(rows, by).cogroup(grouped(models, by)).applyInArrow(run, schema)
+    # New column identities keep the sides apart when both derive from the same rows.
+    others = others.select(*(F.col(name).alias(name) for name in others.columns))
+    return grouped(rows, by).cogroup(grouped(others, by)).applyInArrow(run, schema)
 
 
 def shard_with_models(points: Groups, models: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -136,7 +139,7 @@ def apply_models(
     points: Groups, models: DataFrame, kernel: Callable[[pa.Table, pa.Table], Columns], added: Schema
 ) -> Groups:
     """Add what ``kernel(points, model)`` computes. A model travels once per shard, not per point."""
-    scored = extend_with_models(*shard_with_models(points, models), kernel, added)
+    scored = extend_paired(*shard_with_models(points, models), kernel, added)
     return points.using(scored.select(*points.rows.columns, *added))
 
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.operators.joins import lookup
-from cellgauge.session import task_rows
+from cellgauge.session import shuffle_partitions, task_rows
 from cellgauge.sources.workspace import pin
 
+# An edge is two integers, so a task can hold many more of them than of ordinary rows.
+_EDGES_PER_TASK_ROW = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``, all of them 64-bit integers.
@@ -23,11 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     loses a fixed share of its nodes per pass. Edges are dealt out in ranges of ids:
     the closer neighbours' ids are, the more the first pass achieves.
     """
-    limit = task_rows(edges.sparkSession)
     edges = pin(edges.select("a", "b").where("a <> b"))
     moves = []
     while (n_edges := edges.count()) or not moves:
-        n_parts = max(1, math.ceil(n_edges / limit))
+        n_parts = _n_parts(edges.sparkSession, n_edges)
         parts = edges.repartitionByRange(n_parts, "a", "b")
         moves.append(pin(_pick_leaders(parts, seed=len(moves))))
         if n_parts == 1:
@@ -43,6 +46,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _n_parts(spark: SparkSession, n_edges: int) -> int:
+    """As many parts as a shuffle has, or fewer for a small graph, or more if memory requires."""
+    small_parts = math.ceil(n_edges / task_rows(spark))
+    return max(1, min(small_parts, shuffle_partitions(spark)), math.ceil(small_parts / _EDGES_PER_TASK_ROW))
+
+
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     step = moves.select(F.col("node").alias(column), F.col("component").alias("_next"))
     return lookup(rows, step, [column]).withColumn(column, F.coalesce("_next", column)).drop("_next")
@@ -50,21 +59,25 @@ def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
 
 def _pick_leaders(parts: DataFrame, seed: int) -> DataFrame:
     """Send each node to the node with the least lot among those that some task connects it to."""
-
-    def merge(batches):
-        if batches := list(batches):
-            part = pa.Table.from_batches(batches)
-            ids, lots = (np.concatenate([part[f"{end}{suffix}"] for end in "ab"]) for suffix in ("", "_lot"))
-            nodes, first, ends = np.unique(ids, return_index=True, return_inverse=True)
-            by_lot = np.argsort(lots[first])
-            leaders = by_lot[_least_connected(*np.split(np.argsort(by_lot)[ends], 2), len(nodes))]
-            yield pa.record_batch({"node": nodes[by_lot], "leader": nodes[leaders], "lot": lots[first][leaders]})
-
     drawn = parts.withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    offers = drawn.mapInArrow(merge, "node bigint, leader bigint, lot bigint")
+    offers = drawn.mapInArrow(_offer_leaders, "node bigint, leader bigint, lot bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "lot").alias("component"))
 
 
+def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.Table.from_batches(batches)
+    # Nodes are numbered from 0 in the order of their lots. Hashing one integer never collides.
+    lots, first, ends = np.unique(
+        np.concatenate([edges["a_lot"], edges["b_lot"]]), return_index=True, return_inverse=True
+    )
+    nodes = np.concatenate([edges["a"], edges["b"]])[first]
+    leaders = _least_connected(*np.split(ends, 2), len(nodes))
+    yield pa.record_batch({"node": nodes, "leader": nodes[leaders], "lot": lots[leaders]})
+
+
 def _least_connected(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """For the nodes 0 to n - 1, the least node of their component, by hooking and pointer jumping."""
     root = np.arange(n)

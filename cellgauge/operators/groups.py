@@ -222,7 +222,8 @@ class Groups:
         # As one struct, keys match even where they hold nulls.
         key = F.struct(*self.keys).alias("_key")
         totals = pin(self.aggregate(**aggregates).select(key, *aggregates))
-        return self.using(lookup(self.rows.select("*", key), totals, ["_key"]).drop("_key"))
+        joined = lookup(self.rows.select("*", key), totals, ["_key"], balanced=not self.skewed)
+        return self.using(joined.drop("_key"))
 
     @per_part
     def scan(self, order: Sequence[Column | str], **scans: Scan) -> Groups:

@@ -16,9 +16,13 @@ def inventory_attributes(inventory: DataFrame, names: Sequence[str] = tuple(ATTR
     return inventory.select("ne_id", *names)
 
 
-def enrich(rows: DataFrame, inventory: DataFrame, names: Sequence[str] = tuple(ATTRIBUTES)) -> DataFrame:
-    """Add each element's attributes. Rows of unlisted elements stay, with nulls."""
-    return lookup(rows, inventory_attributes(inventory, names), ["ne_id"]).select(*rows.columns, *names)
+def enrich(kpis: DataFrame, inventory: DataFrame, names: Sequence[str] = tuple(ATTRIBUTES)) -> DataFrame:
+    """Add each element's attributes to aggregated rows. Those of unlisted elements stay, with nulls.
+
+    However many readings an element sent, it has one row per KPI and period, so no key is hot.
+    """
+    attributes = inventory_attributes(inventory, names)
+    return lookup(kpis, attributes, ["ne_id"], balanced=True).select(*kpis.columns, *names)
 
 
 def reenrich(reports: DataFrame, inventory: DataFrame) -> DataFrame:

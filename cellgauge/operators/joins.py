@@ -32,14 +32,19 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(size)).collect()[0][0] or 0
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", balanced: bool = False
+) -> DataFrame:
     """Join facts to a table that has few rows per key.
 
     The table is measured first, so pin it if it is costly. It is broadcast if it
     is small enough. Otherwise both sides are shuffled, and hot keys are salted.
+    Finding those takes a pass over the facts; ``balanced`` says that there are none.
     """
     if measured_bytes(table) <= broadcast_bytes(facts.sparkSession):
         return facts.join(F.broadcast(table), list(keys), how)
+    if balanced:
+        return facts.join(table.hint("merge"), list(keys), how)
     return _salted_join(facts, table, list(keys), how)
 
 

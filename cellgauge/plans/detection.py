@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.detectors import baselines, evaluation, forest, linear, lof, reconstruction, shapes, supplied
+from cellgauge.detectors import clipping, evaluation, forest, linear, lof, reconstruction, seasonal, shapes, supplied
 from cellgauge.jobs import training
 from cellgauge.operators.series import TEST, TRAIN, VALIDATION, in_split, prepare, standardize, to_series
 from cellgauge.sources.datasets import read_dataset
@@ -111,12 +111,12 @@ def planted_spike_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation points, judged against the training values of their hour of day."""
-    return baselines.seasonal_anomalies(prepare(_history(spark, data_dir)))
+    return seasonal.seasonal_anomalies(prepare(_history(spark, data_dir)))
 
 
 def sigma_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' level and spread once its three-sigma outliers are gone."""
-    return baselines.sigma_clip(to_series(_history(spark, data_dir)))
+    return clipping.sigma_clip(to_series(_history(spark, data_dir)))
 
 
 def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

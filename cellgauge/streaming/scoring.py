@@ -61,7 +61,8 @@ def stream_anomalies(
     def score(batch: DataFrame, label: str) -> None:
         try:
             points = Groups.measure(batch.persist(), keys)
-            needed = lookup(models.read(), batch.select(*keys).distinct(), keys, "left_semi")
+            present = batch.select(*keys).distinct()
+            needed = lookup(models.read(), present, keys, "left_semi", balanced=True)
             verdicts.append(score_isolation_forest(points, needed).rows.select(*VERDICT), label)
         finally:
             batch.unpersist()

@@ -36,8 +36,7 @@ class Service:
 
     def start(self) -> None:
         """Run until a stop is requested, a stage fails or, when draining, the input is used up."""
-        if self.status()["state"] == RUNNING:
-            raise RuntimeError(f"a service is already running on {self.run.checkpoint}")
+        self._await_predecessor()
         instance, outcome = uuid.uuid4().hex, FAILED
         self._queries = {}
         try:
@@ -76,6 +75,14 @@ class Service:
     def _heartbeat(self) -> str:
         return f"{self.run.checkpoint}/_service/heartbeat.json"
 
+    def _await_predecessor(self) -> None:
+        """Refuse to start beside a live service. One that was killed only has to fall silent."""
+        first = self.status()
+        while (status := self.status())["state"] == RUNNING:
+            if status != first:
+                raise RuntimeError(f"a service is already running on {self.run.checkpoint}")
+            time.sleep(self.heartbeat_seconds / 5)
+
     def _read_heartbeat(self, attempts: int = 5) -> dict:
         """A read that meets the service's write sees a torn file, and is tried again."""
         try:

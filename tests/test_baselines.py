@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellgauge.detectors.baselines import sigma_clip
+from cellgauge.detectors.clipping import sigma_clip
 from cellgauge.detectors.shapes import cluster_shapes, daily_shapes
 from cellgauge.operators.series import to_series
 from cellgauge.plans.detection import daily_shape_clusters

@@ -9,15 +9,20 @@ from pyspark.errors import AnalysisException
 from cellgauge.cli import main
 from cellgauge.deployment import Deployment
 from cellgauge.detectors.forest import ForestSettings, grow_forest
+from cellgauge.functions.time import HOUR_MS
 from cellgauge.jobs.kpi_table import kpi_table
 from cellgauge.plans import kpis_sql, streams, streams_sql
 from cellgauge.schemas import ANOMALY, ENRICHED_KPI, KPI, SERIES_KEY
 from cellgauge.sources.counter_files import land_counter_files
 from cellgauge.sources.datasets import read_dataset
 from cellgauge.sources.history_csv import read_kpi_history, write_kpi_history
+from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.tables import DatabaseTable, FolderTable
 from cellgauge.sources.topics import FolderTopic, KafkaTopic
-from tests.network import prepared_points, to_pandas
+from cellgauge.streaming.monitors import read_outages
+from cellgauge.streaming.runner import Run
+from cellgauge.streaming.service import Service
+from tests.network import catalog, formula, payload, prepared_points, reading, to_pandas
 from tests.support import assert_matches_sql, tuples
 from tests.test_files import HEADER
 
@@ -52,6 +57,19 @@ def test_a_service_is_watched_and_stopped_through_its_checkpoint_folder(spark, t
     assert not spark.streams.active
 
 
+def test_a_killed_service_counts_as_lost_and_can_be_started_again(spark, tmp_path):
+    service = Service(spark, {}, Run(str(tmp_path)), heartbeat_seconds=0.5, lost_after_seconds=3)
+    (tmp_path / "_service").mkdir()
+    heartbeat = tmp_path / "_service" / "heartbeat.json"
+
+    heartbeat.write_text(json.dumps({"state": "running", "instance": "old", "time": 0}))
+    assert service.status()["state"] == "lost"
+
+    heartbeat.write_text(json.dumps({"state": "running", "instance": "old", "time": time.time()}))
+    service.start()
+    assert service.status()["instance"] != "old"
+
+
 def test_a_stage_that_fails_takes_the_others_down(spark, tmp_path):
     without_catalog = Deployment(spark, str(tmp_path)).service("chain")
 
@@ -146,16 +164,50 @@ def test_commands_build_and_merge_kpi_tables(spark, installed, data_dir):
     assert tuples(site.running_kpis.read().where("delivery = 'monday'"), *KPI) == tuples(built, *KPI)
 
 
+def test_commands_maintain_history_and_models(spark, installed, tmp_path, capsys):
+    site, command = installed
+    trained = site.models.read().count()
+
+    for name in ("profile", "compare-detectors", "refresh-models"):
+        command("--output", tmp_path / name, name)
+    refreshed = tuples(site.models.read())
+    command("compact", "models")
+
+    sizes = [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.iterdir())]
+    assert sizes == [trained, trained, len(refreshed)] and len(refreshed) > trained
+    assert tuples(site.models.read()) == refreshed
+    assert capsys.readouterr().out.split() == site.models.superseded()
+
+
 @pytest.mark.parametrize(
     ("service", "table"),
-    [("latest-kpis", "latest_kpis"), ("severity", "severity"), ("sequence-errors", "sequence_errors")],
+    [
+        ("running-kpis", "running_kpis"),
+        ("latest-kpis", "latest_kpis"),
+        ("severity", "severity"),
+        ("sequence-errors", "sequence_errors"),
+    ],
 )
-def test_monitors_follow_the_chain(spark, installed, service, table):
-    site, command = installed
+def test_monitors_follow_the_chain(spark, installed, tmp_path, service, table):
+    _, command = installed
+
+    command("--folder", f"{table}={tmp_path}", "service", service, "start", "--drain")
+
+    assert not FolderTable(spark, str(tmp_path)).read().isEmpty()
+
+
+def test_services_that_judge_arrival_times_follow_a_live_topic(spark, tmp_path):
+    site, now = Deployment(spark, str(tmp_path)), int(time.time() * 1000)
+    site.catalog.replace(catalog(spark, [formula("V", "a")]))
+    sent = [(payload(reading("a", hours, now - hours * HOUR_MS)),) for hours in (0, 3)]
+    site.topic("counters").publish(spark.createDataFrame(sent, "payload string"), "first")
 
-    command("service", service, "start", "--drain")
+    for name in ("bounded-kpis", "outages"):
+        site.service(name, drain=True).start()
 
-    assert not FolderTable(spark, site.folder(table)).read().isEmpty()
+    assert tuples(site.keyed_table("bounded_kpis").read(), "kpi_value") == [(0,)]
+    assert tuples(BatchLog(spark, site.folder("refused_readings")).read(), "counter_value", "reason") == [(3, "late")]
+    assert tuples(read_outages(site.keyed_table("coverage")), "n_windows") == [(11,)]
 
 
 def assert_scored_by_the_trained_forests(verdicts, data_dir):
