@@ -28,13 +28,24 @@ def vectors(table: pa.Table, name: str) -> list[np.ndarray]:
     return [cell.values.to_numpy() for cell in table[name]]
 
 
-def grouped(rows: DataFrame, by: Sequence[str]) -> GroupedData:
-    """Group rows over all shuffle partitions.
+def deal(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Spread groups over all shuffle partitions; returns the rows and the columns to group them by.
 
-    Models cost far more time than their input has bytes, so adaptive execution,
-    which goes by bytes, must not merge the partitions.
+    Models cost far more time than their input has bytes, so adaptive execution, which goes
+    by bytes, must not merge the partitions. The shards of one series go to tasks in turn.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *by).groupBy(*by)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    if "shard" not in by:
+        return rows.repartition(n_tasks, *by), list(by)
+    series = F.hash(*(name for name in by if name != "shard"))
+    task = F.pmod(series + F.col("shard"), F.lit(n_tasks)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(n_tasks, "_task"), [*by, "_task"]
+
+
+def grouped(rows: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Groups that are spread as by ``deal``."""
+    dealt, columns = deal(rows, by)
+    return dealt.groupBy(*columns)
 
 
 def _types(rows: DataFrame, kept: Sequence[str], added: Schema) -> tuple[StructType, pa.Schema]:

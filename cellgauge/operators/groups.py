@@ -24,7 +24,6 @@ from cellgauge.operators.joins import join_null_safe, lookup
 from cellgauge.session import shuffle_partitions, task_rows
 from cellgauge.sources.workspace import pin
 
-_BLOCKS_PER_PARTITION = 2
 _MOST_GROUPS_KEPT_APART = 64
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -228,26 +227,27 @@ class Groups:
     @per_part
     def scan(self, order: Sequence[Column | str], **scans: Scan) -> Groups:
         """Add one column per scan, taking each group's rows by the ascending keys ``order``."""
-        run = _scan_in_blocks if self.skewed else _scan_whole
-        return self.using(run(self.rows, self.keys, order, scans))
+        if self.skewed:
+            return self.using(_scan_in_blocks(self.rows, self.keys, order, scans))
+        # The windows would shuffle anyway. Doing so first keeps their inputs out of the shuffle,
+        # and models that follow find their rows spread over all partitions already.
+        gathered = self.rows.repartition(shuffle_partitions(self.rows.sparkSession), *self.keys)
+        return self.using(_run_windows(gathered, self.keys, order, scans))
 
 
-def _scan_whole(
+def _run_windows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: dict[str, Scan]
 ) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     inputs = {f"_{name}": scan.value for name, scan in scans.items()}
     results = {name: scan.over_rows(f"_{name}", window) for name, scan in scans.items()}
-    # The window would shuffle anyway. Doing so first keeps the inputs out of the shuffle,
-    # and the models that follow find their rows spread over all partitions already.
-    gathered = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return gathered.withColumns(inputs).withColumns(results).drop(*inputs)
+    return rows.withColumns(inputs).withColumns(results).drop(*inputs)
 
 
 def _scan_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: dict[str, Scan]
 ) -> DataFrame:
-    n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_blocks = shuffle_partitions(rows.sparkSession)
     # The input partition breaks ties, so a flood of equal rows is cut up as well.
     ranged = rows.withColumn("_block", F.spark_partition_id())
     ranged = ranged.repartitionByRange(n_blocks, *keys, *order, "_block")
@@ -264,6 +264,8 @@ def _scan_in_blocks(
     # Only a group that crosses a block's edge needs a correction: two rows per block at most.
     carries = F.broadcast(carries.where(F.col("_spans") > 1).select(*block_key, *carried))
 
-    joined = join_null_safe(_scan_whole(blocks, block_key, order, scans), carries, block_key, "left")
+    # Each block gets a task of its own; hashing would give several to some and none to others.
+    local = _run_windows(blocks.repartitionById(n_blocks, "_block"), block_key, order, scans)
+    joined = join_null_safe(local, carries, block_key, "left")
     corrected = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
     return joined.withColumns(corrected).drop("_block", *carried)

@@ -101,6 +101,12 @@ def test_the_recurrent_autoencoder_learns_normal_values_and_flags_spikes(spark,
     assert found.anomaly[found.kpi_value < 900].mean() < 0.05
 
 
+def test_the_recurrent_autoencoder_learns_from_two_days(spark):
+    found = to_pandas(train_point_autoencoders(history(spark, A=daily_rhythm(192)), scratch_table(spark)), "pos")
+
+    assert found.anomaly.mean() < 0.1
+
+
 def test_the_convolutional_autoencoder_learns_the_day_and_flags_an_outage(spark, placement):
     values = daily_rhythm(3000)
     values[2400:2412] = 0
