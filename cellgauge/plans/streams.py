@@ -21,7 +21,7 @@ from cellgauge.operators.messages import decode
 from cellgauge.operators.ranking import latest
 from cellgauge.schemas import ANOMALY, ENRICHED_KPI, KPI, KPI_KEY, MESSAGE_ORDER, Schema
 from cellgauge.sources.counter_files import land_counter_files
-from cellgauge.sources.datasets import dataset_table, read_dataset, stream_dataset
+from cellgauge.sources.datasets import dataset_path, dataset_table, read_dataset, stream_dataset
 from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.topics import FolderTopic, Topic
 from cellgauge.sources.workspace import scratch_folder
@@ -147,8 +147,8 @@ def collect_anomaly_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def counter_files_to_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from counter files to both stores; return each KPI row's last verdict."""
     dimensions = {
-        "catalog": dataset_table(spark, data_dir, "kpi_catalog").path,
-        "inventory": dataset_table(spark, data_dir, "element_inventory").path,
+        "catalog": dataset_path(data_dir, "kpi_catalog"),
+        "inventory": dataset_path(data_dir, "element_inventory"),
     }
     site = Deployment(spark, scratch_folder(spark), dimensions, scoring={"keep_unnamed": True}, log_scores=True)
     save_forests(read_dataset(spark, data_dir, "kpi_history"), site.models)

@@ -27,7 +27,8 @@ def read_counter_files(
 
     ``rejected_line`` is null for a good line. It holds the text of one that does
     not have seven fields or has something else where an integer belongs.
-    ``max_files`` limits how many files a stream takes per batch.
+    ``max_files`` limits how many files a stream takes per batch. As always in Spark,
+    a stream ignores files that are over a week older than the newest it has seen.
     """
     reader = spark.readStream if stream else spark.read
     # Spark checks the types only of the fields that a query uses, so integers are checked here.

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge import schemas
+from cellgauge.sources import files
 from cellgauge.sources.tables import FolderTable
 
+_FEW_FILES = 3
+_SMALL_BYTES = 16 << 20
+
 DATASETS = {
     "kpi_catalog": schemas.CATALOG,
     "element_inventory": schemas.INVENTORY,
@@ -22,29 +26,38 @@ DATASETS = {
 }
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    """Where a dataset lies, as a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def dataset_table(spark: SparkSession, data_dir: str, name: str) -> FolderTable:
-    """``<name>.parquet``, a file or a folder, as a stored table."""
-    return FolderTable(spark, f"{data_dir}/{name}.parquet", DATASETS[name])
+    """A dataset as a stored table."""
+    return FolderTable(spark, dataset_path(data_dir, name), DATASETS[name])
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a dataset.
 
-    Ask for ``spread`` ahead of costly work per row. A dataset with too few splits
-    to occupy the cores is then dealt out to them; a larger one is not shuffled.
+    Ask for ``spread`` ahead of costly work per row. A dataset of a few small files, which
+    would occupy one or two cores, is then dealt out to all. A larger one is not shuffled.
     """
-    rows = spark.read.schema(schemas.ddl(DATASETS[name])).parquet(dataset_table(spark, data_dir, name).path)
-    return _spread(rows, rows) if spread else rows
+    rows = spark.read.schema(schemas.ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
+    return _spread(rows) if spread and _is_small(rows, dataset_path(data_dir, name)) else rows
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset in place as a stream, spread over the cores if it has few splits."""
+    """Read a dataset in place as a stream, spread over the cores if it is small."""
     # A file stream takes a single file only as a pattern.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
+    pattern = dataset_path(data_dir, "{" + name + "}")
     stream = spark.readStream.schema(schemas.ddl(DATASETS[name])).parquet(pattern)
-    return _spread(stream, read_dataset(spark, data_dir, name))
+    small = _is_small(read_dataset(spark, data_dir, name), dataset_path(data_dir, name))
+    return _spread(stream) if small else stream
+
+
+def _is_small(scan: DataFrame, path: str) -> bool:
+    return len(scan.inputFiles()) <= _FEW_FILES and files.size(scan.sparkSession, path) <= _SMALL_BYTES
 
 
-def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *rows.columns) if 2 * scan.rdd.getNumPartitions() < cores else rows
+def _spread(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)

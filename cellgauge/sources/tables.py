@@ -195,13 +195,18 @@ class FolderTable:
 
 @dataclass
 class DatabaseTable:
-    """A table behind JDBC. ``options`` carry credentials and any of Spark's JDBC options."""
+    """A table behind JDBC. ``options`` carry credentials and any of Spark's JDBC options.
+
+    Text columns are created as ``VARCHAR(255)``, or without ``limit_text`` as the database's
+    own text type. Derby needs the latter, because Spark cannot send it a null ``VARCHAR``.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     name: str
     schema: Schema
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    limit_text: bool = True
 
     def read(self) -> DataFrame:
         """The rows, fetched anew by every action; filters are pushed into the database."""
@@ -210,12 +215,10 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table with the declared types, or empty it, and fill it. This is not atomic."""
-        text = [name for name, kind in self.schema.items() if kind == "string"]
-        properties = {
-            "createTableColumnTypes": ", ".join(f"{c} VARCHAR({MAX_TEXT_LENGTH})" for c in text),
-            "truncate": "true",
-            **self.options,
-        }
+        properties = {"truncate": "true", **self.options}
+        if self.limit_text:
+            text = (f"{name} VARCHAR({MAX_TEXT_LENGTH})" for name, kind in self.schema.items() if kind == "string")
+            properties.setdefault("createTableColumnTypes", ", ".join(text))
         _conform(rows, self.schema).write.jdbc(self.url, self.name, "overwrite", properties)
 
 

@@ -31,6 +31,15 @@ def brute_force(train, new, k=20):
     return [densities(*own)[found[0]].mean(axis=1) / densities(*found) for found in (own, other)]
 
 
+def test_distances_that_round_to_a_tie_go_to_the_smaller_value(spark):
+    far = np.array([1e15, 1e16, 1e18, -1e18])
+
+    scored = score_lof(to_series(history(spark, A=far)), fit_lof(to_series(history(spark, A=TRAINING["smooth"]))))
+
+    expected = brute_force(TRAINING["smooth"], far)[1]
+    np.testing.assert_allclose(to_pandas(scored.rows, "start_time").lof, expected, rtol=1e-9)
+
+
 def test_factors_match_brute_force(spark, sizing):
     model = fit_lof(to_series(history(spark, **TRAINING))).pinned()
     scored = score_lof(to_series(history(spark, **dict.fromkeys(TRAINING, NEW))), model)

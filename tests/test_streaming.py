@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cellgauge.detectors.supplied import block_mean_autoencoder
+from cellgauge.detectors.supplied import block_mean_autoencoder, range_rule, score_with
 from cellgauge.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, WINDOW_MS
 from cellgauge.jobs.kpi_table import RUNNING_KPI, kpi_table
 from cellgauge.jobs.training import forest_table, save_forests
+from cellgauge.operators.kpis import compute_kpis
 from cellgauge.operators.messages import decode_anomalies, decode_kpis
 from cellgauge.schemas import INVENTORY, KPI, MESSAGE, READING
 from cellgauge.sources.logs import BatchLog
@@ -98,6 +99,16 @@ def test_ingest_keeps_its_rate_and_resumes_after_a_crash(spark, tmp_path, out, r
     assert len(list(Path(out).iterdir())) == 3
 
 
+def test_the_batch_operators_accept_a_stream(spark, readings, formulas, run):
+    inventory = frame(spark, INVENTORY, [{"ne_id": "E1", "city_name": "Town"}])
+    computed = compute_kpis(readings.send(reading("a", 4), reading("a", 7)), formulas.read(), inventory)
+
+    writer = run.writer(score_with(computed, range_rule(0, 10)), "1 second").outputMode("update")
+    writer.format("memory").queryName("scored_kpis").start().awaitTermination()
+
+    assert tuples(spark.table("scored_kpis"), "kpi_value", "city_name", "anomaly") == [(11, "Town", True)]
+
+
 def test_a_late_reading_revises_its_window_once_across_crashes(spark, messages, formulas, out, run):
     topic, inventory = FolderTopic(spark, out), scratch_table(spark)
 
@@ -185,9 +196,10 @@ def test_a_collector_keeps_every_message_under_its_arrival_hour(spark, messages,
         stream = messages.send_messages(fields, at=(hour + 3) * HOUR_MS)
         collectors.collect_stream(stream, collectors.kpi_documents, out, run).awaitTermination()
 
-    assert tuples(collectors.read_store(spark, collectors.kpi_documents, out), "index_hour", "payload", "location") == [
-        ("1970.01.01.03", payload(sent[0]), (1.0, 2.0)),
-        ("1970.01.01.04", payload(sent[1]), None),
+    stored = collectors.read_store(spark, collectors.kpi_documents, out)
+    assert tuples(stored, "index_hour", "payload", "location", "location_text") == [
+        ("1970.01.01.03", payload(sent[0]), (1.0, 2.0), "1.0,2.0"),
+        ("1970.01.01.04", payload(sent[1]), None, None),
     ]
 
 

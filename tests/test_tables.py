@@ -117,8 +117,8 @@ def database(spark, tmp_path):
 
 
 def test_the_catalog_survives_a_database(spark, database):
-    formulas = catalog(spark, [formula("Señal", "a", "", category="c"), formula("W", "b", "c", category="c")])
-    target = DatabaseTable(spark, database, "formulas", CATALOG)
+    formulas = catalog(spark, [formula("Señal", "a", ""), formula(" W", "b", None, enabled=None)])
+    target = DatabaseTable(spark, database, "formulas", CATALOG, limit_text=False)
 
     for _ in range(2):
         write_dimension(formulas, target, "kpi_id")
