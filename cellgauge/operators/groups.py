@@ -248,8 +248,10 @@ def _scan_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: dict[str, Scan]
 ) -> DataFrame:
     n_blocks = shuffle_partitions(rows.sparkSession)
-    # The input partition breaks ties, so a flood of equal rows is cut up as well.
-    ranged = rows.withColumn("_block", F.spark_partition_id())
+    # A serial number breaks ties, so a flood of equal rows is cut up as well.
+    # Sorting first makes a retried task number its rows as it did before.
+    ranged = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    ranged = ranged.withColumn("_block", F.monotonically_increasing_id())
     ranged = ranged.repartitionByRange(n_blocks, *keys, *order, "_block")
     # Range bounds come from a sample, so the blocks must be pinned before they are used twice.
     blocks = pin(ranged.withColumn("_block", F.spark_partition_id()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellgauge import schemas
 from cellgauge.sources import files
@@ -43,7 +44,10 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     would occupy one or two cores, is then dealt out to all. A larger one is not shuffled.
     """
     rows = spark.read.schema(schemas.ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
-    return _spread(rows) if spread and _is_small(rows, dataset_path(data_dir, name)) else rows
+    if spread and _is_small(rows, dataset_path(data_dir, name)):
+        # A scan numbers its rows the same way every time, so a retry sends them to the same place.
+        return rows.repartition(spark.sparkContext.defaultParallelism, F.monotonically_increasing_id())
+    return rows
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,13 +55,10 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file stream takes a single file only as a pattern.
     pattern = dataset_path(data_dir, "{" + name + "}")
     stream = spark.readStream.schema(schemas.ddl(DATASETS[name])).parquet(pattern)
-    small = _is_small(read_dataset(spark, data_dir, name), dataset_path(data_dir, name))
-    return _spread(stream) if small else stream
+    if _is_small(read_dataset(spark, data_dir, name), dataset_path(data_dir, name)):
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def _is_small(scan: DataFrame, path: str) -> bool:
     return len(scan.inputFiles()) <= _FEW_FILES and files.size(scan.sparkSession, path) <= _SMALL_BYTES
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)

@@ -57,11 +57,11 @@ def test_scans_agree_with_pandas(lopsided, sizing):
 
 
 def test_a_flood_of_identical_rows_is_numbered_by_many_tasks(spark):
-    copies = spark.range(0, 4000, 1, 32).selectExpr("'hot' AS key", "id * 0 AS time")
+    copies = spark.range(0, 4000, 1, 1).selectExpr("'hot' AS key", "id * 0 AS time")
 
     with configured(spark, CRAMPED | NO_COALESCING):
         numbered = Groups.measure(copies, ["key"]).scan(["time"], pos=groups.position()).pinned().rows
-        assert largest_share(numbered) < 0.35
+        assert largest_share(numbered) < 0.2
         assert tuples(numbered, "pos") == [(pos,) for pos in range(1, 4001)]
 
 
