@@ -154,7 +154,7 @@ class Deployment:
     def service(self, name: str, interval: str | None = None, drain: bool = False) -> Service:
         """One of ``SERVICES``, ready to be started, stopped or asked for its status."""
         stages = {stage: getattr(self, f"_start_{stage}") for stage in SERVICES[name]}
-        return Service(self.spark, stages, Run(f"{self.folder('checkpoints')}/{name}", interval, drain))
+        return Service(self.spark, name, stages, Run(self.folder("checkpoints"), interval, drain))
 
     def _messages(self, topic: str) -> DataFrame:
         return self.topic(topic).subscribe()

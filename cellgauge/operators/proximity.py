@@ -49,6 +49,7 @@ def touching_cubes(points: DataFrame, reach: float, witnesses: int = 24) -> Data
         links = found if links is None else links.unionByName(found.distinct())
         undecided = verdicts.where("crowded AND NOT linked").drop("linked", "crowded")
         if level > 1:
+            # A pair of nodes now has many pairs of cubes, and one link settles them all.
             undecided = pin(undecided.join(found, ["a", "b"], "left_anti"))
         if undecided.isEmpty():
             break

@@ -19,15 +19,21 @@ from cellgauge.sources import files
 from cellgauge.streaming.runner import Run
 
 RUNNING, STOPPED, FAILED, LOST = "running", "stopped", "failed", "lost"
+_READ_ATTEMPTS = 5
 
 Stage = Callable[[Run], StreamingQuery]
 
 
 @dataclass
 class Service:
-    """Named streaming stages, upstream first, that run and end together."""
+    """Named streaming stages, upstream first, that run and end together.
+
+    A stage's checkpoint goes by the stage's name alone, so it continues
+    where it was even if it last ran as part of another service.
+    """
 
     spark: SparkSession
+    name: str
     stages: Mapping[str, Stage]
     run: Run
     heartbeat_seconds: float = 5.0
@@ -73,28 +79,27 @@ class Service:
 
     @property
     def _heartbeat(self) -> str:
-        return f"{self.run.checkpoint}/_service/heartbeat.json"
+        return f"{self.run.checkpoint}/_services/{self.name}/heartbeat.json"
 
     def _await_predecessor(self) -> None:
         """Refuse to start beside a live service. One that was killed only has to fall silent."""
         first = self.status()
         while (status := self.status())["state"] == RUNNING:
             if status != first:
-                raise RuntimeError(f"a service is already running on {self.run.checkpoint}")
+                raise RuntimeError(f"{self.name} is already running on {self.run.checkpoint}")
             time.sleep(self.heartbeat_seconds / 5)
 
-    def _read_heartbeat(self, attempts: int = 5) -> dict:
-        """A read that meets the service's write sees a torn file, and is tried again."""
-        try:
-            return json.loads(files.read_note(self.spark, self._heartbeat))
-        except (ValueError, Py4JJavaError):
-            if attempts == 1:
-                raise
-        time.sleep(0.2)
-        return self._read_heartbeat(attempts - 1)
+    def _read_heartbeat(self) -> dict:
+        """A read may meet the service's write. A file that stays torn was left by a killed one."""
+        for _ in range(_READ_ATTEMPTS):
+            try:
+                return json.loads(files.read_note(self.spark, self._heartbeat))
+            except (ValueError, Py4JJavaError):
+                time.sleep(0.2)
+        return {"state": LOST}
 
     def _stop_request(self, instance: str) -> str:
-        return f"{self.run.checkpoint}/_service/stop-{instance}"
+        return f"{self.run.checkpoint}/_services/{self.name}/stop-{instance}"
 
     def _watch(self, instance: str) -> bool:
         """Wait for the stages to end, raising a stage's error; false if asked to stop first."""

@@ -58,12 +58,15 @@ def test_a_service_is_watched_and_stopped_through_its_checkpoint_folder(spark, t
 
 
 def test_a_killed_service_counts_as_lost_and_can_be_started_again(spark, tmp_path):
-    service = Service(spark, {}, Run(str(tmp_path)), heartbeat_seconds=0.5, lost_after_seconds=3)
-    (tmp_path / "_service").mkdir()
-    heartbeat = tmp_path / "_service" / "heartbeat.json"
+    service = Service(spark, "idle", {}, Run(str(tmp_path)), heartbeat_seconds=0.5, lost_after_seconds=3)
+    heartbeat = tmp_path / "_services" / "idle" / "heartbeat.json"
+    heartbeat.parent.mkdir(parents=True)
+    stale = json.dumps({"state": "running", "instance": "old", "time": 0})
 
-    heartbeat.write_text(json.dumps({"state": "running", "instance": "old", "time": 0}))
-    assert service.status()["state"] == "lost"
+    # The second is cut off on purpose, as by a kill in mid-write.
+    for text in (stale, stale[:9]):
+        heartbeat.write_text(text)
+        assert service.status()["state"] == "lost"
 
     heartbeat.write_text(json.dumps({"state": "running", "instance": "old", "time": time.time()}))
     service.start()
@@ -122,6 +125,7 @@ def installed(spark, data_dir, tmp_path_factory):
 def test_the_chain_fills_both_stores_and_a_restart_adds_nothing(installed, data_dir, capsys):
     site, command = installed
 
+    command("service", "ingest", "start", "--drain")
     command("service", "chain", "start", "--drain")
     command("service", "chain", "status")
 
