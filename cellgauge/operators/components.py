@@ -74,11 +74,11 @@ def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         np.concatenate([edges["a_lot"], edges["b_lot"]]), return_index=True, return_inverse=True
     )
     nodes = np.concatenate([edges["a"], edges["b"]])[first]
-    leaders = _least_connected(*np.split(ends, 2), len(nodes))
+    leaders = least_connected(*np.split(ends, 2), len(nodes))
     yield pa.record_batch({"node": nodes, "leader": nodes[leaders], "lot": lots[leaders]})
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """For the nodes 0 to n - 1, the least node of their component, by hooking and pointer jumping."""
     root = np.arange(n)
     while np.any(root[a] != root[b]):
