@@ -14,9 +14,10 @@ from cellgauge.llm.frames import annotate, slices
 from cellgauge.llm.words import Hashed, Texts, scramble
 
 N_BUCKETS = 1 << 18
-PRIOR_COUNT = 5.0
-# Good text that the target has not seen scores from about -0.1 up, and junk mostly below -0.3.
-MIN_LOG_RATIO = -0.15
+PRIOR_COUNT = 0.5
+MIN_EXPECTED = 5
+# Good text that the target has not seen scores from about -0.1 up, and junk mostly below -0.4.
+MIN_LOG_RATIO = -0.2
 MOST_TRUSTED = 200_000
 
 MIN_WORDS = 20
@@ -34,8 +35,9 @@ def fit_log_ratios(
 
     The raw distribution counts every document. The target counts those whose ``doc_id`` is in
     ``trusted_ids``, of which the ``most_trusted`` with the least hashes are used; that bounds the
-    broadcast. Both counts get ``PRIOR_COUNT`` added on the target's scale, so a bucket that is too
-    rare to tell has a ratio near 0. Without any trusted text, all ratios are 0.
+    broadcast. Both counts get ``PRIOR_COUNT`` added on the target's scale. A bucket that the target
+    would not see ``MIN_EXPECTED`` times anyway is too rare to tell, and has a ratio of 0.
+    Without any trusted text, that holds for all.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +60,7 @@ def fit_log_ratios(
     seen, raw, target = (column.to_numpy() for column in totals.columns)
     expected = raw * (target.sum() / max(raw.sum(), 1))
     log_ratios = np.zeros(n_buckets)
-    log_ratios[seen] = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
+    log_ratios[seen] = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)) * (expected >= MIN_EXPECTED)
     return log_ratios
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellgauge.llm import queries
-from cellgauge.llm.quality import PRIOR_COUNT, fit_log_ratios, judge_quality
+from cellgauge.llm.quality import MIN_EXPECTED, PRIOR_COUNT, fit_log_ratios, judge_quality
 from tests.llm.support import corpus, dataset_documents, odd_documents, ordered, prose, words_of
 from tests.support import data_folder, tuples
 
@@ -42,6 +42,7 @@ def test_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     raw, target = Counter(sum(features, [])), Counter(sum(features[:10], []))
     share = target.total() / raw.total()
     ratio = {one: math.log((target[one] + PRIOR_COUNT) / (raw[one] * share + PRIOR_COUNT)) for one in raw}
+    ratio |= {one: 0 for one in raw if raw[one] * share < MIN_EXPECTED}
     docs = corpus(spark, list(enumerate(texts)))
     judged = judge_quality(docs, fit_log_ratios(docs, docs.union(docs).where("doc_id < 10")))
     expected = [np.mean([ratio[one] for one in own]) for own in features]
