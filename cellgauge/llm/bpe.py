@@ -10,16 +10,13 @@ from __future__ import annotations
 
 import json
 import math
-import re
-from collections.abc import Callable, Iterable
-from functools import cached_property, lru_cache
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from cellgauge.llm.arrays import pack_bytes, unpack_bytes
 from cellgauge.llm.frames import annotate, share
@@ -28,7 +25,7 @@ from cellgauge.llm.token_ids import ENCODE_BYTES, TOKEN_ID, PieceEncoder
 # A node is the prefix that leads to it, and its children by their next symbol. Chains are one edge.
 Trie = tuple[str, dict[str, "Trie"]]
 
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 18
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -66,29 +63,15 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class TrieEncoder(PieceEncoder):
-    """Splits pieces into words by the byte-level rule, and encodes the words through their trie."""
+    """Encodes the words that it has not met yet through their trie."""
 
     def __init__(self, tokenizer_path: str) -> None:
-        tokenizer = _read_tokenizer(tokenizer_path)
-        self._merges = Merges(tokenizer["model"]["vocab"], tokenizer["model"]["merges"])
-        self._special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        super().__init__(self._special)
+        model = _read_tokenizer(tokenizer_path)["model"]
+        self._merges = Merges(model["vocab"], model["merges"])
+        super().__init__(tokenizer_path)
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-
-        def words_of(piece: str) -> list[str | int]:
-            words = []
-            for part in self._around_special.split(piece):
-                words += [self._special[part]] if part in self._special else [word for word, _ in split(part)]
-            return words
-
-        worded = [words_of(piece) for piece in pieces]
-        ids = self._merges.encode_words({word for words in worded for word in words if isinstance(word, str)})
-        ids.update({special: [special] for special in self._special.values()})
-        return [[token for word in words for token in ids[word]] for words in worded]
+    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
+        return self._merges.encode_words(words)
 
 
 class Merges:
@@ -98,6 +81,7 @@ class Merges:
         self._ids = {token: number for token, number in vocabulary.items() if len(token) == 1}
         self._lengths = {number: len(token) for token, number in vocabulary.items()}
         self._ranks: dict[tuple[int, int], int] = {}
+        self._apart: dict[int, bool] = {}
         # For each token, the rank of the merge that makes it and the two tokens that it joins.
         self._origins = dict.fromkeys(self._ids.values(), (-1, -1, -1))
         for rank, merge in enumerate(merges):
@@ -113,7 +97,9 @@ class Merges:
 
     def encode_words(self, words: set[str]) -> dict[str, list[int]]:
         """The ids of each word."""
-        ids, stay_apart, encodings = self._ids, self._remembered_stay_apart, {}
+        if len(self._apart) > _REMEMBERED_PAIRS:
+            self._apart.clear()
+        ids, remembered, encodings = self._ids, self._apart, {}
         # last[n] is the last token of the first n symbols on the path from the root.
         last = [-1]
         pending = [(0, _build_trie(words))]
@@ -122,8 +108,12 @@ class Merges:
             del last[shared + 1 :]
             for end in range(shared + 1, len(prefix) + 1):
                 for start in range(end - 1, -1, -1):
-                    token = ids.get(prefix[start:end])
-                    if token is not None and (not start or stay_apart(last[start], token)):
+                    if (token := ids.get(prefix[start:end])) is None:
+                        continue
+                    pair = last[start] << 32 | token
+                    if (fits := remembered.get(pair)) is None:
+                        fits = remembered[pair] = not start or self._stay_apart(last[start], token)
+                    if fits:
                         break
                 last.append(token)
             if prefix in words:
@@ -138,10 +128,6 @@ class Merges:
             end -= self._lengths[last[end]]
         return tokens[::-1]
 
-    @cached_property
-    def _remembered_stay_apart(self) -> Callable[[int, int], bool]:
-        return lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo both tokens' merges, latest first, and see that no merge across their seam would have come earlier."""
         deadline = math.inf
@@ -179,7 +165,6 @@ def _read_tokenizer(path: str) -> dict:
         tokenizer["normalizer"],
         splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token[option] for token in tokenizer["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
         _symbol_bytes().keys() - set(model["vocab"]),
     ]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(variations):

@@ -8,23 +8,21 @@ whose size depends on the window alone, and every piece looks its place up by it
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import bounds_of, owners, pack_bytes, ranges
 from cellgauge.llm.frames import share, slices, store
-from cellgauge.llm.token_ids import ENCODE_BYTES, TOKEN_ID, LibraryEncoder
+from cellgauge.llm.token_ids import ENCODE_BYTES, TOKEN_ID, PieceEncoder
 
 WINDOW = 4096
 END_ID = 2
 
-_LANES = 1 << 14
-
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Tokenize each document, end it with ``end_id``, and cut it into full windows and one remainder.
@@ -33,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_i
     total ``doc_tokens``. A null or empty text is one piece of the end id alone. Every row is cut, so a
     repeated row gives its pieces twice, and a null id stays null. Other columns are left out.
     """
-    encoder = share(docs.sparkSession, LibraryEncoder(tokenizer_path))
+    encoder = share(docs.sparkSession, PieceEncoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,11 +59,10 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     histogram = dict(pieces.groupBy("length").count().limit(window + 1).collect())
     if not all(length and 0 < length <= window for length in histogram):
         raise ValueError(f"every piece must be 1 to {window} tokens long")
-    steps = np.array(plan_best_fit(histogram, window), np.int64).reshape(-1, len(Placement._fields))
-    plan = pieces.sparkSession.createDataFrame(pa.table(list(steps.T), Placement._fields))
+    plan = _small_table(pieces.sparkSession, plan_best_fit(histogram, window), Placement._fields)
 
     turn, per_sequence = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
-    placed = _ranked(pieces).join(F.broadcast(plan), "length").where(turn.between(0, F.col("n_pieces") - 1))
+    placed = _ranked(pieces, histogram).join(plan, "length").where(turn.between(0, F.col("n_pieces") - 1))
     return placed.select(
         "piece.*",
         (F.col("first_sequence") + F.call_function("div", turn, per_sequence)).alias("sequence_id"),
@@ -158,10 +155,18 @@ class OpenSequences:
             self._most_room[node] = max(self._most_room[2 * node], self._most_room[2 * node + 1])
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. A length is split into lanes, so a common one is no hot key."""
+def _small_table(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    """Integers whose number the window bounds, to be broadcast."""
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return F.broadcast(spark.createDataFrame(pa.table(list(columns), names)))
+
+
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. They are split into sqrt(n) lanes, so no length is a hot key."""
+    n_lanes = [(length, math.isqrt(n)) for length, n in histogram.items()]
     laned = pieces.select(F.struct("*").alias("piece"), "length").withColumn("lot", F.xxhash64("piece"))
-    laned = laned.withColumn("lane", F.pmod("lot", F.lit(_LANES)))
+    laned = laned.join(_small_table(pieces.sparkSession, n_lanes, ["length", "n_lanes"]), "length")
+    laned = laned.withColumn("lane", F.pmod("lot", "n_lanes"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = laned.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "lane").orderBy("lot")) - 1

@@ -6,7 +6,8 @@ Columns of token ids are binary, with four little-endian bytes per id: the layou
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,9 @@ ENCODE_BYTES = 1 << 22
 _MEMORY_BYTES = 48 << 20
 _NEW_PIECE_BYTES = 1 << 17
 _ID_LIST = pa.list_(pa.uint32())
-_BREAKS = b" \t\n\r.,;:!?()[]{}\"#$%&*+-/=_"
+# Latin, Greek and Cyrillic letters that are still letters in lower case.
+_LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.isalpha() and letter.lower().isalpha())
+_BLANK, _MARK = 1, 2
 _PROBE = "It's 3.5 km, isn't it?!\n\n  Ça (très) bien:\tend_of-file. "
 
 
@@ -33,22 +36,35 @@ def tokenizer_file(name: str) -> str:
 
 
 class PieceEncoder:
-    """Cuts texts where a letter meets a blank or a punctuation mark, and remembers the pieces' ids.
+    """Encodes as a ``tokenizers`` file says, without truncation, padding or added special tokens.
 
-    No token of a tokenizer that first splits letters from other characters spans such a place.
-    Once its memory holds ``_MEMORY_BYTES``, the encoder forgets the half that it learnt last,
-    which has the rarer pieces. Broadcast it, and a Python worker keeps that memory between tasks.
+    Texts are cut into pieces where a word or a run of marks ends. No token of a tokenizer that first
+    splits letters, blanks and other characters spans such a place. The ids of pieces are remembered,
+    and at ``_MEMORY_BYTES`` the half that was learnt last, with the rarer pieces, is forgotten.
+    Broadcast an encoder, and a Python worker keeps that memory between tasks.
     """
 
-    def __init__(self, added_tokens: Iterable[str]) -> None:
-        unbreakable = set("".join(added_tokens).encode())
-        self._is_break = np.isin(np.arange(256), list(set(_BREAKS) - unbreakable))
-        self._ends_letter = _letter_endings()
+    def __init__(self, path: str) -> None:
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._special = {token.content: number for number, token in added.items()}
+        longest_first = sorted(self._special, key=len, reverse=True)
+        self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._breaks, self._endings = _cut_tables("".join(self._special))
+        self._plain_word, self._symbols = self._learn_plain_words()
         self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LIST)
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """The ids of distinct pieces, which come in sorted order."""
-        raise NotImplementedError
+        loose = any(token.normalized or token.single_word or token.lstrip or token.rstrip for token in added.values())
+        expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if loose or self.encode(pa.array([_PROBE]))[0].tolist() != expected:
+            raise ValueError(f"{path} must split letters from blanks and marks, and match added tokens literally")
+
+    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
+        """The ids of distinct words, which are normalised and spelt in the model's symbols."""
+        tokenize = self._tokenizer.model.tokenize
+        return {word: [token.id for token in tokenize(word)] for word in words}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' bounds in them."""
@@ -61,9 +77,9 @@ class PieceEncoder:
         return ids.values.to_numpy().astype(TOKEN_ID, copy=False), id_bounds.astype(np.int64)
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        breaks = np.flatnonzero(self._is_break[data[2:]]) + 2
+        at = np.flatnonzero(data[2:] < ord("A"))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[breaks] = self._ends_letter[data[breaks - 2], data[breaks - 1]]
+        is_cut[at + 2] = self._endings[data[at], data[1:][at]] & self._breaks[data[2:][at]]
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
@@ -80,33 +96,46 @@ class PieceEncoder:
         place[missing] = len(self._pieces) + np.arange(len(missing))
         new = distinct.take(missing)
         runs = ([raw.decode(errors="replace") for raw in new[run].to_pylist()] for run in slices(new, _NEW_PIECE_BYTES))
-        ids = pa.concat_arrays([self._ids, *(pa.array(self.encode_pieces(run), _ID_LIST) for run in runs)])
+        ids = pa.concat_arrays([self._ids, *(pa.array(self._encode_pieces(run), _ID_LIST) for run in runs)])
         self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
         return ids.take(place)
 
-
-class LibraryEncoder(PieceEncoder):
-    """Encodes with the ``tokenizers`` library, without truncation, padding or added special tokens."""
-
-    def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        super().__init__(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        if self.encode(pa.array([_PROBE]))[0].tolist() != self.encode_pieces([_PROBE])[0]:
-            raise ValueError(f"{path} does not split letters from blanks and punctuation")
-
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [encoded.ids for encoded in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-
-def _letter_endings() -> np.ndarray:
-    """For every two bytes, whether they end a Latin, Greek or Cyrillic letter that stays one in lower case."""
-    ends_letter = np.zeros((256, 256), bool)
-    for letter in map(chr, range(0x500)):
-        if letter.isalpha() and letter.lower().isalpha():
-            *lead, last = letter.encode()
-            ends_letter[lead or slice(None), last] = True
-    return ends_letter
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        is_plain, symbols = self._plain_word.fullmatch, self._symbols
+        worded = [(piece.translate(symbols),) if is_plain(piece) else self._split(piece) for piece in pieces]
+        ids = self.encode_words({word for words in worded for word in words}.difference(self._special.values()))
+        ids.update({special: [special] for special in self._special.values()})
+        return [ids[words[0]] if len(words) == 1 else [i for word in words for i in ids[word]] for words in worded]
+
+    def _split(self, text: str) -> list[str | int]:
+        """The words of a text, with each special token as its id."""
+        normalizer, splitter, words = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, []
+        for part in filter(None, self._around_special.split(text)):
+            if part in self._special:
+                words.append(self._special[part])
+                continue
+            part = normalizer.normalize_str(part) if normalizer else part
+            words += [word for word, _ in splitter.pre_tokenize_str(part)] if splitter else [part]
+        return words
+
+    def _learn_plain_words(self) -> tuple[re.Pattern, dict[int, str]]:
+        """Most pieces are a space and letters. If the tokenizer only respells those, a table can do its splitting."""
+        symbols = {ord(letter): "".join(map(str, self._split(letter))) for letter in _LETTERS}
+        symbols[ord(" ")] = "".join(map(str, self._split(" a"))).removesuffix(symbols[ord("a")])
+        respells = all(self._split(word) == [word.translate(symbols)] for word in (_LETTERS[::-1], f" {_LETTERS}"))
+        plain_word = re.compile(f" ?[{_LETTERS}]+")
+        usable = respells and not any(map(plain_word.fullmatch, self._special))
+        return plain_word if usable else re.compile("(?!)"), symbols
+
+
+def _cut_tables(unbreakable: str) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of break that each byte is, and the kinds at which a piece ends after each two bytes."""
+    breaks, endings = np.zeros(256, np.uint8), np.zeros((256, 256), np.uint8)
+    breaks[list(b" \t\n\r")] = _BLANK
+    breaks[list(b"!\"#$%&()*+,-./:;=?")] = _MARK
+    breaks[list(unbreakable.encode())] = 0
+    endings[:, list((string.punctuation + string.digits).encode())] = _BLANK
+    for letter in _LETTERS:
+        *lead, last = letter.encode()
+        endings[lead or slice(None), last] = _BLANK | _MARK
+    return breaks, endings

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from cellgauge.llm import bpe, queries, token_ids
-from cellgauge.llm.token_ids import LibraryEncoder, tokenizer_file
+from cellgauge.llm.token_ids import PieceEncoder, tokenizer_file
 from tests.llm.support import corpus, dataset_documents, odd_documents, ordered
 from tests.support import data_folder, tuples
 
@@ -30,7 +30,7 @@ def awkward_texts():
 
 
 @pytest.mark.parametrize(
-    ("kind", "name"), [(bpe.TrieEncoder, queries.BYTE_TOKENIZER), (LibraryEncoder, queries.WORD_TOKENIZER)]
+    ("kind", "name"), [(bpe.TrieEncoder, queries.BYTE_TOKENIZER), (PieceEncoder, queries.WORD_TOKENIZER)]
 )
 def test_encoders_equal_the_library_while_forgetting(kind, name, monkeypatch):
     monkeypatch.setattr(token_ids, "_MEMORY_BYTES", 50_000)
