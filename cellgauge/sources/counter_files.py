@@ -8,43 +8,38 @@ from pyspark.sql import functions as F
 from cellgauge.schemas import COUNTER, ddl
 from cellgauge.sources import files
 
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "rejected_line",
-    # With pruning, Spark would not count the fields of a line.
-    "columnPruning": False,
-    "recursiveFileLookup": True,
-}
-_AS_WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
 
 
 def read_counter_files(
     spark: SparkSession, folder: str, stream: bool = False, max_files: int | None = None
 ) -> DataFrame:
-    """One row per non-empty line: ``file_name``, the reading, and ``rejected_line``.
+    """One row per non-empty line below a header: ``file_name``, the reading, and ``rejected_line``.
 
-    ``rejected_line`` is null for a good line. It holds the text of one that does
-    not have seven fields or has something else where an integer belongs.
-    ``max_files`` limits how many files a stream takes per batch. As always in Spark,
-    a stream ignores files that are over a week older than the newest it has seen.
+    Lines end in LF or CRLF. ``rejected_line`` is null for a good line. It holds the unchanged
+    text of one that does not have seven fields or has something else where an integer belongs.
+    ``max_files`` limits how many files a stream takes per batch. A file holds one exporter's
+    period and is read whole, since Spark's CSV source drops or splits some lines unasked.
     """
-    reader = spark.readStream if stream else spark.read
-    # Spark checks the types only of the fields that a query uses, so integers are checked here.
-    reader = reader.schema(ddl(dict.fromkeys([*COUNTER, "rejected_line"], "string"))).options(**_CSV_OPTIONS)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    mistyped = " OR ".join(
+    reader = files.file_stream(spark, max_files) if stream else spark.read
+    exports = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    filled = F.array_remove(F.split("value", r"\r?\n"), "")
+    lines = exports.select(_file_name().alias("file_name"), F.posexplode(filled).alias("number", "line"))
+
+    as_text = ddl(dict.fromkeys([*COUNTER, "malformed"], "string"))
+    # Filters cannot be pushed below a generator, so each line is parsed once.
+    parsed = F.inline_outer(F.array(F.from_csv("line", as_text, _CSV_OPTIONS)))
+    mistyped = (
         f"{name} IS NOT NULL AND (try_cast({name} AS {kind}) IS NULL OR {name} RLIKE '[^0-9+-]')"
         for name, kind in COUNTER.items()
         if kind != "string"
     )
-    line = F.to_csv(F.struct(*COUNTER), _AS_WRITTEN)
-    return reader.csv(folder).select(
-        _file_name().alias("file_name"),
+    rejected = F.expr(" OR ".join(["malformed IS NOT NULL", *mistyped]))
+    fields = lines.where("number > 0").select("file_name", "line", parsed)
+    return fields.select(
+        "file_name",
         *(F.col(name).try_cast(kind) for name, kind in COUNTER.items()),
-        F.coalesce("rejected_line", F.when(F.expr(mistyped), line)).alias("rejected_line"),
+        F.when(rejected, F.col("line")).alias("rejected_line"),
     )
 
 

@@ -54,7 +54,7 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset in place as a stream, spread over the cores if it is small."""
     # A file stream takes a single file only as a pattern.
     pattern = dataset_path(data_dir, "{" + name + "}")
-    stream = spark.readStream.schema(schemas.ddl(DATASETS[name])).parquet(pattern)
+    stream = files.file_stream(spark).schema(schemas.ddl(DATASETS[name])).parquet(pattern)
     if _is_small(read_dataset(spark, data_dir, name), dataset_path(data_dir, name)):
         return stream.repartition(spark.sparkContext.defaultParallelism)
     return stream

@@ -7,8 +7,16 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _RUN = re.compile(r"run=\d+")
+_ANY_AGE = "1000000d"
+
+
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes ``max_files`` per batch. Unlike Spark's default, it skips no file for being old."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
 def _locate(spark: SparkSession, path: str):

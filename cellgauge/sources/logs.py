@@ -28,9 +28,9 @@ class BatchLog:
         """All rows that are there now, or those of one batch."""
         return self._load(self.spark.read, f"{self.path}/{label}")
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream, from the first. This needs the schema."""
-        return self._load(self.spark.readStream, self.path)
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The rows as a stream from the first, ``max_files`` files at a time. This needs the schema."""
+        return self._load(files.file_stream(self.spark, max_files), self.path)
 
     def _load(self, reader, path: str) -> DataFrame:
         files.make_folder(self.spark, self.path)

@@ -1,5 +1,7 @@
 import math
 
+import pytest
+
 from cellgauge.functions.time import HOUR_MS
 from cellgauge.schemas import COUNTER_FILE, HISTORY
 from cellgauge.sources.counter_files import land_counter_files, read_counter_files
@@ -15,6 +17,8 @@ def test_every_line_is_either_a_reading_or_rejected(spark, tmp_path):
     good = [' A ,"x,y",c,-5,v,15,0', 'B,"say ""hi""",c,,v,,', ',"",,"7",,,', "#C,back\\slash,c,1,v,1,1"]
     bad = ["A,t,c,1,v", "A,t,c,1,v,15,0,extra", "A,t,c,NIL,v,15,0", "A,t,c,1.5,v,15,0", "A,t,c,1,v,15,0,"]
     bad += [f"A,t,c,{2**63},v,15,0", f"A,t,c,1,v,{2**31},0", "A,t,c, 1,v,15,0", HEADER]
+    bad += ["   ", "\t", '"B",t,c,"NIL",v,15,0', "A,t,c,1,v,15,0\r", '"never closed,t,c,1,v,15,0']
+    good += ['D,"lone\rreturn",c,2,v,1,1']
     (tmp_path / "a b+%41.csv").write_text("\r\n".join([HEADER, *good, "", *bad]))
 
     lines = read_counter_files(spark, str(tmp_path))
@@ -24,6 +28,7 @@ def test_every_line_is_either_a_reading_or_rejected(spark, tmp_path):
         (" A ", "x,y", -5),
         ("#C", "back\\slash", 1),
         ("B", 'say "hi"', None),
+        ("D", "lone\rreturn", 2),
     ]
     rejected = lines.where("rejected_line IS NOT NULL")
     assert tuples(rejected, "file_name", "rejected_line") == [("a b+%41.csv", line) for line in sorted(bad)]
@@ -64,6 +69,19 @@ def test_a_single_history_file_can_be_read(spark, tmp_path):
     assert tuples(found) == [(5, "A", "V", None), (6, "A", "V", 1.5)]
 
 
+def test_history_columns_are_found_by_name_or_refused(spark, tmp_path):
+    (tmp_path / "reordered.csv").write_text("neId,kpiName,note,startTime,kpiValue\nA,V,x,5,1.5\n")
+    assert tuples(read_kpi_history(spark, str(tmp_path))) == [(5, "A", "V", 1.5)]
+
+    (tmp_path / "other.csv").write_text("kpiName,neId,note,startTime,kpiValue\nV,A,x,6,2\n")
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        read_kpi_history(spark, str(tmp_path)).collect()
+
+    (tmp_path / "short.csv").write_text("startTime,neId,kpiName\n5,A,V\n")
+    with pytest.raises(ValueError, match="kpiValue"):
+        read_kpi_history(spark, str(tmp_path / "short.csv"))
+
+
 def test_a_rerun_supersedes_its_hours_and_a_range_reads_only_its_own(spark, tmp_path):
     def store(run, *times):
         write_hourly(frame(spark, HISTORY, [{"start_time": t} for t in times], ne_id=run), str(tmp_path))
