@@ -2,11 +2,15 @@
 
 On a line, the ``k`` nearest neighbours of a value lie within ``k`` ranks of it, so
 no pairs are formed. A series too long for one task is cut into ranges of ranks,
-and each range borrows just enough rows from its neighbours to be exact.
+and each range borrows just enough rows from its neighbours to be exact. Seen from far
+away, many values can round to one distance; a range then also fetches the start of that run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +18,10 @@ from pyspark.sql import functions as F
 
 from cellgauge.detectors.forest import normal_percent
 from cellgauge.detectors.tasks import Columns, extend_groups, extend_paired, numbers
-from cellgauge.operators.groups import Groups, per_part, position, running_sum
+from cellgauge.operators.groups import Groups, following, per_part, position, running_sum
 from cellgauge.operators.percentiles import array_percentile, with_percentiles
 from cellgauge.operators.series import TRAIN, in_split
+from cellgauge.sources.workspace import pin
 
 NEIGHBOURS = 20
 # Keeps the density finite where a value repeats more than ``k`` times.
@@ -33,7 +38,7 @@ def fit_lof(train: Groups, k: int = NEIGHBOURS, contamination: float = 0.05) ->
 
     Series with a single training point have no model.
     """
-    percent = normal_percent(contamination)
+    percent, size = normal_percent(contamination), train.task_rows
 
     def fit(group: pa.Table) -> Columns:
         values = numbers(group, "kpi_value")
@@ -43,15 +48,28 @@ def fit_lof(train: Groups, k: int = NEIGHBOURS, contamination: float = 0.05) ->
         fitted = _fit_sorted(values[order], k, percent)
         return {name: fitted[name][np.argsort(order)] for name in _FITTED}
 
+    def fit_shard(group: pa.Table) -> Columns:
+        if not (fitted := fit(group)):
+            return {}
+        order = np.argsort(numbers(group, "rank"))
+        ordered, ranks, at = numbers(group, "kpi_value")[order], numbers(group, "rank")[order], np.arange(len(order))
+        near, _ = _nearest(ordered, ordered, at, at + 1, min(k, len(at) - 1))
+        matters = ranks // size == group["shard"][0].as_py()
+        matters[near[matters]] = True
+        floors = np.where(matters, _open_ties(ordered, ranks, ordered, near), np.nan)
+        return {**fitted, "floor": floors[np.argsort(order)]}
+
+    def fit_shards(rows: DataFrame) -> DataFrame:
+        return extend_groups(rows, [*train.keys, "shard"], fit_shard, {**_FITTED, "floor": "double"})
+
     if train.fit_in_memory:
         model = train.using(extend_groups(train.rows, train.keys, fit, _FITTED))
     else:
         # A factor depends on neighbours of neighbours of neighbours.
-        size, reach = train.task_rows, 3 * k
-        ranked = train.scan(["kpi_value"], rank=position()).rows
+        reach = 3 * k
+        ranked = train.scan(["kpi_value"], rank=position()).pinned()
         ranges = F.expr(f"sequence(greatest(rank - {reach}, 0) DIV {size}, (rank + {reach}) DIV {size})")
-        padded = ranked.withColumn("shard", F.explode(ranges))
-        fitted = extend_groups(padded, [*train.keys, "shard"], fit, _FITTED)
+        fitted = _settle_ties(fit_shards, ranked.rows.withColumn("shard", F.explode(ranges)), ranked, k)
         own = fitted.where(f"rank DIV {size} = shard").drop("rank", "shard", "cutoff")
         model = with_percentiles(train.using(own).pinned(), "lof", cutoff=percent)
     return _flag(model.where(F.col("lof").isNotNull()))
@@ -65,12 +83,21 @@ def score_lof(points: Groups, model: Groups, k: int = NEIGHBOURS) -> Groups:
         trained = trained.sort_by("kpi_value")
         return _score({name: numbers(trained, name) for name in _MODEL}, numbers(group, "kpi_value"), k)
 
+    def score_shard(group: pa.Table, trained: pa.Table) -> Columns:
+        ordered, ranks = (numbers(trained.sort_by("rank"), name) for name in ("kpi_value", "rank"))
+        values = numbers(group, "kpi_value")
+        at = np.searchsorted(ordered, values)
+        near, _ = _nearest(ordered, values, at, at, min(k, len(ordered)))
+        return {**score(group, trained), "floor": _open_ties(ordered, ranks, values, near)}
+
     trained = points.counterpart(model).select(*_MODEL)
     if points.fit_in_memory and trained.fit_in_memory:
         scored = extend_paired(points.rows, trained.rows, points.keys, score, _SCORED)
     else:
-        sharded, nearby = _shard_by_value(points, trained, k)
-        scored = extend_paired(sharded, nearby, [*points.keys, "shard"], score, _SCORED)
+        sharded, nearby, ranked = _shard_by_value(points, trained, k)
+        added = {**_SCORED, "floor": "double"}
+        score_shards = partial(extend_paired, sharded, by=[*points.keys, "shard"], kernel=score_shard, added=added)
+        scored = _settle_ties(score_shards, nearby, ranked, k)
     return _flag(points.using(scored.drop("shard")))
 
 
@@ -97,7 +124,7 @@ def fit_and_score(points: Groups, k: int = NEIGHBOURS, contamination: float = 0.
     return _flag(points.using(scored.where(~training).drop("_training")))
 
 
-def _shard_by_value(points: Groups, trained: Groups, k: int) -> tuple[DataFrame, DataFrame]:
+def _shard_by_value(points: Groups, trained: Groups, k: int) -> tuple[DataFrame, DataFrame, Groups]:
     """Sort new and training points together; give each range of new ones the training ranks near it."""
     keys = list(points.keys)
     packed = trained.select("kpi_value", F.struct(*_MODEL).alias("trained")).rows
@@ -113,8 +140,39 @@ def _shard_by_value(points: Groups, trained: Groups, k: int) -> tuple[DataFrame,
     new = ranked.where(~is_trained).withColumn("shard", F.expr(f"place DIV {points.task_rows}"))
     spans = new.groupBy(*keys, "shard").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
     needed = spans.withColumn("rank", F.explode(F.sequence(F.col("low") - k + 1, F.col("high") + k)))
-    nearby = needed.join(ranked.where(is_trained).select(*keys, "rank", "trained"), [*keys, "rank"])
-    return new.select(*points.rows.columns, "shard"), nearby.select(*keys, "shard", "trained.*")
+    known = ranked.where(is_trained).select(*keys, "rank", "trained.*")
+    nearby = needed.drop("low", "high").join(known, [*keys, "rank"])
+    return new.select(*points.rows.columns, "shard"), nearby, trained.using(known)
+
+
+def _settle_ties(compute: Callable[[DataFrame], DataFrame], nearby: DataFrame, ranked: Groups, k: int) -> DataFrame:
+    """Compute the shards from their ``nearby`` training rows, adding the runs that they ask for until none does."""
+    keys = list(ranked.keys)
+    while True:
+        found = pin(compute(nearby))
+        floors = found.where("floor IS NOT NULL").select(*keys, "shard", F.col("floor").alias("kpi_value"))
+        if floors.isEmpty():
+            return found.drop("floor")
+        among = floors.distinct().unionByName(ranked.select("kpi_value", "rank").rows, allowMissingColumns=True)
+        starts = ranked.using(among, growth=2).scan(["kpi_value", "rank"], start=following(F.col("rank"))).rows
+        # The run's first k rows, and those on which their densities depend.
+        around = F.explode(F.sequence(F.col("start") - 2 * k, F.col("start") + 3 * k)).alias("rank")
+        fetched = starts.where("rank IS NULL").select(*keys, "shard", around).join(ranked.rows, [*keys, "rank"])
+        nearby = pin(nearby.unionByName(fetched).dropDuplicates([*keys, "shard", "rank"]))
+
+
+def _open_ties(ordered: np.ndarray, ranks: np.ndarray, values: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """For each value whose lowest neighbour may tie with absent rows, the least number that is as far away."""
+    lowest = near.min(axis=1)
+    at_edge = (np.diff(ranks, prepend=0) > 1)[lowest] & (ordered[lowest] < values)
+    value, edge = values[at_edge], ordered[lowest[at_edge]]
+    apart, tied = edge - 2 * np.spacing(value - edge), edge
+    while np.any((apart < (middle := apart / 2 + tied / 2)) & (middle < tied)):
+        ties = value - middle == value - edge
+        apart, tied = np.where(ties, apart, middle), np.where(ties, middle, tied)
+    floors = np.full(len(values), np.nan)
+    floors[at_edge] = np.where(tied < edge, tied, np.nan)
+    return floors
 
 
 def _flag(scored: Groups) -> Groups:

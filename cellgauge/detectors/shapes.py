@@ -85,7 +85,7 @@ def _seed(shapes: DataFrame, k: int, restarts: int, seed: int) -> np.ndarray:
 
 def _refine(shapes: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Lloyd's algorithm on all restarts at once. The worse ones drop out until the best has settled."""
-    k, passes = centres.shape[1], 0
+    k, passes, least_error = centres.shape[1], 0, np.inf
 
     def totals(batch: pa.Table) -> dict:
         """Per centre: the members' summed shapes, their number and their squared error."""
@@ -104,9 +104,12 @@ def _refine(shapes: DataFrame, centres: np.ndarray) -> np.ndarray:
         moved = np.divide(sums[..., :_HOURS], sizes, out=centres.copy(), where=sizes > 0)
         # A restart that has lost a cluster ranks last, and the order of summation decides no tie.
         ranking = np.lexsort([errors.astype(np.float32), (sizes == 0).sum(axis=(1, 2))])
-        if np.allclose(moved[ranking[0]], centres[ranking[0]], rtol=_SETTLED, atol=_SETTLED):
-            return moved[ranking[0]]
-        passes += 1
+        best = ranking[0]
+        # Every real change of members lowers the error, so one that does not is rounding and could cycle.
+        stalled = passes > _PASSES_FOR_ALL and errors[best] >= least_error
+        if stalled or np.allclose(moved[best], centres[best], rtol=_SETTLED, atol=_SETTLED):
+            return moved[best]
+        passes, least_error = passes + 1, errors[best]
         centres = moved if passes < _PASSES_FOR_ALL else moved[ranking[: len(ranking) // 2 + 1]]
     return centres[0]
 

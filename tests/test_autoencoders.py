@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellgauge.detectors import supplied
 from cellgauge.detectors.linear import linear_anomalies
 from cellgauge.detectors.networks import CONVOLUTIONAL, RECURRENT
-from cellgauge.detectors.neural import Training
+from cellgauge.detectors.neural import CONVOLUTIONAL_TRAINING, RECURRENT_TRAINING, Training
 from cellgauge.detectors.reconstruction import point_error_anomalies, reconstruct
 from cellgauge.jobs.training import train_point_autoencoders, train_sequence_autoencoders
 from cellgauge.operators.series import prepare, standardize, to_series
@@ -84,17 +84,29 @@ def test_training_stops_at_the_epoch_limit_or_without_progress():
     assert training.is_done([5.0, 4.0, 3.0, 2.0, 1.0])
 
 
-@pytest.fixture(params=["in one task", "by averaging"])
-def placement(request, spark):
-    with configured(spark, {TASK_ROWS: "1100"} if request.param == "by averaging" else {}):
-        yield
+@pytest.fixture(params=[{}, {"shard_windows": 1100}], ids=["one shard", "two shards"])
+def sharding(request):
+    return request.param
 
 
-def test_the_recurrent_autoencoder_learns_normal_values_and_flags_spikes(spark, placement):
+@pytest.mark.parametrize("train", [train_point_autoencoders, train_sequence_autoencoders])
+def test_memory_settings_do_not_change_what_a_network_learns(spark, train):
+    series, training = history(spark, A=daily_rhythm(700), B=daily_rhythm(140)), Training(2, 8, 2, shard_windows=170)
+    roomy, cramped = scratch_table(spark), scratch_table(spark)
+
+    expected = train(series, roomy, training).select("ne_id", "pos", "anomaly")
+    with configured(spark, {TASK_ROWS: "250"}):
+        found = tuples(train(series, cramped, training), *expected.columns)
+
+    assert found == tuples(expected) and tuples(cramped.read()) == tuples(roomy.read())
+
+
+def test_the_recurrent_autoencoder_learns_normal_values_and_flags_spikes(spark, sharding):
     values = daily_rhythm(3000)
     values[[2200, 2400]] = 900
+    series, training = history(spark, A=values, B=[1] * 20), RECURRENT_TRAINING._replace(**sharding)
 
-    found = to_pandas(train_point_autoencoders(history(spark, A=values, B=[1] * 20), scratch_table(spark)), "pos")
+    found = to_pandas(train_point_autoencoders(series, scratch_table(spark), training), "pos")
 
     assert list(found.pos) == list(range(2101, 2551))
     assert found.anomaly[found.kpi_value == 900].all()
@@ -107,18 +119,18 @@ def test_the_recurrent_autoencoder_learns_from_two_days(spark):
     assert found.anomaly.mean() < 0.1
 
 
-def test_the_convolutional_autoencoder_learns_the_day_and_flags_an_outage(spark, placement):
+def test_the_convolutional_autoencoder_learns_the_day_and_flags_an_outage(spark, sharding):
     values = daily_rhythm(3000)
     values[2400:2412] = 0
-    models = scratch_table(spark)
+    models, training = scratch_table(spark), CONVOLUTIONAL_TRAINING._replace(**sharding)
 
-    found = to_pandas(train_sequence_autoencoders(history(spark, A=values, B=values[:100]), models), "pos")
+    found = to_pandas(train_sequence_autoencoders(history(spark, A=values, B=values[:100]), models, training), "pos")
 
     assert found.anomaly[found.pos.between(2412 - 95, 2401)].all()
     assert found.anomaly[~found.pos.between(2401 - 95, 2412)].mean() < 0.05
     assert found.threshold.max() < 0.25
     ((name, epochs),) = tuples(models.read(), "ne_id", "epochs")
-    assert name == "A" and 2 < epochs < 30
+    assert name == "A" and (training.patience, training.min_improvement) == (5, 0) and 5 < epochs <= 30
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,20 @@ def test_lookup_in_spark_equals_the_step_function_and_the_edges(spark, sizing):
         (0.5, 0.5, False),
     ]
     assert tuples(forest.flag_with_forests(points, models)) == tuples(scored.drop("score"))
+    assert tuples(forest.score_arrivals(points, models)) == tuples(scored)
+
+
+def test_scoring_arrivals_moves_no_model(spark, tmp_path, monkeypatch):
+    models, pinned, pin = training.forest_table(spark, str(tmp_path)), [], forest.pin
+    models.replace(fit(spark, A=NORMAL))
+    monkeypatch.setattr(forest, "pin", lambda rows: pinned.append(rows) or pin(rows))
+
+    scored = forest.score_arrivals(history(spark, A=[1, 100]), models.read())
+
+    explain = spark._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(rows._jdf.queryExecution(), "formatted") for rows in (*pinned, scored))
+    exchanged = re.findall(r"Exchange\nInput .*", plans)
+    assert "cuts" in plans and exchanged and not re.search("cuts|scores", "".join(exchanged))
 
 
 def test_a_model_depends_on_its_own_series_only(spark):
@@ -89,12 +104,13 @@ def test_a_model_depends_on_its_own_series_only(spark):
     assert together.collect() == fit(spark, A=NORMAL).collect()
 
 
-def test_a_series_longer_than_the_draws_gets_its_cutoff_from_all_points(spark, sizing):
+def test_a_series_longer_than_the_draws_gets_the_same_trees_and_a_cutoff_from_all_points(spark, sizing):
     small = ForestSettings(trees=10, sample_size=16)
 
     models = {row.ne_id: row for row in fit(spark, small, long=NORMAL, short=NORMAL[:100]).collect()}
 
     long = models["long"]
+    assert [long.cuts, long.scores] == [list(steps) for steps in forest.grow_forest(np.sort(NORMAL), small)]
     scores = np.take(long.scores, np.searchsorted(long.cuts, NORMAL))
     assert (long.n_train, long.cutoff) == (600, pytest.approx(np.percentile(scores, 95)))
     assert list(np.searchsorted(long.edges, NORMAL) % 2) == list(scores > long.cutoff)

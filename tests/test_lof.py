@@ -31,13 +31,14 @@ def brute_force(train, new, k=20):
     return [densities(*own)[found[0]].mean(axis=1) / densities(*found) for found in (own, other)]
 
 
-def test_distances_that_round_to_a_tie_go_to_the_smaller_value(spark):
-    far = np.array([1e15, 1e16, 1e18, -1e18])
+def test_distances_that_round_to_a_tie_go_to_the_smaller_value(spark, sizing):
+    train, far = np.append(TRAINING["smooth"], 1e18), np.array([1e15, 1e16, 1e18, -1e18])
 
-    scored = score_lof(to_series(history(spark, A=far)), fit_lof(to_series(history(spark, A=TRAINING["smooth"]))))
+    model = fit_lof(to_series(history(spark, A=train))).pinned()
+    scored = score_lof(to_series(history(spark, A=far)), model)
 
-    expected = brute_force(TRAINING["smooth"], far)[1]
-    np.testing.assert_allclose(to_pandas(scored.rows, "start_time").lof, expected, rtol=1e-9)
+    for found, expected in zip((model, scored), brute_force(train, far), strict=True):
+        np.testing.assert_allclose(to_pandas(found.rows, "start_time").lof, expected, rtol=1e-9)
 
 
 def test_factors_match_brute_force(spark, sizing):
