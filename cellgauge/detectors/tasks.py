@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellgauge.operators.groups import Groups, per_part
+from cellgauge.operators.ranking import with_serial
 from cellgauge.schemas import Schema, ddl
 from cellgauge.session import shuffle_partitions
 
@@ -131,7 +132,7 @@ def shard_with_models(points: Groups, models: DataFrame) -> tuple[DataFrame, Dat
     """Points, one-row models, and the columns that pair them in groups of bounded size.
 
     A series too long for one task is cut into shards that each get a copy of the
-    model. Shards follow a ``shard`` or ``pos`` column if there is one, and else a hash.
+    model. Shards follow a ``shard`` or ``pos`` column if there is one, and else are drawn by lot.
     """
     keys, models = list(points.keys), points.own(models)
     if points.fit_in_memory:
@@ -139,8 +140,9 @@ def shard_with_models(points: Groups, models: DataFrame) -> tuple[DataFrame, Dat
     if "pos" in points.rows.columns:
         points = points.with_columns(shard=F.expr(f"pos DIV {points.task_rows}"))
     elif "shard" not in points.rows.columns:
-        shard = F.pmod(F.xxhash64(*points.rows.columns), F.ceil(F.col("_size") / points.task_rows))
-        points = points.with_totals(_size=F.count("*")).with_columns(shard=shard).drop("_size").pinned()
+        shard = F.pmod(F.xxhash64("shard"), F.ceil(F.col("_size") / points.task_rows))
+        sized = with_serial(points.with_totals(_size=F.count("*")).rows, "shard")
+        points = points.using(sized).with_columns(shard=shard).drop("_size").pinned()
     copies = points.rows.select(*keys, "shard").distinct().join(models.hint("merge"), keys)
     return points.rows, copies, [*keys, "shard"]
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.exact import add_known
 from cellgauge.operators.joins import join_null_safe, lookup
+from cellgauge.operators.ranking import with_serial
 from cellgauge.session import shuffle_partitions, task_rows
 from cellgauge.sources.workspace import pin
 
@@ -249,10 +250,7 @@ def _scan_in_blocks(
 ) -> DataFrame:
     n_blocks = shuffle_partitions(rows.sparkSession)
     # A serial number breaks ties, so a flood of equal rows is cut up as well.
-    # Sorting first makes a retried task number its rows as it did before.
-    ranged = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
-    ranged = ranged.withColumn("_block", F.monotonically_increasing_id())
-    ranged = ranged.repartitionByRange(n_blocks, *keys, *order, "_block")
+    ranged = with_serial(rows, "_block").repartitionByRange(n_blocks, *keys, *order, "_block")
     # Range bounds come from a sample, so the blocks must be pinned before they are used twice.
     blocks = pin(ranged.withColumn("_block", F.spark_partition_id()))
     block_key = [*keys, "_block"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
+from cellgauge.operators.ranking import with_serial
 from cellgauge.session import broadcast_bytes, shuffle_partitions, task_rows
 from cellgauge.sources.workspace import pin
 
@@ -40,25 +41,20 @@ def lookup(
     The table is measured first, so pin it if it is costly. It is broadcast if it
     is small enough. Otherwise both sides are shuffled, and hot keys are salted.
     Finding those takes a pass over the facts; ``balanced`` says that there are none.
+    A stream cannot be counted beforehand, so join its batches if it has hot keys.
     """
     if measured_bytes(table) <= broadcast_bytes(facts.sparkSession):
         return facts.join(F.broadcast(table), list(keys), how)
-    if balanced:
+    if balanced or facts.isStreaming:
         return facts.join(table.hint("merge"), list(keys), how)
     return _salted_join(facts, table, list(keys), how)
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # The salt depends on the row alone, so a retried task sends it to the same place.
-    fingerprint = F.xxhash64(*facts.columns)
-    if facts.isStreaming:
-        # A stream cannot be counted beforehand, so every key is taken to be hot.
-        salts = F.lit(shuffle_partitions(facts.sparkSession))
-    else:
-        hot = F.broadcast(_hot_keys(facts, keys))
-        facts, table = (join_null_safe(side, hot, keys, "left") for side in (facts, table))
-        salts = F.coalesce("_salts", F.lit(1))
-    facts = facts.withColumn("_salt", F.pmod(fingerprint, salts)).drop("_salts")
+    hot = F.broadcast(_hot_keys(facts, keys))
+    facts, table = (join_null_safe(side, hot, keys, "left") for side in (with_serial(facts, "_salt"), table))
+    salts = F.coalesce("_salts", F.lit(1))
+    facts = facts.withColumn("_salt", F.pmod(F.xxhash64("_salt"), salts)).drop("_salts")
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return facts.join(table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

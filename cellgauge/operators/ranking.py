@@ -15,6 +15,14 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(winner.alias("_row")).select(*keys, "_row.*").select(rows.columns)
 
 
+def with_serial(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows without a shuffle, so that even identical ones can be sent to different tasks.
+
+    Sorting first makes a retried task number its rows as it did before.
+    """
+    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(name, F.monotonically_increasing_id())
+
+
 def top_n(rows: DataFrame, within: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each group by the ascending keys ``order``, with ``place`` from 1."""
     if within:

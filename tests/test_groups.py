@@ -83,8 +83,9 @@ def test_lookup_equals_a_plain_join(spark, lopsided, sizing, how):
     assert tuples(lookup(lopsided, table, ["key"], how)) == tuples(lopsided.join(table, "key", how))
 
 
-def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark):
-    facts = spark.range(6000).selectExpr("id", "if(id % 10 = 0, id, 1) AS key")
+@pytest.mark.parametrize("detail", ["id", "0 AS id"], ids=["different rows", "identical rows"])
+def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark, detail):
+    facts = spark.range(6000).selectExpr(detail, "if(id % 10 = 0, id, 1) AS key")
     table = spark.range(6000).selectExpr("id AS key", "string(id) AS name")
 
     with configured(spark, CRAMPED | NO_COALESCING):
