@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellgauge.functions.exact import mean
-from cellgauge.operators.groups import Groups
 from cellgauge.operators.joins import lookup
-from cellgauge.operators.percentiles import rank_values
 from cellgauge.operators.ranking import latest
 from cellgauge.schemas import HISTORY, KPI_KEY, POINT_KEY, REPORT_ORDER
 from cellgauge.sources.workspace import pin
 
 _SKETCH_ACCURACY = 2000
-# Spark's quantile sketch holds doubles, which keep three decimals only below this size.
-_LARGEST_SKETCHED_VALUE = 10**12
 
 
 def final_history(reports: DataFrame) -> DataFrame:
@@ -45,29 +42,27 @@ def revision_bias(reports: DataFrame) -> DataFrame:
 def map_percentiles(reports: DataFrame, percents: Sequence[int] = (50, 75, 90, 95, 99)) -> DataFrame:
     """Estimated percentiles of every KPI per region and for the network, within 0.05% in rank.
 
-    Every estimate is a reported value. A KPI with a value too large for the sketch
-    to return unchanged is ranked exactly instead.
+    Spark's sketch holds doubles, and one double can stand for many large decimals. A second
+    pass therefore counts the values around each estimate, and names the reported value behind it.
     """
     group = ("area_level", "comunity_name", "kpi_name")
     valued = reports.where("kpi_name IS NOT NULL AND kpi_value IS NOT NULL")
     areas = F.expr("stack(2, 'region', comunity_name, 'network', NULL)").alias(*group[:2])
-    values = valued.select(areas, "kpi_name", "kpi_value")
+    values = valued.select(areas, "kpi_name", "kpi_value").select(F.struct(*group).alias("area"), "kpi_value")
+    value, rounded = F.col("kpi_value"), F.col("kpi_value").cast("double")
+    sketch = F.percentile_approx(rounded, [p / 100 for p in percents], _SKETCH_ACCURACY)
+    sketched = pin(values.groupBy("area").agg(F.count("*").alias("n_values"), sketch.alias("estimates")))
 
-    def sketch(rows: DataFrame) -> DataFrame:
-        estimates = F.percentile_approx("kpi_value", [p / 100 for p in percents], _SKETCH_ACCURACY)
-        return rows.groupBy(*group).agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
+    # The values between two estimates are counted as one step, whose null sorts before the estimate above.
+    band = F.size(F.filter("estimates", lambda estimate: estimate < rounded)).alias("band")
+    candidate = F.when(F.array_contains("estimates", rounded), value).alias("kpi_value")
+    steps = lookup(values, sketched, ["area"]).groupBy(*sketched.columns, band, candidate).count()
+    steps = steps.withColumn("rank", F.sum("count").over(Window.partitionBy("area").orderBy("band", "kpi_value")))
 
-    def rank(rows: DataFrame) -> DataFrame:
-        picks = (F.expr(f"min(if(value_rank * 100 >= n_ranked * {p}, kpi_value, NULL))") for p in percents)
-        ranked = rank_values(Groups.measure(rows, group), "kpi_value")
-        return ranked.aggregate(n_values=F.count("*"), estimates=F.array(*picks))
+    def reported(i: int, percent: int) -> Column:
+        own = F.when(rounded == F.col("estimates")[i], value)
+        reached = F.when(100 * F.col("rank") >= percent * F.col("n_values"), own)
+        return F.struct(F.lit(percent).alias("pct"), F.coalesce(F.min(reached), F.max(own)).alias("estimate"))
 
-    huge = valued.where(~F.col("kpi_value").between(-_LARGEST_SKETCHED_VALUE, _LARGEST_SKETCHED_VALUE))
-    if huge.isEmpty():
-        found = sketch(values)
-    else:
-        names = pin(huge.select("kpi_name", F.lit(True).alias("huge")).distinct())
-        marked = lookup(values, names, ["kpi_name"])
-        found = sketch(marked.where("huge IS NULL")).unionByName(rank(marked.where("huge")))
-    pairs = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("pct", "estimate")
-    return found.select(*group, "n_values", pairs).select(*group, "pct", "n_values", "estimate")
+    found = steps.groupBy("area", "n_values").agg(F.array(*starmap(reported, enumerate(percents))).alias("found"))
+    return found.select("area.*", "n_values", F.inline("found")).select(*group, "pct", "n_values", "estimate")
