@@ -34,16 +34,24 @@ def decode(messages: DataFrame, schema: Schema) -> DataFrame:
     """
     fields = ", ".join(f"{wire_name(name)}: variant" for name in schema)
     # Spark ignores text after a first value. Inside a list with a marked end, such text is an error.
-    listed = F.concat(F.lit("["), "payload", F.lit(',{"endOfPayload":1}]'))
-    parsed = F.from_json(listed, f"array<struct<{fields}, endOfPayload: variant>>", _STRICT_JSON)
+    # The mark is the payload's hash, so that no payload can bring it along.
+    mark = F.xxhash64("payload")
+    listed = F.concat(F.lit("["), _with_short_numbers("payload"), F.lit(',{"endOfPayload":'), mark, F.lit("}]"))
+    parsed = F.from_json(listed, f"array<struct<{fields}, endOfPayload: bigint>>", _STRICT_JSON)
     # Filters cannot be pushed below a generator, so each payload is parsed once.
     rows = messages.withColumn("_json", F.explode_outer(F.array(parsed)))
-    whole = (F.size("_json") == 2) & F.get("_json", 1)["endOfPayload"].isNotNull()
+    whole = (F.size("_json") == 2) & (F.get("_json", 1)["endOfPayload"] == mark)
     rows = rows.withColumn("_json", F.when(whole, F.get("_json", 0)))
     typed = (f"{_typed('_json.' + wire_name(name), kind)} AS {name}" for name, kind in schema.items())
     return rows.selectExpr(*messages.columns, "_json IS NOT NULL AS readable", *typed)
 
 
+def _with_short_numbers(payload: str) -> Column:
+    """The parser gives up at a number of 1,000 characters. No type can tell more than 320 digits apart."""
+    shortened = F.regexp_replace(payload, r'("(?:[^"\\]++|\\.)*+"?)|(\d{320})\d++', "$1$2")
+    return F.when(F.octet_length(payload) > 1000, shortened).otherwise(F.col(payload))
+
+
 def _typed(variant: str, kind: str) -> str:
     """SQL for a JSON value as a column type, null unless it is of the matching JSON kind."""
     if kind == "string":

@@ -3,6 +3,9 @@
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
+
 from cellgauge.operators import messages
 from cellgauge.schemas import ENRICHED_KPI, MESSAGE
 from cellgauge.sources.topics import KafkaTopic, from_kafka_records, to_kafka_records
@@ -19,6 +22,7 @@ def test_only_one_well_formed_object_is_readable(spark):
     damaged += ['{"neId":"A"} x', '{"neId":"A"}{}', '{"neId":"A"},{}', '{"neId":"A"}]', '{"neId":"A","x":NaN}']
     damaged += ['{"neId":"A","x":[1,', '{"neId":"A",}', '{"neId":"A","granularity":01}', '{"neId":"A"},null]']
     damaged += ['{"neId":"A","counterValue":1x}', '{"neId":"A","neType":"\\q"}', '{"neId":"A","neType":tru}']
+    damaged += ['{"neId":"A"},{"endOfPayload":1}]']
     sound = ["{}", ' {\n"neId" : "A" } ']
 
     found = decoded(spark, messages.decode_counters, damaged + sound, "readable", "ne_id")
@@ -94,3 +98,34 @@ def test_kafka_records_map_to_messages_and_back(spark):
 def test_a_topic_does_not_print_its_credentials(spark):
     # The password is made up.
     assert "hunter2" not in repr(KafkaTopic(spark, "broker:9092", "kpis", options={"password": "hunter2"}))
+
+
+def test_an_endless_number_is_null_and_digits_in_text_stay(spark):
+    digits = "7" * 1200
+    payload = f'{{"neId":"\\"{digits}","counterValue":{digits},"granularity":15}}'
+
+    found = decoded(spark, messages.decode_counters, [payload], "readable", "ne_id", "counter_value", "granularity")
+
+    assert found == [(True, f'"{digits}', None, 15)]
+
+
+def test_the_kafka_connector_is_given_the_topic_and_its_options(spark, monkeypatch):
+    # The connector is replaced by stubs, and the broker's name is made up.
+    records = spark.sql("SELECT 0L AS offset, 0 AS partition, now() AS timestamp, binary('{}') AS value")
+    given = {}
+    for endpoint in (DataFrameReader, DataStreamReader, DataFrameWriter):
+        monkeypatch.setattr(endpoint, "format", lambda self, name: given.update(format=name) or self)
+        monkeypatch.setattr(endpoint, "option", lambda self, name, value: given.update({name: value}) or self)
+        monkeypatch.setattr(endpoint, "options", lambda self, **options: given.update(options) or self)
+        monkeypatch.setattr(endpoint, "save" if endpoint is DataFrameWriter else "load", lambda self: records)
+    topic = KafkaTopic(spark, "broker:9092", "metrics", options={"maxOffsetsPerTrigger": "9"})
+    common = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "9"}
+
+    for use, own in [
+        (topic.subscribe, {"subscribe": "metrics", "startingOffsets": "latest"}),
+        (topic.read, {"subscribe": "metrics", "startingOffsets": "earliest"}),
+        (lambda: topic.publish(from_kafka_records(records), "label"), {"topic": "metrics"}),
+    ]:
+        given.clear()
+        use()
+        assert given == common | own
