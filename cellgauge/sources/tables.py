@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
@@ -51,7 +52,9 @@ class FolderTable:
     leaves the table as it was. ``replace`` writes all rows; ``upsert`` writes only
     the changed ones, which win over older rows with the same ``keys``. A write may
     carry a label, and a label is applied once, which makes retries harmless.
-    With ``time_column``, rows are laid out by day. One job writes at a time.
+    With ``time_column``, rows are laid out by day. One job writes at a time. Once changes
+    exceed ``compact_from_bytes`` and a quarter of the base, all is written anew, which
+    bounds the cost of a read and costs each changed row a constant share.
     A folder of plain Parquet that another program wrote can be read as well.
     """
 
@@ -61,6 +64,7 @@ class FolderTable:
     keys: Sequence[str] = ()
     time_column: str | None = None
     fold_every: int = 16
+    compact_from_bytes: int = 64 << 20
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` may test keys and ``event_day``, and prunes the scan."""
@@ -117,6 +121,10 @@ class FolderTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._write(changes, label)
         self._fold_changes(label)
+        base, *changed = (f"{self.path}/{version.name}" for version in self._live_versions())
+        n_bytes = sum(files.size(self.spark, folder) for folder in changed)
+        if n_bytes > self.compact_from_bytes and 4 * n_bytes > files.size(self.spark, base):
+            self.compact()
 
     def compact(self) -> None:
         """Write all rows anew, so that reads are plain scans of large files."""
@@ -173,7 +181,9 @@ class FolderTable:
         found = rows.select(period_start(self.time_column, HOUR_MS)).distinct()
         hours = [hour for (hour,) in found.take(_MOST_HOURS_LISTED + 1) if hour is not None]
         if len(hours) >= _MOST_HOURS_LISTED:
-            return None
+            # The calendar bounds this list.
+            days = rows.select(utc_date(self.time_column)).dropna().distinct().collect()
+            return F.col("event_day").isNull() | F.col("event_day").isin([day for (day,) in days])
         firsts = sorted(hour for hour in hours if hour - HOUR_MS not in hours)
         lasts = sorted(hour + HOUR_MS - 1 for hour in hours if hour + HOUR_MS not in hours)
         spans = (f"{self.time_column} BETWEEN {a} AND {b}" for a, b in zip(firsts, lasts, strict=True))
@@ -199,6 +209,7 @@ class DatabaseTable:
 
     Text columns are created as ``VARCHAR(255)``, or without ``limit_text`` as the database's
     own text type. Derby needs the latter, because Spark cannot send it a null ``VARCHAR``.
+    A table that is created here declares ``primary_key``, if one is named.
     """
 
     spark: SparkSession
@@ -207,6 +218,7 @@ class DatabaseTable:
     schema: Schema
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     limit_text: bool = True
+    primary_key: str | None = None
 
     def read(self) -> DataFrame:
         """The rows, fetched anew by every action; filters are pushed into the database."""
@@ -214,12 +226,68 @@ class DatabaseTable:
         return _conform(rows, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table with the declared types, or empty it, and fill it. This is not atomic."""
-        properties = {"truncate": "true", **self.options}
+        """Make ``rows`` the whole content, creating the table if need be.
+
+        Executors fill a staging table, and one transaction moves its rows over,
+        so a run that stops leaves the old rows as they were.
+        """
+        rows, staging = _conform(rows, self.schema), f"{self.name}_{uuid.uuid4().hex[:12]}"
+        quote = self._dialect().quoteIdentifier
+        if not self._exists(self.name):
+            self._write(rows.limit(0), self.name, "error")
+            if self.primary_key:
+                change, key = f"ALTER TABLE {self.name}", quote(self.primary_key)
+                self._commit(f"{change} ALTER COLUMN {key} SET NOT NULL", f"{change} ADD PRIMARY KEY ({key})")
+        present = self.spark.read.jdbc(self.url, self.name, properties=dict(self.options)).columns
+        spelling = {name.lower(): name for name in present}
+        rows = rows.toDF(*(spelling[name] for name in self.schema))
+        columns = ", ".join(map(quote, rows.columns))
+
+        self._write(rows.limit(0), staging, "error")
+        try:
+            self._write(rows, staging, "append")
+            move = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+            self._commit(f"DELETE FROM {self.name}", move)
+        finally:
+            self._commit(f"DROP TABLE {staging}")
+
+    def _write(self, rows: DataFrame, name: str, mode: str) -> None:
+        properties = dict(self.options)
         if self.limit_text:
-            text = (f"{name} VARCHAR({MAX_TEXT_LENGTH})" for name, kind in self.schema.items() if kind == "string")
+            text = (f"{column} VARCHAR({MAX_TEXT_LENGTH})" for column, kind in rows.dtypes if kind == "string")
             properties.setdefault("createTableColumnTypes", ", ".join(text))
-        _conform(rows, self.schema).write.jdbc(self.url, self.name, "overwrite", properties)
+        rows.write.jdbc(self.url, name, mode, properties)
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _connect(self, name: str):
+        """A connection, opened as Spark's own reader and writer would, and their options for a table."""
+        jvm = self.spark._jvm
+        settings = {key: str(value) for key, value in {**self.options, "url": self.url, "dbtable": name}.items()}
+        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap(settings))
+        return self._dialect().createConnectionFactory(options).apply(-1), options
+
+    def _exists(self, name: str) -> bool:
+        connection, options = self._connect(name)
+        try:
+            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            return jdbc.JdbcUtils.tableExists(connection, options)
+        finally:
+            connection.close()
+
+    def _commit(self, *statements: str) -> None:
+        """Run all the statements or none."""
+        connection, _ = self._connect(self.name)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
 
 def scratch_table(spark: SparkSession, schema: Schema | None = None) -> FolderTable:

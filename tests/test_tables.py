@@ -58,6 +58,18 @@ def test_stored_rows_are_found_without_opening_other_days(spark, tmp_path, table
     found = table.with_stored(rows(spark, ("a", 5), ("a", None), ("new", 5)))
 
     assert tuples(found, "key", "time", "stored.value") == [("a", None, 2), ("a", 5, 1), ("new", 5, None)]
+    scattered = rows(spark, *(("a", 5 + 2 * day * DAY_MS) for day in range(300)))
+    assert tuples(table.with_stored(scattered).dropna(subset="stored"), "time") == [(5,)]
+
+
+def test_a_table_compacts_itself_once_its_changes_weigh_enough(spark, table):
+    table.compact_from_bytes = 1
+    table.replace(rows(spark, ("a", 0, 1), ("b", 0, 1)))
+
+    for _ in range(2):
+        table.upsert(rows(spark, ("b", 0, 2)), "once")
+
+    assert (tuples(table.read()), len(table.superseded())) == ([("a", 0, 1), ("b", 0, 2)], 2)
 
 
 def test_plain_parquet_can_be_read_and_upserted(spark, tmp_path, table):
@@ -136,3 +148,15 @@ def test_submissions_are_merged_into_a_database(spark, database):
     upsert_inventory(frame(spark, SUBMISSION, handed_in, **text), target, scratch_table(spark))
 
     assert tuples(target.read(), "ne_id", "ne_name") == [("A", "text"), ("B", "new"), ("C", "text")]
+
+
+def test_a_database_table_keeps_its_rows_when_a_write_stops_or_breaks_the_key(spark, database):
+    target = DatabaseTable(spark, database, "guarded", SCHEMA, primary_key="key")
+    target.replace(rows(spark, ("a", 0, 1)))
+
+    with pytest.raises(Exception, match="executor lost"):
+        target.replace(rows(spark, ("b", 0, 2)).withColumn("value", F.raise_error("executor lost")))
+    with pytest.raises(Exception, match="duplicate key"):
+        target.replace(rows(spark, ("b", 0, 2), ("b", 1, 3)))
+
+    assert tuples(target.read()) == [("a", 0, 1)]
