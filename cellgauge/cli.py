@@ -15,6 +15,7 @@ from cellgauge import schemas
 from cellgauge.deployment import KEYED_TABLES, SERVICES, Deployment
 from cellgauge.detectors.forest import ForestSettings
 from cellgauge.detectors.supplied import clipping_autoencoder
+from cellgauge.functions.geo import WORLD, Bounds
 from cellgauge.functions.time import epoch_ms
 from cellgauge.jobs import kpi_table, stores, training
 from cellgauge.jobs.dimensions import load_inventory, upsert_inventory, write_dimension
@@ -24,7 +25,8 @@ from cellgauge.operators.series import to_series
 from cellgauge.plans import dashboards, detection, dimensions, kpis, reports, series, streams
 from cellgauge.session import build_session
 from cellgauge.sources.history_csv import read_kpi_history
-from cellgauge.sources.tables import FolderTable
+from cellgauge.sources.tables import FolderTable, scratch_table
+from cellgauge.streaming.runner import Run, start_batches
 
 _ROWS_SHOWN = 40
 
@@ -111,10 +113,16 @@ def _train(site: Deployment, args: argparse.Namespace) -> DataFrame:
     return training.train_forests(site.history.read(), site.models, site.table("flagged_points"), settings)
 
 
-def _refresh_models(site: Deployment, args: argparse.Namespace) -> DataFrame:
-    """Merge the KPI topic into the history, and refit the series that it touches."""
-    settings = ForestSettings(contamination=args.contamination)
-    return training.refresh_forests(site.topic("kpis").read(), site.history, site.models, settings)
+def _refresh_models(site: Deployment, args: argparse.Namespace) -> DataFrame | None:
+    """Merge the KPI messages since the last refresh into the history, and refit the series that they touch."""
+    settings, listing = ForestSettings(contamination=args.contamination), scratch_table(site.spark)
+
+    def refresh(messages: DataFrame, label: str) -> None:
+        listing.replace(training.refresh_forests(messages, site.history, site.models, settings))
+
+    run = Run(site.folder("checkpoints"), drain=True).stage("refresh_models")
+    start_batches(site.topic("kpis").subscribe(), refresh, run).awaitTermination()
+    return listing.read() if listing.exists() else None
 
 
 def _republish(site: Deployment, args: argparse.Namespace) -> None:
@@ -140,8 +148,11 @@ def _dashboard(site: Deployment, args: argparse.Namespace) -> DataFrame:
     choices = defaultdict(list)
     for control, value in args.choose:
         choices[control].append(value)
-    refresh = dashboard.kpi_dashboard if args.kind == "kpi" else dashboard.anomaly_dashboard
-    return refresh(_reports(site, args.kind, args), dashboard.View(choices, args.start, args.end))
+    view = dashboard.View(choices, args.start, args.end)
+    stored = _reports(site, args.kind, args, view.start, view.end)
+    if args.kind == "kpi":
+        return dashboard.kpi_dashboard(stored, view, args.zoom, Bounds(*args.viewport))
+    return dashboard.anomaly_dashboard(stored, view)
 
 
 def _service(site: Deployment, args: argparse.Namespace) -> None:
@@ -164,10 +175,10 @@ def _read(site: Deployment, path: str, schema: schemas.Schema) -> DataFrame:
     return FolderTable(site.spark, path, schema).read()
 
 
-def _reports(site: Deployment, kind: str, args: argparse.Namespace) -> DataFrame:
+def _reports(site: Deployment, kind: str, args: argparse.Namespace, *time_range: int) -> DataFrame:
     if args.reports:
         return _read(site, args.reports, schemas.KPI_REPORT if kind == "kpi" else schemas.ANOMALY_REPORT)
-    return site.reports(f"{kind}_store")
+    return site.reports(f"{kind}_store", *time_range)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -216,7 +227,16 @@ def _parser() -> argparse.ArgumentParser:
     add(_republish, kind, ("topic", {}), label, stored)
     add(_restate, stored)
     add(_compact, ("table", {"choices": list(KEYED_TABLES)}))
-    add(_dashboard, kind, ("--start", instant), ("--end", instant), ("--choose", assignments), stored)
+    add(
+        _dashboard,
+        kind,
+        ("--start", instant),
+        ("--end", instant),
+        ("--choose", assignments),
+        ("--zoom", {"type": int, "default": 8, "help": "zoom level of the map's tiles"}),
+        ("--viewport", {"type": float, "nargs": 4, "default": WORLD, "metavar": Bounds._fields}),
+        stored,
+    )
     add(
         _service,
         ("name", {"choices": list(SERVICES)}),

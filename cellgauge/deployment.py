@@ -10,6 +10,7 @@ Everything lies in folders under one root unless the settings say otherwise::
     [tables.catalog]
     url = "jdbc:postgresql://db/network"
     name = "kpi_catalog"
+    primary_key = "kpi_id"
     options = { user = "kpis", password = "${CATALOG_PASSWORD}" }
 
     [topics.counters]
@@ -79,7 +80,10 @@ _DOCUMENTS = {"kpi_store": collectors.kpi_documents, "anomaly_store": collectors
 
 @dataclass
 class Deployment:
-    """The places of one installation. ``ingest`` and ``scoring`` hold those jobs' options."""
+    """The places of one installation. ``ingest`` and ``scoring`` hold those jobs' options.
+
+    A batch takes at most ``topic_files_per_batch`` files of a folder topic.
+    """
 
     spark: SparkSession
     root: str
@@ -89,6 +93,7 @@ class Deployment:
     ingest: Mapping[str, Any] = field(default_factory=dict)
     scoring: Mapping[str, Any] = field(default_factory=dict)
     log_scores: bool = False
+    topic_files_per_batch: int | None = 1000
     sequence_model: Any = field(default_factory=block_mean_autoencoder)
 
     @classmethod
@@ -115,11 +120,12 @@ class Deployment:
         """The topic ``counters``, ``kpis`` or ``anomalies``."""
         if name in self.topics:
             return KafkaTopic(self.spark, **self.topics[name])
-        return FolderTopic(self.spark, self.folder(name))
+        return FolderTopic(self.spark, self.folder(name), self.topic_files_per_batch)
 
-    def reports(self, store: str) -> DataFrame:
-        """What the collectors have landed in ``kpi_store`` or ``anomaly_store``."""
-        return collectors.as_reports(collectors.read_store(self.spark, _DOCUMENTS[store], self.folder(store)))
+    def reports(self, store: str, start: int | None = None, end: int | None = None) -> DataFrame:
+        """What the collectors have landed in ``kpi_store`` or ``anomaly_store``, optionally for a time range."""
+        stored = collectors.read_store(self.spark, _DOCUMENTS[store], self.folder(store), start, end)
+        return collectors.as_reports(stored)
 
     @property
     def catalog(self) -> Table:
@@ -184,7 +190,8 @@ class Deployment:
         return collectors.collect_stream(self._messages(topic), _DOCUMENTS[store], self.folder(store), run)
 
     def _start_bounded_kpis(self, run: Run) -> StreamingQuery:
-        return kpis.stream_bounded_kpis(self._readings(), self.catalog, self.keyed_table("bounded_kpis"), run)
+        table, quarantine = self.keyed_table("bounded_kpis"), BatchLog(self.spark, self.folder("refused_readings"))
+        return kpis.stream_bounded_kpis(self._readings(), self.catalog, table, quarantine, run)
 
     def _start_refused_readings(self, run: Run) -> StreamingQuery:
         quarantine = BatchLog(self.spark, self.folder("refused_readings"))

@@ -17,8 +17,10 @@ from cellgauge.functions import geo
 from cellgauge.functions.exact import highest_mean_first, mean
 from cellgauge.functions.time import WINDOW_MS, in_range, period_start
 from cellgauge.operators.ranking import top_n
+from cellgauge.sources.workspace import pin
 
 OTHER = "Other"
+_LEADERS = 10
 KPI_CONTROLS = ("category", "kpi_name", "city_name", "location_id", "ne_id")
 ANOMALY_CONTROLS = ("category", "kpi_name", "ne_id", "city_name")
 
@@ -77,7 +79,7 @@ def kpi_average(reports: DataFrame) -> DataFrame:
 
 
 def top_groups(
-    reports: DataFrame, by: str = "city_name", n: int = 10, within: Sequence[str] = ()
+    reports: DataFrame, by: str = "city_name", n: int = _LEADERS, within: Sequence[str] = ()
 ) -> DataFrame:
     """The ``n`` groups with the highest mean, and one row that pools all other reports."""
     totals = _complete(reports, *within, by).groupBy(*within, by).agg(*_subtotals())
@@ -88,7 +90,7 @@ def kpi_trend(
     reports: DataFrame,
     view: View,
     by: str = "ne_id",
-    n: int = 10,
+    n: int = _LEADERS,
     within: Sequence[str] = (),
     interval_ms: int = WINDOW_MS,
 ) -> DataFrame:
@@ -96,7 +98,7 @@ def kpi_trend(
     shown = _complete(dashboard_filter(reports, view), *within, by)
     cells = shown.groupBy(*within, by, period_start("start_time", interval_ms).alias("bucket_start"))
     cells = cells.agg(*_subtotals())
-    totals = cells.groupBy(*within, by).agg(*(F.sum(name).alias(name) for name in ("n_reports", "total")))
+    totals = cells.groupBy(*within, by).agg(*_sums())
     lines = _pool_others(cells, totals, by, n, within, "bucket_start")
     return _fill_buckets(lines, [*within, "place", by, "is_other"], view.buckets(interval_ms))
 
@@ -219,27 +221,61 @@ def anomaly_markers(scored: DataFrame, view: View) -> DataFrame:
     return scored.where(F.col("anomaly") & view.covers()).groupBy("start_time").agg(_n_anomalies())
 
 
-def kpi_dashboard(reports: DataFrame, view: View, zoom: int = 8) -> DataFrame:
-    """All panels of the KPI dashboard as one table: ``average``, ``city``, ``trend`` and ``map``."""
-    shown = dashboard_filter(reports, view)
+def kpi_dashboard(reports: DataFrame, view: View, zoom: int = 8, viewport: geo.Bounds = geo.WORLD) -> DataFrame:
+    """All panels of the KPI dashboard as one table: ``average``, ``city``, ``trend`` and ``map``.
+
+    The reports are read and summed once, and every panel derives from those sums.
+    ``zoom`` and ``viewport`` concern the map alone.
+    """
+    tile = F.when(geo.within(geo.WORLD) & geo.within(viewport), F.concat_ws("/", *geo.map_tile(zoom)))
+    cell = "ne_id", "city_name", tile.alias("tile"), period_start("start_time").alias("bucket_start")
+    cells = pin(dashboard_filter(reports, view).groupBy(*cell).agg(*_subtotals()))
+
+    def summed(by: str, *detail: str) -> DataFrame:
+        return cells.withColumnRenamed(by, "label").where("label IS NOT NULL").groupBy("label", *detail).agg(*_sums())
+
+    lines = _pool_others(summed("ne_id", "bucket_start"), summed("ne_id"), "label", _LEADERS, (), "bucket_start")
     panels = _stack(
-        average=kpi_average(shown),
-        city=top_groups(shown).withColumnRenamed("city_name", "label"),
-        trend=kpi_trend(reports, view).withColumnRenamed("ne_id", "label"),
-        map=geo_grid_average(shown, [zoom]).withColumn("label", F.concat_ws("/", "tile_x", "tile_y")),
+        average=_with_mean(cells.agg(*_sums())),
+        city=_pool_others(summed("city_name"), summed("city_name"), "label", _LEADERS, ()),
+        trend=_fill_buckets(lines, ["place", "label", "is_other"], view.buckets(WINDOW_MS)),
+        map=_with_mean(summed("tile")),
     )
     panels = panels.fillna({"is_other": False})
     return panels.select("panel", "label", "is_other", "bucket_start", "n_reports", "mean_value")
 
 
 def anomaly_dashboard(scored: DataFrame, view: View) -> DataFrame:
-    """All panels of the anomaly dashboard as one table: ``tiles``, ``trend`` and ``marker``."""
-    tiles = anomaly_summary(dashboard_filter(scored, view))
+    """All panels of the anomaly dashboard as one table, from one scan: ``tiles``, ``trend`` and ``marker``."""
+    value = F.when(view.accepts(view.choices), F.col("kpi_value"))
+    times = scored.where(view.covers()).groupBy("start_time")
+    times = pin(
+        times.agg(
+            F.count(value).alias("n_reports"),
+            F.sum(value).alias("total"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.count_if(F.col("anomaly") & value.isNotNull()).alias("n_anomalies"),
+            F.count_if("anomaly").alias("n_marked"),
+        )
+    )
+    extremes = F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")
+    tiles = times.agg(*_sums(), *extremes, F.zeroifnull(F.sum("n_anomalies")).alias("n_anomalies"))
+    buckets = times.where("n_reports > 0").groupBy(period_start("start_time").alias("bucket_start")).agg(*_sums())
+    trend = _fill_buckets(_with_mean(buckets), (), view.buckets(WINDOW_MS))
     return _stack(
-        tiles=tiles,
-        trend=anomaly_trend(scored, view).drop("n_anomalies").withColumnRenamed("bucket_start", "point_time"),
-        marker=anomaly_markers(scored, view).withColumnRenamed("start_time", "point_time"),
-    ).select("panel", "point_time", *tiles.columns)
+        tiles=_with_mean(tiles).withColumn("severity", anomaly_severity(F.col("n_anomalies"))),
+        trend=trend.withColumnRenamed("bucket_start", "point_time"),
+        marker=times.where("n_marked > 0").selectExpr("start_time AS point_time", "n_marked AS n_anomalies"),
+    ).select("panel", "point_time", "n_reports", "min_value", "mean_value", "max_value", "n_anomalies", "severity")
+
+
+def _sums() -> list[Column]:
+    return [F.zeroifnull(F.sum("n_reports")).alias("n_reports"), F.sum("total").alias("total")]
+
+
+def _with_mean(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("mean_value", mean(F.col("total"), F.col("n_reports"))).drop("total")
 
 
 def _stack(**panels: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.deployment import Deployment
-from cellgauge.detectors.supplied import block_mean_autoencoder
+from cellgauge.detectors.supplied import block_mean_autoencoder, range_rule
 from cellgauge.functions.time import epoch_ms
 from cellgauge.jobs.kpi_table import kpi_table
 from cellgauge.jobs.training import save_forests
@@ -26,9 +26,9 @@ from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.topics import FolderTopic, Topic
 from cellgauge.sources.workspace import scratch_folder
 from cellgauge.streaming import collectors, kpis, monitors
-from cellgauge.streaming.replay import Replay, even_cuts
+from cellgauge.streaming.replay import Replay, delivery_number, even_cuts
 from cellgauge.streaming.runner import Run
-from cellgauge.streaming.scoring import stream_anomalies
+from cellgauge.streaming.scoring import stream_anomalies, stream_supplied_anomalies
 
 RESTART_AT = epoch_ms("2025-03-22 09:30")
 _DELIVERIES = 2
@@ -102,7 +102,7 @@ def stream_kpis_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFram
         spark,
         data_dir,
         "counter_readings",
-        lambda feed, run: kpis.stream_bounded_kpis(feed, catalog, table, run),
+        lambda feed, run: kpis.stream_bounded_kpis(feed, catalog, table, quarantine, run),
         lambda feed, run: kpis.stream_refused_readings(feed, quarantine, run),
     )
     return table.read()
@@ -132,6 +132,13 @@ def stream_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(site.topic("anomalies").read(), ANOMALY).select(*ANOMALY)
 
 
+def stream_supplied_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the KPI messages with a supplied model that accepts values up to a million; decode what is published."""
+    topic, messages = FolderTopic(spark, scratch_folder(spark)), stream_dataset(spark, data_dir, "kpi_messages")
+    stream_supplied_anomalies(messages, range_rule(0, 1_000_000), topic, _draining(spark)).awaitTermination()
+    return decode(topic.read(), ANOMALY).select(*ANOMALY)
+
+
 def collect_kpi_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the KPI collector, and read its hourly store."""
     stored = _collect(spark, data_dir, "kpi_messages", collectors.kpi_documents)
@@ -152,8 +159,11 @@ def counter_files_to_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     site = Deployment(spark, scratch_folder(spark), dimensions, scoring={"keep_unnamed": True}, log_scores=True)
     save_forests(read_dataset(spark, data_dir, "kpi_history"), site.models)
-    land_counter_files(read_dataset(spark, data_dir, "counter_files", spread=True), site.folder("landing"))
-    site.service("chain", drain=True).start()
+    archive = read_dataset(spark, data_dir, "counter_files", spread=True).withColumnRenamed("landed_at", "received_at")
+    delivery = delivery_number(even_cuts(archive, _DELIVERIES))
+    for number in range(1, _DELIVERIES + 1):
+        land_counter_files(archive.where(delivery == number), site.folder("landing"))
+        site.service("chain", drain=True).start()
     columns = [*KPI, "city_name", "location_id", "score", "cutoff", "anomaly"]
     return latest(site.verdicts.read().select(*columns, *MESSAGE_ORDER), KPI_KEY, MESSAGE_ORDER).select(columns)
 

@@ -6,18 +6,21 @@ the later has the greater ``received_at``, then ``msg_id``.
 
 from __future__ import annotations
 
+import re
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.schemas import MESSAGE
+from cellgauge.sources import files
 from cellgauge.sources.logs import BatchLog
 
 _PARTITION_BITS = 16
+_BATCH = re.compile(r"(?:(?P<number>\d{20})-)?(?P<label>.*)")
 
 
 class Topic(Protocol):
@@ -34,27 +37,36 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """Messages in a folder. Publishing is exactly once: a label that comes again is ignored."""
+    """Messages in a folder. Publishing is exactly once: a label that comes again is ignored.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A subscriber takes at most ``max_files`` files per batch, however large its backlog is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_files: int | None = None) -> None:
+        self._max_files = max_files
         self._log = BatchLog(spark, path, {**MESSAGE, "origin": "string"})
 
     def subscribe(self) -> DataFrame:
         """The messages as a stream, from the first."""
-        return self._log.stream().select(*MESSAGE)
+        return self._log.stream(self._max_files).select(*MESSAGE)
 
     def read(self) -> DataFrame:
         """All messages published so far, with their ``origin``."""
         return self._log.read()
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        """Add a batch. Subscribers see all of it or nothing."""
+        """Add a batch. Subscribers see all of it or nothing, and it is later than all before, whatever the clock."""
+        numbered = filter(None, map(_BATCH.fullmatch, files.list_names(self._log.spark, self._log.path)))
+        numbers = {batch["label"]: int(batch["number"] or 0) for batch in numbered}
+        if label in numbers:
+            return
+        number = max(max(numbers.values(), default=0) + 1, time.time_ns() // 1000)
         envelope = {
             "msg_id": F.xxhash64(F.lit(label), F.monotonically_increasing_id()),
-            "received_at": F.lit(datetime.now(UTC)),
+            "received_at": F.timestamp_micros(F.lit(number)),
             "origin": _origin(messages),
         }
-        self._log.append(messages.withColumns(envelope), label)
+        self._log.append(messages.withColumns(envelope), f"{number:020d}-{label}")
 
 
 @dataclass

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellgauge.functions.time import hour_label, to_epoch_ms
+from cellgauge.functions.time import hour_label, in_range, to_epoch_ms
 from cellgauge.operators.messages import decode_anomalies, decode_kpis, with_event_time, with_location
 from cellgauge.schemas import MESSAGE, ddl
 from cellgauge.streaming.runner import Run
@@ -29,16 +29,25 @@ def anomaly_documents(messages: DataFrame) -> DataFrame:
 def collect_stream(messages: DataFrame, documents: Documents, store: str, run: Run) -> StreamingQuery:
     """Append every message, readable or not, to the folder of the hour in which it arrived.
 
+    That folder is divided by the hour that the messages report on, however late they are.
     Spark's file sink logs the files of each batch, so no restart loses or repeats a row.
     """
-    rows = documents(messages).withColumn("index_hour", hour_label(to_epoch_ms("received_at")))
-    return run.writer(rows, "30 seconds").format("parquet").partitionBy("index_hour").start(store)
-
-
-def read_store(spark: SparkSession, documents: Documents, store: str) -> DataFrame:
-    """All hours of a collector's store as one table."""
-    schema = documents(spark.createDataFrame([], ddl(MESSAGE))).schema.add("index_hour", "string")
-    return spark.read.schema(schema).parquet(store)
+    hours = {"index_hour": hour_label(to_epoch_ms("received_at")), "event_hour": hour_label("start_time")}
+    rows = documents(messages).withColumns(hours)
+    return run.writer(rows, "30 seconds").format("parquet").partitionBy(*hours).start(store)
+
+
+def read_store(
+    spark: SparkSession, documents: Documents, store: str, start: int | None = None, end: int | None = None
+) -> DataFrame:
+    """A collector's store as one table. With limits, only the folders that report on ``[start, end)`` are opened."""
+    schema = documents(spark.createDataFrame([], ddl(MESSAGE))).schema
+    stored = spark.read.schema(schema.add("index_hour", "string").add("event_hour", "string")).parquet(store)
+    if start is not None:
+        stored = stored.where(F.col("event_hour") >= hour_label(F.lit(start)))
+    if end is not None:
+        stored = stored.where(F.col("event_hour") <= hour_label(F.lit(end - 1)))
+    return stored.where(in_range("start_time", start, end))
 
 
 def as_reports(stored: DataFrame) -> DataFrame:

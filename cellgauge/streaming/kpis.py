@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.functions.time import HOUR_MS, WINDOW_MS, from_epoch_ms, period_start, to_epoch_ms
 from cellgauge.jobs.kpi_table import merge_counters
+from cellgauge.operators.catalog import enabled_kpis, kpi_operands
 from cellgauge.operators.inventory import enrich
+from cellgauge.operators.joins import lookup
 from cellgauge.operators.kpis import match_counters, side_sums, window_kpis, with_kpi_value
 from cellgauge.operators.messages import decode_counters, decode_kpis, encode_kpis
-from cellgauge.schemas import ENRICHED_KPI, KPI_KEY, MESSAGE, MESSAGE_ORDER
+from cellgauge.schemas import ENRICHED_KPI, KPI, KPI_KEY, MESSAGE, MESSAGE_ORDER
 from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.tables import FolderTable, Table
 from cellgauge.sources.topics import Topic
@@ -48,21 +50,37 @@ def judge_arrival(readings: DataFrame, grace_ms: int) -> DataFrame:
 
 
 def stream_bounded_kpis(
-    readings: DataFrame, catalog: Table, table: FolderTable, run: Run, grace_ms: int = HOUR_MS
+    readings: DataFrame, catalog: Table, table: FolderTable, quarantine: BatchLog, run: Run, grace_ms: int = HOUR_MS
 ) -> StreamingQuery:
     """The KPI job with bounded memory: a window closes ``grace_ms`` after its end.
 
     A reading is admitted by its own arrival time, so batching cannot change the result,
     and one dated in the future never reaches the watermark. While readings come in
     arrival order, the watermark thus releases only windows that admit nothing more.
+    An admitted reading that is read after its window was released, as from a lagging
+    partition, goes to ``quarantine`` with the reason ``window_closed``.
     Every revision is upserted, so open windows are in the table too.
     """
+    formulas = catalog.read()
+
+    def settle(batch: DataFrame, label: str) -> None:
+        revised = batch.where("kpi IS NOT NULL").select("kpi.*")
+        arrived = batch.where("reading IS NOT NULL").select("reading.*").withColumn("opens", period_start("start_time"))
+        # Every matched reading revises a row of its window, unless the watermark has closed that.
+        missed = lookup(arrived, revised.select(F.col("start_time").alias("opens")).distinct(), ["opens"], "left_anti")
+        operands = kpi_operands(enabled_kpis(formulas)).select("counter_code", F.col("vendor").alias("vendor_name"))
+        missed = lookup(missed, operands, operands.columns, "left_semi")
+        quarantine.append(missed.select(*readings.columns, F.lit("window_closed").alias("reason")), label)
+        table.upsert(revised, label)
+
     admitted = judge_arrival(readings, grace_ms).where("reason IS NULL")
-    admitted = admitted.withColumn("window_end", from_epoch_ms(period_start("start_time") + WINDOW_MS))
+    watched = admitted.withColumn("window_end", from_epoch_ms(period_start("start_time") + WINDOW_MS))
     # The newest window ends up to one window after the present.
-    watched = admitted.withWatermark("window_end", f"{grace_ms + WINDOW_MS} milliseconds")
-    sums = match_counters(watched, catalog.read()).groupBy("window_end", *KPI_KEY).agg(*side_sums())
-    return start_batches(with_kpi_value(sums), table.upsert, run, stateful=True)
+    watched = watched.withWatermark("window_end", f"{grace_ms + WINDOW_MS} milliseconds")
+    sums = match_counters(watched, formulas).groupBy("window_end", *KPI_KEY).agg(*side_sums())
+    revisions = with_kpi_value(sums).select(F.struct(*KPI).alias("kpi"))
+    arrivals = admitted.select(F.struct(*readings.columns).alias("reading"))
+    return start_batches(revisions.unionByName(arrivals, allowMissingColumns=True), settle, run, stateful=True)
 
 
 def stream_refused_readings(

@@ -14,10 +14,10 @@ from cellgauge.operators.dashboard import anomaly_tiles
 from cellgauge.operators.groups import Groups, following, highest_before
 from cellgauge.operators.joins import lookup
 from cellgauge.operators.messages import decode_anomalies, latest_points
-from cellgauge.operators.ranking import top_n
+from cellgauge.operators.ranking import latest, top_n
 from cellgauge.operators.sequences import DAY_STEPS, cut_strips
 from cellgauge.operators.series import clean_points, number_points
-from cellgauge.schemas import HISTORY, KPI_VALUE_TYPE, MESSAGE, MESSAGE_ORDER, POINT_KEY, SERIES_KEY
+from cellgauge.schemas import HISTORY, KPI_VALUE_TYPE, MESSAGE, MESSAGE_ORDER, POINT_KEY, SERIES_KEY, ddl
 from cellgauge.sources.tables import FolderTable
 from cellgauge.sources.workspace import pin
 from cellgauge.streaming.runner import Run, start_batches
@@ -34,6 +34,8 @@ _TILE = {
 }
 _STRETCH = {"ne_id": "string", "heard_from": "bigint", "heard_until": "bigint", "heard_again": "bigint"}
 _POINT = {**HISTORY, **{name: MESSAGE[name] for name in MESSAGE_ORDER}}
+_TAIL_POINT = {name: kind for name, kind in _POINT.items() if name not in SERIES_KEY}
+_TAIL = {**{name: HISTORY[name] for name in SERIES_KEY}, "tail": f"array<struct<{ddl(_TAIL_POINT)}>>"}
 
 
 def severity_table(spark: SparkSession, path: str) -> FolderTable:
@@ -114,7 +116,7 @@ def _join_stretches(stretches: DataFrame, min_silence_ms: int) -> DataFrame:
 
 def point_table(spark: SparkSession, path: str) -> FolderTable:
     """One value per series and time. A point from the history has no message id."""
-    return FolderTable(spark, path, _POINT, keys=POINT_KEY)
+    return FolderTable(spark, path, _POINT, keys=POINT_KEY, time_column="start_time")
 
 
 def error_table(spark: SparkSession, path: str) -> FolderTable:
@@ -136,34 +138,43 @@ def stream_window_errors(
 ) -> StreamingQuery:
     """Publish a sequence autoencoder's error for the window that ends at each message's point.
 
-    A late or revised point corrects all later windows of its series. Of the points
-    before it, only the few that those windows reach back to are shuffled.
+    Each series' last two windows of points are kept in a small table of tails, which is all that
+    a timely batch reads. A point from before that opens the stored days, and corrects all later
+    windows of its series.
     """
+    keys, n_kept = list(SERIES_KEY), 2 * steps
+    tails = FolderTable(points.spark, f"{points.path}/_tails-{n_kept}", _TAIL, keys=SERIES_KEY)
+    if not tails.exists():
+        tails.replace(_tails(points.read(), n_kept))
+
+    def reached_points(earliest: DataFrame) -> DataFrame:
+        """The stored points that the windows and the new tail of each touched series need."""
+        touched = pin(earliest.join(tails.read().hint("merge"), keys))
+        lead_in = F.size(F.filter("tail", lambda point: point["start_time"] < F.col("since")))
+        timely = (lead_in >= steps - 1) | (F.size("tail") < n_kept)
+        recent, late = touched.where(timely).select(*keys, F.inline("tail")), touched.where(~timely).drop("tail")
+        if late.isEmpty():
+            return recent
+        stored = lookup(points.read(), late, keys, "inner")
+        before = top_n(stored.where("start_time < since"), keys, [-F.col("start_time")], n_kept)
+        return recent.unionByName(before.select(*_POINT).union(stored.where("start_time >= since").select(*_POINT)))
 
     def update(batch: DataFrame, label: str) -> None:
         arrivals = pin(latest_points(batch))
-        points.upsert(_not_outdated(arrivals, points.read()), label)
-        affected = pin(_affected_points(arrivals, points.read(), steps))
-        strips = cut_strips(number_points(Groups.measure(affected, SERIES_KEY)), "kpi_value", steps)
+        earliest = pin(arrivals.groupBy(*keys).agg(F.min("start_time").alias("since")))
+        merged = latest(reached_points(earliest).unionByName(arrivals), POINT_KEY, MESSAGE_ORDER)
+        merged = pin(lookup(merged, earliest, keys, "inner"))
+        strips = cut_strips(number_points(Groups.measure(merged, SERIES_KEY)), "kpi_value", steps)
         windows = window_errors(reconstruct_windows(strips, model, steps))
         windows = windows.select(F.col("end_time").alias("start_time"), "mae").rows
-        live = affected.where("msg_id IS NOT NULL AND start_time >= since")
+        live = merged.where("msg_id IS NOT NULL AND start_time >= since")
         errors.upsert(windows.join(live, list(POINT_KEY)), label)
+        points.upsert(live.join(arrivals, list(POINT_KEY), "left_semi"), label)
+        tails.upsert(_tails(merged, n_kept), label)
 
     return start_batches(messages, update, run, default_interval="30 seconds")
 
 
-def _not_outdated(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrivals for which no later message is stored."""
-    order = F.struct(*MESSAGE_ORDER)
-    known = stored.where("msg_id IS NOT NULL").select(*POINT_KEY, order.alias("known"))
-    return arrivals.join(known, list(POINT_KEY), "left").where(F.col("known").isNull() | (order > F.col("known")))
-
-
-def _affected_points(arrivals: DataFrame, stored: DataFrame, steps: int) -> DataFrame:
-    """Each touched series from its earliest arrival, ``since``, and one window's lead-in before it."""
-    keys = list(SERIES_KEY)
-    earliest = pin(arrivals.groupBy(*keys).agg(F.min("start_time").alias("since")))
-    touched = lookup(stored, earliest, keys, "inner")
-    lead_in = top_n(touched.where("start_time < since"), keys, [-F.col("start_time")], steps - 1)
-    return touched.where("start_time >= since").unionByName(lead_in.drop("place"))
+def _tails(points: DataFrame, n_kept: int) -> DataFrame:
+    last = top_n(points, SERIES_KEY, [-F.col("start_time")], n_kept)
+    return last.groupBy(*SERIES_KEY).agg(F.collect_list(F.struct(*_TAIL_POINT)).alias("tail"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.time import to_epoch_ms
@@ -17,6 +17,11 @@ def even_cuts(rows: DataFrame, deliveries: int) -> list[int]:
     return rows.agg(F.percentile_approx(to_epoch_ms("received_at"), shares, 100)).collect()[0][0] or []
 
 
+def delivery_number(cuts: Sequence[int]) -> Column:
+    """The delivery, from 1, that a row's arrival time falls in. A row without one is in the first."""
+    return sum((F.when(to_epoch_ms("received_at") >= cut, 1).otherwise(0) for cut in cuts), F.lit(1))
+
+
 class Replay:
     """Rows cut into deliveries by ``received_at``, which reach a stream one at a time.
 
@@ -28,14 +33,12 @@ class Replay:
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
         self._n_deliveries = len(cuts) + 1
-        passed = ((to_epoch_ms("received_at") >= cut).cast("int") for cut in cuts)
-        numbered = rows.withColumn("delivery", sum(passed, F.lit(1)))
-        numbered.write.partitionBy("delivery").parquet(self._waiting)
+        rows.withColumn("delivery", delivery_number(cuts)).write.partitionBy("delivery").parquet(self._waiting)
         files.make_folder(self._spark, self._arrived)
 
     def stream(self) -> DataFrame:
         """The rows as they arrive."""
-        reader = self._spark.readStream.schema(self._schema)
+        reader = files.file_stream(self._spark).schema(self._schema)
         return reader.option("recursiveFileLookup", True).parquet(self._arrived)
 
     def __iter__(self) -> Iterator[int]:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cellgauge.detectors.forest import flag_with_forests, score_isolation_forest
+from cellgauge.detectors.forest import flag_with_forests, score_arrivals
+from cellgauge.detectors.supplied import score_with
 from cellgauge.functions.time import SECOND_MS, from_epoch_ms, period_start
-from cellgauge.operators.groups import Groups
-from cellgauge.operators.joins import lookup
 from cellgauge.operators.messages import decode, encode_anomalies
 from cellgauge.operators.series import Choice, select_series
 from cellgauge.schemas import ANOMALY, KPI, MESSAGE, MESSAGE_ORDER, SERIES_KEY
@@ -49,27 +50,39 @@ def stream_anomalies(
     """Judge each message with its series' saved forest and publish it, flagged or not.
 
     The models are read anew for each batch, so retraining needs no restart. Flags take only
-    a few numbers per model. With ``verdicts``, whole models are read to log each score too,
+    a few numbers per model. With ``verdicts``, whole models are read in place to log each score too,
     and messages are published from that log, so that a retry sends the same flags.
     A message without an element or KPI name is dropped, or with ``keep_unnamed`` passed on as normal.
     """
-    keys = list(SERIES_KEY)
 
     def flag(batch: DataFrame, label: str) -> None:
         topic.publish(encode_anomalies(flag_with_forests(batch, models.read())), label)
 
     def score(batch: DataFrame, label: str) -> None:
         try:
-            points = Groups.measure(batch.persist(), keys)
-            present = batch.select(*keys).distinct()
-            needed = lookup(models.read(), present, keys, "left_semi", balanced=True)
-            verdicts.append(score_isolation_forest(points, needed).rows.select(*VERDICT), label)
+            verdicts.append(score_arrivals(batch.persist(), models.read()), label)
         finally:
             batch.unpersist()
         topic.publish(encode_anomalies(verdicts.read(label)), label)
 
+    chosen = _chosen_kpis(messages, ne_ids, kpi_names, keep_unnamed)
+    return start_batches(chosen, score if verdicts else flag, run, default_interval="30 seconds")
+
+
+def stream_supplied_anomalies(
+    messages: DataFrame, model: Any, topic: Topic, run: Run, ne_ids: Choice = None, kpi_names: Choice = None
+) -> StreamingQuery:
+    """Judge each message of the chosen series with one model that was trained elsewhere, and publish it.
+
+    The model is anything that ``detectors.supplied`` accepts. A message without a value is passed
+    on as normal, and one without an element or KPI name is dropped.
+    """
+    scored = score_with(_chosen_kpis(messages, ne_ids, kpi_names), model)
+    return start_batches(encode_anomalies(scored), topic.publish, run, default_interval="30 seconds")
+
+
+def _chosen_kpis(messages: DataFrame, ne_ids: Choice, kpi_names: Choice, keep_unnamed: bool = False) -> DataFrame:
     fields = {**_SCORED_FIELDS, **KPI}
     chosen = select_series(decode(messages, fields), ne_ids, kpi_names).select(*MESSAGE_ORDER, *fields)
-    chosen = chosen if keep_unnamed else chosen.dropna(subset=keys)
-    chosen = chosen.withColumn("start_time", period_start("start_time", SECOND_MS))
-    return start_batches(chosen, score if verdicts else flag, run, default_interval="30 seconds")
+    chosen = chosen if keep_unnamed else chosen.dropna(subset=list(SERIES_KEY))
+    return chosen.withColumn("start_time", period_start("start_time", SECOND_MS))

@@ -9,7 +9,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -42,7 +42,7 @@ class Service:
 
     def start(self) -> None:
         """Run until a stop is requested, a stage fails or, when draining, the input is used up."""
-        self._await_predecessor()
+        self._await_predecessors()
         instance, outcome = uuid.uuid4().hex, FAILED
         self._queries = {}
         try:
@@ -81,13 +81,17 @@ class Service:
     def _heartbeat(self) -> str:
         return f"{self.run.checkpoint}/_services/{self.name}/heartbeat.json"
 
-    def _await_predecessor(self) -> None:
-        """Refuse to start beside a live service. One that was killed only has to fall silent."""
-        first = self.status()
-        while (status := self.status())["state"] == RUNNING:
-            if status != first:
-                raise RuntimeError(f"{self.name} is already running on {self.run.checkpoint}")
-            time.sleep(self.heartbeat_seconds / 5)
+    def _await_predecessors(self) -> None:
+        """Refuse to start beside a live service that has one of these stages. A killed one only has to fall silent."""
+        for name in files.list_names(self.spark, f"{self.run.checkpoint}/_services"):
+            other = replace(self, name=name)
+            first = other.status()
+            if name != self.name and self.stages.keys().isdisjoint(first.get("stages", ())):
+                continue
+            while (status := other.status())["state"] == RUNNING:
+                if status != first:
+                    raise RuntimeError(f"{name} is already running on {self.run.checkpoint}")
+                time.sleep(self.heartbeat_seconds / 5)
 
     def _read_heartbeat(self) -> dict:
         """A read may meet the service's write. A file that stays torn was left by a killed one."""
@@ -115,7 +119,7 @@ class Service:
         return False
 
     def _report(self, instance: str, state: str) -> None:
-        stages = {}
+        stages = {name: {} for name in self.stages}
         for name, query in self._queries.items():
             progress = query.lastProgress
             stages[name] = {"batch": progress.batchId, "rows": progress.numInputRows} if progress else {}

@@ -82,6 +82,7 @@ STATEMENTS = {
     streams.stream_latest_kpi_table: streams_sql.LATEST_KPIS,
     streams.collect_kpi_messages: streams_sql.KPI_STORE,
     streams.collect_anomaly_messages: streams_sql.ANOMALY_STORE,
+    streams.stream_supplied_scoring: streams_sql.RANGE_FLAGGED_MESSAGES,
     streams.stream_anomaly_severity: streams_sql.SEVERITY_TILES,
     streams.stream_feed_outages: streams_sql.OUTAGES,
     streams.stream_sequence_errors: streams_sql.LIVE_WINDOW_ERRORS,

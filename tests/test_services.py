@@ -1,6 +1,7 @@
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,8 +12,10 @@ from cellgauge.deployment import Deployment
 from cellgauge.detectors.forest import ForestSettings, grow_forest
 from cellgauge.functions.time import HOUR_MS
 from cellgauge.jobs.kpi_table import kpi_table
+from cellgauge.jobs.training import save_forests
 from cellgauge.plans import kpis_sql, streams, streams_sql
-from cellgauge.schemas import ANOMALY, ENRICHED_KPI, KPI, SERIES_KEY
+from cellgauge.schemas import ANOMALY, ENRICHED_KPI, INVENTORY, KPI, SERIES_KEY
+from cellgauge.sources import topics
 from cellgauge.sources.counter_files import land_counter_files
 from cellgauge.sources.datasets import read_dataset
 from cellgauge.sources.history_csv import read_kpi_history, write_kpi_history
@@ -22,8 +25,8 @@ from cellgauge.sources.topics import FolderTopic, KafkaTopic
 from cellgauge.streaming.monitors import read_outages
 from cellgauge.streaming.runner import Run
 from cellgauge.streaming.service import Service
-from tests.network import catalog, formula, payload, prepared_points, reading, to_pandas
-from tests.support import assert_matches_sql, tuples
+from tests.network import catalog, formula, history, payload, prepared_points, reading, to_pandas
+from tests.support import assert_matches_sql, frame, tuples
 from tests.test_files import HEADER
 
 
@@ -46,8 +49,9 @@ def test_a_service_is_watched_and_stopped_through_its_checkpoint_folder(spark, t
         running = pool.submit(service.start)
         try:
             wait_for(lambda: remote.status().get("stages", {}).get("ingest"))
-            with pytest.raises(RuntimeError, match="already running"):
-                remote.start()
+            for rival in (remote, site.service("chain")):
+                with pytest.raises(RuntimeError, match="ingest is already running"):
+                    rival.start()
         finally:
             assert remote.stop()
         running.result()
@@ -142,7 +146,7 @@ def test_commands_read_the_stores(spark, installed, tmp_path):
     stored = site.reports("kpi_store")
     view = ["--start", "2025-03-22", "--end", "2025-03-23", "--choose", "unit=simple", "--choose", "unit=rate"]
 
-    command("--output", tmp_path / "panels", "dashboard", "kpi", *view)
+    command("--output", tmp_path / "panels", "dashboard", "kpi", *view, "--zoom", 1, "--viewport", 1, -180, 90, -1)
     command("export-history", tmp_path / "export")
     command("republish", "kpi", "again", "--label", "first")
     command("restate")
@@ -150,6 +154,8 @@ def test_commands_read_the_stores(spark, installed, tmp_path):
     shown = stored.where("unit IN ('simple', 'rate') AND kpi_value IS NOT NULL AND start_time DIV 86400000 = 20169")
     panels = spark.read.parquet(str(tmp_path / "panels"))
     assert tuples(panels.where("panel = 'average'"), "n_reports") == [(shown.count(),)]
+    visible = shown.where("latitude BETWEEN 1 AND 90 AND longitude BETWEEN -180 AND -1")
+    assert tuples(panels.where("panel = 'map'"), "label", "n_reports") == [("0/0", visible.count())]
     points = stored.select("start_time", *SERIES_KEY).dropna().distinct()
     assert read_kpi_history(spark, str(tmp_path / "export")).count() == points.count()
     assert tuples(site.topic("again").read(), "payload") == tuples(stored, "payload")
@@ -175,6 +181,7 @@ def test_commands_maintain_history_and_models(spark, installed, tmp_path, capsys
     for name in ("profile", "compare-detectors", "refresh-models"):
         command("--output", tmp_path / name, name)
     refreshed = tuples(site.models.read())
+    command("--output", tmp_path / "nothing-new", "refresh-models")
     command("compact", "models")
 
     sizes = [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.iterdir())]
@@ -214,6 +221,23 @@ def test_services_that_judge_arrival_times_follow_a_live_topic(spark, tmp_path):
     assert tuples(read_outages(site.keyed_table("coverage")), "n_windows") == [(11,)]
 
 
+def test_a_revision_passes_the_chain_and_wins_although_the_clock_steps_back(spark, tmp_path, monkeypatch):
+    site = Deployment(spark, str(tmp_path))
+    site.catalog.replace(catalog(spark, [formula("V", "a")]))
+    site.inventory.replace(frame(spark, INVENTORY, []))
+    save_forests(history(spark, E1=np.random.default_rng(0).normal(100, 5, 400)), site.models)
+    (tmp_path / "landing").mkdir()
+
+    for value, clock in [(30, 2 * 10**18), (70, 10**18)]:
+        monkeypatch.setattr(topics, "time", SimpleNamespace(time_ns=lambda now=clock: now))
+        (tmp_path / "landing" / f"{value}.csv").write_text(f"{HEADER}\nE1,,a,{value},Acme,,0\n")
+        site.service("chain", drain=True).start()
+
+    assert [row[1:] for row in tuples(site.reports("kpi_store"), "indexed_at", "kpi_value")] == [(30,), (100,)]
+    scored = tuples(site.reports("anomaly_store"), "indexed_at", "kpi_value", "anomaly")
+    assert [row[1:] for row in scored] == [(30, True), (100, False)]
+
+
 def assert_scored_by_the_trained_forests(verdicts, data_dir):
     training = dict(list(prepared_points(data_dir).query("split_name == 'train'").groupby(list(SERIES_KEY))))
     found = to_pandas(verdicts, "start_time")

@@ -1,6 +1,7 @@
 """Late data, restarts and replayed batches. Every step starts the job anew from its checkpoint."""
 
 import itertools
+import os
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +20,8 @@ from cellgauge.sources.tables import scratch_table
 from cellgauge.sources.topics import FolderTopic
 from cellgauge.streaming import collectors, kpis, monitors
 from cellgauge.streaming.ingest import start_ingest
-from cellgauge.streaming.runner import Run
-from cellgauge.streaming.scoring import stream_anomalies
+from cellgauge.streaming.runner import Run, start_batches
+from cellgauge.streaming.scoring import stream_anomalies, stream_supplied_anomalies
 from tests.network import catalog, formula, history, instant, payload, reading
 from tests.support import frame, tuples
 from tests.test_files import HEADER
@@ -54,6 +55,14 @@ def crash_after(target, method):
     return pytest.raises(StreamingQueryException, match="crash")
 
 
+def damage(folder, pattern):
+    """Overwrite Parquet files on purpose, so that a job fails if it opens them."""
+    found = list(Path(folder).glob(f"{pattern}/*.parquet"))
+    assert found
+    for file in found:
+        file.write_bytes(b"x" * file.stat().st_size)
+
+
 @pytest.fixture
 def run(tmp_path):
     return Run(str(tmp_path / "checkpoint"), drain=True)
@@ -132,16 +141,19 @@ def test_closed_windows_are_released_and_the_future_closes_none(spark, tmp_path,
 
     def step(*sent):
         stream = readings.send(*(reading("a", value, time, received_at=instant(at)) for value, time, at in sent))
-        job = kpis.stream_bounded_kpis(stream, formulas, table, run)
+        job = kpis.stream_bounded_kpis(stream, formulas, table, quarantine, run)
         job.awaitTermination()
         return job.lastProgress.stateOperators[0].numRowsTotal
 
     assert step((1, 0, 0), (2, HOUR_MS, HOUR_MS), (4, 365 * DAY_MS, HOUR_MS), (8, None, HOUR_MS)) == 2
     assert step((16, 0, closing - 1), (32, 0, closing), (64, DAY_MS, DAY_MS)) == 1
+    # The first of these was on time, but is read after its window has closed.
+    assert step((128, 0, 5), (256, DAY_MS, DAY_MS)) == 1
 
     kpis.stream_refused_readings(readings.log.stream(), quarantine, run.stage("refused")).awaitTermination()
-    assert tuples(table.read(), "start_time", "kpi_value") == [(0, 17), (HOUR_MS, 2), (DAY_MS, 64)]
-    assert tuples(quarantine.read(), "counter_value", "reason") == [(4, "early"), (8, "no_time"), (32, "late")]
+    assert tuples(table.read(), "start_time", "kpi_value") == [(0, 17), (HOUR_MS, 2), (DAY_MS, 320)]
+    refused = [(4, "early"), (8, "no_time"), (32, "late"), (128, "window_closed")]
+    assert tuples(quarantine.read(), "counter_value", "reason") == refused
 
 
 def test_a_running_job_follows_the_catalog_and_keeps_its_sums(spark, tmp_path, readings, formulas, out):
@@ -232,3 +244,69 @@ def test_late_and_revised_points_correct_the_windows_that_hold_them(spark, tmp_p
     assert step(10, (9000, 8), (9002, 8)) == [(9000, 3), (9002, 4)]
     assert step(20, (9001, 8), (0, 1)) == [(9000, 3), (9001, 4), (9002, 3)]
     assert step(15, (9001, 999), (4, 8)) == [(4, 2.875), (9000, 4), (9001, 3), (9002, 0)]
+
+
+def test_a_timely_point_opens_no_stored_day(spark, tmp_path, messages, out, run):
+    points, errors = monitors.point_table(spark, str(tmp_path / "points")), monitors.error_table(spark, out)
+    monitors.seed_points(history(spark, A=[0] * 200), points)
+
+    def step(window):
+        point = {"ne_id": "A", "kpi_name": "V", "start_time": window * WINDOW_MS, "kpi_value": 8}
+        stream = messages.send_messages(point)
+        monitors.stream_window_errors(stream, block_mean_autoencoder(), points, errors, run, 4).awaitTermination()
+        return [(time // WINDOW_MS, mae) for time, mae in tuples(errors.read(), "start_time", "mae")]
+
+    assert step(11) == [(11, 3)]
+    assert step(10) == [(10, 3), (11, 4)]
+    damage(tmp_path, "points/*/event_day=*")
+    assert step(200) == [(10, 3), (11, 4), (200, 3)]
+
+
+def test_an_old_file_that_lands_late_is_published(spark, tmp_path, out, run):
+    topic, quarantine, landing = FolderTopic(spark, out), BatchLog(spark, str(tmp_path / "rejected")), tmp_path / "in"
+    landing.mkdir()
+
+    for name, day in [("fresh.csv", 20_000), ("old.csv", 19_992)]:
+        (landing / name).write_text(f"{HEADER}\nE1,,a,1,,,\n")
+        os.utime(landing / name, (day * 86400, day * 86400))
+        start_ingest(spark, str(landing), topic, quarantine, run).awaitTermination()
+
+    assert tuples(topic.read(), "origin") == [("fresh.csv",), ("old.csv",)]
+
+
+def test_a_folder_topic_hands_out_its_backlog_at_a_limited_rate(spark, out, run):
+    topic, sizes = FolderTopic(spark, out, max_files=2), []
+    topic.publish(spark.range(0, 5, 1, 5).selectExpr("string(id) AS payload"), "backlog")
+
+    start_batches(topic.subscribe(), lambda batch, _: sizes.append(batch.count()), run).awaitTermination()
+
+    assert sizes == [2, 2, 1]
+
+
+def test_a_supplied_model_scores_the_stream_once_across_a_crash(spark, messages, out, run):
+    class Estimator:
+        def predict(self, samples):
+            return np.where(samples[:, 0] > 10, -1, 1)
+
+    def step(*values):
+        stream = messages.send_messages(*({"ne_id": "A", "kpi_name": "V", "kpi_value": value} for value in values))
+        stream_supplied_anomalies(stream, Estimator(), topic, run).awaitTermination()
+
+    topic = FolderTopic(spark, out)
+    with crash_after(topic, "publish"):
+        step(1, 11)
+    step(None, 12)
+
+    expected = [(None, False), (1, False), (11, True), (12, True)]
+    assert tuples(decode_anomalies(topic.read()), "kpi_value", "anomaly") == expected
+
+
+def test_a_view_of_one_hour_opens_only_its_folders_and_shows_late_reports(spark, messages, out, run):
+    messages.send_messages({"start_time": HOUR_MS - 1}, {"start_time": HOUR_MS}, {"start_time": 2 * HOUR_MS})
+    stream = messages.send_messages({"start_time": HOUR_MS + 1}, at=DAY_MS)
+    collectors.collect_stream(stream, collectors.kpi_documents, out, run).awaitTermination()
+    damage(out, "*/event_hour=1970.01.01.0[02]")
+
+    shown = collectors.read_store(spark, collectors.kpi_documents, out, HOUR_MS, 2 * HOUR_MS)
+
+    assert tuples(shown, "start_time", "index_hour") == [(HOUR_MS, "1970.01.01.00"), (HOUR_MS + 1, "1970.01.02.00")]
