@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.llm.frames import session_setting, store, whole_text
 from cellgauge.operators.joins import join_null_safe
+from cellgauge.sources.files import file_stream
 from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.workspace import scratch_folder
 from cellgauge.streaming.runner import Run, start_batches
@@ -68,10 +69,7 @@ class DedupStream:
         return self._verdicts()
 
     def _read_source(self) -> DataFrame:
-        # By default Spark ignores files that are a week older than the newest.
-        reader = self.spark.readStream.schema(_DOCUMENT).option("maxFileAge", "1000000d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = file_stream(self.spark, self.files_per_batch).schema(_DOCUMENT)
         # As a pattern, the source may be a single file as well as a folder.
         parent, slash, name = self.source.rstrip("/").rpartition("/")
         docs = reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -36,7 +36,8 @@ def test_verdicts_equal_brute_force(spark):
 def test_state_lasts_across_restarts_and_collisions_merge_nothing(spark, tmp_path, monkeypatch):
     def stream():
         # The length is a digest under which most of these texts collide.
-        return DedupStream(spark, str(tmp_path / "in box"), str(tmp_path / "state"), lambda c: F.length(c).cast("string"))
+        folders = str(tmp_path / "in box"), str(tmp_path / "state")
+        return DedupStream(spark, *folders, digest=lambda content: F.length(content).cast("string"))
 
     early, late = [(5, "aa"), (6, "bb"), (7, "aa"), (8, "long")], [(1, "bb"), (2, "cc"), (9, "aa"), (3, "long")]
     land(tmp_path / "in box" / "b.parquet", early)

@@ -36,7 +36,8 @@ def brute_force(documents, model):
 )
 def test_scores_equal_brute_force(spark, model):
     rng = random.Random(10)
-    texts = [prose(rng, rng.randrange(40), vocabulary=9) for _ in range(150)] + ["W1 w2", "the " * 20_000, "THE the the"]
+    texts = [prose(rng, rng.randrange(40), vocabulary=9) for _ in range(150)]
+    texts += ["W1 w2", "the " * 20_000, "THE the the"]
     documents = [*enumerate(texts), *odd_documents()]
     found = tuples(score_documents(corpus(spark, documents), model))
     expected = ordered(brute_force(documents, model))

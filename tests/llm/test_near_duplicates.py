@@ -11,6 +11,8 @@ from cellgauge.llm.near_duplicates import Similarity, drop_near_duplicates, grou
 from tests.llm.support import corpus, odd_documents, ordered, prose, words_of
 from tests.support import tuples
 
+small_sets = st.sets(st.integers(0, 9), min_size=1)
+
 
 def shingles(text, n=5):
     words = words_of(text, lower=True)
@@ -57,7 +59,7 @@ def drifting_texts(seed):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.booleans()), min_size=1, max_size=40), st.integers(1, 100))
+@given(st.lists(st.tuples(small_sets, st.booleans()), min_size=1, max_size=40), st.integers(1, 100))
 def test_trees_find_exactly_the_linked_pairs(sided_sets, percent):
     sets, on_right = zip(*sided_sets)
     tokens, sizes = np.array([token for one in sets for token in one]), np.array([len(one) for one in sets])
@@ -73,7 +75,7 @@ def test_trees_find_exactly_the_linked_pairs(sided_sets, percent):
 
 def test_trees_prune_most_pairs_of_unrelated_sets(monkeypatch):
     compared, common_bits = [], signature_trees._common_bits
-    monkeypatch.setattr(signature_trees, "_common_bits", lambda *args: compared.append(len(args[1])) or common_bits(*args))
+    monkeypatch.setattr(signature_trees, "_common_bits", lambda *a: compared.append(len(a[1])) or common_bits(*a))
     sets = [1000 * pair + np.arange(20 + pair) for pair in range(200) for _ in range(2)]
     found = signature_trees.join_sets(np.concatenate(sets), np.array([len(one) for one in sets]), 80)
     assert len(found.left) == 200

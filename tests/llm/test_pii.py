@@ -66,14 +66,16 @@ def test_long_runs_and_many_spans_stay_cheap(spark):
     n = 300_000
     texts = ["a" * n + " @", "7" * n, "1 " * n, "x@" + "y." * n, "+1" + "(" * n, "é a@b.cd " * 30_000]
     docs = corpus(spark, list(enumerate(texts)))
-    assert [n for _, n in tuples(find_personal_data(docs).selectExpr("doc_id", "size(pii_spans)"))] == [0, 0, 0, 1, 0, 30_000]
+    counted = find_personal_data(docs).selectExpr("doc_id", "size(pii_spans)")
+    assert tuples(counted) == list(enumerate([0, 0, 0, 1, 0, 30_000]))
     assert mask_personal_data(docs.where("doc_id = 5")).first().text == "é [EMAIL] " * 30_000
 
 
 def test_masking_merges_overlaps_and_leaves_the_rest(spark):
     documents = [(1, "\U0001f600 +4222222222222 é 10.0.0.1"), (2, "1.2.3.4@example.org!"), *odd_documents()]
     masked = mask_personal_data(corpus(spark, documents))
-    assert tuples(masked, "doc_id", "text") == ordered([(1, "\U0001f600 [PHONE] é [IP]"), (2, "[IP]!"), *odd_documents()])
+    expected = [(1, "\U0001f600 [PHONE] é [IP]"), (2, "[IP]!"), *odd_documents()]
+    assert tuples(masked, "doc_id", "text") == ordered(expected)
     assert masked.columns == corpus(spark, []).columns
 
 

@@ -81,7 +81,8 @@ def test_crowded_anchors_are_cut_again_without_changing_the_result(spark, monkey
     monkeypatch.setattr(repeated_passages, "_find_repeats", measuring)
     rng = random.Random(7)
     common = [prose(rng, 4)[:17], prose(rng, 9)]
-    check(spark, [(i, f"{prose(rng, 5)}{common[i % 2]}{prose(rng, 5)}") for i in range(400)], 24, anchor_group_bytes=600)
+    documents = [(i, f"{prose(rng, 5)}{common[i % 2]}{prose(rng, 5)}") for i in range(400)]
+    check(spark, documents, 24, anchor_group_bytes=600)
     assert largest == [0]
 
 
