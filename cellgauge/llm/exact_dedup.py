@@ -110,7 +110,8 @@ class DedupStream:
         arrivals, collisions = self._arrivals.read(), self._collisions.read()
         # A group only ever grows, so its largest version is its latest.
         latest = F.max(F.struct("group_size", "keep_id", "keeper")).alias("latest")
-        judged = arrivals.join(self._groups.read().groupBy("digest").agg(latest).select("digest", "latest.*"), "digest")
+        groups = store(self._groups.read().groupBy("digest").agg(latest).select("digest", "latest.*"))
+        judged = arrivals.join(groups, "digest")
         if not collisions.isEmpty():
             judged = judged.join(collisions, "digest", "anti").unionByName(_tell_apart(arrivals, collisions))
         kept = (F.col("locator") == F.col("keeper")).alias("kept")

@@ -58,6 +58,7 @@ def store(rows: DataFrame) -> DataFrame:
 
     The table outlives any executor. The shuffles that led to it are released
     at once, so a job needs disk for its largest step and not for their sum.
+    Store an aggregate before joining it back to its rows: only then can adaptive execution split a hot key.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
