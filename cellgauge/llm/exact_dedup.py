@@ -8,15 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.llm.frames import session_setting, store, whole_text
+from cellgauge.llm.frames import session_settings, store, whole_text
 from cellgauge.operators.joins import join_null_safe
 from cellgauge.sources.files import file_stream
 from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.workspace import scratch_folder
 from cellgauge.streaming.runner import Run, start_batches
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Otherwise every state partition reserves megabytes of disk that it never fills.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 _DOCUMENT = "doc_id bigint, text string"
 _LOCATOR = "struct<file:string,row:bigint>"
@@ -64,7 +69,7 @@ class DedupStream:
         """
         run = Run(f"{self.folder}/checkpoints", drain=True)
         start_batches(self._read_source(), self._log_arrivals, run.stage("arrivals")).awaitTermination()
-        with session_setting(self.spark, _STATE_STORE, _ON_DISK):
+        with session_settings(self.spark, _STATE_ON_DISK):
             start_batches(self._track_digests(), self._settle, run.stage("digests"), stateful=True).awaitTermination()
         return self._verdicts()
 
@@ -104,7 +109,8 @@ class DedupStream:
         names = [row.file for row in locators.select("locator.file").distinct().collect()]
         docs = locators.sparkSession.read.schema(_DOCUMENT).parquet(self.source)
         docs = docs.where(F.col("_metadata.file_path").isin(names)).select(_locator(), "text")
-        return docs.join(locators, "locator", "semi").select("locator", _content().alias("content"))
+        # Locators compress so well that their stored size would invite an oversized broadcast.
+        return docs.join(locators.hint("merge"), "locator", "semi").select("locator", _content().alias("content"))
 
     def _verdicts(self) -> DataFrame:
         arrivals, collisions = self._arrivals.read(), self._collisions.read()

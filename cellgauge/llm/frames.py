@@ -43,14 +43,16 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one setting for the work inside the block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the work inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.options(**_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -72,7 +74,8 @@ def attach(docs: DataFrame, findings: DataFrame, key: list[Column]) -> DataFrame
     on = docs.select(*key).columns
     found = [name for name in findings.columns if name not in on]
     keyed = docs.drop(*found).select(F.struct("*").alias("_document"), *key)
-    return keyed.join(findings, on, "left").select("_document.*", *found)
+    # Findings grow with the corpus, and their compressed size would invite an oversized broadcast.
+    return keyed.join(findings.hint("merge"), on, "left").select("_document.*", *found)
 
 
 def slices(column: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
