@@ -85,7 +85,7 @@ def _shared_anchors(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
 
     listed = store(annotate(texts, "anchors array<long>", list_anchors, "data").select(*ROW_KEY, "anchors"))
     anchors = listed.select(*ROW_KEY, F.explode("anchors").alias("anchor"))
-    shared = anchors.groupBy("anchor").count().where("count > 1")
+    shared = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     return anchors.join(shared, "anchor", "semi").groupBy(*ROW_KEY).agg(F.collect_set("anchor").alias("wanted"))
 
 
