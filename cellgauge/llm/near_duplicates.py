@@ -113,7 +113,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = texts.drop("shingles").join(components, "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
     rank = F.struct(F.isnull("first_id"), "first_id", *_TEXT_KEY)
-    members = members.join(members.groupBy("component").agg(F.min(rank).alias("leader")), "component")
+    members = members.join(store(members.groupBy("component").agg(F.min(rank).alias("leader"))), "component")
     leads = (rank == F.col("leader")).alias("leads")
     return store(members.select(*_TEXT_KEY, "size", F.col("leader.first_id").alias("component_id"), leads))
 
@@ -182,7 +182,8 @@ def _early_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     holders = postings.groupBy("shingle").agg(
         F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("node")).alias("circle"), F.min("node").alias("anchor")
     )
-    circles = postings.join(holders.where("n_holders > 1"), "shingle").groupBy("node", "size", "n_holders", "circle")
+    shared = postings.join(store(holders.where("n_holders > 1")), "shingle")
+    circles = shared.groupBy("node", "size", "n_holders", "circle")
     circles = circles.agg(F.count("*").alias("n_shingles"), F.min("anchor").alias("anchor"))
 
     own = Window.partitionBy("node")
@@ -217,7 +218,7 @@ def _every_tree() -> Column:
 def _visits_to_own_tree(early: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each text to its own tree, and each anchor to all trees of its family."""
     members = early.select("node", _grove(F.lit(False))).distinct()
-    groves = _tree_counts(members, similarity)
+    groves = store(_tree_counts(members, similarity))
     own = members.where("node <> grove.family").join(groves, "grove").select("node", _own_tree())
     anchors = groves.select("grove", _every_tree()).select("grove.family", _tree("grove", F.col("number")))
     return own.union(anchors).withColumn("other", F.col("own"))
