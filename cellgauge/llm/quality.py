@@ -31,8 +31,9 @@ _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
 def fit_log_ratios(
     docs: DataFrame, trusted_ids: DataFrame, n_buckets: int = N_BUCKETS, most_trusted: int = MOST_TRUSTED
 ) -> np.ndarray:
-    """For each bucket of hashed words and word pairs, log(share in trusted text / share in all text).
+    """For each bucket of hashed tokens and token pairs, log(share in trusted text / share in all text).
 
+    Runs of punctuation are tokens of their own, so what is learnt about them holds in every language.
     The raw distribution counts every document. The target counts those whose ``doc_id`` is in
     ``trusted_ids``, of which the ``most_trusted`` with the least hashes are used; that bounds the
     broadcast. Both counts get ``PRIOR_COUNT`` added on the target's scale. A bucket that the target
@@ -45,7 +46,7 @@ def fit_log_ratios(
         for batch in batches:
             trusted = batch["trusted"].is_valid().to_numpy(zero_copy_only=False)
             for part in slices(batch["text"]):
-                buckets, text = _features(Texts.of(batch["text"][part]).words(), n_buckets)
+                buckets, text = _features(Texts.of(batch["text"][part]).tokens(), n_buckets)
                 np.add.at(raw, buckets, 1)
                 np.add.at(target, buckets[trusted[part][text]], 1)
         seen = np.flatnonzero(raw)
@@ -71,7 +72,7 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float
     - ``n_symbols``: characters of ``#*$%&|<>``
     - ``n_dup_lines``: lines with a word that equal an earlier line
     - ``n_repeat_words``: words within a run of ``REPEAT_WINDOW`` that the text holds twice or more
-    - ``log_ratio``: the mean of ``log_ratios`` over its words and word pairs
+    - ``log_ratio``: the mean of ``log_ratios`` over its tokens and token pairs
     - ``base_failed``: it has under ``MIN_WORDS`` words, or over ``MAX_REPEAT_PERCENT`` of them repeat
     - ``kept``: it passes those rules and its ``log_ratio`` is at least ``min_log_ratio``
 
@@ -81,9 +82,9 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float
 
     def measure(column: pa.Array) -> dict[str, np.ndarray]:
         texts = Texts.of(column)
-        words = texts.words()
-        buckets, text = _features(words, len(model.value))
-        n_features = np.maximum(2 * words.counts - 1, 1)
+        words, tokens = texts.words(), texts.tokens()
+        buckets, text = _features(tokens, len(model.value))
+        n_features = np.maximum(2 * tokens.counts - 1, 1)
         return {
             "n_words": words.counts,
             "word_chars": texts.count(~texts.blank() & (texts.data & 0xC0 != 0x80)),
@@ -99,11 +100,11 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float
     return annotate(docs, _MEASURES, measure, "text").withColumns(verdicts)
 
 
-def _features(words: Hashed, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every word and word pair, and the number of its text."""
-    pairs = words.grams(2)
-    buckets = np.concatenate([words.hashes, pairs.hashes]) % np.uint64(n_buckets)
-    return buckets.view(np.int64), np.concatenate([owners(words.counts), owners(pairs.counts)])
+def _features(tokens: Hashed, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of every token and token pair, and the number of its text."""
+    pairs = tokens.grams(2)
+    buckets = np.concatenate([tokens.hashes, pairs.hashes]) % np.uint64(n_buckets)
+    return buckets.view(np.int64), np.concatenate([owners(tokens.counts), owners(pairs.counts)])
 
 
 def _sorted_within_texts(items: Hashed) -> tuple[np.ndarray, np.ndarray]:

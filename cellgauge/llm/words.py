@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellgauge.llm.arrays import bounds_of, octets, ranges, unpack_bytes
+from cellgauge.llm.arrays import bounds_of, changes, octets, ranges, unpack_bytes
 
 # The golden ratio in 64 bits, and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+
 
 class Hashed(NamedTuple):
     """The hashes of all texts' items in order, and how many of them belong to each text."""
@@ -56,6 +59,13 @@ class Texts(NamedTuple):
         edges = np.flatnonzero(np.diff(self.blank(), prepend=True))
         return self._hashed(edges[0::2], edges[1::2])
 
+    def tokens(self) -> Hashed:
+        """The words, cut wherever a run of ASCII punctuation begins or ends."""
+        kinds = ~self.blank() * (np.uint8(1) + _IS_PUNCTUATION[self.data])
+        edges = np.flatnonzero(changes(kinds))
+        filled = np.flatnonzero(kinds[edges])
+        return self._hashed(edges[filled], edges[filled + 1])
+
     def worded_lines(self) -> Hashed:
         """The lines that hold at least one word."""
         ends = np.flatnonzero(self.data == ord("\n"))
