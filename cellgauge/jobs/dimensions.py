@@ -58,5 +58,4 @@ def upsert_inventory(submissions: DataFrame, target: Table, quarantine: Table) -
     )
     merged = stored.join(latest(valid, ["ne_id"], ["submission_id"]), "ne_id", "full")
     merged = merged.withColumns({"current": F.coalesce(new, old), "outcome": outcome})
-    # A database table is emptied before it is filled, so the old rows must be read first.
-    target.replace(pin(merged.select("ne_id", "current.*", "outcome", "submission_id")))
+    target.replace(merged.select("ne_id", "current.*", "outcome", "submission_id"))
