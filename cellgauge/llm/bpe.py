@@ -54,12 +54,32 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
         raw, bounds = unpack_bytes(column)
         if np.any(bounds % TOKEN_ID.itemsize):
             raise ValueError("token_ids must hold four bytes per id")
-        ids = np.minimum(raw.view(TOKEN_ID), len(spellings.value) - 1)
-        data, token_bounds = unpack_bytes(spellings.value.take(ids))
-        return {"decoded": pack_bytes(data, token_bounds[bounds // TOKEN_ID.itemsize])}
+        return {"decoded": _spell(spellings.value, raw.view(TOKEN_ID), bounds // TOKEN_ID.itemsize)}
 
-    decoded = annotate(rows, "decoded binary", decode_ids, "token_ids")
-    return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
+    return _as_text(annotate(rows, "decoded binary", decode_ids, "token_ids"))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The columns of ``encode`` and then ``decode``, from one Python worker per task instead of two."""
+    encoder = share(docs.sparkSession, TrieEncoder(tokenizer_path))
+    spellings = docs.sparkSession.sparkContext.broadcast(_spellings(_read_tokenizer(tokenizer_path)))
+
+    def encode_and_decode(texts: pa.Array) -> dict:
+        ids, bounds = encoder.value.encode(texts)
+        decoded = _spell(spellings.value, ids, bounds)
+        return {"token_ids": pack_bytes(ids, bounds), "n_tokens": np.diff(bounds), "decoded": decoded}
+
+    schema = "token_ids binary, n_tokens long, decoded binary"
+    return _as_text(annotate(docs, schema, encode_and_decode, "text", n_bytes=ENCODE_BYTES))
+
+
+def _spell(spellings: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    data, token_bounds = unpack_bytes(spellings.take(np.minimum(ids, len(spellings) - 1)))
+    return pack_bytes(data, token_bounds[bounds])
+
+
+def _as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
 class TrieEncoder(PieceEncoder):

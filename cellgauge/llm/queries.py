@@ -73,8 +73,7 @@ def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of their decoded text."""
-    path = tokenizer_file(BYTE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_corpus(spark, data_dir), path), path)
+    decoded = bpe.round_trip(read_corpus(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
