@@ -77,7 +77,10 @@ def fit_lof(train: Groups, k: int = NEIGHBOURS, contamination: float = 0.05) ->
 
 @per_part
 def score_lof(points: Groups, model: Groups, k: int = NEIGHBOURS) -> Groups:
-    """Add ``lof``, ``cutoff`` and ``anomaly``, judging new points against training points only."""
+    """Add ``lof``, ``cutoff`` and ``anomaly``, judging new points against training points only.
+
+    A new point has as many neighbours as a training point: ``k``, or all but one of a shorter series.
+    """
 
     def score(group: pa.Table, trained: pa.Table) -> Columns:
         trained = trained.sort_by("kpi_value")
@@ -87,7 +90,7 @@ def score_lof(points: Groups, model: Groups, k: int = NEIGHBOURS) -> Groups:
         ordered, ranks = (numbers(trained.sort_by("rank"), name) for name in ("kpi_value", "rank"))
         values = numbers(group, "kpi_value")
         at = np.searchsorted(ordered, values)
-        near, _ = _nearest(ordered, values, at, at, min(k, len(ordered)))
+        near, _ = _nearest(ordered, values, at, at, min(k, len(ordered) - 1))
         return {**score(group, trained), "floor": _open_ties(ordered, ranks, values, near)}
 
     trained = points.counterpart(model).select(*_MODEL)
@@ -139,7 +142,8 @@ def _shard_by_value(points: Groups, trained: Groups, k: int) -> tuple[DataFrame,
     ranked = ranked.pinned().rows
     new = ranked.where(~is_trained).withColumn("shard", F.expr(f"place DIV {points.task_rows}"))
     spans = new.groupBy(*keys, "shard").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
-    needed = spans.withColumn("rank", F.explode(F.sequence(F.col("low") - k + 1, F.col("high") + k)))
+    # One rank more than a neighbourhood, so that a range at either end does not pass for a short series.
+    needed = spans.withColumn("rank", F.explode(F.sequence(F.col("low") - k, F.col("high") + k + 1)))
     known = ranked.where(is_trained).select(*keys, "rank", "trained.*")
     nearby = needed.drop("low", "high").join(known, [*keys, "rank"])
     return new.select(*points.rows.columns, "shard"), nearby, trained.using(known)
@@ -193,7 +197,7 @@ def _fit_sorted(ordered: np.ndarray, k: int, percent: float) -> dict[str, np.nda
 def _score(model: dict[str, np.ndarray], values: np.ndarray, k: int) -> Columns:
     ordered = model["kpi_value"]
     ranks = np.searchsorted(ordered, values)
-    near, distance = _nearest(ordered, values, ranks, ranks, min(k, len(ordered)))
+    near, distance = _nearest(ordered, values, ranks, ranks, min(k, len(ordered) - 1))
     lof = model["density"][near].mean(axis=1) / _density(model["k_distance"][near], distance)
     return {"lof": lof, "cutoff": np.full(len(values), model["cutoff"][0])}
 

@@ -13,11 +13,12 @@ BLOCK_MEAN_ERROR = """list_avg([
 # Local Outlier Factors by their definition, comparing every point with every training point.
 _FACTORS = f"""
 WITH {SERIES}, train AS (
-    FROM prepared WHERE split_name = 'train' QUALIFY count(*) OVER (PARTITION BY ne_id, kpi_name) > 1
+    SELECT *, count(*) OVER (PARTITION BY ne_id, kpi_name) AS n_train
+    FROM prepared WHERE split_name = 'train' QUALIFY n_train > 1
 ), nearest AS (
     SELECT ne_id, kpi_name, p.pos, min({{
         'distance': abs(p.kpi_value - t.kpi_value), 'value': t.kpi_value, 'other': t.pos
-    }}, 20) AS found
+    }}, 20)[:max(n_train) - 1] AS found
     FROM prepared p JOIN train t USING (ne_id, kpi_name)
     WHERE p.pos <> t.pos AND p.split_name <> 'test' GROUP BY ALL
 ), neighbours AS MATERIALIZED (

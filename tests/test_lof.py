@@ -11,6 +11,8 @@ TRAINING = {
     "ties": RANDOM.integers(0, 60, 400).astype(float),
     "flood": np.concatenate([np.zeros(350), RANDOM.random(40), np.full(21, 100.0)]),
     "few": np.array([1.0, 2.0, 4.0]),
+    "twenty": np.arange(20.0) ** 2,
+    "twenty_one": np.arange(21.0) ** 2,
     "single": np.array([1.0]),
 }
 NEW = np.concatenate([np.arange(-3, 64, 0.5), np.full(200, 1e6)])
@@ -19,15 +21,15 @@ NEW = np.concatenate([np.arange(-3, 64, 0.5), np.full(200, 1e6)])
 def brute_force(train, new, k=20):
     """Training and novelty factors from the full distance matrix."""
 
-    def neighbours(distances, n_others):
-        nearest = np.array([np.lexsort([train, row])[: min(k, n_others)] for row in distances])
+    def neighbours(distances):
+        nearest = np.array([np.lexsort([train, row])[: min(k, len(train) - 1)] for row in distances])
         return nearest, np.take_along_axis(distances, nearest, axis=1)
 
     def densities(nearest, distances):
         return 1 / (1e-10 + np.maximum(own[1][nearest, -1], distances).mean(axis=1))
 
-    own = neighbours(np.abs(train[:, None] - train) + np.diag(np.full(len(train), np.inf)), len(train) - 1)
-    other = neighbours(np.abs(new[:, None] - train), len(train))
+    own = neighbours(np.abs(train[:, None] - train) + np.diag(np.full(len(train), np.inf)))
+    other = neighbours(np.abs(new[:, None] - train))
     return [densities(*own)[found[0]].mean(axis=1) / densities(*found) for found in (own, other)]
 
 
