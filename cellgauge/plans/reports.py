@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellgauge.detectors import peers
 from cellgauge.functions.time import epoch_ms
 from cellgauge.jobs.stores import export_history, republish, restate_reports
 from cellgauge.operators import alarms, reports
@@ -63,6 +64,11 @@ def approx_kpi_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.map_percentiles(read_dataset(spark, data_dir, "kpi_reports"))
 
 
+def sleeping_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every element's downlink load per window beside its city's, flagged where it alone is idle."""
+    return peers.sleeping_elements(read_dataset(spark, data_dir, "kpi_reports"), "DL_DATA_VOLUME")
+
+
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive flagged windows of a series, merged into one entry each."""
     return alarms.episodes(read_dataset(spark, data_dir, "anomaly_reports"))

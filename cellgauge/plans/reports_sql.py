@@ -107,3 +107,21 @@ SELECT a.ne_id, a.window_start, s.window_start AS incident_start, s.ne_id AS inc
        count(DISTINCT a.ne_id) OVER (PARTITION BY source) AS n_elements
 FROM members m JOIN alarms a ON a.id = m.id JOIN alarms s ON s.id = m.source
 """
+
+SLEEPING_ELEMENTS = f"""
+WITH finals AS (
+    SELECT ne_id, {floored()} AS window_start, province_name, city_name, kpi_value
+    FROM kpi_reports WHERE {_PLACED} AND kpi_name = 'DL_DATA_VOLUME'
+    QUALIFY row_number() OVER (PARTITION BY ne_id, window_start {_NEWEST_FIRST}) = 1
+), usual AS (
+    SELECT *, median(CAST(kpi_value AS double)) OVER (PARTITION BY ne_id) AS usual_value
+    FROM finals WHERE kpi_value >= 0
+), rated AS (
+    SELECT *, CAST(kpi_value AS double) / usual_value AS load_ratio FROM usual WHERE usual_value > 0
+), compared AS (
+    SELECT *, count(city_name) OVER peers AS n_peers,
+           CASE WHEN city_name IS NOT NULL THEN median(load_ratio) OVER peers END AS peer_ratio
+    FROM rated WINDOW peers AS (PARTITION BY window_start, province_name, city_name)
+)
+SELECT *, coalesce(load_ratio < 0.1 * peer_ratio - 1e-9, false) AS sleeping FROM compared
+"""
