@@ -42,7 +42,7 @@ from cellgauge.sources.topics import FolderTopic, KafkaTopic, Topic
 from cellgauge.streaming import collectors, kpis, monitors
 from cellgauge.streaming.ingest import start_ingest
 from cellgauge.streaming.runner import Run
-from cellgauge.streaming.scoring import VERDICT, stream_anomalies
+from cellgauge.streaming.scoring import VERDICT, stream_anomalies, stream_supplied_anomalies
 from cellgauge.streaming.service import Service
 
 # The stages of each service, upstream first.
@@ -53,6 +53,8 @@ SERVICES = {
     "kpi-collector": ("kpi_collector",),
     "anomaly-collector": ("anomaly_collector",),
     "chain": ("ingest", "kpis", "scoring", "kpi_collector", "anomaly_collector"),
+    "supplied-scoring": ("supplied_scoring",),
+    "live-kpis": ("live_kpis",),
     "bounded-kpis": ("bounded_kpis", "refused_readings"),
     "running-kpis": ("running_kpis",),
     "latest-kpis": ("latest_kpis",),
@@ -65,6 +67,7 @@ SERVICES = {
 KEYED_TABLES = {
     "kpi_table": kpi_table,
     "running_kpis": partial(kpi_table, schema=RUNNING_KPI),
+    "live_kpis": partial(kpi_table, schema=RUNNING_KPI),
     "bounded_kpis": partial(kpi_table, schema=KPI),
     "latest_kpis": partial(kpi_table, schema=kpis.LATEST_KPI),
     "history": history_table,
@@ -83,6 +86,7 @@ class Deployment:
     """The places of one installation. ``ingest`` and ``scoring`` hold those jobs' options.
 
     A batch takes at most ``topic_files_per_batch`` files of a folder topic.
+    ``supplied_model`` is the classifier that the service ``supplied-scoring`` applies.
     """
 
     spark: SparkSession
@@ -95,6 +99,7 @@ class Deployment:
     log_scores: bool = False
     topic_files_per_batch: int | None = 1000
     sequence_model: Any = field(default_factory=block_mean_autoencoder)
+    supplied_model: Any = None
 
     @classmethod
     def from_toml(cls, spark: SparkSession, path: str) -> Deployment:
@@ -180,6 +185,17 @@ class Deployment:
         topic, verdicts = self.topic("anomalies"), self.verdicts if self.log_scores else None
         return stream_anomalies(self._messages("kpis"), self.models, topic, run, verdicts, **self.scoring)
 
+    def _start_supplied_scoring(self, run: Run) -> StreamingQuery:
+        if self.supplied_model is None:
+            raise ValueError("supplied-scoring needs a model")
+        series = self.scoring.get("ne_ids"), self.scoring.get("kpi_names")
+        messages, topic = self._messages("kpis"), self.topic("anomalies")
+        return stream_supplied_anomalies(messages, self.supplied_model, topic, run, *series)
+
+    def _start_live_kpis(self, run: Run) -> StreamingQuery:
+        messages, sums = self._messages("counters"), self.keyed_table("live_kpis")
+        return kpis.stream_live_kpis(messages, self.catalog, self.inventory, sums, self.topic("kpis"), run)
+
     def _start_kpi_collector(self, run: Run) -> StreamingQuery:
         return self._collect("kpis", "kpi_store", run)
 

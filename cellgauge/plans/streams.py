@@ -132,11 +132,16 @@ def stream_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(site.topic("anomalies").read(), ANOMALY).select(*ANOMALY)
 
 
-def stream_supplied_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the KPI messages with a supplied model that accepts values up to a million; decode what is published."""
+def stream_supplied_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the KPI messages with a supplied model that accepts values up to a million; trace each verdict back."""
     topic, messages = FolderTopic(spark, scratch_folder(spark)), stream_dataset(spark, data_dir, "kpi_messages")
     stream_supplied_anomalies(messages, range_rule(0, 1_000_000), topic, _draining(spark)).awaitTermination()
-    return decode(topic.read(), ANOMALY).select(*ANOMALY)
+    return decode(topic.read(), ANOMALY).select(F.col("origin").cast("bigint").alias("msg_id"), *ANOMALY)
+
+
+def stream_supplied_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied model's verdicts as a consumer of the anomaly topic sees them: the payloads alone."""
+    return stream_supplied_model_scoring(spark, data_dir).drop("msg_id")
 
 
 def collect_kpi_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,9 +107,11 @@ SELECT ne_id, kpi_name, start_time, kpi_value, {BLOCK_MEAN_ERROR} AS mae
 FROM days WHERE msg_id IS NOT NULL AND len(vs) = 96
 """
 
-RANGE_FLAGGED_MESSAGES = f"""
-SELECT * EXCLUDE (msg_id, received_at, readable)
+RANGE_FLAGS_BY_MESSAGE = f"""
+SELECT * EXCLUDE (received_at, readable)
        REPLACE ({floored(step=1000)} AS start_time, coalesce(kpi_value <= 0 OR kpi_value > 1000000, false) AS anomaly)
 FROM {decoded("kpi_messages", ANOMALY)}
 WHERE ne_id IS NOT NULL AND kpi_name IS NOT NULL
 """
+
+RANGE_FLAGGED_MESSAGES = f"SELECT * EXCLUDE (msg_id) FROM ({RANGE_FLAGS_BY_MESSAGE})"

@@ -78,6 +78,11 @@ class FolderTable:
         current = self._net_changes(changes, where).where(~F.col("retracted")).drop(*_BOOKKEEPING)
         return join_null_safe(base, touched, self.keys, "left_anti").unionByName(current)
 
+    def written(self, label: str) -> DataFrame:
+        """The rows that the write with this label brought, whatever came later. Only its folder is read."""
+        own = [version for version in self._versions() if version.label == label]
+        return self._scan(own[:1], ~F.col("retracted").eqNullSafe(True)).drop(*_BOOKKEEPING)
+
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``stored``: the table's other columns for the same key, or null.
 

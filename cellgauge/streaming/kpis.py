@@ -13,7 +13,7 @@ from cellgauge.operators.inventory import enrich
 from cellgauge.operators.joins import lookup
 from cellgauge.operators.kpis import match_counters, side_sums, window_kpis, with_kpi_value
 from cellgauge.operators.messages import decode_counters, decode_kpis, encode_kpis
-from cellgauge.schemas import ENRICHED_KPI, KPI, KPI_KEY, MESSAGE, MESSAGE_ORDER
+from cellgauge.schemas import COUNTER, ENRICHED_KPI, KPI, KPI_KEY, MESSAGE, MESSAGE_ORDER
 from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.tables import FolderTable, Table
 from cellgauge.sources.topics import Topic
@@ -28,7 +28,8 @@ def stream_kpis(messages: DataFrame, catalog: Table, inventory: Table, topic: To
 
     A late reading always revises its window, so no running sum is ever released; for a
     feed without end, see ``stream_bounded_kpis``. The inventory is read anew for each
-    batch. So is a catalog in a database, while one in a folder is read at the start.
+    batch. So is a catalog in a database, while one in a folder is read at the start;
+    ``stream_live_kpis`` follows that too.
     """
 
     def publish(kpis: DataFrame, label: str) -> None:
@@ -38,6 +39,24 @@ def stream_kpis(messages: DataFrame, catalog: Table, inventory: Table, topic: To
     return start_batches(kpis, publish, run, default_interval="60 seconds", stateful=True)
 
 
+def stream_live_kpis(
+    messages: DataFrame, catalog: Table, inventory: Table, sums: FolderTable, topic: Topic, run: Run
+) -> StreamingQuery:
+    """The KPI job for a catalog and an inventory that are edited while it runs.
+
+    A reading is matched once, under the catalog of its batch, and what it added stays when its
+    formula is switched off. A message carries the attributes of its own time; an edit alone
+    publishes nothing. The running sums are kept in the ``RUNNING_KPI`` table ``sums``,
+    and messages are made from what was stored there, so that a retry sends the same values.
+    """
+
+    def publish(readings: DataFrame, label: str) -> None:
+        merge_counters(readings, catalog.read(), sums, label)
+        topic.publish(encode_kpis(enrich(sums.written(label), inventory.read())), label)
+
+    return start_batches(decode_counters(messages).select(*COUNTER), publish, run, default_interval="60 seconds")
+
+
 def judge_arrival(readings: DataFrame, grace_ms: int) -> DataFrame:
     """Add ``reason``: ``no_time``, ``early``, ``late``, or null if the reading's window was open."""
     opens, arrival = period_start("start_time"), to_epoch_ms("received_at")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.detectors.forest import flag_with_forests, score_arrivals
@@ -75,9 +76,11 @@ def stream_supplied_anomalies(
     """Judge each message of the chosen series with one model that was trained elsewhere, and publish it.
 
     The model is anything that ``detectors.supplied`` accepts. A message without a value is passed
-    on as normal, and one without an element or KPI name is dropped.
+    on as normal, and one without an element or KPI name is dropped. What is published
+    names the ``msg_id`` that it judges as its ``origin``, outside the payload.
     """
     scored = score_with(_chosen_kpis(messages, ne_ids, kpi_names), model)
+    scored = scored.withColumn("origin", F.col("msg_id").cast("string"))
     return start_batches(encode_anomalies(scored), topic.publish, run, default_interval="30 seconds")
 
 

@@ -135,6 +135,29 @@ def test_a_late_reading_revises_its_window_once_across_crashes(spark, messages,
     assert [row[1:] for row in published] == [(0, 10, "Old"), (9 * DAY_MS, 1, "Old"), (0, 15, "New"), (0, 16, "New")]
 
 
+def test_published_kpis_follow_edits_of_both_tables_and_survive_crashes(spark, tmp_path, messages, out, run):
+    formulas, inventory, topic = scratch_table(spark), scratch_table(spark), FolderTopic(spark, out)
+    sums = kpi_table(spark, str(tmp_path / "sums"), RUNNING_KPI)
+    sums.fold_every = 2
+
+    def step(code, city, *sent):
+        formulas.replace(catalog(spark, [formula("V", code)]))
+        inventory.replace(frame(spark, INVENTORY, [{"ne_id": "E1", "city_name": city}]))
+        stream = messages.send_messages(*sent) if sent else messages.log.stream()
+        kpis.stream_live_kpis(stream, formulas, inventory, sums, topic, run).awaitTermination()
+
+    step("a", "Old", reading("unknown", 1))
+    step("a", "Old", reading("a", 10), reading("b", 200), reading("a", 1, 9 * DAY_MS))
+    with crash_after(sums, "upsert"):
+        step("b", "New", reading("a", 3000), reading("b", 5))
+    with crash_after(topic, "publish"):
+        step("a", "New")
+    step("a", "Idle", reading("b", 40000))
+
+    published = tuples(decode_kpis(topic.read()), "received_at", "start_time", "kpi_value", "city_name")
+    assert [row[1:] for row in published] == [(0, 10, "Old"), (9 * DAY_MS, 1, "Old"), (0, 15, "New")]
+
+
 def test_closed_windows_are_released_and_the_future_closes_none(spark, tmp_path, readings, formulas, out, run):
     table, quarantine = kpi_table(spark, out, KPI), BatchLog(spark, str(tmp_path / "refused"))
     closing = 75 * MINUTE_MS
