@@ -174,6 +174,29 @@ def sites_in_bounds(reports: DataFrame, bounds: geo.Bounds) -> DataFrame:
     )
 
 
+def map_layers(reports: DataFrame, view: View, zoom: int, viewport: geo.Bounds = geo.WORLD) -> DataFrame:
+    """Both layers of the map from one scan and one shuffle: count, mean value and centre of the reports shown.
+
+    The ``layer`` is ``cell`` for an occupied tile, and ``site`` for a site within a tile.
+    A report without a site counts in its cell alone.
+    """
+    x, y = geo.map_tile(zoom)
+    visible = dashboard_filter(reports, view).where(geo.within(geo.WORLD) & geo.within(viewport))
+    cell, site = ["tile_x", "tile_y"], ["tile_x", "tile_y", "location_id"]
+    layers = (
+        visible.withColumns({"tile_x": x, "tile_y": y})
+        .groupingSets([cell, site], *site)
+        .agg(
+            F.when(F.grouping("location_id") == 1, "cell").otherwise("site").alias("layer"),
+            *_average(),
+            F.avg("latitude").alias("centre_lat"),
+            F.avg("longitude").alias("centre_lon"),
+        )
+    )
+    shown = layers.where("layer = 'cell' OR location_id IS NOT NULL")
+    return shown.select("layer", *site, "n_reports", "mean_value", "centre_lat", "centre_lon")
+
+
 def control_options(reports: DataFrame, chain: Sequence[str], view: View) -> DataFrame:
     """The options of cascading controls, each narrowed by those before it, from one scan."""
     offers = (

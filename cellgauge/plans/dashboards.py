@@ -10,7 +10,10 @@ from cellgauge.functions.time import epoch_ms
 from cellgauge.operators import dashboard
 from cellgauge.operators.dashboard import View
 from cellgauge.operators.messages import with_event_time
-from cellgauge.sources.datasets import read_dataset
+from cellgauge.sources.datasets import read_dataset, stream_dataset
+from cellgauge.sources.workspace import scratch_folder
+from cellgauge.streaming import collectors
+from cellgauge.streaming.runner import Run
 
 _PER_KPI = ("category", "kpi_name")
 _TRAFFIC = {"category": ["Traffic"], "kpi_name": ["DL_DATA_VOLUME"]}
@@ -65,6 +68,16 @@ def kpi_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.geo_grid_average(read_dataset(spark, data_dir, "kpi_reports"), (6, 8, 10, 12), _PER_KPI)
 
 
+def kpi_map_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the reports in an hourly store, and serve the map of two hours' downlink traffic from it."""
+    store, run = scratch_folder(spark), Run(scratch_folder(spark), drain=True)
+    archive = stream_dataset(spark, data_dir, "kpi_reports")
+    collectors.collect_stream(archive, collectors.archived_kpi_documents, store, run).awaitTermination()
+    view = View(_TRAFFIC, epoch_ms("2025-03-18 10:00"), epoch_ms("2025-03-18 12:00"))
+    stored = collectors.read_store(spark, collectors.kpi_documents, store, view.start, view.end)
+    return dashboard.map_layers(stored, view, zoom=10, viewport=Bounds(south=38, west=-18, north=45, east=-9))
+
+
 def sites_in_viewport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting sites inside the map's opening viewport."""
     viewport = Bounds(south=31.95216, west=-16.875, north=45.08904, east=11.25)

@@ -129,6 +129,22 @@ FROM (SELECT *, unnest([6, 8, 10, 12]) AS zoom FROM kpi_reports WHERE {_VALUED}
 GROUP BY ALL
 """
 
+MAP_LAYERS = f"""
+WITH shown AS (
+    SELECT {_tile_x("10")} AS tile_x, {_tile_y("10")} AS tile_y, location_id, kpi_value,
+           CAST(latitude AS double) AS lat, CAST(longitude AS double) AS lon
+    FROM kpi_reports
+    WHERE {_TRAFFIC} AND {during("2025-03-18 10:00:00", "2025-03-18 12:00:00")}
+      AND lat BETWEEN 38 AND 45 AND lon BETWEEN -18 AND -9
+), layered AS (
+    SELECT 'cell' AS layer, * REPLACE (NULL AS location_id) FROM shown
+    UNION ALL
+    SELECT 'site', * FROM shown WHERE location_id IS NOT NULL
+)
+SELECT layer, tile_x, tile_y, location_id, {AVERAGE}, avg(lat) AS centre_lat, avg(lon) AS centre_lon
+FROM layered GROUP BY ALL
+"""
+
 VISIBLE_SITES = """
 SELECT location_id, latitude, longitude, count(*) AS n_reports, count(DISTINCT ne_id) AS n_elements
 FROM kpi_reports

@@ -26,6 +26,12 @@ def anomaly_documents(messages: DataFrame) -> DataFrame:
     return with_event_time(decode_anomalies(messages))
 
 
+def archived_kpi_documents(reports: DataFrame) -> DataFrame:
+    """KPI reports that were decoded earlier, in the store's form. Their payload is gone and reads as null."""
+    messages = reports.withColumnsRenamed({"report_id": "msg_id", "indexed_at": "received_at"})
+    return with_location(with_event_time(messages))
+
+
 def collect_stream(messages: DataFrame, documents: Documents, store: str, run: Run) -> StreamingQuery:
     """Append every message, readable or not, to the folder of the hour in which it arrived.
 
