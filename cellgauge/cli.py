@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import pkgutil
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
@@ -19,12 +20,12 @@ from cellgauge.functions.geo import WORLD, Bounds
 from cellgauge.functions.time import epoch_ms
 from cellgauge.jobs import kpi_table, stores, training
 from cellgauge.jobs.dimensions import load_inventory, upsert_inventory, write_dimension
+from cellgauge.jobs.history import import_history
 from cellgauge.operators import dashboard
 from cellgauge.operators.profile import profile_series
 from cellgauge.operators.series import to_series
 from cellgauge.plans import dashboards, detection, dimensions, kpis, reports, series, streams
 from cellgauge.session import build_session
-from cellgauge.sources.history_csv import read_kpi_history
 from cellgauge.sources.tables import FolderTable, scratch_table
 from cellgauge.streaming.runner import Run, start_batches
 
@@ -87,9 +88,10 @@ def _backfill(site: Deployment, args: argparse.Namespace) -> None:
     kpi_table.backfill_formulas(readings, site.catalog.read(), formulas, site.running_kpis, args.label)
 
 
-def _import_history(site: Deployment, args: argparse.Namespace) -> None:
-    """Make a history CSV the stored history."""
-    site.history.replace(read_kpi_history(site.spark, args.source))
+def _import_history(site: Deployment, args: argparse.Namespace) -> DataFrame:
+    """Make CSV files the stored history, each read by its own header, and list those that lack a column."""
+    history = training.history_table(site.spark, site.folder("history"), schemas.IMPORTED_HISTORY)
+    return import_history(site.spark, args.source, history)
 
 
 def _export_history(site: Deployment, args: argparse.Namespace) -> None:
@@ -113,6 +115,13 @@ def _train(site: Deployment, args: argparse.Namespace) -> DataFrame:
     return training.train_forests(site.history.read(), site.models, site.table("flagged_points"), settings)
 
 
+def _train_from_counters(site: Deployment, args: argparse.Namespace) -> DataFrame:
+    """Make the KPIs of a Parquet table of readings the stored history, export it as CSV, and train on it."""
+    readings, settings = _read(site, args.source, schemas.COUNTER), ForestSettings(contamination=args.contamination)
+    export = site.folder("history_csv")
+    return training.train_from_counters(readings, site.catalog.read(), export, site.history, site.models, settings)
+
+
 def _refresh_models(site: Deployment, args: argparse.Namespace) -> DataFrame | None:
     """Merge the KPI messages since the last refresh into the history, and refit the series that they touch."""
     settings, listing = ForestSettings(contamination=args.contamination), scratch_table(site.spark)
@@ -145,18 +154,23 @@ def _compact(site: Deployment, args: argparse.Namespace) -> None:
 
 def _dashboard(site: Deployment, args: argparse.Namespace) -> DataFrame:
     """Compute all panels of a dashboard for a selection and a time range."""
-    choices = defaultdict(list)
-    for control, value in args.choose:
-        choices[control].append(value)
-    view = dashboard.View(choices, args.start, args.end)
+    view = _view(args)
     stored = _reports(site, args.kind, args, view.start, view.end)
     if args.kind == "kpi":
         return dashboard.kpi_dashboard(stored, view, args.zoom, Bounds(*args.viewport))
     return dashboard.anomaly_dashboard(stored, view)
 
 
+def _map(site: Deployment, args: argparse.Namespace) -> DataFrame:
+    """Compute the cells and sites of the KPI map for a selection, a time range, a zoom and a viewport."""
+    stored = _reports(site, "kpi", args, args.start, args.end)
+    return dashboard.map_layers(stored, _view(args), args.zoom, Bounds(*args.viewport))
+
+
 def _service(site: Deployment, args: argparse.Namespace) -> None:
     """Start a streaming service and wait for it, ask it to stop, or print its status."""
+    if args.model:
+        site.supplied_model = pkgutil.resolve_name(args.model)
     service = site.service(args.name, args.interval, args.drain)
     if args.action == "start":
         service.start()
@@ -181,6 +195,13 @@ def _reports(site: Deployment, kind: str, args: argparse.Namespace, *time_range:
     return site.reports(f"{kind}_store", *time_range)
 
 
+def _view(args: argparse.Namespace) -> dashboard.View:
+    choices = defaultdict(list)
+    for control, value in args.choose:
+        choices[control].append(value)
+    return dashboard.View(choices, args.start, args.end)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -212,6 +233,13 @@ def _parser() -> argparse.ArgumentParser:
     stored = ("--reports", {"help": "Parquet table to read instead of the collector's store"})
     contamination = ("--contamination", {"type": float, "default": ForestSettings().contamination})
     instant = {"type": epoch_ms, "required": True, "help": "ISO time, UTC by default"}
+    view = (
+        ("--start", instant),
+        ("--end", instant),
+        ("--choose", assignments),
+        ("--zoom", {"type": int, "default": 8, "help": "zoom level of the map's tiles"}),
+        ("--viewport", {"type": float, "nargs": 4, "default": WORLD, "metavar": Bounds._fields}),
+    )
 
     add(_load_catalog, source)
     add(_load_inventory, source, ("--merge", {"action": "store_true"}))
@@ -223,26 +251,20 @@ def _parser() -> argparse.ArgumentParser:
     add(_profile)
     add(_compare_detectors)
     add(_train, contamination)
+    add(_train_from_counters, source, contamination)
     add(_refresh_models, contamination)
     add(_republish, kind, ("topic", {}), label, stored)
     add(_restate, stored)
     add(_compact, ("table", {"choices": list(KEYED_TABLES)}))
-    add(
-        _dashboard,
-        kind,
-        ("--start", instant),
-        ("--end", instant),
-        ("--choose", assignments),
-        ("--zoom", {"type": int, "default": 8, "help": "zoom level of the map's tiles"}),
-        ("--viewport", {"type": float, "nargs": 4, "default": WORLD, "metavar": Bounds._fields}),
-        stored,
-    )
+    add(_dashboard, kind, *view, stored)
+    add(_map, *view, stored)
     add(
         _service,
         ("name", {"choices": list(SERVICES)}),
         ("action", {"choices": ["start", "stop", "status"]}),
         ("--interval", {"help": "time between batches, like '30 seconds'"}),
         ("--drain", {"action": "store_true", "help": "handle what has arrived, then end"}),
+        ("--model", {"metavar": "MODULE:NAME", "help": "the classifier that supplied-scoring applies"}),
     )
     add(_query, ("name", {"choices": sorted(ready_made_queries()), "metavar": "NAME"}), source)
     return parser

@@ -27,6 +27,14 @@ def train_series_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_forests(_history(spark, data_dir), models, scratch_table(spark))
 
 
+def counters_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the stored counters into a KPI history, and fit, save and validate a forest for each of its series."""
+    readings, catalog = (read_dataset(spark, data_dir, name) for name in ("counter_readings", "kpi_catalog"))
+    history = training.history_table(spark, scratch_folder(spark))
+    models = training.forest_table(spark, scratch_folder(spark))
+    return training.train_from_counters(readings, catalog, scratch_folder(spark), history, models)
+
+
 def refresh_series_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the history, then merge the KPI messages in and refit the series that they touch."""
     history = training.history_table(spark, scratch_folder(spark))

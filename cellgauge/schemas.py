@@ -85,6 +85,7 @@ ANOMALY = {
 }
 
 HISTORY = {"start_time": "bigint", "ne_id": "string", "kpi_name": "string", "kpi_value": "double"}
+IMPORTED_HISTORY = {**HISTORY, "source_header": "string"}
 MESSAGE = {"msg_id": "bigint", "received_at": "timestamp", "payload": "string"}
 READING = {**COUNTER, "received_at": "timestamp"}
 COUNTER_FILE = {"file_name": "string", "landed_at": "timestamp", "content": "string"}

@@ -13,6 +13,7 @@ from cellgauge.detectors.forest import ForestSettings, grow_forest
 from cellgauge.functions.time import HOUR_MS
 from cellgauge.jobs.kpi_table import kpi_table
 from cellgauge.jobs.training import save_forests
+from cellgauge.operators.messages import decode_anomalies, decode_kpis
 from cellgauge.plans import kpis_sql, streams, streams_sql
 from cellgauge.schemas import ANOMALY, ENRICHED_KPI, INVENTORY, KPI, SERIES_KEY
 from cellgauge.sources import topics
@@ -147,6 +148,7 @@ def test_commands_read_the_stores(spark, installed, tmp_path):
     view = ["--start", "2025-03-22", "--end", "2025-03-23", "--choose", "unit=simple", "--choose", "unit=rate"]
 
     command("--output", tmp_path / "panels", "dashboard", "kpi", *view, "--zoom", 1, "--viewport", 1, -180, 90, -1)
+    command("--output", tmp_path / "layers", "map", *view, "--zoom", 1, "--viewport", 1, -180, 90, -1)
     command("export-history", tmp_path / "export")
     command("republish", "kpi", "again", "--label", "first")
     command("restate")
@@ -156,6 +158,10 @@ def test_commands_read_the_stores(spark, installed, tmp_path):
     assert tuples(panels.where("panel = 'average'"), "n_reports") == [(shown.count(),)]
     visible = shown.where("latitude BETWEEN 1 AND 90 AND longitude BETWEEN -180 AND -1")
     assert tuples(panels.where("panel = 'map'"), "label", "n_reports") == [("0/0", visible.count())]
+    layers, placed = spark.read.parquet(str(tmp_path / "layers")), visible.where("location_id IS NOT NULL")
+    assert tuples(layers.where("layer = 'cell'"), "tile_x", "tile_y", "n_reports") == [(0, 0, visible.count())]
+    sites = layers.where("layer = 'site'")
+    assert tuples(sites, "location_id", "n_reports") == tuples(placed.groupBy("location_id").count())
     points = stored.select("start_time", *SERIES_KEY).dropna().distinct()
     assert read_kpi_history(spark, str(tmp_path / "export")).count() == points.count()
     assert tuples(site.topic("again").read(), "payload") == tuples(stored, "payload")
@@ -221,6 +227,24 @@ def test_services_that_judge_arrival_times_follow_a_live_topic(spark, tmp_path):
     assert tuples(read_outages(site.keyed_table("coverage")), "n_windows") == [(11,)]
 
 
+def test_a_model_named_on_the_command_line_scores_the_live_kpis(spark, tmp_path):
+    site, service = Deployment(spark, str(tmp_path)), ["--root", str(tmp_path), "service"]
+    site.catalog.replace(catalog(spark, [formula("V", "a")]))
+    site.inventory.replace(frame(spark, INVENTORY, []))
+    sent = [(payload(reading("a", value, ne_id=str(value))),) for value in (-3, 4)]
+    site.topic("counters").publish(spark.createDataFrame(sent, "payload string"), "first")
+
+    main([*service, "live-kpis", "start", "--drain"])
+    with pytest.raises(ValueError, match="needs a model"):
+        main([*service, "supplied-scoring", "start", "--drain"])
+    for _ in range(2):
+        main([*service, "supplied-scoring", "start", "--drain", "--model", "numpy:sign"])
+
+    verdicts = decode_anomalies(site.topic("anomalies").read())
+    expected = decode_kpis(site.topic("kpis").read()).selectExpr("string(msg_id)", "kpi_value", "kpi_value < 0")
+    assert tuples(verdicts, "origin", "kpi_value", "anomaly") == tuples(expected) and verdicts.count() == 2
+
+
 def test_a_revision_passes_the_chain_and_wins_although_the_clock_steps_back(spark, tmp_path, monkeypatch):
     site = Deployment(spark, str(tmp_path))
     site.catalog.replace(catalog(spark, [formula("V", "a")]))
