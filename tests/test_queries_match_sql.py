@@ -63,6 +63,7 @@ STATEMENTS = {
     dashboards.top_cities_by_kpi: dashboards_sql.TOP_CITIES,
     dashboards.element_kpi_trend: dashboards_sql.ELEMENT_TRENDS,
     dashboards.kpi_map_grid: dashboards_sql.MAP_GRID,
+    dashboards.kpi_map_from_store: dashboards_sql.MAP_LAYERS,
     dashboards.sites_in_viewport: dashboards_sql.VISIBLE_SITES,
     dashboards.anomaly_tiles_by_element: dashboards_sql.ELEMENT_TILES,
     dashboards.anomaly_trend: dashboards_sql.ANOMALY_TRENDS,
@@ -72,6 +73,7 @@ STATEMENTS = {
     reports.export_kpi_history: reports_sql.FINAL_HISTORY,
     reports.reenrich_kpi_reports: reports_sql.RESTATED_REPORTS,
     reports.kpi_revision_bias: reports_sql.REVISION_BIAS,
+    reports.sleeping_elements: reports_sql.SLEEPING_ELEMENTS,
     reports.anomaly_episodes: reports_sql.EPISODES,
     reports.anomaly_hotspot_sites: reports_sql.HOTSPOT_SITES,
     reports.anomaly_incidents: reports_sql.INCIDENTS,
@@ -83,6 +85,7 @@ STATEMENTS = {
     streams.collect_kpi_messages: streams_sql.KPI_STORE,
     streams.collect_anomaly_messages: streams_sql.ANOMALY_STORE,
     streams.stream_supplied_scoring: streams_sql.RANGE_FLAGGED_MESSAGES,
+    streams.stream_supplied_model_scoring: streams_sql.RANGE_FLAGS_BY_MESSAGE,
     streams.stream_anomaly_severity: streams_sql.SEVERITY_TILES,
     streams.stream_feed_outages: streams_sql.OUTAGES,
     streams.stream_sequence_errors: streams_sql.LIVE_WINDOW_ERRORS,
@@ -104,6 +107,7 @@ SENSITIVE_TO_SIZE = [
     detection.sigma_clipped_baseline,
     detection.select_scoring_input,
     reports.reenrich_kpi_reports,
+    reports.sleeping_elements,
     streams.stream_counter_kpis,
 ]
 
