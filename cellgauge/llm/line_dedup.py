@@ -18,7 +18,11 @@ _BLANKS = " \t\v\f\r"
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
+    spare_one_copy: bool = False,
 ) -> DataFrame:
     """Take the lines that occur on at least ``min_sites`` sites out of every ``text``.
 
@@ -27,11 +31,16 @@ def remove_boilerplate(
     matter, so neither do repeated rows. All documents without a site count as one site.
 
     Blank lines stay. A null text stays null, and a text that is all boilerplate becomes empty.
+    That also befalls an article that many sites have copied. With ``spare_one_copy``, each such text
+    stays whole in the rows with its least ``doc_id``, where null comes last.
     """
     lines = store(_hashed_lines(docs, site))
     boilerplate = _widespread(lines, min_sites, sketch_bits)
     removed = lines.join(boilerplate, "line_hash", "semi").groupBy(*ROW_KEY)
-    removed = removed.agg(F.sort_array(F.collect_set("line_number")).alias("removed_lines"))
+    found = F.sort_array(F.collect_set("line_number")).alias("removed_lines")
+    removed = store(removed.agg(found, F.min("doc_id").alias("doc_id"), F.min("n_lines").alias("n_lines")))
+    if spare_one_copy:
+        removed = removed.join(_first_emptied_copies(removed).hint("merge"), ROW_KEY, "anti")
 
     def others(all_lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "removed_lines")
@@ -39,15 +48,25 @@ def remove_boilerplate(
 
     text = F.when(F.isnull("removed_lines"), F.col("text")).otherwise(let(F.split("text", "\n"), others))
     numbers = F.coalesce("removed_lines", F.array().cast("array<int>"))
-    return attach(docs, store(removed), row_key()).withColumns({"text": text, "removed_lines": numbers})
+    marked = attach(docs, removed.select(*ROW_KEY, "removed_lines"), row_key())
+    return marked.withColumns({"text": text, "removed_lines": numbers})
 
 
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
     # Keys are hashed in a step of their own, or Spark would hash the whole text again for each line.
     hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.btrim(line, F.lit(_BLANKS))))
-    keyed = docs.select(*row_key(), F.col(site).alias("site"), hashes.alias("hashes"))
-    lines = keyed.select(*ROW_KEY, "site", F.posexplode_outer("hashes").alias("line_number", "line_hash"))
-    return lines.where(F.col("line_hash") != F.xxhash64(F.lit("")))
+    blank = F.xxhash64(F.lit(""))
+    keyed = docs.select(*row_key(), "doc_id", F.col(site).alias("site"), hashes.alias("hashes"))
+    keyed = keyed.withColumn("n_lines", F.size(F.array_remove("hashes", blank)))
+    lines = keyed.select("*", F.posexplode_outer("hashes").alias("line_number", "line_hash")).drop("hashes")
+    return lines.where(F.col("line_hash") != blank)
+
+
+def _first_emptied_copies(removed: DataFrame) -> DataFrame:
+    """The key of the first document of each text that would lose all its lines."""
+    emptied = removed.where(F.size("removed_lines") == F.col("n_lines"))
+    first = F.min_by("id_hash", F.struct(F.isnull("doc_id"), "doc_id"))
+    return emptied.groupBy("text_hash").agg(first.alias("id_hash"))
 
 
 def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:

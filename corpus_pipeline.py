@@ -27,8 +27,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that consisted of nothing else."""
-    cleaned = remove_boilerplate(_wrapped(docs, "doc_id", "source", "text"))
+    """Remove the lines that many sources share.
+
+    A text that consists of nothing else was widely copied: its first copy stays whole, and the others go.
+    """
+    cleaned = remove_boilerplate(_wrapped(docs, "doc_id", "source", "text"), spare_one_copy=True)
     cleaned = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     rewritten = F.col("document").withField("text", F.col("text"))
     return _recounted(cleaned.select(rewritten.alias("document")).select("document.*"))

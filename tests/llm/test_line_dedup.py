@@ -38,5 +38,25 @@ def test_close_calls_are_exact_even_with_a_coarse_sketch(spark):
     check(spark, [(site, "\n".join(own), str(site)) for site, own in lines.items()], min_sites=300, sketch_bits=7)
 
 
+def test_one_copy_of_a_widely_copied_text_can_be_spared(spark):
+    article = "headline\n\nstory\nstory\n"
+    documents = [(None, article, "a"), (7, article, "b"), (4, article, "c"), (4, article, "c")]
+    documents += [(1, "own\nstory", "a"), (None, "headline", "b"), (2, None, "a"), (3, " ", "a")]
+
+    result = remove_boilerplate(corpus(spark, documents, "source"), min_sites=3, spare_one_copy=True)
+
+    assert tuples(result, "doc_id", "text", "removed_lines") == [
+        (None, "\n", [0, 2, 3]),
+        (None, "headline", []),
+        (1, "own", [1]),
+        (2, None, []),
+        (3, " ", []),
+        (4, article, []),
+        (4, article, []),
+        (7, "\n", [0, 2, 3]),
+    ]
+
+
 def test_empty_table(spark):
     check(spark, [], min_sites=2)
+    check(spark, [], min_sites=2, spare_one_copy=True)

@@ -15,7 +15,7 @@ from tests.support import data_folder, tuples
 
 @pytest.fixture
 def labelled_dir(tmp_path):
-    labels = {"doc_id": [*range(0, 60, 2), None], "quality": [1] * 31, "toxic": [0, None] * 15 + [1]}
+    labels = {"doc_id": [*range(0, 60, 2), 300, None], "quality": [1] * 32, "toxic": [0, None] * 15 + [0, 1]}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
     return str(tmp_path)
 
@@ -34,6 +34,8 @@ def test_every_stage_takes_effect(spark, labelled_dir):
     rows += [(100 + i, prose(rng, 100, vocabulary=9).replace("w", "$$$"), "spam") for i in range(40)]
     rows += [(200, texts[3] + " more", "mirror"), (201, "too short", None), (5, texts[5], None)]
     rows += [(202, prose(rng, 100, vocabulary=40) + " someone@example.org", None)]
+    texts[300] = prose(rng, 100, vocabulary=40)
+    rows += [(300 + i, texts[300], f"site{i}") for i in range(10)]
     rows += [(*row, None) for row in odd_documents()[:-1]]
     docs = corpus(spark, rows, "source").withColumn("n_chars", F.length("text").cast("long"))
 
