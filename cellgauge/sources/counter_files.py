@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from urllib.parse import unquote, unquote_plus
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.schemas import COUNTER, ddl
@@ -18,13 +24,16 @@ def read_counter_files(
 
     Lines end in LF or CRLF. ``rejected_line`` is null for a good line. It holds the unchanged
     text of one that does not have seven fields or has something else where an integer belongs.
-    ``max_files`` limits how many files a stream takes per batch. A file holds one exporter's
-    period and is read whole, since Spark's CSV source drops or splits some lines unasked.
+    ``max_files`` limits how many files a stream takes per batch. A large file is split over
+    tasks. Lines are read as text, since Spark's CSV source drops or splits some of them unasked.
     """
     reader = files.file_stream(spark, max_files) if stream else spark.read
-    exports = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    filled = F.array_remove(F.split("value", r"\r?\n"), "")
-    lines = exports.select(_file_name().alias("file_name"), F.posexplode(filled).alias("number", "line"))
+    raw = reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    lines = raw.where(F.col("line") != "").mapInArrow(_below_headers, "file_name string, line string")
 
     as_text = ddl(dict.fromkeys([*COUNTER, "malformed"], "string"))
     # Filters cannot be pushed below a generator, so each line is parsed once.
@@ -35,7 +44,7 @@ def read_counter_files(
         if kind != "string"
     )
     rejected = F.expr(" OR ".join(["malformed IS NOT NULL", *mistyped]))
-    fields = lines.where("number > 0").select("file_name", "line", parsed)
+    fields = lines.select("file_name", "line", parsed)
     return fields.select(
         "file_name",
         *(F.col(name).try_cast(kind) for name, kind in COUNTER.items()),
@@ -52,14 +61,23 @@ def land_counter_files(archive: DataFrame, folder: str) -> None:
     files.publish_run(archive.sparkSession, folder, named.write.partitionBy("file").text)
 
 
-def _file_name() -> Column:
-    """A file's own name, or the one that ``land_counter_files`` gave its folder."""
-    path = _unescape(F.substring_index("_metadata.file_path", "/", -2))
-    folder = F.regexp_extract(path, r"^file=([^/]*\.d)/part-[^/]*$", 1)
-    archived = F.url_decode(_unescape(F.left(folder, F.length(folder) - 2)))
-    return F.when(folder != "", archived).otherwise(F.substring_index(path, "/", -1))
+def _below_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each file's first block, which a stream cannot tell by expressions, and name the files."""
+    opened: set[str] = set()
+    for batch in batches:
+        encoded = batch["path"].dictionary_encode()
+        paths, file = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+        in_first_block = np.flatnonzero(batch["block_start"].to_numpy() == 0)
+        below = np.ones(len(batch), bool)
+        for row in in_first_block[np.unique(file[in_first_block], return_index=True)[1]]:
+            below[row] = paths[file[row]] in opened
+            opened.add(paths[file[row]])
+        names = pa.array([_file_name(path) for path in paths], pa.string()).take(file)
+        yield pa.record_batch({"file_name": names, "line": batch["line"]}).filter(below)
 
 
-def _unescape(text: Column) -> Column:
-    """Undo the percent-encoding of a URI or a partition value, in which a plus is a plus."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _file_name(uri: str) -> str:
+    """A file's own name, or the one that ``land_counter_files`` gave its folder."""
+    *_, folder, name = map(unquote, uri.split("/"))
+    archived = name.startswith("part-") and re.fullmatch(r"file=(.*)\.d", folder)
+    return unquote_plus(unquote(archived[1])) if archived else name

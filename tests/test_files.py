@@ -1,13 +1,14 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellgauge.functions.time import HOUR_MS
 from cellgauge.schemas import COUNTER_FILE, HISTORY
 from cellgauge.sources.counter_files import land_counter_files, read_counter_files
 from cellgauge.sources.history_csv import read_kpi_history, write_kpi_history
 from cellgauge.sources.hourly import read_hourly, write_hourly
-from tests.support import frame, tuples
+from tests.support import configured, frame, tuples
 
 HEADER = "neId,neType,counterCode,counterValue,vendorName,granularity,startTime"
 
@@ -34,6 +35,26 @@ def test_every_line_is_either_a_reading_or_rejected(spark, tmp_path):
     assert tuples(rejected, "file_name", "rejected_line") == [("a b+%41.csv", line) for line in sorted(bad)]
 
 
+def test_a_large_file_is_split_over_tasks_and_each_file_loses_only_its_header(spark, tmp_path):
+    sizes = {"large/same.csv": 2000, "small/same.csv": 3, "other/same.csv": 3, "small/bare.csv": 0}
+    for name, n_lines in sizes.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\r\n".join(["", HEADER, *(f"A,t,c,{i},v,15,0" for i in range(n_lines))]))
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": "4099",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "1000",
+    }
+
+    with configured(spark, small_pieces):
+        lines = read_counter_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+        found = tuples(lines, "counter_value", "file_name", "rejected_line", "task")
+
+    assert [row[:3] for row in found] == sorted((i, "same.csv", None) for n in sizes.values() for i in range(n))
+    assert len({task for *_, task in found}) >= 8
+
+
 def test_archived_files_keep_any_name(spark, tmp_path):
     names = ["plain.csv", "_hidden", ".dot", "../up", "a b+c%2F*{x}:ñ.csv", ""]
     archive = frame(spark, COUNTER_FILE, [{"file_name": name} for name in names], content=f"{HEADER}\nA,,,,,,")
