@@ -10,7 +10,6 @@ Everything lies in folders under one root unless the settings say otherwise::
     [tables.catalog]
     url = "jdbc:postgresql://db/network"
     name = "kpi_catalog"
-    primary_key = "kpi_id"
     options = { user = "kpis", password = "${CATALOG_PASSWORD}" }
 
     [topics.counters]
@@ -78,6 +77,7 @@ KEYED_TABLES = {
     "sequence_errors": monitors.error_table,
 }
 
+_PRIMARY_KEYS = {"catalog": "kpi_id", "inventory": "ne_id"}
 _DOCUMENTS = {"kpi_store": collectors.kpi_documents, "anomaly_store": collectors.anomaly_documents}
 
 
@@ -114,7 +114,8 @@ class Deployment:
     def table(self, name: str, schema: Schema | None = None) -> Table:
         """A table that is read or replaced as a whole."""
         if name in self.tables:
-            return DatabaseTable(self.spark, schema=schema, **self.tables[name])
+            settings = {"primary_key": _PRIMARY_KEYS.get(name), **self.tables[name]}
+            return DatabaseTable(self.spark, schema=schema, **settings)
         return FolderTable(self.spark, self.folder(name), schema)
 
     def keyed_table(self, name: str) -> FolderTable:

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -214,7 +215,8 @@ class DatabaseTable:
 
     Text columns are created as ``VARCHAR(255)``, or without ``limit_text`` as the database's
     own text type. Derby needs the latter, because Spark cannot send it a null ``VARCHAR``.
-    A table that is created here declares ``primary_key``, if one is named.
+    A table that is created here declares ``primary_key``, if one is named. It is read in ranges
+    of that key with ``rows_per_task`` each, unless that is 0 or ``options`` partition the read.
     """
 
     spark: SparkSession
@@ -224,10 +226,14 @@ class DatabaseTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     limit_text: bool = True
     primary_key: str | None = None
+    rows_per_task: int = 250_000
 
     def read(self) -> DataFrame:
-        """The rows, fetched anew by every action; filters are pushed into the database."""
-        rows = self.spark.read.jdbc(self.url, self.name, properties=dict(self.options))
+        """The rows, fetched anew by every action; filters are pushed into the database.
+
+        Each range is a query of its own, so a read during an edit may see it in some ranges only.
+        """
+        rows = self.spark.read.jdbc(self.url, self.name, predicates=self._key_ranges(), properties=dict(self.options))
         return _conform(rows, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
@@ -243,8 +249,7 @@ class DatabaseTable:
             if self.primary_key:
                 change, key = f"ALTER TABLE {self.name}", quote(self.primary_key)
                 self._commit(f"{change} ALTER COLUMN {key} SET NOT NULL", f"{change} ADD PRIMARY KEY ({key})")
-        present = self.spark.read.jdbc(self.url, self.name, properties=dict(self.options)).columns
-        spelling = {name.lower(): name for name in present}
+        spelling = self._spelling()
         rows = rows.toDF(*(spelling[name] for name in self.schema))
         columns = ", ".join(map(quote, rows.columns))
 
@@ -256,6 +261,36 @@ class DatabaseTable:
         finally:
             self._commit(f"DROP TABLE {staging}")
 
+    def _spelling(self) -> dict[str, str]:
+        """The database's own names of the columns, by their names in lower case."""
+        present = self.spark.read.jdbc(self.url, self.name, properties=dict(self.options)).columns
+        return {name.lower(): name for name in present}
+
+    def _key_ranges(self) -> list[str] | None:
+        """Conditions of which every row meets exactly one, even a row that is added later."""
+        if not (self.primary_key and self.rows_per_task) or "partitioncolumn" in map(str.lower, self.options):
+            return None
+        key = self._dialect().quoteIdentifier(self._spelling()[self.primary_key.lower()])
+        if not (cuts := self._key_cuts(key)):
+            return None
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        return [f"({key} < {cuts[0]} OR {key} IS NULL)", *inner, f"{key} >= {cuts[-1]}"]
+
+    def _key_cuts(self, key: str) -> list[str]:
+        """Keys that lie ``rows_per_task`` apart in the database's own order, as SQL literals."""
+        connection, _ = self._connect(self.name)
+        skip, cuts = f"ORDER BY {key} OFFSET {self.rows_per_task:d} ROWS FETCH FIRST 1 ROWS ONLY", []
+        try:
+            statement = connection.createStatement()
+            while True:
+                beyond = f"> {cuts[-1]}" if cuts else "IS NOT NULL"
+                found = statement.executeQuery(f"SELECT {key} FROM {self.name} WHERE {key} {beyond} {skip}")
+                if not found.next():
+                    return cuts
+                cuts.append(str(self._dialect().compileValue(found.getObject(1))))
+        finally:
+            connection.close()
+
     def _write(self, rows: DataFrame, name: str, mode: str) -> None:
         properties = dict(self.options)
         if self.limit_text:

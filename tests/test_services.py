@@ -104,6 +104,7 @@ def test_settings_name_places_and_take_credentials_from_the_environment(spark, t
     site = Deployment.from_toml(spark, str(tmp_path / "site.toml"))
 
     assert isinstance(site.catalog, DatabaseTable) and site.catalog.options == {"password": "hunter2"}
+    assert site.catalog.primary_key == "kpi_id"
     assert isinstance(site.topic("kpis"), KafkaTopic) and isinstance(site.topic("counters"), FolderTopic)
     assert (site.inventory.path, site.models.path) == ("/elsewhere", "/data/models")
     assert "hunter2" not in repr(site) + repr(site.catalog)

@@ -160,3 +160,28 @@ def test_a_database_table_keeps_its_rows_when_a_write_stops_or_breaks_the_key(sp
         target.replace(rows(spark, ("b", 0, 2), ("b", 1, 3)))
 
     assert tuples(target.read()) == [("a", 0, 1)]
+
+
+@pytest.mark.parametrize("key", ["key", "time"])
+def test_a_database_table_is_read_in_ranges_that_also_cover_later_rows(spark, database, key):
+    target = DatabaseTable(spark, database, "ranged", SCHEMA, primary_key=key, rows_per_task=9)
+    first = [(f"{'aB'[i % 2]}'s {i}", i - 20, i) for i in range(45)]
+    target.replace(rows(spark, *first))
+
+    ranged = target.read()
+
+    assert tuples(ranged) == sorted(first)
+    assert tuples(ranged.groupBy(F.spark_partition_id()).count(), "count") == [(6,), (9,), (10,), (10,), (10,)]
+    assert tuples(ranged.where("value = 3")) == [first[3]]
+    later = [*first, ("", -99, 0), ("zz", 99, 0)]
+    target.replace(rows(spark, *later))
+    assert tuples(ranged) == sorted(later)
+
+
+def test_ranges_keep_the_null_and_repeated_keys_of_a_table_without_a_constraint(spark, database):
+    stored = rows(spark, *(("a", time, 0) for time in [None, None, 1, *[2] * 7, 3, 4, 5, 6]))
+    DatabaseTable(spark, database, "loose", SCHEMA).replace(stored)
+
+    ranged = DatabaseTable(spark, database, "loose", SCHEMA, primary_key="time", rows_per_task=2).read()
+
+    assert tuples(ranged) == tuples(stored)
