@@ -32,6 +32,8 @@ _FURNITURE_WORDS = _names(
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Labels such as "has-sidebar" and "tag-cookies" say what an element comes with or is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![A-Za-z])(?:has|with|without|no|tag|category)[-_A-Z]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -72,7 +74,7 @@ def strip_markup(html: str) -> list[Line]:
 
     page = reader.elements[0]
     for element in reader.elements[1:]:
-        # A wrapper around the headline is no furniture for being called "with-sidebar" or "post-header".
+        # A wrapper around the headline is no furniture for being called "sidebar-left" or "post-header".
         wraps = element.holds_lead and (element.article is not None or 2 * element.n_chars > page.n_chars)
         element.furniture = element.parent.furniture or (element.furniture and not wraps)
     return [line for line in reader.lines if not line.block.furniture]
@@ -149,7 +151,7 @@ class _LineReader(HTMLParser):
         # Headings are named after their text, and highlighted code has its own "comment" class.
         if tag in _HEADINGS or self._current.block.tag in _HEADINGS or self._open["pre"] or self._open["code"]:
             return False
-        labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+        labels = _QUALIFIER.sub("", " ".join(attrs.get(name) or "" for name in ("class", "id", "role")))
         return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _LABEL_WORD.findall(labels)))
 
     def _end(self, element: Element) -> None:

@@ -32,6 +32,9 @@ LAYOUTS = {
     "wrapped paragraphs": f"<div>{NOTICE}</div><div>{''.join(f'<div>{p}</div>' for p in ARTICLE.splitlines())}</div>",
     "interrupted": f"""<div class=t><h1>Flood</h1><p>{FIRST}<p>Oh.</div><div><div>Buy boats</div></div>
         <div class=t><p>{SECOND}<p>End.</div><div><a href=x>{NOTICE}</a></div>""",
+    "site name as the headline": f"""<header><h1>Daily</h1></header><div class="page-with-sidebar hasComments">
+        <div class="post tag-social category-ads"><h2>Flood</h2>{BODY}</div>
+        <div class="sidebar has-border">{NOTICE * 9}</div></div>""",
     "unlabelled beside an article": f"<p>{NOTICE * 20}<article><h1>Flood</h1>{BODY}</article><div>{REMARK * 20}</div>",
 }
 
