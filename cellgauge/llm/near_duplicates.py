@@ -91,13 +91,36 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         return pa.table({**ends, "overlap": links.overlap, "jaccard": jaccard})
 
     texts = _distinct_texts(docs, similarity)
-    visits = _visits_between_trees(_early_shingles(texts, similarity).withColumn("settled", F.lit(False)), similarity)
+    visits = _visits_for_every_link(texts, similarity)
     pairs = _meet(visits, texts, similarity, scored, "a long, b long, overlap long, jaccard double")
     lesser = F.least("a", "b")
     other = F.when(F.col("a") == lesser, F.col("b")).otherwise(F.col("a"))
     return pairs.select(lesser.alias("doc_id"), other.alias("other_id"), "overlap", "jaccard")
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Add ``n_links``, the number of other rows that a row links with, and ``first_id``, the least id of its copies.
+
+    ``first_id`` is the id under which ``similar_pairs`` lists the row's text. Copies and repeated
+    rows count as links, and a null or wordless text has none. Links are summed where the trees
+    meet and never listed, but all trees of a group of near copies have to meet for this.
+    """
+
+    def tally(rows: pa.Table, links: Links) -> pa.Table:
+        ends, others = np.concatenate([links.left, links.right]), np.concatenate([links.right, links.left])
+        n_linked = np.bincount(ends, rows["n_copies"].to_numpy()[others], len(rows))
+        return pa.table({"node": rows["node"], "n_linked": n_linked.astype(np.int64)})
+
+    texts = _distinct_texts(docs, similarity)
+    visits = _visits_for_every_link(texts, similarity)
+    copies = store(docs.groupBy(*_text_key()).agg(F.count("*").alias("n_copies")))
+    texts = texts.join(copies.hint("merge"), _TEXT_KEY)
+    linked = _meet(visits, texts, similarity, tally, "node long, n_linked long")
+    texts = texts.join(linked.groupBy("node").agg(F.sum("n_linked").alias("n_linked")), "node", "left")
+    n_links = F.when(F.col("size") > 0, F.zeroifnull("n_linked") + F.col("n_copies") - 1).otherwise(0)
+    return attach(docs, store(texts.select(*_TEXT_KEY, "first_id", n_links.alias("n_links"))), _text_key())
+
+
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each distinct text, its ``size``, its ``component_id`` and whether it ``leads`` that component."""
     texts = _distinct_texts(docs, similarity)
@@ -242,6 +265,10 @@ def _visits_between_trees(early: DataFrame, similarity: Similarity) -> DataFrame
     return wanted.select("node", "own", _tree("target", F.col("number")).alias("other"))
 
 
+def _visits_for_every_link(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    return _visits_between_trees(_early_shingles(texts, similarity).withColumn("settled", F.lit(False)), similarity)
+
+
 def _meet(
     visits: DataFrame,
     texts: DataFrame,
@@ -259,7 +286,7 @@ def _meet(
     own, other = F.col("own"), F.col("other")
     meeting = F.struct(F.least(own, other), F.greatest(own, other)).cast("string").alias("meeting")
     visits = visits.select("node", meeting, F.when(own != other, own > other).alias("on_right"))
-    sets = texts.where(F.size("shingles") > 0).select("node", F.col("first_id").cast("long"), "size", "shingles")
+    sets = texts.where(F.size("shingles") > 0).drop(*_TEXT_KEY).withColumn("first_id", F.col("first_id").cast("long"))
     return visits.join(sets, "node").groupBy("meeting").applyInArrow(traverse, schema)
 
 

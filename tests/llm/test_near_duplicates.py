@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellgauge.llm import near_duplicates, signature_trees
-from cellgauge.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates, similar_pairs
+from cellgauge.llm.near_duplicates import (
+    Similarity,
+    count_links,
+    drop_near_duplicates,
+    group_near_duplicates,
+    similar_pairs,
+)
 from tests.llm.support import corpus, odd_documents, ordered, prose, words_of
 from tests.support import tuples
 
@@ -98,6 +105,15 @@ def test_pairs_equal_brute_force(spark):
     assert tuples(pairs, "doc_id", "other_id", "overlap") == sorted(expected)
 
 
+def test_link_counts_equal_brute_force(spark):
+    documents = drifting_texts(11) + odd_documents()
+    n_links = Counter(end for link in links([shingles(text) for _, text in documents], 80) for end in link)
+    first_ids = {text: doc_id for doc_id, text in reversed(ordered(documents)) if doc_id is not None}
+    expected = ordered((doc_id, first_ids.get(text), n_links[i]) for i, (doc_id, text) in enumerate(documents))
+    counted = count_links(corpus(spark, documents), Similarity(tree_shingles=2048))
+    assert tuples(counted, "doc_id", "first_id", "n_links") == expected
+
+
 def test_one_row_of_a_large_group_stays_without_trees_meeting(spark, monkeypatch):
     visits, plan = [], near_duplicates._visits_between_trees
     monkeypatch.setattr(near_duplicates, "_visits_between_trees", lambda *args: visits.append(plan(*args)) or visits[0])
@@ -112,3 +128,4 @@ def test_one_row_of_a_large_group_stays_without_trees_meeting(spark, monkeypatch
 
 def test_empty_table(spark):
     assert group_near_duplicates(corpus(spark, [])).select("n_shingles", "component_id").collect() == []
+    assert count_links(corpus(spark, [])).select("first_id", "n_links").collect() == []
