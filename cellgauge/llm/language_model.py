@@ -51,37 +51,43 @@ class Backoff:
             raise ValueError("the order must be at least 1, and the discount above 0 and at most 1")
 
 
-def score_documents(docs: DataFrame, model: Backoff = Backoff()) -> DataFrame:
+def score_documents(docs: DataFrame, model: Backoff = Backoff(), training: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_unknown``, ``n_backoffs``, ``log_score`` and ``perplexity``.
 
-    Each document is scored by the counts of all other rows, since it would find every n-gram of its
-    own. A repeated row is another row. Words lie between blanks, with A to Z in lower case, and a
-    document's first words use the context that they have. ``log_score`` sums the natural logarithms
-    of the words' scores, and ``perplexity`` is exp(-log_score / n_words).
+    The counts are those of all ``training`` documents. Without these, each document is scored by all
+    other rows, since it would find every n-gram of its own; a repeated row is another row. Words lie
+    between blanks, with A to Z in lower case, and a document's first words use the context that they have.
+    ``log_score`` sums the natural logarithms of the words' scores, and ``perplexity`` is exp(-log_score / n_words).
 
     A null or wordless text has a ``log_score`` of 0 and a null ``perplexity``. Other columns are left out.
     """
-    blocks = store(_blocks(docs, model.block_bytes))
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    blocks, self_trained = _blocks(docs, model.block_bytes), training is None
+    if not self_trained:
+        # Blocks with negative numbers are only counted, and the others only scored.
+        blocks = blocks.union(_blocks(training, model.block_bytes).withColumn("block", -1 - F.col("block")))
+    blocks, is_scored = store(blocks), F.col("block") >= 0
+    counted_words = F.when(F.lit(self_trained) | ~is_scored, F.col("n_words"))
+    n_words, n_counted = blocks.agg(F.zeroifnull(F.sum("n_words")), F.zeroifnull(F.sum(counted_words))).first()
     n_shards = min(1 + n_words // model.shard_grams, _MOST_SHARDS)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_struct_array()):
-            words = _words_of(block)
+            number, words = block["block"].as_py(), _words_of(block)
             for n in range(1, model.order + 1):
-                yield _gram_rows(block["block"].as_py(), n, _keys(words.grams(n), n_shards))
+                yield _gram_rows(number, n, _keys(words.grams(n), n_shards), counted=self_trained or number < 0)
 
     def add_up(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = blocks.to_struct_array()
         words = _words_of(block)
         answers = answers.sort_by([("n", "ascending"), ("shard", "ascending")])
         by_order = (answers["totals"].filter(answers["n"].to_numpy() == n) for n in range(1, model.order + 1))
-        counts = (_counts_elsewhere(words.grams(n), n_shards, totals) for n, totals in enumerate(by_order, 1))
-        return pa.table({"doc_id": block["doc_ids"].values, **_score(words, counts, n_words, model.discount)._asdict()})
+        counts = (_counts_elsewhere(words.grams(n), n_shards, sums, self_trained) for n, sums in enumerate(by_order, 1))
+        scores = _score(words, counts, n_counted - self_trained * words.counts, model.discount)
+        return pa.table({"doc_id": block["doc_ids"].values, **scores._asdict()})
 
     grams = blocks.mapInArrow(explode, "block long, n int, shard long, fingerprints binary, counts binary")
     answers = grams.groupBy("n", "shard").applyInArrow(_count_and_join, "block long, n int, shard long, totals binary")
-    scores = blocks.groupBy("block").cogroup(store(answers).groupBy("block"))
+    scores = blocks.where(is_scored).groupBy("block").cogroup(store(answers.where(is_scored)).groupBy("block"))
     scores = scores.applyInArrow(add_up, "doc_id long, n_words long, n_unknown long, n_backoffs long, log_score double")
     return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), F.col("n_words"))))
 
@@ -119,8 +125,8 @@ def _keys(grams: Hashed, n_shards: int) -> np.ndarray:
     return grams.hashes % (np.uint64(n_shards) << _FINGERPRINT_BITS)
 
 
-def _gram_rows(block: int, n: int, keys: np.ndarray) -> pa.RecordBatch:
-    """A block's distinct n-grams in the order of their keys, with their counts, one row per shard."""
+def _gram_rows(block: int, n: int, keys: np.ndarray, counted: bool) -> pa.RecordBatch:
+    """A block's distinct n-grams in the order of their keys, one row per shard. Unless ``counted``, they count 0."""
     keys, counts = np.unique(keys, return_counts=True)
     shards, per_shard = np.unique((keys >> _FINGERPRINT_BITS).view(np.int64), return_counts=True)
     fingerprints = np.ndarray(len(keys), f"V{_FINGERPRINT_BYTES}", keys.astype("<u8", copy=False), strides=(8,))
@@ -130,7 +136,7 @@ def _gram_rows(block: int, n: int, keys: np.ndarray) -> pa.RecordBatch:
             "n": np.full(len(shards), n, np.int32),
             "shard": shards,
             "fingerprints": pack_bytes(fingerprints, bounds_of(per_shard)),
-            "counts": _pack_numbers(counts, bounds_of(per_shard)),
+            "counts": _pack_numbers(counted * counts, bounds_of(per_shard)),
         }
     )
 
@@ -145,7 +151,7 @@ def _count_and_join(rows: pa.Table) -> pa.Table:
     return rows.select(["block", "n", "shard"]).append_column("totals", totals)
 
 
-def _counts_elsewhere(grams: Hashed, n_shards: int, totals: pa.ChunkedArray) -> np.ndarray:
+def _counts_elsewhere(grams: Hashed, n_shards: int, totals: pa.ChunkedArray, counted: bool) -> np.ndarray:
     """For each n-gram of a block in text order, how often the other documents of the corpus hold it."""
     keys = _keys(grams, n_shards)
     order = np.argsort(keys, kind="stable")
@@ -153,7 +159,7 @@ def _counts_elsewhere(grams: Hashed, n_shards: int, totals: pa.ChunkedArray) ->
     in_own_document = run_lengths(new_key | changes(owners(grams.counts)[order]))
     in_corpus = _unpack_numbers(unpack_bytes(totals.combine_chunks())[0])
     counts = np.empty(len(keys), np.int64)
-    counts[order] = np.repeat(in_corpus, run_lengths(new_key)) - np.repeat(in_own_document, in_own_document)
+    counts[order] = np.repeat(in_corpus, run_lengths(new_key)) - np.repeat(counted * in_own_document, in_own_document)
     return counts
 
 
@@ -164,13 +170,13 @@ class _Scores(NamedTuple):
     log_score: np.ndarray
 
 
-def _score(words: Hashed, counts: Iterator[np.ndarray], corpus_words: int, discount: float) -> _Scores:
+def _score(words: Hashed, counts: Iterator[np.ndarray], words_elsewhere: np.ndarray, discount: float) -> _Scores:
     """Start from single words, and let each longer n-gram replace its last word's score or discount it."""
     doc = owners(words.counts)
     # How often the last order's n-gram that starts at each word occurs: the next order's context.
     context = next(counts)
     unknown, backoffs = context == 0, np.zeros(len(doc), np.int32)
-    share = (context + 1) / (corpus_words - words.counts + 1)[doc]
+    share = (context + 1) / (words_elsewhere + 1)[doc]
     for n, count in enumerate(counts, 2):
         starts, known = words.gram_starts(n), count > 0
         share[starts[known] + n - 1] = count[known] / np.maximum(context[starts[known]], count[known])

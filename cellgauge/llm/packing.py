@@ -1,7 +1,7 @@
 """Pack tokenized documents into training sequences by best-fit decreasing.
 
 Pieces of one length are interchangeable, so the packing of a whole corpus follows from how many
-pieces there are of each length. That histogram is all the driver sees. It turns it into a plan
+pieces there are of each length. Only that histogram is collected. It is turned into a plan
 whose size depends on the window alone, and every piece looks its place up by its rank.
 """
 

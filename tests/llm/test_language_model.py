@@ -10,27 +10,35 @@ from tests.llm.support import corpus, odd_documents, ordered, prose, words_of
 from tests.support import tuples
 
 
-def brute_force(documents, model):
+def brute_force(documents, model, training=None):
     def grams(words):
         return Counter(tuple(words[i : i + n]) for n in range(1, model.order + 1) for i in range(len(words) - n + 1))
 
     worded = [words_of(text, lower=True) for _, text in documents]
-    everywhere, n_words = Counter(), sum(map(len, worded))
-    for words in worded:
+    counted = worded if training is None else [words_of(text, lower=True) for _, text in training]
+    everywhere, n_words = Counter(), sum(map(len, counted))
+    for words in counted:
         everywhere.update(grams(words))
     for (doc_id, _), words in zip(documents, worded):
-        own, n_unknown, n_backoffs, total = grams(words), 0, 0, 0.0
+        left_out = words if training is None else []
+        own, n_unknown, n_backoffs, total = grams(left_out), 0, 0, 0.0
         for end in range(1, len(words) + 1):
             gram = tuple(words[max(end - model.order, 0) : end])
             while len(gram) > 1 and everywhere[gram] == own[gram]:
                 gram, n_backoffs = gram[1:], n_backoffs + 1
             count, context = (everywhere[one] - own[one] for one in (gram, gram[:-1]))
-            total += math.log(count / context if len(gram) > 1 else (count + 1) / (n_words - len(words) + 1))
+            total += math.log(count / context if len(gram) > 1 else (count + 1) / (n_words - len(left_out) + 1))
             n_unknown += count == 0
         total += n_backoffs * math.log(model.discount)
         yield doc_id, len(words), n_unknown, n_backoffs, total, math.exp(-total / len(words)) if words else None
 
 
+def assert_scores(scored, expected):
+    found, expected = tuples(scored), ordered(expected)
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    np.testing.assert_allclose(*(np.array([row[4:] for row in rows], float) for rows in (found, expected)), rtol=1e-9)
+
+
 @pytest.mark.parametrize(
     "model", [Backoff(), Backoff(order=1), Backoff(order=5, discount=0.7, block_bytes=900, shard_grams=20_000)], ids=str
 )
@@ -39,10 +47,16 @@ def test_scores_equal_brute_force(spark, model):
     texts = [prose(rng, rng.randrange(40), vocabulary=9) for _ in range(150)]
     texts += ["W1 w2", "the " * 20_000, "THE the the"]
     documents = [*enumerate(texts), *odd_documents()]
-    found = tuples(score_documents(corpus(spark, documents), model))
-    expected = ordered(brute_force(documents, model))
-    assert [row[:4] for row in found] == [row[:4] for row in expected]
-    np.testing.assert_allclose(*(np.array([row[4:] for row in rows], float) for rows in (found, expected)), rtol=1e-9)
+    assert_scores(score_documents(corpus(spark, documents), model), brute_force(documents, model))
+
+
+@pytest.mark.parametrize("n_training", [0, 80])
+def test_a_model_of_other_documents_equals_brute_force(spark, n_training):
+    rng, model = random.Random(11), Backoff(block_bytes=900, shard_grams=20_000)
+    texts = list(enumerate(prose(rng, rng.randrange(40), vocabulary=12) for _ in range(120)))
+    documents, training = texts[70:] + odd_documents(), texts[:n_training]
+    scored = score_documents(corpus(spark, documents), model, corpus(spark, training))
+    assert_scores(scored, brute_force(documents, model, training))
 
 
 def test_empty_table_and_lone_document(spark):
