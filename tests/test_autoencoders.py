@@ -13,6 +13,7 @@ from cellgauge.operators.series import prepare, standardize, to_series
 from cellgauge.plans import detection
 from cellgauge.plans.detection_sql import POINT_ERRORS, WINDOW_ERRORS
 from cellgauge.session import TASK_ROWS
+from cellgauge.sources import files, workspace
 from cellgauge.sources.tables import scratch_table
 from tests.network import history, to_pandas
 from tests.support import assert_matches_sql, configured, tuples
@@ -148,3 +149,19 @@ def test_trained_autoencoders_judge_every_validation_point_or_window(spark, data
     judged = query(spark, data_dir).dropna().select(*columns)
 
     assert_matches_sql(judged, f"SELECT {', '.join(columns)} FROM ({sql})", data_dir)
+
+
+def test_training_takes_little_more_disk_than_the_saved_weights(spark, tmp_path, monkeypatch):
+    series = history(spark, **{f"E{seed}": daily_rhythm(200, seed) for seed in range(4)})
+    # Other sessions may write to the shared folder too, so only this one's own folders are measured.
+    workspace.shared_folder(spark)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    own = [spark.sparkContext.getCheckpointDir(), str(tmp_path)]
+    before = sum(files.size(spark, folder) for folder in own)
+
+    models = scratch_table(spark)
+    train_point_autoencoders(series, models).count()
+
+    weight_bytes = 4 * RECURRENT.initial_weights(np.random.default_rng(0)).nbytes
+    assert models.read().count() == 4 and len(models.read().inputFiles()) > 1
+    assert sum(files.size(spark, folder) for folder in own) - before < 2 * weight_bytes
