@@ -165,3 +165,14 @@ def test_training_takes_little_more_disk_than_the_saved_weights(spark, tmp_path,
     weight_bytes = 4 * RECURRENT.initial_weights(np.random.default_rng(0)).nbytes
     assert models.read().count() == 4 and len(models.read().inputFiles()) > 1
     assert sum(files.size(spark, folder) for folder in own) - before < 2 * weight_bytes
+
+
+def test_more_epochs_start_no_more_spark_jobs(spark):
+    def n_jobs(epochs):
+        tracker, models = spark.sparkContext.statusTracker(), scratch_table(spark)
+        before = set(tracker.getJobIdsForGroup())
+        train_sequence_autoencoders(history(spark, A=daily_rhythm(200)), models, Training(epochs, 8, 2))
+        assert tuples(models.read(), "epochs") == [(epochs,)]
+        return len(set(tracker.getJobIdsForGroup()) - before)
+
+    assert n_jobs(1) == n_jobs(4)
