@@ -1,8 +1,9 @@
 """From counter readings to KPIs.
 
 Readings are joined to the operands of the enabled formulas and summed per side,
-so any number of KPIs costs one scan and one shuffle. Sums are exact decimals and
-are combined inside each task first, which absorbs an element that floods the feed.
+so any number of KPIs costs one scan and one shuffle. Sums are exact decimals. A KPI row has
+only a few readings, so summing ahead of the shuffle would hold most of a task's input in memory.
+Stored readings are gathered by element and window first, in as many tasks as their number asks for.
 """
 
 from __future__ import annotations
@@ -18,18 +19,27 @@ from cellgauge.operators.catalog import NUMERATOR, enabled_kpis, kpi_operands
 from cellgauge.operators.inventory import enrich
 from cellgauge.operators.joins import lookup
 from cellgauge.schemas import KPI, KPI_KEY
+from cellgauge.session import tasks_for
 
 SUMS = ("numerator_sum", "denominator_sum")
+ELEMENT_WINDOW = ("ne_id", "start_time")
 
 
 def match_counters(
-    readings: DataFrame, catalog: DataFrame, window_ms: int = WINDOW_MS, carry: Sequence[str] = ()
+    readings: DataFrame,
+    catalog: DataFrame,
+    window_ms: int = WINDOW_MS,
+    carry: Sequence[str] = (),
+    gather_by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per timed reading and side of an enabled formula that it feeds.
 
     Counter code and vendor must both match exactly. ``start_time`` becomes the start of
     the reading's window. The formula adds its name, category, unit, ``is_numerator``
     and the catalog columns named in ``carry``.
+
+    With ``gather_by``, stored readings are counted and shuffled by these columns, so that a
+    grouping that includes them needs no other shuffle and little memory. A stream stays as it is.
     """
     operands = kpi_operands(enabled_kpis(catalog)).select(
         "counter_code",
@@ -42,6 +52,8 @@ def match_counters(
     )
     timed = readings.where(F.col("start_time").isNotNull())
     timed = timed.withColumn("start_time", period_start("start_time", window_ms))
+    if gather_by and not readings.isStreaming:
+        timed = timed.repartition(tasks_for(readings.sparkSession, readings.count()), *gather_by)
     return lookup(timed, operands, ["counter_code", "vendor_name"], "inner")
 
 
@@ -75,7 +87,7 @@ def with_kpi_value(sums: DataFrame) -> DataFrame:
 
 def window_kpis(readings: DataFrame, catalog: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Every enabled KPI per element and window. On a stream, the sums are its state."""
-    sums = match_counters(readings, catalog, window_ms).groupBy(*KPI_KEY).agg(*side_sums())
+    sums = match_counters(readings, catalog, window_ms, gather_by=ELEMENT_WINDOW).groupBy(*KPI_KEY).agg(*side_sums())
     return with_kpi_value(sums).select(*KPI)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellgauge.functions.time import epoch_ms, to_epoch_ms
 from cellgauge.jobs.kpi_table import RUNNING_KPI, build_kpi_table, delivery_outcomes, kpi_table, merge_counters
 from cellgauge.operators import feed_audits, rollups
-from cellgauge.operators.kpis import match_counters, operand_sums
+from cellgauge.operators.kpis import ELEMENT_WINDOW, match_counters, operand_sums
 from cellgauge.operators.messages import decode_counters
 from cellgauge.schemas import COUNTER
 from cellgauge.sources.datasets import read_dataset
@@ -48,7 +48,7 @@ def decode_counter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_operand_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numerator and denominator behind every 15-minute KPI."""
-    return operand_sums(match_counters(*_counters_and_catalog(spark, data_dir)))
+    return operand_sums(match_counters(*_counters_and_catalog(spark, data_dir), gather_by=ELEMENT_WINDOW))
 
 
 def kpi_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from cellgauge.operators.kpis import compute_kpis
 from cellgauge.operators.messages import decode_kpis
 from cellgauge.plans import dashboards, detection, kpis, series
+from cellgauge.session import TASK_ROWS, shuffle_partitions
 from cellgauge.sources.datasets import read_dataset
 from tests.support import configured
 
@@ -63,3 +64,20 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, data_dir, explai
     decoded = decode_kpis(read_dataset(spark, data_dir, "kpi_messages"))
 
     assert explain(decoded.where("ne_id = 'A' AND kpi_value > 1")).count("from_json") == 1
+
+
+@pytest.fixture
+def assert_bounded_tasks(spark, data_dir, explain):
+    """Nothing is held in memory ahead of a query's first shuffle, whose tasks follow the number of rows."""
+
+    def check(query):
+        with configured(spark, {TASK_ROWS: "20"}):
+            plan = explain(query(spark, data_dir))
+        *_, first = re.finditer(r"\bExchange hashpartitioning\(.*, (\d+)\)", plan)
+        assert "Aggregate" not in plan[first.end() :] and int(first[1]) > shuffle_partitions(spark)
+
+    return check
+
+
+def test_operand_sums_are_taken_in_tasks_of_bounded_size(assert_bounded_tasks):
+    assert_bounded_tasks(kpis.kpi_operand_sums)
