@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +13,17 @@ from cellgauge.jobs.kpi_table import merge_counters
 from cellgauge.operators.catalog import enabled_kpis, kpi_operands
 from cellgauge.operators.inventory import enrich
 from cellgauge.operators.joins import lookup
-from cellgauge.operators.kpis import match_counters, side_sums, window_kpis, with_kpi_value
+from cellgauge.operators.kpis import (
+    ELEMENT_WINDOW,
+    SUMS,
+    match_counters,
+    pooled_sums,
+    side_sums,
+    window_kpis,
+    with_kpi_value,
+)
 from cellgauge.operators.messages import decode_counters, decode_kpis, encode_kpis
-from cellgauge.schemas import COUNTER, ENRICHED_KPI, KPI, KPI_KEY, MESSAGE, MESSAGE_ORDER
+from cellgauge.schemas import COUNTER, ENRICHED_KPI, KPI, KPI_KEY, MESSAGE, MESSAGE_ORDER, SUM_TYPE
 from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.tables import FolderTable, Table
 from cellgauge.sources.topics import Topic
@@ -21,6 +31,7 @@ from cellgauge.sources.workspace import pin
 from cellgauge.streaming.runner import Run, start_batches
 
 LATEST_KPI = {**ENRICHED_KPI, **{name: MESSAGE[name] for name in MESSAGE_ORDER}, "n_messages": "bigint"}
+_OPEN_SUMS = {**{name: KPI[name] for name in KPI_KEY}, **dict.fromkeys(SUMS, SUM_TYPE), "revised": "boolean"}
 
 
 def stream_kpis(messages: DataFrame, catalog: Table, inventory: Table, topic: Topic, run: Run) -> StreamingQuery:
@@ -79,27 +90,46 @@ def stream_bounded_kpis(
     An admitted reading that is read after its window was released, as from a lagging
     partition, goes to ``quarantine`` with the reason ``window_closed``.
     Every revision is upserted, so open windows are in the table too.
+
+    Spark's state is one row per open window, whatever the size of the network. The running
+    sums pass from batch to batch in a table, and those of closed windows are left behind.
     """
     formulas = catalog.read()
+    running = FolderTable(table.spark, f"{run.checkpoint}/running_sums", _OPEN_SUMS)
+    operands = kpi_operands(enabled_kpis(formulas)).select("counter_code", F.col("vendor").alias("vendor_name"))
+    # The newest window ends up to one window after the present.
+    delay_ms, opens = grace_ms + WINDOW_MS, period_start("start_time")
+
+    def add_up(timely: DataFrame) -> DataFrame:
+        matched = match_counters(timely, formulas, gather_by=ELEMENT_WINDOW)
+        return matched.groupBy(*KPI_KEY).agg(*side_sums()).withColumn("revised", F.lit(True))
+
+    def next_sums(timely: DataFrame, earliest: float) -> DataFrame:
+        newest = running.read().agg(F.max("start_time")).first()[0] if running.exists() else None
+        if newest is None:
+            return add_up(timely)
+        carried = running.read().where(F.col("start_time") >= min(earliest, newest - delay_ms))
+        continued = carried.withColumn("revised", F.lit(False)).unionByName(add_up(timely.where(opens <= newest)))
+        continued = continued.groupBy(*KPI_KEY).agg(*pooled_sums(), F.bool_or("revised").alias("revised"))
+        return continued.unionByName(add_up(timely.where(opens > newest)))
 
     def settle(batch: DataFrame, label: str) -> None:
-        revised = batch.where("kpi IS NOT NULL").select("kpi.*")
-        arrived = batch.where("reading IS NOT NULL").select("reading.*").withColumn("opens", period_start("start_time"))
-        # Every matched reading revises a row of its window, unless the watermark has closed that.
-        missed = lookup(arrived, revised.select(F.col("start_time").alias("opens")).distinct(), ["opens"], "left_anti")
-        operands = kpi_operands(enabled_kpis(formulas)).select("counter_code", F.col("vendor").alias("vendor_name"))
-        missed = lookup(missed, operands, operands.columns, "left_semi")
+        windows = pin(batch.where("n_readings > 0").select((to_epoch_ms("window_end") - WINDOW_MS).alias("opens")))
+        arrived = batch.where("n_readings IS NULL").select(*readings.columns, opens.alias("opens"))
+        # Every matched reading is counted in its window, unless the watermark has closed that.
+        missed = lookup(arrived.join(F.broadcast(windows), "opens", "anti"), operands, operands.columns, "left_semi")
         quarantine.append(missed.select(*readings.columns, F.lit("window_closed").alias("reason")), label)
-        table.upsert(revised, label)
-
-    admitted = judge_arrival(readings, grace_ms).where("reason IS NULL")
-    watched = admitted.withColumn("window_end", from_epoch_ms(period_start("start_time") + WINDOW_MS))
-    # The newest window ends up to one window after the present.
-    watched = watched.withWatermark("window_end", f"{grace_ms + WINDOW_MS} milliseconds")
-    sums = match_counters(watched, formulas).groupBy("window_end", *KPI_KEY).agg(*side_sums())
-    revisions = with_kpi_value(sums).select(F.struct(*KPI).alias("kpi"))
-    arrivals = admitted.select(F.struct(*readings.columns).alias("reading"))
-    return start_batches(revisions.unionByName(arrivals, allowMissingColumns=True), settle, run, stateful=True)
+        if not running.has(label):
+            earliest = windows.agg(F.min("opens")).first()[0]
+            timely = arrived.join(F.broadcast(windows), "opens", "semi")
+            running.replace(next_sums(timely, math.inf if earliest is None else earliest), label)
+        table.upsert(with_kpi_value(running.written(label).where("revised")), label)
+
+    admitted = judge_arrival(readings, grace_ms).where("reason IS NULL").select(*readings.columns)
+    watched = admitted.withColumn("window_end", from_epoch_ms(opens + WINDOW_MS))
+    watched = watched.withWatermark("window_end", f"{delay_ms} milliseconds")
+    counts = match_counters(watched, formulas).groupBy("window_end").agg(F.count("*").alias("n_readings"))
+    return start_batches(counts.unionByName(admitted, allowMissingColumns=True), settle, run, stateful=True)
 
 
 def stream_refused_readings(

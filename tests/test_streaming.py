@@ -333,3 +333,20 @@ def test_a_view_of_one_hour_opens_only_its_folders_and_shows_late_reports(spark,
     shown = collectors.read_store(spark, collectors.kpi_documents, out, HOUR_MS, 2 * HOUR_MS)
 
     assert tuples(shown, "start_time", "index_hour") == [(HOUR_MS, "1970.01.01.00"), (HOUR_MS + 1, "1970.01.02.00")]
+
+
+def test_the_state_of_open_windows_does_not_grow_with_the_network(spark, tmp_path, readings, formulas, out, run):
+    table, quarantine = kpi_table(spark, out, KPI), BatchLog(spark, str(tmp_path / "refused"))
+
+    def step(value, elements):
+        stream = readings.send(*(reading("a", value, ne_id=name, received_at=instant(0)) for name in elements))
+        job = kpis.stream_bounded_kpis(stream, formulas, table, quarantine, run)
+        job.awaitTermination()
+        return job.lastProgress.stateOperators[0].numRowsTotal
+
+    assert step(1, ["A", "B", None]) == 1
+    with crash_after(table, "upsert"):
+        step(10, ["A"])
+    assert step(100, ["A", None]) == 1
+
+    assert tuples(table.read(), "ne_id", "kpi_value") == [(None, 101), ("A", 111), ("B", 1)]
