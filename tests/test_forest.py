@@ -16,6 +16,7 @@ from cellgauge.operators.groups import Groups
 from cellgauge.operators.series import number_points, prepare, to_series
 from cellgauge.plans import detection
 from cellgauge.schemas import MESSAGE, SERIES_KEY
+from cellgauge.sources import files
 from cellgauge.sources.tables import scratch_table
 from tests.network import history, instant, payload, prepared_points, to_pandas
 from tests.support import frame, tuples
@@ -201,3 +202,19 @@ def test_refreshing_the_datasets_starts_from_the_trained_models(spark, data_dir)
     before = tuples(refreshed.where("outcome <> 'added'"), *KEYS, "previous_cutoff")
     assert before == tuples(detection.train_series_forests(spark, data_dir), *KEYS, "cutoff")
     assert refreshed.where("(outcome = 'kept') <> (n_new = 0) OR NOT cutoff BETWEEN 0 AND 1").isEmpty()
+
+
+@pytest.mark.parametrize("trees", [100, 2], ids=["whole series", "drawn points"])
+def test_packing_loses_nothing(spark, trees):
+    points = number_points(to_series(history(spark, A=NORMAL, constant=[5, 5], extreme=[-1e308, 0, 5e-324, 1e308])))
+
+    plain, packed = (fit_isolation_forest(points, ForestSettings(trees), packed) for packed in (False, True))
+
+    assert tuples(forest.unpack_forests(packed)) == tuples(plain)
+
+
+def test_a_saved_forest_takes_under_half_the_space_of_its_cuts_and_scores(spark, tmp_path):
+    training.save_forests(history(spark, A=NORMAL), training.forest_table(spark, str(tmp_path)))
+
+    cuts, scores = forest.grow_forest(np.sort(NORMAL[:420]), ForestSettings())
+    assert files.size(spark, str(tmp_path)) < (cuts.nbytes + scores.nbytes) / 2
