@@ -18,7 +18,7 @@ from cellgauge.plans import detection
 from cellgauge.schemas import MESSAGE, SERIES_KEY
 from cellgauge.sources import files
 from cellgauge.sources.tables import scratch_table
-from tests.network import history, instant, payload, prepared_points, to_pandas
+from tests.network import catalog, formula, history, instant, payload, prepared_points, reading, readings, to_pandas
 from tests.support import frame, tuples
 
 KEYS = list(SERIES_KEY)
@@ -218,3 +218,15 @@ def test_a_saved_forest_takes_under_half_the_space_of_its_cuts_and_scores(spark,
 
     cuts, scores = forest.grow_forest(np.sort(NORMAL[:420]), ForestSettings())
     assert files.size(spark, str(tmp_path)) < (cuts.nbytes + scores.nbytes) / 2
+
+
+def test_counters_give_a_packed_model_even_for_a_series_longer_than_the_draws(spark, tmp_path):
+    counters = readings(spark, [reading("a", i * i, i * WINDOW_MS) for i in range(40)])
+    stored, models = scratch_table(spark), training.forest_table(spark, str(tmp_path / "models"))
+
+    summary = training.train_from_counters(
+        counters, catalog(spark, [formula("V", "a")]), str(tmp_path / "csv"), stored, models, ForestSettings(2, 8)
+    )
+
+    assert tuples(summary, "n_train", "has_model") == [(28, True)]
+    assert tuples(models.read().where("trees IS NOT NULL"), "cuts", "scores") == [(None, None)]
