@@ -230,3 +230,14 @@ def test_counters_give_a_packed_model_even_for_a_series_longer_than_the_draws(sp
 
     assert tuples(summary, "n_train", "has_model") == [(28, True)]
     assert tuples(models.read().where("trees IS NOT NULL"), "cuts", "scores") == [(None, None)]
+
+
+def test_a_saved_model_meets_all_its_arrivals_at_once_and_packed(spark, tmp_path, sizing, monkeypatch):
+    models, joined, lookup = training.forest_table(spark, str(tmp_path)), [], forest.lookup
+    training.save_forests(history(spark, A=NORMAL), models)
+    points = history(spark, A=[*NORMAL[:50], None, math.inf], unknown=[1])
+    expected = tuples(score_isolation_forest(Groups.measure(points, KEYS), fit(spark, A=NORMAL[:420])).rows)
+    monkeypatch.setattr(forest, "lookup", lambda *args, **more: joined.append(lookup(*args, **more)) or joined[-1])
+
+    assert tuples(forest.score_arrivals(points, models.read())) == expected
+    assert tuples(joined[0], "cuts", "scores") == [(None, None)]
