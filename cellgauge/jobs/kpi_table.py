@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.exact import add_known
 from cellgauge.operators.joins import join_null_safe
-from cellgauge.operators.kpis import SUMS, compute_kpis, match_counters, side_sums, with_kpi_value
+from cellgauge.operators.kpis import ELEMENT_WINDOW, SUMS, compute_kpis, match_counters, side_sums, with_kpi_value
 from cellgauge.schemas import ENRICHED_KPI, KPI, KPI_KEY, KPI_VALUE_TYPE, SUM_TYPE, Schema
 from cellgauge.sources.tables import FolderTable, Table
-from cellgauge.sources.workspace import pin
+from cellgauge.sources.workspace import stash
 
 # A KPI row with what it takes to revise it, and with the last delivery that did.
 RUNNING_KPI = {
@@ -39,8 +39,8 @@ def merge_counters(readings: DataFrame, catalog: DataFrame, table: FolderTable,
     """
     if table.has(delivery):
         return
-    sums = match_counters(readings, catalog).groupBy(*KPI_KEY).agg(*side_sums())
-    merged = table.with_stored(pin(sums) if table.exists() else sums)
+    sums = match_counters(readings, catalog, gather_by=ELEMENT_WINDOW).groupBy(*KPI_KEY).agg(*side_sums())
+    merged = table.with_stored(stash(sums) if table.exists() else sums)
     added = {name: add_known(F.col(name), F.col("stored")[name]) for name in SUMS}
     _revise(table, merged.withColumns(added), delivery)
 
@@ -57,9 +57,9 @@ def backfill_formulas(
     kpi = ["kpi_name", "category", "vendor", "unit"]
     marked = catalog.withColumn("is_new", F.coalesce(formulas, F.lit(False)))
     affected = join_null_safe(marked, marked.where("is_new").select(*kpi), kpi, "left_semi")
-    matched = match_counters(readings, affected, carry=["is_new"])
+    matched = match_counters(readings, affected, carry=["is_new"], gather_by=ELEMENT_WINDOW)
     sums = matched.groupBy(*KPI_KEY).agg(*side_sums(), F.bool_or("is_new").alias("fed")).where("fed")
-    _revise(table, table.with_stored(pin(sums)), delivery)
+    _revise(table, table.with_stored(stash(sums)), delivery)
 
 
 def delivery_outcomes(table: FolderTable, delivery: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.functions.time import DAY_MS, HOUR_MS, period_start, utc_date
-from cellgauge.operators.joins import join_null_safe
+from cellgauge.operators.joins import join_null_safe, sift, without_keys
 from cellgauge.operators.ranking import latest
 from cellgauge.schemas import MAX_TEXT_LENGTH, Schema, ddl
 from cellgauge.sources import files
@@ -55,7 +55,8 @@ class FolderTable:
     carry a label, and a label is applied once, which makes retries harmless.
     With ``time_column``, rows are laid out by day. One job writes at a time. Once changes
     exceed ``compact_from_bytes`` and a quarter of the base, all is written anew, which
-    bounds the cost of a read and costs each changed row a constant share.
+    bounds the cost of a read and costs each changed row a constant share. A base of
+    more than ``sift_from_bytes`` is sifted ahead of a join, so that its untouched rows are not shuffled.
     A folder of plain Parquet that another program wrote can be read as well.
     """
 
@@ -66,6 +67,7 @@ class FolderTable:
     time_column: str | None = None
     fold_every: int = 16
     compact_from_bytes: int = 64 << 20
+    sift_from_bytes: int = 1 << 20
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` may test keys and ``event_day``, and prunes the scan."""
@@ -77,6 +79,8 @@ class FolderTable:
             return base
         touched = self._scan(changes, where).select(*self.keys)
         current = self._net_changes(changes, where).where(~F.col("retracted")).drop(*_BOOKKEEPING)
+        if self._is_large():
+            return without_keys(base, self._no_later(touched, base), self.keys).unionByName(current)
         return join_null_safe(base, touched, self.keys, "left_anti").unionByName(current)
 
     def written(self, label: str) -> DataFrame:
@@ -87,12 +91,16 @@ class FolderTable:
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``stored``: the table's other columns for the same key, or null.
 
-        Only the hours that ``rows`` touch are read. Pin ``rows`` first: they are used twice.
+        Only the hours that ``rows`` touch are read. Pin ``rows`` first: they are used more than once.
         """
         others = {name: kind for name, kind in self.schema.items() if name not in self.keys}
         if not self.exists():
             return rows.withColumn("stored", F.lit(None).cast(f"struct<{ddl(others)}>"))
-        stored = self.read(self._same_hours(rows)).select(*self.keys, F.struct(*others).alias("stored"))
+        stored = self.read(self._same_hours(rows))
+        if self._is_large():
+            wanted = _conform(rows, {key: self.schema[key] for key in self.keys})
+            stored, _ = sift(stored, self._no_later(wanted, stored), self.keys)
+        stored = stored.select(*self.keys, F.struct(*others).alias("stored"))
         # Parquet shrinks these rows so much that its size would invite an oversized broadcast.
         return join_null_safe(rows, stored.hint("merge"), self.keys, "left")
 
@@ -145,6 +153,17 @@ class FolderTable:
         live = self._live_versions()
         return [f"{self.path}/{version.name}" for version in self._versions() if version not in live]
 
+    def _is_large(self) -> bool:
+        bases = (f"{self.path}/{version.name}" for version in self._live_versions()[:1])
+        return any(files.size(self.spark, base) > self.sift_from_bytes for base in bases)
+
+    def _no_later(self, keys: DataFrame, stored: DataFrame) -> DataFrame:
+        """Leave out the keys from after the last stored time. Most new ones are, and they match nothing."""
+        if self.time_column not in self.keys:
+            return keys
+        time = F.col(self.time_column)
+        return keys.where(time.isNull() | (time <= F.lit(stored.agg(F.max(time)).first()[0])))
+
     def _versions(self) -> list[_Version]:
         names = files.list_names(self.spark, self.path)
         found = (re.fullmatch(r"version=(\d+)-(\d+)-(.*)", name) for name in names)

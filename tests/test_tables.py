@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.time import DAY_MS
 from cellgauge.jobs.dimensions import InvalidDimension, load_inventory, upsert_inventory, write_dimension
+from cellgauge.operators.joins import sift
 from cellgauge.schemas import CATALOG, INVENTORY, SUBMISSION
 from cellgauge.sources import workspace
 from cellgauge.sources.tables import DatabaseTable, FolderTable, scratch_table
@@ -185,3 +186,21 @@ def test_ranges_keep_the_null_and_repeated_keys_of_a_table_without_a_constraint(
     ranged = DatabaseTable(spark, database, "loose", SCHEMA, primary_key="time", rows_per_task=2).read()
 
     assert tuples(ranged) == tuples(stored)
+
+
+def test_a_sifted_table_gives_the_same_rows(spark, table, sizing):
+    table.sift_from_bytes = 0
+    table.replace(rows(spark, ("a", 0, 1), (None, None, 1), ("b", 5, 1), ("c", 5, 1)))
+    table.upsert(rows(spark, (None, None, 2), ("b", 5, 2), ("b", DAY_MS, 2)), retract=rows(spark, ("a", 0)))
+
+    found = table.with_stored(rows(spark, (None, None), ("a", 0), ("b", DAY_MS), ("c", 5)))
+
+    assert tuples(table.read()) == [(None, None, 2), ("b", 5, 2), ("b", DAY_MS, 2), ("c", 5, 1)]
+    assert [row[2] for row in tuples(found, *table.keys, "stored.value")] == [2, None, 2, 1]
+
+
+def test_sifting_keeps_untouched_rows_out_of_a_join(spark):
+    doubtful, safe = sift(spark.range(10_000), spark.range(0, 10_000, 100), ["id"])
+
+    assert safe.where("id % 100 = 0").isEmpty()
+    assert doubtful.count() == 10_000 - safe.count() < 110
