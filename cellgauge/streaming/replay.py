@@ -33,7 +33,11 @@ class Replay:
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
         self._n_deliveries = len(cuts) + 1
-        rows.withColumn("delivery", delivery_number(cuts)).write.partitionBy("delivery").parquet(self._waiting)
+        # A scan per delivery holds nothing, while one partitioned write would sort all that a task reads.
+        for number in range(1, self._n_deliveries + 1):
+            delivery = rows.where(delivery_number(cuts) == number)
+            if not delivery.isEmpty():
+                delivery.write.parquet(f"{self._waiting}/delivery={number}")
         files.make_folder(self._spark, self._arrived)
 
     def stream(self) -> DataFrame:

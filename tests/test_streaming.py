@@ -20,6 +20,7 @@ from cellgauge.sources.tables import scratch_table
 from cellgauge.sources.topics import FolderTopic
 from cellgauge.streaming import collectors, kpis, monitors
 from cellgauge.streaming.ingest import start_ingest
+from cellgauge.streaming.replay import Replay
 from cellgauge.streaming.runner import Run, start_batches
 from cellgauge.streaming.scoring import stream_anomalies, stream_supplied_anomalies
 from tests.network import catalog, formula, history, instant, payload, reading
@@ -350,3 +351,18 @@ def test_the_state_of_open_windows_does_not_grow_with_the_network(spark, tmp_pat
     assert step(100, ["A", None]) == 1
 
     assert tuples(table.read(), "ne_id", "kpi_value") == [(None, 101), ("A", 111), ("B", 1)]
+
+
+def test_a_replay_cuts_its_deliveries_without_sorting(spark, out, run):
+    sent = [reading("a", value, received_at=at) for value, at in enumerate([instant(20), None, instant(9)])]
+    queries, seen = spark._jsparkSession.sharedState().statusStore(), []
+
+    feed = Replay(frame(spark, READING, sent), out, [10, 20])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = queries.executionsList().last().physicalPlanDescription()
+    for _ in feed:
+        job = start_batches(feed.stream(), lambda batch, _: seen.append(tuples(batch, "counter_value")), run)
+        job.awaitTermination()
+
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert seen == [[(1,), (2,)], [(0,)]]
