@@ -62,7 +62,7 @@ def stream_live_kpis(
     """
 
     def publish(readings: DataFrame, label: str) -> None:
-        merge_counters(readings, catalog.read(), sums, label)
+        _merge_batch(readings, catalog, sums, label)
         topic.publish(encode_kpis(enrich(sums.written(label), inventory.read())), label)
 
     return start_batches(decode_counters(messages).select(*COUNTER), publish, run, default_interval="60 seconds")
@@ -146,7 +146,15 @@ def stream_running_kpis(readings: DataFrame, catalog: Table, table: FolderTable,
     The running sums are kept in a ``RUNNING_KPI`` table instead of Spark's state store,
     so memory stays bounded although a reading may be arbitrarily late.
     """
-    return start_batches(readings, lambda batch, label: merge_counters(batch, catalog.read(), table, label), run)
+    return start_batches(readings, lambda batch, label: _merge_batch(batch, catalog, table, label), run)
+
+
+def _merge_batch(readings: DataFrame, catalog: Table, table: FolderTable, label: str) -> None:
+    """A merge counts its readings before it sums them; the source is still read only once."""
+    try:
+        merge_counters(readings.persist(), catalog.read(), table, label)
+    finally:
+        readings.unpersist()
 
 
 def stream_latest_kpis(messages: DataFrame, table: FolderTable, run: Run) -> StreamingQuery:

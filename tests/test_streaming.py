@@ -15,6 +15,7 @@ from cellgauge.jobs.training import forest_table, save_forests
 from cellgauge.operators.kpis import compute_kpis
 from cellgauge.operators.messages import decode_anomalies, decode_kpis
 from cellgauge.schemas import INVENTORY, KPI, MESSAGE, READING
+from cellgauge.session import TASK_ROWS, shuffle_partitions
 from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.tables import scratch_table
 from cellgauge.sources.topics import FolderTopic
@@ -24,7 +25,7 @@ from cellgauge.streaming.replay import Replay
 from cellgauge.streaming.runner import Run, start_batches
 from cellgauge.streaming.scoring import stream_anomalies, stream_supplied_anomalies
 from tests.network import catalog, formula, history, instant, payload, reading
-from tests.support import frame, tuples
+from tests.support import configured, frame, tuples
 from tests.test_files import HEADER
 
 
@@ -366,3 +367,15 @@ def test_a_replay_cuts_its_deliveries_without_sorting(spark, out, run):
 
     assert "WriteFiles" in plan and "Sort" not in plan
     assert seen == [[(1,), (2,)], [(0,)]]
+
+
+def test_a_running_job_sizes_its_tasks_by_the_batch_and_reads_it_once(spark, readings, formulas, out, run):
+    table = kpi_table(spark, out, RUNNING_KPI)
+    stream = readings.send(*(reading("a", 1, ne_id=f"E{i}") for i in range(200)))
+
+    with configured(spark, {TASK_ROWS: "1"}):
+        job = kpis.stream_running_kpis(stream, formulas, table, run)
+        job.awaitTermination()
+
+    assert job.lastProgress.numInputRows == table.read().count() == 200
+    assert len(table.read().inputFiles()) > shuffle_partitions(spark)
