@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellgauge.detectors.reconstruction import reconstruct_windows, window_errors
-from cellgauge.functions.time import HOUR_MS, WINDOW_MS, from_epoch_ms, period_start
+from cellgauge.functions.time import DAY_MS, HOUR_MS, WINDOW_MS, from_epoch_ms, period_start
 from cellgauge.operators.dashboard import anomaly_tiles
-from cellgauge.operators.groups import Groups, following, highest_before
+from cellgauge.operators.groups import Groups, following, group_sum, highest_before
 from cellgauge.operators.joins import lookup
 from cellgauge.operators.messages import decode_anomalies, latest_points
 from cellgauge.operators.ranking import latest, top_n
 from cellgauge.operators.sequences import DAY_STEPS, cut_strips
 from cellgauge.operators.series import clean_points, number_points
 from cellgauge.schemas import HISTORY, KPI_VALUE_TYPE, MESSAGE, MESSAGE_ORDER, POINT_KEY, SERIES_KEY, ddl
+from cellgauge.session import tasks_for
 from cellgauge.sources.tables import FolderTable
 from cellgauge.sources.workspace import pin
 from cellgauge.streaming.runner import Run, start_batches
@@ -128,8 +129,10 @@ def error_table(spark: SparkSession, path: str) -> FolderTable:
 def seed_points(history: DataFrame, points: FolderTable) -> None:
     """Start every series from its history, unless the table was started before."""
     if not points.exists():
-        values = clean_points(history).where("kpi_value IS NOT NULL").groupBy(*POINT_KEY)
-        seeded = values.agg(F.max("kpi_value").alias("kpi_value"))
+        values = clean_points(history).dropna().withColumn("day", period_start("start_time", DAY_MS))
+        # Hardly any point repeats, so grouping ahead of the shuffle would only fill the memory.
+        days = values.repartition(tasks_for(points.spark, history.count()), *SERIES_KEY, "day")
+        seeded = days.groupBy(*POINT_KEY, "day").agg(F.max("kpi_value").alias("kpi_value"))
         points.replace(seeded.withColumns(dict.fromkeys(MESSAGE_ORDER, F.lit(None))))
 
 
@@ -164,7 +167,10 @@ def stream_window_errors(
         earliest = pin(arrivals.groupBy(*keys).agg(F.min("start_time").alias("since")))
         merged = latest(reached_points(earliest).unionByName(arrivals), POINT_KEY, MESSAGE_ORDER)
         merged = pin(lookup(merged, earliest, keys, "inner"))
-        strips = cut_strips(number_points(Groups.measure(merged, SERIES_KEY)), "kpi_value", steps)
+        n_before = group_sum((F.col("start_time") < F.col("since")).cast("int"))
+        numbered = number_points(Groups.measure(merged, SERIES_KEY), n_before=n_before)
+        # A window that ends before the earliest arrival has not changed.
+        strips = cut_strips(numbered.where(F.col("pos") > F.col("n_before") - steps + 1), "kpi_value", steps)
         windows = window_errors(reconstruct_windows(strips, model, steps))
         windows = windows.select(F.col("end_time").alias("start_time"), "mae").rows
         live = merged.where("msg_id IS NOT NULL AND start_time >= since")

@@ -379,3 +379,18 @@ def test_a_running_job_sizes_its_tasks_by_the_batch_and_reads_it_once(spark, rea
 
     assert job.lastProgress.numInputRows == table.read().count() == 200
     assert len(table.read().inputFiles()) > shuffle_partitions(spark)
+
+
+def test_the_model_sees_no_window_from_before_the_arrivals(spark, tmp_path, messages, out, run):
+    def model(windows):
+        if not windows.reshape(len(windows), -1).any(axis=1).all():
+            raise ValueError("an unchanged window")
+        return np.zeros_like(windows)
+
+    points, errors = monitors.point_table(spark, str(tmp_path / "points")), monitors.error_table(spark, out)
+    monitors.seed_points(history(spark, A=[0] * 20), points)
+    stream = messages.send_messages({"ne_id": "A", "kpi_name": "V", "start_time": 20 * WINDOW_MS, "kpi_value": 8})
+
+    monitors.stream_window_errors(stream, model, points, errors, run, 4).awaitTermination()
+
+    assert tuples(errors.read(), "start_time", "mae") == [(20 * WINDOW_MS, 2)]
