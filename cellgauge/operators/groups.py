@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.exact import add_known
 from cellgauge.operators.joins import join_null_safe, lookup
 from cellgauge.operators.ranking import with_serial
-from cellgauge.session import shuffle_partitions, task_rows
+from cellgauge.session import shuffle_partitions, task_rows, tasks_for
 from cellgauge.sources.workspace import pin, stash
 
 _MOST_GROUPS_KEPT_APART = 64
@@ -108,7 +108,7 @@ class Groups:
     """Rows, the columns that group them, and at most how many rows one group and all have.
 
     ``parts`` are the ordinary and the oversized groups, if they are kept apart.
-    A part's ``member`` is true for the keys that belong to it.
+    A part's ``member`` is true for the keys that belong to it. ``n_tasks`` share a scan, if it is set.
     """
 
     rows: DataFrame
@@ -117,6 +117,7 @@ class Groups:
     total: int
     parts: tuple[Groups, ...] = ()
     member: Column | None = None
+    n_tasks: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
@@ -208,6 +209,11 @@ class Groups:
         """Like ``pinned``, in far less space if the rows are many and narrow."""
         return self.using(stash(self.rows))
 
+    @per_part
+    def spread(self) -> Groups:
+        """Let scans take as many tasks as it needs to give each a bounded share of the rows."""
+        return replace(self, n_tasks=tasks_for(self.rows.sparkSession, self.total))
+
     @per_part
     def aggregate(self, **aggregates: Column) -> DataFrame:
         """One row per group."""
@@ -237,7 +243,7 @@ class Groups:
             return self.using(_scan_in_blocks(self.rows, self.keys, order, scans))
         # The windows would shuffle anyway. Doing so first keeps their inputs out of the shuffle,
         # and models that follow find their rows spread over all partitions already.
-        gathered = self.rows.repartition(shuffle_partitions(self.rows.sparkSession), *self.keys)
+        gathered = self.rows.repartition(self.n_tasks or shuffle_partitions(self.rows.sparkSession), *self.keys)
         return self.using(_run_windows(gathered, self.keys, order, scans))
 
 

@@ -148,10 +148,13 @@ def gaps(series: Groups, window_ms: int = WINDOW_MS) -> DataFrame:
     covered one, that all follow the same covered window.
     """
     window = F.col("window")
-    windows = series.subdivide(window=period_start("start_time", window_ms))
-    windows = series.using(windows.aggregate(covered=F.count("kpi_value") > 0))
+    windows = series.spread().select(
+        period_start("start_time", window_ms).alias("window"), F.col("kpi_value").isNotNull().alias("covered")
+    )
     covered = F.when(F.col("covered"), window)
-    placed = windows.scan([window], gap_start=previous(covered + window_ms))
+    placed = windows.scan([window, ~F.col("covered")], gap_start=previous(covered + window_ms), last=previous(window))
+    # A window's first row stands for it, and has a value if any of them has.
+    placed = placed.where(~F.col("last").eqNullSafe(window))
     # Most covered windows follow another one directly, and are no part of any gap.
     inside = placed.where(F.expr("gap_start IS NOT NULL AND (gap_start < window OR NOT covered)"))
     found = inside.subdivide(gap_start=F.col("gap_start")).aggregate(

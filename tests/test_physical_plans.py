@@ -81,3 +81,9 @@ def assert_bounded_tasks(spark, data_dir, explain):
 
 def test_operand_sums_are_taken_in_tasks_of_bounded_size(assert_bounded_tasks):
     assert_bounded_tasks(kpis.kpi_operand_sums)
+
+
+def test_gaps_are_found_in_one_shuffle_with_nothing_held_ahead_of_it(spark, data_dir, explain):
+    plan = explain(series.series_gaps(spark, data_dir))
+
+    assert shuffles(plan) == 1 and "Aggregate" not in plan.partition("Exchange ")[2]
