@@ -17,7 +17,7 @@ from cellgauge.functions.time import (
 from cellgauge.operators.catalog import kpi_operands
 from cellgauge.operators.groups import Groups, group_sum, running_sum
 from cellgauge.operators.joins import lookup
-from cellgauge.operators.kpis import match_counters
+from cellgauge.operators.kpis import ELEMENT_WINDOW, match_counters
 from cellgauge.schemas import KPI_KEY, SUM_TYPE
 from cellgauge.sources.workspace import pin
 
@@ -55,7 +55,7 @@ def unmatched_counters(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 def zero_causes(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per vendor and KPI, how many rows are measured and how many are zero for want of data."""
     value, on_top = F.col("counter_value").cast("decimal(28,0)"), F.col("is_numerator")
-    rows = match_counters(readings, catalog).groupBy(*KPI_KEY)
+    rows = match_counters(readings, catalog, gather_by=ELEMENT_WINDOW).groupBy(*KPI_KEY)
     rows = rows.agg(F.sum(F.when(on_top, value)).alias("num"), F.sum(F.when(~on_top, value)).alias("den"))
     rate, simple = F.col("unit").eqNullSafe("rate"), F.col("unit").eqNullSafe("simple")
     cause = (

@@ -87,3 +87,7 @@ def test_gaps_are_found_in_one_shuffle_with_nothing_held_ahead_of_it(spark, data
     plan = explain(series.series_gaps(spark, data_dir))
 
     assert shuffles(plan) == 1 and "Aggregate" not in plan.partition("Exchange ")[2]
+
+
+def test_zero_causes_are_found_in_tasks_of_bounded_size(assert_bounded_tasks):
+    assert_bounded_tasks(kpis.kpi_zero_causes)
