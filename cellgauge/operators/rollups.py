@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.time import DAY_MS, HOUR_MS, WINDOW_MS, period_start
 from cellgauge.operators.inventory import enrich, inventory_attributes
-from cellgauge.operators.kpis import SUMS, match_counters, pooled_sums, side_sums, with_kpi_value
+from cellgauge.operators.kpis import ELEMENT_WINDOW, SUMS, match_counters, pooled_sums, side_sums, with_kpi_value
 from cellgauge.operators.ranking import top_n
+from cellgauge.session import tasks_for
 
 _KPI = ("kpi_name", "category", "unit")
 _AREA = ("comunity_name", "province_name", "city_name")
@@ -18,14 +19,16 @@ def time_rollup(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hourly and daily KPIs per element, with the number of 15-minute windows behind each."""
     # One bit per quarter of the hour counts distinct windows without a second shuffle.
     quarter = F.expr(f"shiftleft(1, CAST(pmod(start_time, {HOUR_MS}) DIV {WINDOW_MS} AS int))")
+    hourly = readings.withColumn("hour", period_start("start_time", HOUR_MS))
     hours = (
-        match_counters(readings, catalog)
-        .groupBy(period_start("start_time", HOUR_MS).alias("hour"), "ne_id", *_KPI)
+        match_counters(hourly, catalog, gather_by=["ne_id", "hour"])
+        .groupBy("hour", "ne_id", *_KPI)
         .agg(*side_sums(), F.bit_count(F.bit_or(quarter)).alias("n_windows"))
         .withColumn("day", period_start("hour", DAY_MS))
     )
     key = ("grain", "period_start", "ne_id", *_KPI)
     periods = hours.unpivot(["ne_id", *_KPI, *SUMS, "n_windows"], ["hour", "day"], *key[:2])
+    periods = periods.repartition(tasks_for(readings.sparkSession, readings.count()), "ne_id", "period_start")
     periods = periods.groupBy(*key).agg(*pooled_sums(), F.sum("n_windows").alias("n_windows"))
     return with_kpi_value(periods).select(*key, "kpi_value", "n_windows")
 
@@ -37,8 +40,8 @@ def area_rollup(readings: DataFrame, catalog: DataFrame, inventory: DataFrame) -
     elements add up from level to level like the counters do.
     """
     hour_kpi = ("hour_start", *_KPI)
-    matched = match_counters(readings, catalog, HOUR_MS).withColumnRenamed("start_time", "hour_start")
-    elements = matched.groupBy("ne_id", *hour_kpi).agg(*side_sums())
+    matched = match_counters(readings, catalog, HOUR_MS, gather_by=ELEMENT_WINDOW)
+    elements = matched.withColumnRenamed("start_time", "hour_start").groupBy("ne_id", *hour_kpi).agg(*side_sums())
     cities = enrich(elements, inventory, _AREA).groupBy(*_AREA, *hour_kpi)
     cities = cities.agg(*pooled_sums(), F.count("ne_id").alias("n_elements"))
     level = (

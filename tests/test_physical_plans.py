@@ -91,3 +91,8 @@ def test_gaps_are_found_in_one_shuffle_with_nothing_held_ahead_of_it(spark, data
 
 def test_zero_causes_are_found_in_tasks_of_bounded_size(assert_bounded_tasks):
     assert_bounded_tasks(kpis.kpi_zero_causes)
+
+
+@pytest.mark.parametrize("query", [kpis.kpi_time_rollup, kpis.kpi_area_rollup])
+def test_rollups_are_summed_in_tasks_of_bounded_size(assert_bounded_tasks, query):
+    assert_bounded_tasks(query)
