@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 from urllib.parse import unquote, unquote_plus
 
 import numpy as np
@@ -55,10 +57,37 @@ def read_counter_files(
 def land_counter_files(archive: DataFrame, folder: str) -> None:
     """Unpack archived ``(file_name, content)`` rows into a landing folder, where they appear at once.
 
-    Spark cannot name the files that it writes, so each lies in a folder that carries its name.
+    On a mounted file system, each task fills one folder. Elsewhere Spark writes the files, and
+    since it cannot name them, each lies in a folder that carries its name, which is much slower.
     """
+    spark = archive.sparkSession
     named = archive.select(F.concat(F.url_encode("file_name"), F.lit(".d")).alias("file"), "content")
-    files.publish_run(archive.sparkSession, folder, named.write.partitionBy("file").text)
+
+    def write(target: str) -> None:
+        if mounted := files.mounted_path(spark, target):
+            _unpack_in_tasks(named, Path(mounted))
+        else:
+            named.write.partitionBy("file").text(target)
+
+    files.publish_run(spark, folder, write)
+
+
+def _unpack_in_tasks(named: DataFrame, target: Path) -> None:
+    """Every attempt fills a hidden folder, and only those of the attempts that Spark accepts are shown."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = f"unpacked-{uuid.uuid4().hex}"
+        (target / f"_{attempt}").mkdir()
+        rows = (row for batch in batches for row in zip(batch["file"], batch["content"], strict=True))
+        for number, (name, content) in enumerate(rows):
+            (target / f"_{attempt}" / f"{number}-{name.as_py() or '.d'}").write_bytes(content.as_py() or b"")
+        yield pa.record_batch({"attempt": [attempt]})
+
+    target.mkdir(parents=True)
+    # A reader would take a star for a pattern.
+    rows = named.select(F.replace("file", F.lit("*"), F.lit("%2A")).alias("file"), F.col("content").cast("binary"))
+    for (attempt,) in rows.mapInArrow(unpack, "attempt string").collect():
+        (target / f"_{attempt}").rename(target / attempt)
 
 
 def _below_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,5 +108,7 @@ def _below_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _file_name(uri: str) -> str:
     """A file's own name, or the one that ``land_counter_files`` gave its folder."""
     *_, folder, name = map(unquote, uri.split("/"))
+    if re.fullmatch(r"unpacked-[0-9a-f]{32}", folder):
+        return unquote_plus(name.partition("-")[2].removesuffix(".d"))
     archived = name.startswith("part-") and re.fullmatch(r"file=(.*)\.d", folder)
     return unquote_plus(unquote(archived[1])) if archived else name

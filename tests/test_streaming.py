@@ -16,6 +16,7 @@ from cellgauge.operators.kpis import compute_kpis
 from cellgauge.operators.messages import decode_anomalies, decode_kpis
 from cellgauge.schemas import INVENTORY, KPI, MESSAGE, READING
 from cellgauge.session import TASK_ROWS, shuffle_partitions
+from cellgauge.sources.counter_files import land_counter_files
 from cellgauge.sources.logs import BatchLog
 from cellgauge.sources.tables import scratch_table
 from cellgauge.sources.topics import FolderTopic
@@ -394,3 +395,15 @@ def test_the_model_sees_no_window_from_before_the_arrivals(spark, tmp_path, mess
     monitors.stream_window_errors(stream, model, points, errors, run, 4).awaitTermination()
 
     assert tuples(errors.read(), "start_time", "mae") == [(20 * WINDOW_MS, 2)]
+
+
+def test_landed_files_share_a_folder_and_keep_their_names(spark, tmp_path, out, run):
+    topic, quarantine, landing = FolderTopic(spark, out), BatchLog(spark, str(tmp_path / "rejected")), tmp_path / "in"
+    names = ["../up.csv", "_a b+%41*.csv", "twice.gz", "twice.gz"]
+    archive = spark.createDataFrame([(name, f"{HEADER}\nE1,,a,1,,,") for name in names], ["file_name", "content"])
+
+    land_counter_files(archive.coalesce(1), str(landing))
+    start_ingest(spark, str(landing), topic, quarantine, run).awaitTermination()
+
+    assert tuples(topic.read(), "origin") == [(name,) for name in names]
+    assert len(list(landing.glob("*/*"))) == 1
