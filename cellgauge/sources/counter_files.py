@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.schemas import COUNTER, ddl
+from cellgauge.session import shuffle_partitions
 from cellgauge.sources import files
 
 _CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
@@ -35,6 +36,9 @@ def read_counter_files(
         F.col("_metadata.file_block_start").alias("block_start"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+    if stream:
+        # Spark gives a task a few dozen files however small, and every later stage would inherit that many pieces.
+        raw = raw.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
     lines = raw.where(F.col("line") != "").mapInArrow(_below_headers, "file_name string, line string")
 
     as_text = ddl(dict.fromkeys([*COUNTER, "malformed"], "string"))

@@ -407,3 +407,17 @@ def test_landed_files_share_a_folder_and_keep_their_names(spark, tmp_path, out,
 
     assert tuples(topic.read(), "origin") == [(name,) for name in names]
     assert len(list(landing.glob("*/*"))) == 1
+
+
+def test_many_small_files_become_few_topic_files(spark, tmp_path, out, run):
+    topic, quarantine, landing = FolderTopic(spark, out), BatchLog(spark, str(tmp_path / "rejected")), tmp_path / "in"
+    most = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    landing.mkdir()
+    for i in range(3 * most):
+        (landing / f"{i}.csv").write_text(f"{HEADER}\nE{i},,a,1,,,\n")
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        start_ingest(spark, str(landing), topic, quarantine, run).awaitTermination()
+
+    assert topic.read().count() == 3 * most and quarantine.read().isEmpty()
+    assert len(topic.read().inputFiles()) <= most
